@@ -9,8 +9,10 @@ SECOND_US = 1_000_000
 MINUTE_US = 60 * SECOND_US
 HOUR_US = 60 * MINUTE_US
 
+# The first group is the local date and time, the second the zone.
 _ISO_TIME = (
-    r"\A(?!0000)\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d{1,6})?(Z|[+-]([01]\d|2[0-3]):[0-5]\d)?\z"
+    r"\A((?!0000)\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(?:\.\d{1,6})?)"
+    r"(Z|[+-](?:[01]\d|2[0-3]):[0-5]\d)?\z"
 )
 
 
@@ -24,7 +26,7 @@ def slot_start(ts: Column | str, width_us: int) -> Column:
     return F.timestamp_micros(floor_to(F.unix_micros(ts), width_us))
 
 
-def shifted(ts: Column | str, micros: int) -> Column:
+def shifted(ts: Column | str, micros: Column | int) -> Column:
     """The instant `micros` microseconds after `ts`."""
     return F.timestamp_micros(F.unix_micros(ts) + micros)
 
@@ -37,4 +39,9 @@ def format_iso(ts: Column) -> Column:
 
 def parse_iso(text: Column) -> Column:
     """The instant of a full ISO 8601 date and time, UTC if it names no zone; otherwise null."""
-    return F.when(text.rlike(_ISO_TIME), text.try_cast("timestamp"))
+    local = F.regexp_extract(text, _ISO_TIME, 1).try_cast("timestamp")
+    # The offset is applied by hand because a cast refuses those beyond 18 hours.
+    sign = F.substring(text, -6, 1)
+    hours, minutes = (F.substring(text, start, 2).try_cast("long") for start in (-5, -2))
+    offset = hours * HOUR_US + minutes * MINUTE_US
+    return shifted(local, F.when(sign == "+", -offset).when(sign == "-", offset).otherwise(0))

@@ -42,23 +42,26 @@ def watchlist_correlations(watchlists: DataFrame, writes: DataFrame) -> DataFram
     pairs = materialize(_overlapping_pairs(watchlists, hours.drop("moves")))
     # Walk the slots of the quieter symbol and look each up for its partner. A busy partner's
     # lookups are spread over all of its slots.
+    in_order = F.col("symbol") < F.col("partner")
     shared = (
         salted_join(pairs, hours, ["symbol", "hour"], spread_by=["partner"])
         .select("symbol", "partner", "shared_lists", F.inline("moves"))
         .join(moves.withColumnRenamed("symbol", "partner"), ["partner", "slot"])
+        .select(
+            F.least("symbol", "partner").alias("symbol_a"),
+            F.greatest("symbol", "partner").alias("symbol_b"),
+            F.when(in_order, F.col("own_move")).otherwise(F.col("move")).alias("a"),
+            F.when(in_order, F.col("move")).otherwise(F.col("own_move")).alias("b"),
+            "shared_lists",
+        )
     )
 
-    def spread(a: str, b: str) -> Column:
-        x, y = wide(F.col(a)), wide(F.col(b))
-        return co_spread(F.count("*"), F.sum(a), F.sum(b), F.sum(x * y))
+    def spread(x: str, y: str) -> Column:
+        return co_spread(F.count("*"), F.sum(x), F.sum(y), F.sum(wide(F.col(x)) * wide(F.col(y))))
 
-    scale = F.sqrt(spread("own_move", "own_move") * spread("move", "move"))
-    correlation = F.try_divide(spread("own_move", "move"), scale)
+    correlation = F.try_divide(spread("a", "b"), F.sqrt(spread("a", "a") * spread("b", "b")))
     return (
-        shared.groupBy(
-            F.least("symbol", "partner").alias("symbol_a"),
-            F.greatest("symbol", "partner").alias("symbol_b"),
-        )
+        shared.groupBy("symbol_a", "symbol_b")
         .agg(
             F.count("*").alias("slots"),
             from_units(correlation * 10**6, 10**6).alias("correlation"),
