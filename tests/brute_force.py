@@ -20,6 +20,10 @@ def is_number(value) -> bool:
     return type(value) in (int, float)
 
 
+def data_of(element: dict | None) -> str | None:
+    return ((element or {}).get("kinesis") or {}).get("data")
+
+
 class Record:
     """A tick record: its top-level `fields`, or the `problem` that makes it unreadable."""
 
@@ -37,7 +41,7 @@ class Record:
 
     @classmethod
     def from_element(cls, element: dict | None) -> "Record":
-        data = ((element or {}).get("kinesis") or {}).get("data")
+        data = data_of(element)
         if data is None:
             return cls(problem="no_data")
         try:

@@ -102,7 +102,8 @@ def _walk(rng: random.Random, length: int, shared: list[float] | None = None) ->
 
 
 def _times(rng: random.Random, start: float, length: int) -> list[float]:
-    gaps = (_sometimes(rng, rng.choice([0.001, 0.25, 1, 5]), 60, 60.000001, 900) for _ in range(length))
+    short, long = [0.001, 0.25, 1, 5], [60, 60.000001, 900]
+    gaps = (_sometimes(rng, rng.choice(short), *long) for _ in range(length))
     return list(accumulate(gaps, initial=start))[:length]
 
 
@@ -112,7 +113,10 @@ def _ticks(rng: random.Random) -> list[dict]:
     times["BUSY"] += [13 * DAY + step / 1000 for step in range(700)]
     times["DAILY"] = [(day - 100) * DAY for day in range(112)]
     prices = {
-        "BUSY": [_sometimes(rng, p, 0.0, 10 * p, rate=0.005) for p in _walk(rng, len(times["BUSY"]))],
+        "BUSY": [
+            _sometimes(rng, price, 0.0, 10 * price, rate=0.005)
+            for price in _walk(rng, len(times["BUSY"]))
+        ],
         "DAILY": _walk(rng, 112),
         **SHAPES,
     }
@@ -221,7 +225,8 @@ def _feed_sessions() -> list[dict]:
 
 
 def _feed_quotes(rng: random.Random) -> list[dict]:
-    strange = [None, math.nan, math.inf, -math.inf, 0.0, -4.0, 0.4, 2.675, 2.125, 2.375, 80.005, 1e11]
+    strange = [None, math.nan, math.inf, -math.inf, 0.0, -4.0, 0.4]
+    strange += [2.675, 2.125, 2.375, 80.005, 1e11]
     quotes = []
     for session, start, count in [(0, 0, 1300), (1, MIDNIGHT - 20, 80), (2, 100, 80), (9, 0, 20)]:
         for _ in range(count):
@@ -262,7 +267,7 @@ def _bodies(rng: random.Random, ticks: list[dict]) -> list[str]:
         texts.append(
             record_text(
                 symbol=tick["symbol"],
-                timestamp=(tick["ts"] + dt.timedelta(days=_sometimes(rng, 0, 25, rate=0.3))).isoformat(),
+                timestamp=(tick["ts"] + dt.timedelta(_sometimes(rng, 0, 25, rate=0.3))).isoformat(),
                 price=_sometimes(rng, float(tick["price"]), 81.5, 80.125, 79.3333, rate=0.4),
                 volume=_sometimes(rng, tick["volume"], None, 5, rate=0.2),
             )
@@ -282,7 +287,8 @@ def _stream_batches(rng: random.Random, bodies: list[str]) -> list[dict]:
     assert padded.endswith("=")
     mangled = [None, "", "!!!", padded[:-3], padded.rstrip("="), f"{padded[:76]}\r\n{padded[76:]}"]
     elements += [{"kinesis": {"data": data, "partitionkey": "BUSY"}} for data in mangled]
-    elements += [None, {"kinesis": None}, delivery(b'{"symbol": "\xff"}'), delivery(b"\xed\xa0\x80")]
+    elements += [None, {"kinesis": None}]
+    elements += [delivery(b'{"symbol": "\xff"}'), delivery(b"\xed\xa0\x80")]
     rng.shuffle(elements)
     lists = [elements[start : start + 25] for start in range(0, len(elements), 25)]
     lists += [lists[0], lists[1] * 2, lists[-1], [None], None, []]
@@ -298,7 +304,8 @@ def _stream_batches(rng: random.Random, bodies: list[str]) -> list[dict]:
 
 
 def _archive_objects(rng: random.Random, bodies: list[str]) -> list[dict]:
-    folders = [f"raw/year=2026/month=03/day=02/hour={hour}/" for hour in ("00", "14", "15", "24", "7")]
+    hours = ("00", "14", "15", "24", "7")
+    folders = [f"raw/year=2026/month=03/day=02/hour={hour}/" for hour in hours]
     folders += ["raw/year=2026/month=02/day=30/hour=01/", "raw/year=٢٠٢٦/month=03/day=02/hour=01/"]
     folders += ["raw/manual/", "copy/raw/year=2026/month=03/day=02/hour=14/", ""]
     return [

@@ -18,7 +18,8 @@ from tickwright.plans import advisor
 def report_of(odd_dir):
     """A function from a symbol to the non-null columns of its report."""
     reports = {row["symbol"]: row for row in run_sql(sql_definition("symbol_reports"), odd_dir)}
-    no_data = {"data_points": 0, "short_term": "NO DATA", "long_term": "NO DATA", "error": "no_data"}
+    no_data = {"short_term": "NO DATA", "long_term": "NO DATA"}
+    no_data |= {"data_points": 0, "error": "no_data"}
 
     def lookup(symbol):
         report = reports.get(symbol, {"symbol": symbol, **no_data})
@@ -47,10 +48,14 @@ def test_arguments_are_checked_and_defaulted(spark):
         (calls.PRICE_HISTORY, '{"symbol": ""}', ("ok", "", 20, None)),
         (calls.LIVE_PRICE, '{"symbol": " straße ", "limit": 0}', ("ok", " STRASSE ", None, None)),
         (calls.ANALYSIS, '{"symbol": 1, "symbol": "b"}', ("ok", "B", None, None)),
-        (calls.COMPARE, '{"timeframe": "long_term", "symbol": "a"}', ("ok", None, None, "long_term")),
+        (
+            calls.COMPARE,
+            '{"timeframe": "long_term", "symbol": "a"}',
+            ("ok", None, None, "long_term"),
+        ),
         (calls.COMPARE, '{"timeframe": "LONG_TERM"}', ("ok", None, None, "both")),
     ]
-    frame = spark.createDataFrame([case[:2] for case in cases], "tool_name string, tool_input string")
+    frame = spark.createDataFrame([case[:2] for case in cases], ["tool_name", "tool_input"])
     found = calls.validate(frame).select("status", "symbol", "row_limit", "timeframe")
     assert list(map(tuple, found.collect())) == [case[2] for case in cases]
 
@@ -117,7 +122,8 @@ def test_every_question_is_answered_in_line_with_its_symbols_report(
 ):
     answers = records(advisor.advisor_answers(spark, odd_dir))
     asked = Counter(call["question_id"] for call in odd_tables["tool_calls"])
-    assert sorted((answer["question_id"], answer["calls"]) for answer in answers) == sorted(asked.items())
+    answered = [(answer["question_id"], answer["calls"]) for answer in answers]
+    assert sorted(answered) == sorted(asked.items())
     assert {answer["recommendation"] for answer in answers} == {"BUY", "HOLD", "SELL", None}
 
     for answer in answers:

@@ -59,7 +59,8 @@ def test_replay_rebuilds_the_serving_table_after_a_stop(
 def test_reconciliation_lists_each_disagreement(spark, odd_dir, odd_tables, objects):
     archived = brute_force.replayed(objects)
     days = {ts.date() for _, ts in archived}
-    served = {k: v for k, v in brute_force.in_force(odd_tables["ticks"]).items() if k[1].date() in days}
+    stored = brute_force.in_force(odd_tables["ticks"])
+    served = {key: tick for key, tick in stored.items() if tick["ts"].date() in days}
 
     def values(side, key):
         return (float(side[key]["price"]), side[key]["volume"]) if key in side else (None, None)

@@ -1,7 +1,10 @@
 """The command line."""
 
+from collections import Counter
+
 import pytest
 
+from tests import brute_force
 from tickwright.catalog import JOBS
 from tickwright.cli import main
 from tickwright.sources.table import read_published
@@ -22,7 +25,19 @@ def test_options_reach_a_job_that_stores_its_own_tables(spark, odd_dir, tmp_path
     assert "BUSY" in capsys.readouterr().out
 
 
+def test_the_analyser_reads_what_the_consumer_served(spark, odd_dir, odd_tables, tmp_path):
+    folders = ["--input", odd_dir, "--output", str(tmp_path), "--show", "0"]
+    main(["ingest_batches", *folders])
+    main(["technical_report", *folders, "--serving", str(tmp_path)])
+
+    ticks = brute_force.serving_table(odd_tables["stream_batches"])
+    served = Counter(symbol for symbol, _ in ticks)
+    report = read_published(spark, str(tmp_path), "reports").where("error IS NULL")
+    data_points = dict(report.select("symbol", "data_points").collect())
+    assert data_points == {symbol: min(count, 100) for symbol, count in served.items()}
+
+
 def test_the_result_of_any_other_job_is_stored_under_its_name(spark, odd_dir, tmp_path):
     main(["history_tail", "--input", odd_dir, "--output", str(tmp_path), "--length", "1"])
-    tails = read_published(spark, str(tmp_path), "history_tail")
+    tails = read_published(spark, str(tmp_path / "results"), "history_tail")
     assert tails.count() == tails.select("symbol").distinct().count() > 0

@@ -43,7 +43,7 @@ def test_every_record_is_judged_and_bad_ones_keep_their_data(spark, odd_dir, del
     assert_same_rows(
         quarantine.select("batch_id", "pos", "data"),
         [
-            place | {"data": ((batch["records"][place["pos"]] or {}).get("kinesis") or {}).get("data")}
+            place | {"data": brute_force.data_of(batch["records"][place["pos"]])}
             for batch, place, record in delivered
             if record.verdict()["outcome"] == "error" or not record.verdict()["served"]
         ],
@@ -84,7 +84,8 @@ def test_ingestion_that_stops_half_way_is_completed_by_a_rerun(
     assert not SUMMARIES.at(spark, output).exists()
     archived = records(ARCHIVE.at(spark, output).read())
 
-    assert_same_rows(consumer.ingest_batches(spark, odd_dir, output), brute_force.batch_summaries(batches))
+    summaries = consumer.ingest_batches(spark, odd_dir, output)
+    assert_same_rows(summaries, brute_force.batch_summaries(batches))
     assert_same_rows(ARCHIVE.at(spark, output).read(), archived)
     assert_same_rows(
         SERVING.at(spark, output).read().drop("seq", "trade_day"),
@@ -101,7 +102,8 @@ def test_archive_holds_the_last_record_of_each_key(spark, odd_dir, batches, deli
     for batch, place, record in delivered:
         if record.verdict()["archived"]:
             received, symbol = batch["received_at"], record.text("symbol")
-            stamp = re.sub("[:+.]", "-", record.text("timestamp") or f"{received.isoformat()}+00:00")
+            written = record.text("timestamp") or f"{received.isoformat()}+00:00"
+            stamp = re.sub("[:+.]", "-", written)
             name = f"{'UNKNOWN' if symbol is None else symbol}_{stamp}.json"
             key = f"raw/{received:year=%Y/month=%m/day=%d/hour=%H}/{name}"
             expected[key] = {"object_key": key, **place, "body": record.fields}
@@ -122,7 +124,7 @@ def test_upsert_replaces_whole_rows_and_can_be_repeated(spark, odd_dir, odd_tabl
         merged = consumer.serving_upsert(spark, odd_dir, str(tmp_path))
         expected = [
             {name: row.get(name) for name in merged.columns}
-            | {"action": "kept" if key not in served else "replaced" if key in stored else "inserted"}
+            | {"action": ("replaced" if key in stored else "inserted") if key in served else "kept"}
             for key, row in (stored | served).items()
         ]
         assert len({row["action"] for row in expected}) == 3
@@ -171,3 +173,23 @@ def test_field_profile_counts_every_type_and_absence(spark, odd_dir, delivered):
     profile = audits.payload_field_profile(spark, odd_dir)
     expected = ((*key, len(ids), len(ids) / per_day[key[0]], min(ids)) for key, ids in seen.items())
     assert_same_rows(profile, (dict(zip(profile.columns, row)) for row in expected))
+
+
+def test_quarantine_reasons_sum_up_the_quarantine(spark, odd_dir, tmp_path):
+    outcomes = consumer.record_outcomes(spark, odd_dir, str(tmp_path)).drop("outcome")
+    quarantine = QUARANTINE.at(spark, str(tmp_path)).read().join(outcomes, ["batch_id", "pos"])
+    groups = {}
+    for record in records(quarantine.orderBy("batch_id", "pos")):
+        groups.setdefault((record["received_at"].date(), record["reason"]), []).append(record)
+    expected = [
+        {
+            "received_day": day,
+            "reason": reason,
+            "record_count": len(group),
+            "stored_nowhere": sum(not (record["archived"] or record["served"]) for record in group),
+            "first_batch_id": group[0]["batch_id"],
+            "first_pos": group[0]["pos"],
+        }
+        for (day, reason), group in groups.items()
+    ]
+    assert_same_rows(audits.quarantine_reasons(spark, odd_dir), expected)

@@ -81,7 +81,7 @@ def test_segments_have_equal_sizes_whatever_the_density(spark, split_above):
 def test_salted_join_spreads_heavy_and_null_keys(spark, split_above, shuffled_joins, how):
     keys = ["hot"] * 2000 + [None] * 2000 + [f"key{number}" for number in range(2000)]
     rows = spark.createDataFrame(list(enumerate(keys)), "id long, key string")
-    table = spark.createDataFrame([("hot", 1), ("key1", 2), ("key1", 3), (None, 4)], "key string, v int")
+    table = spark.createDataFrame([("hot", 1), ("key1", 2), ("key1", 3), (None, 4)], ["key", "v"])
     split_above(20)
 
     joined = salted_join(rows, table, ["key"], spread_by=["id"], how=how)
@@ -93,7 +93,8 @@ def test_salted_join_spreads_heavy_and_null_keys(spark, split_above, shuffled_jo
 
 @pytest.mark.parametrize("repeats", [0, 500])
 def test_values_at_ranks_are_exact(spark, split_above, rng, repeats):
-    values = {"big": [rng.randrange(-(10**9), 10**9) for _ in range(999)] + [7] * repeats, "one": [5]}
+    spread = [rng.randrange(-(10**9), 10**9) for _ in range(999)]
+    values = {"big": spread + [7] * repeats, "one": [5]}
     rows = [(key, value) for key in values for value in [*values[key], None]]
     split_above(100)
     found = values_at_ranks(
@@ -154,7 +155,8 @@ def test_neighbours_reach_their_recall_even_in_a_crowd_of_equal_vectors(spark):
     rows = [(str(number), point.tolist()) for number, point in enumerate(points)]
     vectors = spark.createDataFrame(rows, "id string, vector array<double>")
 
-    found = nearest_neighbours(vectors, k=5, stretch=64).toPandas().astype({"id": int, "neighbour": int})
+    found = nearest_neighbours(vectors, k=5, stretch=64).toPandas()
+    found = found.astype({"id": int, "neighbour": int})
     distances = np.sqrt(np.maximum(40 - 2 * points @ points.T, 0)) + np.diag([np.inf] * len(points))
     fifth = np.sort(distances, axis=1)[:, 4]
     assert (found.groupby("id")["neighbour"].nunique() == 5).sum() == len(points)

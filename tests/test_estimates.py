@@ -64,7 +64,7 @@ def test_sketches_stay_accurate_beyond_their_capacity(crowded_day):
     assert active["symbols_day"] == pytest.approx(len(counts), rel=0.05)
     assert active["ticks_day"] == pytest.approx(200_000, rel=0.05)
 
-    heavy = {row["symbol"]: row["estimated_rows"] for row in sketches.heavy_symbols(crowded_day).collect()}
+    heavy = dict(sketches.heavy_symbols(crowded_day).select("symbol", "estimated_rows").collect())
     assert heavy == pytest.approx({symbol: counts[symbol] for symbol in ("BUSY", "ÉTÉ")}, abs=1000)
 
 
@@ -125,12 +125,17 @@ def test_clipping_keeps_a_move_at_exactly_three_deviations_and_has_no_pass_limit
 
 
 def test_similar_patterns_are_the_nearest_ones(spark, odd_dir, histories):
-    tails = {s: np.array([float(t["price"]) for t in ticks[-20:]]) for s, ticks in histories.items()}
+    tails = {
+        symbol: np.array([float(tick["price"]) for tick in ticks[-20:]])
+        for symbol, ticks in histories.items()
+    }
     patterns = {s: (p - p.mean()) / p.std() for s, p in tails.items() if len(p) == 20 and np.ptp(p)}
     found = records(markets.similar_price_patterns(spark, odd_dir))
-    assert len({(row["symbol"], row["neighbour"]) for row in found}) == len(found) == 5 * len(patterns)
+    pairs = {(row["symbol"], row["neighbour"]) for row in found}
+    assert len(pairs) == len(found) == 5 * len(patterns)
     for row in found:
         own = patterns[row["symbol"]]
         distances = {s: np.linalg.norm(own - p) for s, p in patterns.items() if s != row["symbol"]}
         assert row["distance"] == pytest.approx(distances[row["neighbour"]], abs=1e-7)
-        assert row["distance"] == pytest.approx(sorted(distances.values())[row["place"] - 1], abs=1e-7)
+        nearest = sorted(distances.values())
+        assert row["distance"] == pytest.approx(nearest[row["place"] - 1], abs=1e-7)

@@ -41,7 +41,8 @@ def test_rolling_indicators_are_exact_for_any_period(spark, split_above):
         .join(indicators.bollinger_bands(ticks, period=4), tick)
     )
     expected = [
-        {"symbol": symbol, "ts": at(last)} | brute_force.rolling_indicators(prices[: last + 1], 5, 4)
+        {"symbol": symbol, "ts": at(last)}
+        | brute_force.rolling_indicators(prices[: last + 1], rsi_period=5, band_period=4)
         for symbol, prices in PRICES.items()
         for last in range(len(prices))
     ]
@@ -86,13 +87,15 @@ def test_prices_round_on_their_exact_binary_value(spark):
 @pytest.mark.parametrize("limit", [1, 7, 50, 120, 1000])
 def test_newest_ticks_are_cut_after_a_crowd_of_rewrites_is_resolved(spark, split_above, limit):
     rows = [("BUSY", at(step), step, float(step)) for step in range(300)]
-    rows += [(symbol, at(299), 1000 + n, -float(n)) for n in range(200) for symbol in ("BUSY", "ONE")]
+    for symbol in ("BUSY", "ONE"):
+        rows += [(symbol, at(299), len(rows) + n, -float(n)) for n in range(200)]
     writes = spark.createDataFrame([*rows, ("QUIET", at(0), 5000, 1.0)], WRITES)
     split_above(50)
     assert Segments.by_time(writes).crowded
 
     prices = [-199.0, *map(float, range(298, -1, -1))][:limit]
-    expected = [("BUSY", *aged) for aged in enumerate(prices)] + [("ONE", 0, -199.0), ("QUIET", 0, 1.0)]
+    expected = [("BUSY", age, price) for age, price in enumerate(prices)]
+    expected += [("ONE", 0, -199.0), ("QUIET", 0, 1.0)]
     found = history.newest_ticks(writes, limit).select("symbol", "age", "price")
     assert sorted(map(tuple, found.collect())) == expected
 
@@ -103,7 +106,8 @@ def test_a_load_rewrites_only_the_rows_from_its_first_change_on(spark, tmp_path)
         for number, symbol in enumerate(["LATE", "STALE", "UNTOUCHED"])
         for step, price in enumerate(jumpy_prices(200, number))
     ]
-    second = [("LATE", at(301), 5000, 99.0), ("LATE", at(320), 5001, 1.0), ("STALE", at(20), 3, 7.0)]
+    second = [("LATE", at(301), 5000, 99.0), ("LATE", at(320), 5001, 1.0)]
+    second += [("STALE", at(20), 3, 7.0)]
     table = indicator_table.INDICATORS.at(spark, str(tmp_path / "stepwise"))
     for load in (first, second, second):
         indicator_table.apply_load(table, spark.createDataFrame(load, WRITES))

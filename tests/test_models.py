@@ -116,7 +116,8 @@ def test_every_test_day_of_a_symbol_gets_a_forecast(spark, odd_dir, histories, f
 
 
 def test_forecast_beats_the_training_median(spark, sample_root, tmp_path):
-    cases = research.volatility_forecast(spark, str(sample_root / "sf0.01"), str(tmp_path)).toPandas()
+    data_dir = str(sample_root / "sf0.01")
+    cases = research.volatility_forecast(spark, data_dir, str(tmp_path)).toPandas()
     quality = read_published(spark, str(tmp_path), "forecast_quality").first()
     error = (cases["actual_pct"] - cases["forecast_pct"]).abs().mean()
     assert quality["model_error"] == pytest.approx(error)
@@ -157,7 +158,7 @@ def test_planted_regimes_are_recovered_at_every_scale_of_symbol(spark, split_abo
         turbulent = np.arange(count) % 300 >= 200
         moves = rng.normal(size=count) * scale * np.where(turbulent, 4, 1)
         rows += zip([symbol] * count, map(at, range(count)), moves.tolist(), turbulent.tolist())
-    ticks = spark.createDataFrame(rows, "symbol string, ts timestamp, pct_change double, truth boolean")
+    ticks = spark.createDataFrame(rows, ["symbol", "ts", "pct_change", "truth"])
     split_above(1000)
 
     pages = materialize(regimes.move_pages(ticks))

@@ -22,4 +22,5 @@ def test_job_matches_its_sql_while_the_busy_symbol_is_split(spark, odd_dir, spli
 )
 def test_job_matches_its_sql_on_sample_data(spark, sample_root, name):
     data_dir = sample_root / "sf0.001"
-    assert_same_rows(BATCH_JOBS[name](spark, str(data_dir)), run_sql(sql_definition(name), data_dir))
+    expected = run_sql(sql_definition(name), data_dir)
+    assert_same_rows(BATCH_JOBS[name](spark, str(data_dir)), expected)

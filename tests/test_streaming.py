@@ -85,7 +85,8 @@ def test_ingestion_does_not_depend_on_order_or_restarts(spark, feed, odd_tables,
 
     feed.deliver(1)
     assert_same_rows(feed.run("stream_ingest"), brute_force.serving_table(batches).values())
-    assert_same_rows(SUMMARIES.at(spark, str(feed.output)).read(), brute_force.batch_summaries(batches))
+    summaries = SUMMARIES.at(spark, str(feed.output)).read()
+    assert_same_rows(summaries, brute_force.batch_summaries(batches))
 
 
 def test_each_anomalous_delivery_alerts_exactly_once(feed, odd_tables):
@@ -101,5 +102,6 @@ def test_each_anomalous_delivery_alerts_exactly_once(feed, odd_tables):
             tick = record.typed()
             symbol = "UNKNOWN" if tick["symbol"] is None else tick["symbol"]
             values = {name: tick[name] for name in ("ts", "pct_change", "price")}
-            expected.append(place | values | {"symbol": symbol, "received_at": batch["received_at"]})
+            values |= {"symbol": symbol, "received_at": batch["received_at"]}
+            expected.append(place | values)
     assert_same_rows(feed.run("stream_anomaly_alerts"), expected)

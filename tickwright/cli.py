@@ -13,28 +13,33 @@ from tickwright.sources.table import publish
 
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one job, store its tables if an output folder is given, and show its first rows."""
-    options = vars(_parser().parse_args(arguments))
-    name, data_dir, output, show, master = (
-        options.pop(common) for common in ("job", "input", "output", "show", "master")
+    options = _parser().parse_args(arguments)
+    job = JOBS[options.job]
+    _spark, _data_dir, *own_options = inspect.signature(job).parameters
+    result = job(
+        build_session(options.master),
+        options.input,
+        **{name: getattr(options, name) for name in own_options},
     )
-    job, spark = JOBS[name], build_session(master)
-    if "output" in inspect.signature(job).parameters:
-        result = job(spark, data_dir, output=output, **options)
-    else:
-        result = job(spark, data_dir, **options)
-        if output:
-            result = publish(result, output, name)
-    if show:
-        result.show(show, truncate=False)
+    if options.output and (options.store_result or "output" not in own_options):
+        result = publish(result, f"{options.output}/results", options.job)
+    if options.show:
+        result.show(options.show, truncate=False)
 
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tickwright", description="Market-tick jobs on Spark.")
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
     for name, job in JOBS.items():
-        command = commands.add_parser(name, help=job.__doc__, description=job.__doc__)
+        about = inspect.getdoc(job)
+        command = commands.add_parser(name, help=about.splitlines()[0], description=about)
         command.add_argument("--input", required=True, help="folder with the input tables")
         command.add_argument("--output", help="folder in which to store the job's tables")
+        command.add_argument(
+            "--store-result",
+            action="store_true",
+            help="also store the returned rows, as jobs without tables of their own always do",
+        )
         command.add_argument("--show", type=int, default=20, help="rows to print (default: 20)")
         command.add_argument("--master", help="Spark master, unless spark-submit sets it")
         _add_job_options(command, job)
@@ -54,4 +59,5 @@ def _add_job_options(command: argparse.ArgumentParser, job: Job) -> None:
         elif default is None:
             command.add_argument(flag)
         else:
-            command.add_argument(flag, type=type(default), default=default, help=f"default: {default}")
+            hint = f"default: {default}"
+            command.add_argument(flag, type=type(default), default=default, help=hint)

@@ -19,7 +19,8 @@ def defined_names() -> set[str]:
 
 def sql_definition(name: str) -> str:
     """The statement `name`, with all the statements it builds on filled in as subqueries."""
-    return re.sub(r"\$([a-z_]+)", lambda used: f"(\n{sql_definition(used[1])})", _statements()[name])
+    statement = _statements()[name]
+    return re.sub(r"\$([a-z_]+)", lambda used: f"(\n{sql_definition(used[1])})", statement)
 
 
 @cache

@@ -24,6 +24,7 @@ AUDITED_VECTORS = 500
 
 _SORTS_PER_PASS = 10
 _CODE_BITS = 62
+_CODED = "id string, vector array<double>, sort int, code long"
 _PAIRS = "id string, neighbour string, distance double"
 _TOLERANCE = 1e-7
 
@@ -68,7 +69,7 @@ def _candidates(vectors: DataFrame, sorts: range, count: int, k: int, stretch: i
                 for rows in np.array_split(range(len(ordered)), math.ceil(len(ordered) / stretch)):
                     yield _closest(ordered.iloc[rows], ordered.iloc[rows], k)
 
-    coded = materialize(vectors.mapInPandas(encode, f"{vectors.schema.toDDL()}, sort int, code long"))
+    coded = materialize(vectors.mapInPandas(encode, _CODED))
     most_tasks = int(vectors.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     tasks = max(1, min(most_tasks, count * len(sorts) // (2 * stretch)))
     order = ("sort", "code", F.xxhash64("id", "sort"))
@@ -107,7 +108,8 @@ def _closest(seekers: pd.DataFrame, others: pd.DataFrame, k: int) -> pd.DataFram
 
 
 def _nearest(pairs: DataFrame, k: int) -> DataFrame:
-    once = pairs.repartition("id").groupBy("id", "neighbour").agg(F.min("distance").alias("distance"))
+    repeats = pairs.repartition("id").groupBy("id", "neighbour")
+    once = repeats.agg(F.min("distance").alias("distance"))
     return _with_places(once, k)
 
 

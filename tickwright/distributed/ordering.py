@@ -37,7 +37,7 @@ def values_at_ranks(
     )
 
 
-def with_global_rank(rows: DataFrame, name: str, *order: Column) -> DataFrame:
+def with_global_rank(rows: DataFrame, name: str, *order: Column | str) -> DataFrame:
     """Number all rows from 1 in `order`: sort ranges apart, then offset each by those before."""
     ranges = materialize(
         rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id())

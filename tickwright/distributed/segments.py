@@ -27,6 +27,9 @@ from tickwright.sources.scratch import materialize
 SLOT_WIDTH = 1_000_000
 MAX_BROADCAST_SLOTS = 1_000_000
 
+# The segment number of a series that is short enough to stay whole.
+_UNCUT = -1
+
 
 class Reach(Enum):
     """Which rows of a series an aggregate covers, seen from one row."""
@@ -73,6 +76,8 @@ class Segments:
     slots: DataFrame | None = None
     # Whether some segment repeats so many points that they must be merged before the shuffle.
     crowded: bool = False
+    # Whether there are few enough slots, and so segments, to broadcast a row for each.
+    few: bool = True
 
     @classmethod
     def plan(
@@ -102,10 +107,12 @@ class Segments:
             .agg(F.sum("slots"), F.max("repeats"))
             .first()
         )
-        slots = slots.drop("distinct", "rows")
-        if slot_count <= MAX_BROADCAST_SLOTS:
-            slots = F.broadcast(slots)
-        return replace(uncut, slots=slots, crowded=most_repeats > uncut.size)
+        return replace(
+            uncut,
+            slots=slots.drop("distinct", "rows"),
+            crowded=most_repeats > uncut.size,
+            few=slot_count <= MAX_BROADCAST_SLOTS,
+        )
 
     @classmethod
     def by_time(cls, ticks: DataFrame) -> Segments:
@@ -128,9 +135,9 @@ class Segments:
         The repeated rows have `own` false. Drop them after the last window that needs them.
         """
         if self.slots is None:
-            return rows.withColumns({"segment": F.lit(0), "own": F.lit(True)})
+            return rows.withColumns({"segment": F.lit(_UNCUT), "own": F.lit(True)})
 
-        home = F.coalesce(self._segment_of(F.col("_start")), F.lit(0))
+        home = F.coalesce(self._segment_of(F.col("_start")), F.lit(_UNCUT))
         segment = home
         if look_back:
             first = F.greatest(home + 1, self._segment_of(F.col("_end")))
@@ -139,14 +146,17 @@ class Segments:
             segment = F.explode(F.concat(F.array(home), later))
         return (
             rows.withColumn("_slot", floor_to(self.position, SLOT_WIDTH))
-            .join(self.slots, [*self.keys, "_slot"], "left")
+            .join(self._join_side(self.slots), [*self.keys, "_slot"], "left")
             .withColumn("segment", segment)
             .withColumn("own", F.col("segment") == home)
             .drop("_slot", "_start", "_end")
         )
 
     def scan(self, assigned: DataFrame, **measures: Measure) -> DataFrame:
-        """The own rows, with each measure taken over the whole series and not just the segment."""
+        """The own rows, with each measure taken over the whole series and not just the segment.
+
+        The rows of long series are computed twice, the first time for their segments' totals.
+        """
         rows = assigned.where("own")
         local = {
             name: m.aggregate(m.value).over(_frame(self.partition, self.order, m.reach))
@@ -155,26 +165,27 @@ class Segments:
         if self.slots is None:
             return rows.withColumns(local)
 
-        rows = materialize(rows)
-        carry = rows.groupBy(*self.partition).agg(
-            *(
-                m.aggregate(m.aggregate(m.value))
-                .over(_frame(self.keys, ["segment"], m.reach, with_current=False))
-                .alias(f"_carried_{name}")
-                for name, m in measures.items()
-            )
-        )
-        merged = {}
+        carried, merged = {}, {}
         for name, m in measures.items():
-            carried = F.col(f"_carried_{name}")
-            merged[name] = carried if m.reach is Reach.ALL else m.merge(F.col(name), carried)
+            others = _frame(self.keys, ["segment"], m.reach, with_current=False)
+            carried[f"_carried_{name}"] = m.aggregate(m.aggregate(m.value)).over(others)
+            merge = F.coalesce if m.reach is Reach.ALL else m.merge
+            merged[name] = merge(F.col(f"_carried_{name}"), F.col(name))
+        carry = (
+            rows.where(F.col("segment") != _UNCUT)
+            .groupBy(*self.partition)
+            .agg(*(column.alias(name) for name, column in carried.items()))
+        )
         return (
             rows.withColumns(local)
-            .join(carry, list(self.partition))
+            .join(self._join_side(carry), list(self.partition), "left")
             .withColumns(merged)
-            .drop(*(f"_carried_{name}" for name in measures))
+            .drop(*carried)
         )
 
+    def _join_side(self, table: DataFrame) -> DataFrame:
+        return F.broadcast(table) if self.few else table
+
     def _segment_of(self, row_number: Column) -> Column:
         return F.floor(row_number / self.size)
 

@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from tickwright.sources.scratch import materialize
 
@@ -16,6 +19,7 @@ DEFAULT_GROUP_ROWS = 50_000
 # a hundred-thousandth of the rows, which is no more than an ordinary task's share.
 MAX_HEAVY_KEYS = 100_000
 MAX_SALTS = 16_384
+MAX_BROADCAST_BYTES = 32 * 2**20
 
 
 def group_rows(spark: SparkSession) -> int:
@@ -39,6 +43,20 @@ def _heavy_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
+def broadcast_if_small(table: DataFrame) -> DataFrame:
+    """Materialize a join side of flat columns, and mark it for broadcast if it measures small.
+
+    A larger one is shuffled. Since it then enters the join straight from its own shuffle,
+    adaptive execution is free to split the partitions of heavy keys.
+    """
+    table = materialize(table)
+    texts = (field.name for field in table.schema if isinstance(field.dataType, StringType))
+    fixed = F.lit(8 * (len(table.columns) + 1))
+    row_bytes = sum((F.coalesce(F.octet_length(name), F.lit(0)) for name in texts), fixed)
+    size = table.agg(F.sum(row_bytes)).first()[0] or 0
+    return F.broadcast(table) if size <= MAX_BROADCAST_BYTES else table
+
+
 def salted_join(
     rows: DataFrame,
     table: DataFrame,
@@ -59,7 +77,7 @@ def salted_join(
     heavy = F.broadcast(heavy.select(*keys, salts.alias("_salts")))
     key_salts = F.coalesce("_salts", F.lit(1))
     # Null keys match nothing, so they can go anywhere.
-    row_salts = F.when(F.exists(F.array(*map(F.isnull, keys)), lambda null: null), MAX_SALTS)
+    row_salts = F.when(reduce(or_, map(F.isnull, keys)), MAX_SALTS)
     dealt = rows.join(heavy, list(keys), "left").withColumn(
         "_salt", F.pmod(F.xxhash64(*spread_by), row_salts.otherwise(key_salts))
     )

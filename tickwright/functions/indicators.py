@@ -66,7 +66,8 @@ STANDARD_MACD = MacdSpans()
 
 def relative_strength(gain: Column, loss: Column) -> Column:
     """RSI from the summed rises and falls, to two places; neutral whenever nothing fell."""
-    return F.when(loss == 0, NEUTRAL_RSI).otherwise(from_units(gain * 10_000.0 / (gain + loss), 100))
+    hundredths = gain * 10_000.0 / (gain + loss)
+    return F.when(loss == 0, NEUTRAL_RSI).otherwise(from_units(hundredths, 100))
 
 
 def bands(mean_cents: Column, variance_cents: Column) -> dict[str, Column]:

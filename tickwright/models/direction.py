@@ -54,10 +54,10 @@ def predict(model: PipelineModel, unseen: DataFrame) -> DataFrame:
 
 def quality(predicted: DataFrame) -> DataFrame:
     """The area under the ROC curve of the model and of the baseline, which is RSI alone."""
-    scores = F.create_map(F.lit("model"), F.col("p_rise"), F.lit("rsi"), F.col("rsi") / 100)
+    scores = [F.col("p_rise").alias("model"), (F.col("rsi") / 100).alias("rsi")]
     # Scores are counted in a fixed number of steps, which bounds the window.
     steps = (
-        predicted.select("rose", F.explode(scores).alias("predictor", "score"))
+        predicted.unpivot("rose", scores, "predictor", "score")
         .groupBy("predictor", F.rint(F.col("score") * _SCORE_STEPS).alias("step"))
         .agg(F.count_if("rose").alias("rises"), F.count_if(~F.col("rose")).alias("others"))
     )

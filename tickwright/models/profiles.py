@@ -5,6 +5,7 @@ from __future__ import annotations
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
+from pyspark import inheritable_thread_target
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -61,8 +62,9 @@ class RiskProfiles:
         point = array_to_vector(F.array(*scaling._standardised()))
         points = symbols.select(point.alias("features"))
         starts = [KMeans(k=profiles, seed=seed, maxIter=30, tol=0.01) for seed in range(STARTS)]
+        fit = inheritable_thread_target(symbols.sparkSession)(lambda start: start.fit(points))
         with ThreadPoolExecutor(STARTS) as pool:
-            models = list(pool.map(lambda start: start.fit(points), starts))
+            models = list(pool.map(fit, starts))
         best = min(models, key=lambda model: model.summary.trainingCost)
         centres = sorted(tuple(centre.tolist()) for centre in best.clusterCenters())
         return cls(scaling.means, scaling.deviations, tuple(centres))

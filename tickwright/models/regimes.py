@@ -2,7 +2,8 @@
 
 Sizes are measured in each symbol's own typical move, so one model serves all symbols and
 "turbulent" means turbulent for that symbol. They follow a Student t distribution in each state,
-whose heavy tail lets a lone spike pass without a change of regime.
+whose heavy tail lets a lone spike pass without a change of regime. A move of 0 counts as unknown:
+it speaks of a stalled feed or a coarse price, and would otherwise claim a state for itself.
 
 Training is Baum-Welch. Histories are packed into pages of bounded size, tasks run the
 forward-backward pass on many pages at once, and Spark adds up the expected counts. A page is led
@@ -16,9 +17,10 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickwright.distributed.skew import broadcast_if_small
 from tickwright.operators.history import tick_pages
 from tickwright.sources.scratch import materialize
 
@@ -29,8 +31,7 @@ MAX_ITERATIONS = 30
 # Training ends when the log-likelihood per move gains less than this.
 TOLERANCE = 1e-4
 
-# Sizes are held to this range of typical moves, so that neither a run of unchanged prices nor a
-# wrong price can claim a state for itself.
+# Sizes are held to this range of typical moves, so that wrong prices cannot claim a state.
 _SIZE_RANGE = (0.25, 8.0)
 _STATISTICS = ("stays", "leaves", "moves", "squares", "log_likelihood")
 
@@ -44,13 +45,14 @@ def move_pages(writes: DataFrame, page_ticks: int = PAGE_TICKS) -> DataFrame:
         .groupBy("symbol")
         .agg(F.exp(F.avg(F.log(F.abs("pct_change")))).alias("typical"))
     )
-    unit, unknown = F.coalesce("typical", F.lit(1.0)), F.lit(float("nan"))
-    sizes = F.transform("ticks.pct_change", lambda move: F.coalesce(F.abs(move) / unit, unknown))
+
+    def size(move: Column) -> Column:
+        return F.when(move != 0, F.abs(move) / F.col("typical")).otherwise(float("nan"))
+
+    sizes = F.transform("ticks.pct_change", size)
     lead_in = F.size(F.filter("ticks.ts", lambda ts: ts < F.col("starts_at")))
-    return (
-        pages.join(materialize(typical), "symbol", "left")
-        .select("symbol", "ticks", sizes.alias("sizes"), lead_in.alias("lead_in"))
-        .hint("rebalance")
+    return pages.join(broadcast_if_small(typical), "symbol", "left").select(
+        "symbol", "ticks", sizes.alias("sizes"), lead_in.alias("lead_in")
     )
 
 
@@ -64,13 +66,15 @@ class RegimeModel:
     @classmethod
     def fit(cls, pages: DataFrame) -> RegimeModel:
         """Learn the model from `move_pages`, which are read once per iteration."""
-        model, reached = cls(scale=np.array([1.0, 2.5]), stays=np.array([0.98, 0.95])), -np.inf
+        model = cls(scale=np.array([1.25, 2.5]), stays=np.array([0.99, 0.975]))
+        reached = -np.inf
         for _ in range(MAX_ITERATIONS):
             stays, leaves, moves, squares, log_likelihood = model._expected_counts(pages)
-            # One made-up observation in line with the current model keeps an unused state defined.
+            # One extra observation in line with the current model keeps an unused state defined.
             scale = np.sqrt((squares + model.scale**2) / (moves + 1))
+            persistence = (stays + model.stays) / (stays + leaves + 1)
             calm_first = np.argsort(scale)
-            model = cls(scale[calm_first], ((stays + model.stays) / (stays + leaves + 1))[calm_first])
+            model = cls(scale[calm_first], persistence[calm_first])
             previous, reached = reached, log_likelihood.sum() / max(moves.sum(), 1)
             if reached - previous < TOLERANCE:
                 break

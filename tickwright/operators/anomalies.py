@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickwright.distributed.segments import Measure, Reach, Segments, highest, lowest, total
+from tickwright.distributed.skew import broadcast_if_small
 from tickwright.functions.clock import SECOND_US, shifted, slot_start
 from tickwright.functions.moves import ANOMALY_THRESHOLD_PCT, is_anomaly
 from tickwright.functions.numeric import is_finite
@@ -20,10 +21,14 @@ def scaled_anomalies(
 ) -> DataFrame:
     """The ticks in force that moved beyond `threshold` percent, in units of their volatility."""
     volatility = F.col("volatility")
-    sigmas = F.when(is_finite(volatility) & (volatility > 0), F.col("pct_change") / (100 * volatility))
+    usable = is_finite(volatility) & (volatility > 0)
+    sigmas = F.when(usable, F.col("pct_change") / (100 * volatility))
+    abnormal = is_anomaly(threshold=threshold)
+    # Only the few ticks that ever had an abnormal write need their versions resolved.
+    suspects = broadcast_if_small(writes.where(abnormal).select("symbol", "ts").distinct())
     return (
-        current_ticks(writes)
-        .where(is_anomaly(threshold=threshold))
+        current_ticks(writes.join(suspects, ["symbol", "ts"], "left_semi"))
+        .where(abnormal)
         .select("symbol", "ts", "price", "pct_change")
         .join(instruments, "symbol", "left")
         .select(
@@ -85,7 +90,7 @@ def _ticks_near_anomalies(writes: DataFrame, period: int) -> DataFrame:
         "symbol", F.explode(F.array(slot, shifted(slot, period))).alias("slot")
     )
     near = writes.withColumn("slot", slot).join(
-        materialize(slots.distinct()), ["symbol", "slot"], "left_semi"
+        broadcast_if_small(slots.distinct()), ["symbol", "slot"], "left_semi"
     )
     return current_ticks(near).select("symbol", "ts", "price", "pct_change")
 

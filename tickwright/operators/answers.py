@@ -108,7 +108,7 @@ def _facts_per_call(
     leader = F.get(F.filter("stocks", lambda stock: stock["error"].isNull()), 0)["symbol"]
     ranking = F.format_string("On your watchlist, %s ranks first.", "leader")
     leaders = (
-        tools.rankings(validated, watchlists, reports)
+        tools.rankings(validated, watchlists, reports, ["symbol", "error"])
         .withColumn("leader", leader)
         .where(F.col("leader").isNotNull())
     )

@@ -25,14 +25,15 @@ def scored_cases(writes: DataFrame, horizons: Sequence[int], *columns: str) -> D
     series = scored_series(writes, look_back=max(horizons))
     case = F.when(F.col("scored") & (F.col("price") > 0), F.struct("price", *columns))
     # Each case is completed at its later tick, which can look back but not ahead.
-    earlier = F.map_from_arrays(
-        F.lit(list(horizons)), F.array(*(series.earlier("case", ticks) for ticks in horizons))
-    )
+    earlier = [
+        F.struct(F.lit(ticks).alias("horizon"), series.earlier("case", ticks).alias("case"))
+        for ticks in horizons
+    ]
     return (
         series.with_columns({"case": case})
-        .with_columns({"earlier": earlier})
+        .with_columns({"earlier": F.array(*earlier)})
         .ticks()
-        .select("price", F.explode("earlier").alias("horizon", "case"))
+        .select("price", F.inline("earlier"))
         .where(F.col("case").isNotNull())
         .select(
             "horizon",
@@ -44,13 +45,13 @@ def scored_cases(writes: DataFrame, horizons: Sequence[int], *columns: str) -> D
 
 def score_backtest(writes: DataFrame, horizons: Sequence[int] = HORIZONS) -> DataFrame:
     """Later price moves by scoring profile, horizon in ticks and score."""
-    scores = F.create_map(
-        *(F.lit(CORRECTED.name), F.col("score")),
-        *(F.lit(AS_WRITTEN.name), F.col("score_as_written")),
-    )
+    scores = [
+        F.col("score").alias(CORRECTED.name),
+        F.col("score_as_written").alias(AS_WRITTEN.name),
+    ]
     return (
         scored_cases(writes, horizons, "score", "score_as_written")
-        .select("horizon", "return_pct", F.explode(scores).alias("profile", "score"))
+        .unpivot(["horizon", "return_pct"], scores, "profile", "score")
         .groupBy("profile", "horizon", "score")
         .agg(
             F.count("*").alias("cases"),
@@ -64,32 +65,25 @@ def score_backtest(writes: DataFrame, horizons: Sequence[int] = HORIZONS) -> Dat
 def label_runs(writes: DataFrame) -> DataFrame:
     """The periods for which each short-term label held, with the prices at both ends."""
     series = scored_series(writes, look_back=1)
-    segments = series.segments
-    label = F.when(F.col("scored"), F.col("short_term"))
-    ticks = series.with_columns({"previous_label": series.earlier(label)}).ticks().where("scored")
-
-    # Cut into pieces where the label changes or a segment begins; there are far fewer of those.
-    opens_run = ~F.col("previous_label").eqNullSafe(F.col("short_term"))
-    pieces = (
-        ticks.withColumn("started_at", F.max(F.when(opens_run, F.col("ts"))).over(series.window))
-        .groupBy(*segments.partition, "own", "started_at", "short_term")
+    score_before = series.earlier(F.when(F.col("scored"), F.col("score")))
+    ticks = series.with_columns({"score_before": score_before}).rows.where("scored")
+
+    before = F.col("score_before")
+    label_before = F.when(before.isNotNull(), CORRECTED.advice(before)["short_term"])
+    run_start = F.when(~label_before.eqNullSafe(F.col("short_term")), F.struct("ts", "price"))
+    # The ticks of a run are those that have the same next start ahead of them.
+    return (
+        series.segments.scan(ticks, next=lowest(run_start, Reach.LATER))
+        .groupBy("symbol", "short_term", "next")
         .agg(
-            F.min("ts").alias("ts"),
-            F.min_by("price", "ts").alias("price"),
-            F.min_by("previous_label", "ts").alias("previous_label"),
-            F.count("*").alias("ticks"),
+            F.min("ts").alias("started_at"),
+            F.min_by("price", "ts").alias("start_price"),
+            F.min_by("score_before", "ts").alias("score_before"),
+            F.count("*").alias("tick_count"),
         )
-    )
-    start = F.when(F.col("started_at").isNotNull(), F.struct("ts", "price", "previous_label"))
-    return (
-        segments.scan(pieces, start=highest(start), next=lowest(start, Reach.LATER))
-        .groupBy("symbol", "start", "short_term", "next")
-        .agg(F.sum("ticks").alias("tick_count"))
         .select(
-            "symbol",
-            F.col("start.ts").alias("started_at"),
-            *("short_term", "start.previous_label", "tick_count"),
-            F.col("start.price").alias("start_price"),
+            *("symbol", "started_at", "short_term", label_before.alias("previous_label")),
+            *("tick_count", "start_price"),
             F.col("next.ts").alias("ended_at"),
             F.col("next.price").alias("end_price"),
         )

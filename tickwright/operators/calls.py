@@ -6,6 +6,7 @@ salted, since a large share of all calls may ask about one symbol.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -34,6 +35,8 @@ DEFAULT_LIMIT = 20
 MAX_LIMIT = 2**31 - 1
 DEFAULT_TIMEFRAME = "both"
 
+_SUMMARY_COLUMNS = ("symbol", "short_term", "long_term")
+
 
 def with_named_symbol(calls: DataFrame) -> DataFrame:
     """Parse the arguments into `fields`, and add the `symbol` they name in upper case, if any."""
@@ -98,10 +101,11 @@ def price_histories(validated: DataFrame, writes: DataFrame) -> DataFrame:
     """Answer the history calls with one row per tick, oldest first; `pos` is 0 without ticks."""
     requests = requests_for(PRICE_HISTORY, validated).select("call_id", "symbol", "row_limit")
     requests = materialize(requests)
-    deepest = requests.agg(F.max("row_limit")).first()[0] or 1
+    depths = requests.groupBy("symbol").agg(F.max("row_limit").alias("depth"))
     ticks = materialize(
-        newest_ticks(writes, deepest)
-        .join(requests.select("symbol").distinct(), "symbol", "left_semi")
+        newest_ticks(writes, requests.agg(F.max("row_limit")).first()[0] or 1)
+        .join(depths, "symbol")
+        .where(F.col("age") < F.col("depth"))
         .select("symbol", "age", "ts", "price", "pct_change")
         .fillna({"pct_change": 0.0})
     )
@@ -132,9 +136,14 @@ def analyses(validated: DataFrame, reports: DataFrame) -> DataFrame:
     )
 
 
-def rankings(validated: DataFrame, watchlists: DataFrame, reports: DataFrame) -> DataFrame:
+def rankings(
+    validated: DataFrame,
+    watchlists: DataFrame,
+    reports: DataFrame,
+    columns: Sequence[str] = REPORT_COLUMNS,
+) -> DataFrame:
     """Answer the comparison calls with `stocks`: the reports of the asker's list, best first."""
-    placed = F.struct("place", F.struct(*REPORT_COLUMNS).alias("report"))
+    placed = F.struct("place", F.struct(*columns).alias("report"))
     ranked = (
         ranked_entries(watchlists, reports)
         .groupBy("watchlist_id", "timeframe")
@@ -146,9 +155,8 @@ def rankings(validated: DataFrame, watchlists: DataFrame, reports: DataFrame) ->
 
 def comparisons(validated: DataFrame, watchlists: DataFrame, reports: DataFrame) -> DataFrame:
     """`rankings`, reduced to the symbols and their two labels."""
-    return rankings(validated, watchlists, reports).select(
-        "call_id", "timeframe", *_ranking_summary()
-    )
+    ranked = rankings(validated, watchlists, reports, _SUMMARY_COLUMNS)
+    return ranked.select("call_id", "timeframe", *_ranking_summary())
 
 
 def dispatch(
@@ -197,8 +205,7 @@ def _responses(
 
 
 def _ranking_summary() -> list[Column]:
-    names = ("symbol", "short_term", "long_term")
-    return [F.col("stocks")[name].alias(f"{name}s") for name in names]
+    return [F.col("stocks")[name].alias(f"{name}s") for name in _SUMMARY_COLUMNS]
 
 
 def _json(*columns: Column | str) -> Column:

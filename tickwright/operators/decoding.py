@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import string
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -12,8 +14,10 @@ from tickwright.operators.publishing import DEFAULT_SOURCE
 
 UNKNOWN_SYMBOL = "UNKNOWN"
 
-_NOT_BASE64 = "[^A-Za-z0-9+/=]+"
-_PADDING_AT_END = r"\A[^=]*+={0,2}\z"
+# Spelt out, because Java matches a list of characters far faster than a union of ranges.
+_ALPHABET = f"{string.ascii_letters}{string.digits}+/"
+_CLEAN_BASE64 = rf"\A[{_ALPHABET}]*+={{0,2}}\z"
+_FOREIGN = f"[^{_ALPHABET}=]"
 
 
 def unpack(batches: DataFrame) -> DataFrame:
@@ -30,17 +34,17 @@ def decode(batches: DataFrame) -> DataFrame:
     `problem` names the first stage that fails: no_data, bad_base64, bad_utf8, bad_json or
     not_object.
     """
-    base64 = F.col("_base64")
-    padded = (F.octet_length(base64) % 4 == 0) & base64.rlike(_PADDING_AT_END)
-    payload = F.when(padded, F.try_to_binary(base64, F.lit("base64")))
+    data = F.col("data")
     bodies = (
         unpack(batches)
-        .withColumn("_base64", F.regexp_replace("data", _NOT_BASE64, ""))
-        .withColumn("_bytes", evaluated_once(payload))
+        # Decoding costs far more than this shuffle, which shares out the records of a huge batch.
+        .repartition("batch_id", "pos")
+        .withColumn("_base64", F.coalesce(_if_clean(data), _if_clean(_without_foreign(data))))
+        .withColumn("_bytes", evaluated_once(_padded_to_bytes(F.col("_base64"))))
         .withColumn("body", F.try_validate_utf8(F.col("_bytes").cast("string")))
     )
     problem = (
-        F.when(F.col("data").isNull(), "no_data")
+        F.when(data.isNull(), "no_data")
         .when(F.col("_bytes").isNull(), "bad_base64")
         .when(F.col("body").isNull(), "bad_utf8")
         .otherwise(F.col("problem"))
@@ -118,3 +122,15 @@ def alerts(judged: DataFrame) -> DataFrame:
     return judged.where("anomaly").select(
         "batch_id", "pos", symbol.alias("symbol"), "ts", "pct_change", "price", "received_at"
     )
+
+
+def _if_clean(base64: Column) -> Column:
+    return F.when(base64.rlike(_CLEAN_BASE64), base64)
+
+
+def _without_foreign(base64: Column) -> Column:
+    return F.regexp_replace(base64, _FOREIGN, "")
+
+
+def _padded_to_bytes(base64: Column) -> Column:
+    return F.when(F.octet_length(base64) % 4 == 0, F.try_to_binary(base64, F.lit("base64")))

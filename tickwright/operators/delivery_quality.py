@@ -1,4 +1,4 @@
-"""Audits of the delivered batches: the schema that records really have, and the load per shard."""
+"""Audits of the delivered batches: their real schema, their rejects and the load per shard."""
 
 from __future__ import annotations
 
@@ -41,6 +41,22 @@ def field_profile(batches: DataFrame) -> DataFrame:
     )
 
 
+def rejection_reasons(batches: DataFrame) -> DataFrame:
+    """Per day and reason, how many records are quarantined, and where to find the first."""
+    return (
+        decoding.judge(decoding.decode(batches))
+        .where(F.col("reason").isNotNull())
+        .groupBy(F.to_date("received_at").alias("received_day"), "reason")
+        .agg(
+            F.count("*").alias("record_count"),
+            F.count_if(~F.col("archived") & ~F.col("served")).alias("stored_nowhere"),
+            F.min(F.struct("batch_id", "pos")).alias("first"),
+        )
+        .withColumns({"first_batch_id": F.col("first.batch_id"), "first_pos": F.col("first.pos")})
+        .drop("first")
+    )
+
+
 def shard_loads(batches: DataFrame) -> DataFrame:
     """Per shard and hour: batches, records, bytes, redeliveries and the most frequent key."""
     cell = ["shard", "hour_start"]

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickwright.distributed.ordering import greatest_as_of
-from tickwright.distributed.skew import salted_join
+from tickwright.distributed.skew import broadcast_if_small, salted_join
 from tickwright.functions.clock import HOUR_US, shifted
 from tickwright.functions.numeric import percent_change
 from tickwright.operators.calls import ANALYSIS, LIVE_PRICE, join_to_calls, requests_for
@@ -26,12 +26,15 @@ def prices_as_seen(validated: DataFrame, writes: DataFrame) -> DataFrame:
     """For each live-price call, the newest tick that had arrived, its age and its final price."""
     calls = _calls_of(LIVE_PRICE, validated)
     arrivals = with_double_prices(writes).select(
-        "symbol", F.col("arrived_at").alias("called_at"), F.struct("ts", "seq", "price").alias("seen")
+        "symbol",
+        F.col("arrived_at").alias("called_at"),
+        F.struct("ts", "seq", "price").alias("seen"),
     )
     seen = greatest_as_of(arrivals, calls, ["symbol"], "called_at", "seen")
     seen = materialize(seen.select("symbol", "called_at", "seen.ts", "seen.price"))
     answered = materialize(join_to_calls(calls, seen, "symbol", "called_at"))
-    final = current_ticks(writes.join(seen, ["symbol", "ts"], "left_semi")).select(
+    seen_ticks = broadcast_if_small(seen.select("symbol", "ts").distinct())
+    final = current_ticks(writes.join(seen_ticks, ["symbol", "ts"], "left_semi")).select(
         "symbol", "ts", F.col("price").alias("final_price")
     )
     age = F.unix_micros("called_at") - F.unix_micros("ts")

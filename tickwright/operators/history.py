@@ -2,7 +2,7 @@
 
 The operators take `writes`: rows with symbol, ts, price and, where they need them, price_change,
 pct_change and volume. If there is a column seq, a tick may have several rows and the highest seq
-is in force. Without it, as in the serving table, each tick must have one row.
+is in force. Without it, each tick must have one row.
 """
 
 from __future__ import annotations
@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from tickwright.distributed.segments import Reach, Segments, total
 from tickwright.distributed.skew import find_heavy_keys, group_rows
-from tickwright.sources.scratch import materialize
 
 HISTORY_LENGTH = 100
 
@@ -56,7 +55,8 @@ def newest_ticks(writes: DataFrame, limit: int = HISTORY_LENGTH) -> DataFrame:
 
     ticks = _drop_superseded(_trim_busy_symbols(writes, limit), ("symbol",), F.desc("ts"))
     newest_first = Window.partitionBy("symbol").orderBy(F.desc("ts"))
-    return ticks.withColumn("age", F.row_number().over(newest_first) - 1).where(F.col("age") < limit)
+    aged = ticks.withColumn("age", F.row_number().over(newest_first) - 1)
+    return aged.where(F.col("age") < limit)
 
 
 def history_tail(writes: DataFrame, limit: int = HISTORY_LENGTH) -> DataFrame:

@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickwright.distributed.skew import broadcast_if_small
 from tickwright.functions.indicators import MA_LENGTHS, STANDARD_MACD
 from tickwright.operators.history import current_ticks, newest_ticks
-from tickwright.operators.series import MACD_STATE, PriceSeries
+from tickwright.operators.series import INDICATOR_COLUMNS, MACD_STATE, PriceSeries
 from tickwright.sources.scratch import materialize
 from tickwright.sources.table import Layout, Table
 
@@ -16,8 +17,9 @@ INDICATORS = Layout(
     """symbol string, ts timestamp, price double, ma7 double, ma20 double, ma50 double,
     rsi double, macd double, macd_signal double, macd_hist double,
     bb_mid double, bb_std double, bb_upper double, bb_lower double,
-    seq bigint, fast_gap double, slow_gap double, signal_level double""",
+    seq bigint, fast_gap double, slow_gap double, signal_level double, trade_day date""",
     key=("symbol", "ts"),
+    partition_by=("trade_day",),
 )
 
 _TICK = ("symbol", "ts", "seq", "price")
@@ -35,22 +37,16 @@ def apply_load(table: Table, load: DataFrame) -> None:
         table.upsert(_with_indicators(load))
         return
 
-    stored = table.read(matching=materialize(load.select("symbol").distinct()))
-    stored = materialize(stored.select(*_TICK, *MACD_STATE))
-    changes = materialize(
-        current_ticks(load)
-        .join(stored.select("symbol", "ts", F.col("seq").alias("held")), ["symbol", "ts"], "left")
-        .where(F.col("held").isNull() | (F.col("seq") > F.col("held")))
-        .drop("held")
-    )
+    changes = materialize(_changes(table, load))
     if changes.isEmpty():
         return
 
-    since = materialize(changes.groupBy("symbol").agg(F.min("ts").alias("since")))
-    affected = stored.join(since, "symbol").withColumn("settled", F.col("ts") < F.col("since"))
-    lead_in = newest_ticks(affected.where("settled"), max(MA_LENGTHS))
-    unsettled = affected.where(~F.col("settled")).select(*_TICK).unionByName(changes)
-    ticks = lead_in.select(*_TICK, *MACD_STATE, "settled").unionByName(
+    since = broadcast_if_small(changes.groupBy("symbol").agg(F.min("ts").alias("since")))
+    settled = (F.col("ts") < F.col("since")).alias("settled")
+    stored = materialize(table.read().join(since, "symbol").select(*_TICK, *MACD_STATE, settled))
+    lead_in = newest_ticks(stored.where("settled"), max(MA_LENGTHS)).drop("age")
+    unsettled = stored.where(~F.col("settled")).select(*_TICK).unionByName(changes)
+    ticks = lead_in.unionByName(
         unsettled.withColumn("settled", F.lit(False)), allowMissingColumns=True
     )
     table.upsert(_with_indicators(materialize(ticks)).where(~F.col("settled")))
@@ -58,7 +54,7 @@ def apply_load(table: Table, load: DataFrame) -> None:
 
 def read_indicators(table: Table) -> DataFrame:
     """The stored prices and indicators, without the table's bookkeeping columns."""
-    return table.read().drop("seq", *MACD_STATE)
+    return table.read().select("symbol", "ts", "price", *INDICATOR_COLUMNS)
 
 
 def split_by_arrival(writes: DataFrame, loads: int) -> list[DataFrame]:
@@ -75,5 +71,18 @@ def split_by_arrival(writes: DataFrame, loads: int) -> list[DataFrame]:
     return [writes.where((arrived_at >= lo) & (arrived_at < hi)) for lo, hi in zip(cuts, cuts[1:])]
 
 
+def _changes(table: Table, load: DataFrame) -> DataFrame:
+    """The writes of `load` that the table holds no equal or later version of."""
+    days = load.select(F.to_date("ts").alias("trade_day"))
+    held = table.read(matching=days).select("symbol", "ts", F.col("seq").alias("held"))
+    return (
+        current_ticks(load)
+        .join(held, ["symbol", "ts"], "left")
+        .where(F.col("held").isNull() | (F.col("seq") > F.col("held")))
+        .drop("held")
+    )
+
+
 def _with_indicators(writes: DataFrame) -> DataFrame:
-    return PriceSeries.of(writes, STANDARD_MACD.memory).with_all_indicators().ticks()
+    ticks = PriceSeries.of(writes, STANDARD_MACD.memory).with_all_indicators().ticks()
+    return ticks.withColumn("trade_day", F.to_date("ts"))

@@ -1,4 +1,4 @@
-"""Technical indicators at every tick, over each symbol's whole history."""
+"""Technical indicators at every tick."""
 
 from __future__ import annotations
 
@@ -16,7 +16,11 @@ from tickwright.functions.indicators import (
     MacdSpans,
 )
 from tickwright.functions.numeric import CENTS
-from tickwright.operators.series import PriceSeries
+from tickwright.operators.history import HISTORY_LENGTH, newest_ticks
+from tickwright.operators.series import INDICATOR_COLUMNS, PriceSeries
+from tickwright.sources.scratch import materialize
+
+_TICK_VALUES = ("price", "pct_change", "volume")
 
 
 def moving_averages(writes: DataFrame, lengths: Sequence[int] = MA_LENGTHS) -> DataFrame:
@@ -72,6 +76,13 @@ def macd_crossovers(writes: DataFrame, spans: MacdSpans = STANDARD_MACD) -> Data
     )
 
 
+def indicator_frames(writes: DataFrame, length: int = HISTORY_LENGTH) -> DataFrame:
+    """Each symbol's newest `length` ticks with all indicators, computed on those ticks alone."""
+    tails = materialize(newest_ticks(writes, length).select("symbol", "ts", *_TICK_VALUES))
+    series = PriceSeries.of(tails, look_back=STANDARD_MACD.memory).with_all_indicators()
+    return series.ticks().select("symbol", "ts", *_TICK_VALUES, *INDICATOR_COLUMNS)
+
+
 def volume_analysis(writes: DataFrame, period: int = 20) -> DataFrame:
     """Volume against its rolling mean, and on-balance volume. A missing volume counts as 0."""
     series = PriceSeries.of(writes.fillna({"volume": 0}), look_back=period)

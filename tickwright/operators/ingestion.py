@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tickwright.distributed.skew import broadcast_if_small
 from tickwright.functions.clock import format_iso
 from tickwright.functions.strict_json import Field
 from tickwright.operators import decoding
@@ -146,15 +147,14 @@ def seed_serving(writes: DataFrame, output: str) -> Table:
 
 def with_actions(serving: DataFrame, writes: DataFrame) -> DataFrame:
     """Tell for each serving row whether it was kept from `writes`, replaced or inserted."""
-    seeded = writes.select("symbol", "ts").distinct().withColumn("seeded", F.lit(True))
-    action = (
-        F.when(F.col("batch_id").isNull(), "kept")
-        .when(F.col("seeded"), "replaced")
-        .otherwise("inserted")
-    )
-    return serving.join(seeded, ["symbol", "ts"], "left").select(
-        *SERVING_COLUMNS, action.alias("action")
-    )
+    key, is_delivered = list(SERVING.key), F.col("batch_id").isNotNull()
+    # Only the delivered rows are looked up; the bulk of the table is not shuffled.
+    delivered = materialize(serving.where(is_delivered))
+    replaced = writes.join(broadcast_if_small(delivered.select(*key)), key, "left_semi")
+    actions = replaced.select(*key, F.lit("replaced").alias("action")).distinct()
+    changed = delivered.join(actions, key, "left").fillna({"action": "inserted"})
+    kept = serving.where(~is_delivered).withColumn("action", F.lit("kept"))
+    return kept.unionByName(changed).select(*SERVING_COLUMNS, "action")
 
 
 def _object_key() -> Column:

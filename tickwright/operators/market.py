@@ -86,19 +86,21 @@ def overview(bars: DataFrame) -> DataFrame:
 def top_movers(bars: DataFrame, instruments: DataFrame, length: int = BOARD_LENGTH) -> DataFrame:
     """Each day's `length` biggest gainers, biggest losers and most traded symbols."""
     move = to_pct_units(F.col("return_pct"))
-    merits = F.create_map(
-        *(F.lit("gainers"), F.when(move > 0, move)),
-        *(F.lit("losers"), F.when(move < 0, -move)),
-        *(F.lit("most_traded"), F.col("volume")),
-    )
+    merits = {
+        "gainers": F.when(move > 0, move),
+        "losers": F.when(move < 0, -move),
+        "most_traded": F.col("volume"),
+    }
+    shown = ["close_price", "return_pct", "volume"]
     order = Window.partitionBy("trade_day", "board").orderBy(F.desc("merit"), "symbol")
     return (
-        bars.select("*", F.explode(merits).alias("board", "merit"))
+        bars.withColumns(merits)
+        .unpivot(["trade_day", "symbol", *shown], list(merits), "board", "merit")
         .where(F.col("merit").isNotNull())
         .withColumn("place", F.row_number().over(order))
         .where(F.col("place") <= length)
         .join(instruments.select("symbol", "name"), "symbol", "left")
-        .select("trade_day", "board", "place", "symbol", "name", "close_price", "return_pct", "volume")
+        .select("trade_day", "board", "place", "symbol", "name", *shown)
     )
 
 
@@ -110,22 +112,22 @@ def activity_rollup(writes: DataFrame) -> DataFrame:
         "turnover": _turnover(),
         "anomalies": F.count_if(is_anomaly()),
     }
-    periods = F.map_from_arrays(
-        F.lit(list(_PERIOD_PATTERNS)),
-        F.array(*(F.date_format("hour", pattern) for pattern in _PERIOD_PATTERNS.values())),
-    )
+    periods = {grain: F.date_format("start", form) for grain, form in _PERIOD_PATTERNS.items()}
     # Only the hourly totals per symbol, not the ticks, are repeated for the five grains.
     return (
         current_ticks(writes)
-        .groupBy("symbol", slot_start("ts", HOUR_US).alias("hour"))
+        .groupBy("symbol", slot_start("ts", HOUR_US).alias("start"))
         .agg(*(measure.alias(name) for name, measure in measures.items()))
-        .select("*", F.explode(periods).alias("grain", "period_key"))
+        .withColumns(periods)
+        .unpivot(["symbol", *measures], list(periods), "grain", "period_key")
         .groupBy("grain", "period_key")
         .agg(
             F.count_distinct("symbol").alias("symbol_count"),
             *(F.sum(name).alias(name) for name in measures),
         )
-        .select("grain", "period_key", "tick_count", "symbol_count", "volume", "turnover", "anomalies")
+        .select(
+            "grain", "period_key", "tick_count", "symbol_count", "volume", "turnover", "anomalies"
+        )
         .fillna(0)
     )
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tickwright.distributed.segments import Segments
 from tickwright.distributed.skew import salted_join
-from tickwright.functions.clock import MINUTE_US, SECOND_US, format_iso
+from tickwright.functions.clock import MINUTE_US, SECOND_US, format_iso, shifted, slot_start
 from tickwright.functions.moves import is_anomaly
 from tickwright.functions.numeric import (
     CENTS,
@@ -21,6 +21,8 @@ from tickwright.functions.numeric import (
 PRICE_FLOOR = 1.0
 DEFAULT_SOURCE = "simulator"
 SEND_OK = 200
+SHARDS = 8
+BATCH_SIZE = 500
 PLANNED_SESSION_S = 1800
 PROGRESS_INTERVAL_S = 10
 
@@ -122,9 +124,38 @@ def keyed_records(ticks: DataFrame, shards: int) -> DataFrame:
     )
 
 
+def sent(ticks: DataFrame) -> DataFrame:
+    """The ticks whose send succeeded."""
+    return ticks.where(_is_sent())
+
+
+def as_batches(records: DataFrame, batch_size: int = BATCH_SIZE) -> DataFrame:
+    """Pack `keyed_records` into the consumer's envelopes, by shard and second of tick time.
+
+    Records keep the order of their quotes, so of two ticks of one instant the later quote wins.
+    """
+    second = ("shard", "received_at")
+    number = F.row_number().over(Window.partitionBy(*second).orderBy("quote_id"))
+    payload = F.base64(F.encode("value", "UTF-8"))
+    message = F.struct(
+        F.replace(payload, F.lit("\r\n")).alias("data"), F.col("key").alias("partitionkey")
+    )
+    element = F.struct("quote_id", F.struct(message.alias("kinesis")).alias("record"))
+    return (
+        records.withColumn("received_at", shifted(slot_start("ts", SECOND_US), SECOND_US))
+        .withColumn("batch", F.floor((number - 1) / batch_size))
+        .groupBy(*second, "batch")
+        .agg(
+            F.min("quote_id").alias("batch_id"),
+            F.sort_array(F.collect_list(element))["record"].alias("records"),
+        )
+        .select("batch_id", *second, "records")
+    )
+
+
 def session_alerts(ticks: DataFrame, sessions: DataFrame) -> DataFrame:
     """One alert for each anomaly that a known session sent."""
-    alerts = ticks.where(_is_sent() & is_anomaly())
+    alerts = sent(ticks).where(is_anomaly())
     return _with_session(alerts, sessions.select("session_id")).select(
         "session_id", "quote_id", "symbol", "ts", "pct_change", "price"
     )

@@ -19,6 +19,10 @@ from tickwright.functions.indicators import STANDARD_MACD, MacdSpans, Smoothing,
 from tickwright.functions.numeric import CENTS, co_spread, from_units, to_cents, wide
 from tickwright.operators.history import segmented_ticks
 
+INDICATOR_COLUMNS = (
+    *("ma7", "ma20", "ma50", "rsi", "macd", "macd_signal", "macd_hist"),
+    *("bb_mid", "bb_std", "bb_upper", "bb_lower"),
+)
 # The unrounded state of MACD at a tick: how far the two averages lie from the price, and the
 # signal line. A series whose first tick brings these columns resumes from them.
 MACD_STATE = ("fast_gap", "slow_gap", "signal_level")
@@ -158,5 +162,8 @@ class PriceSeries:
                 window.rowsBetween(Window.unboundedPreceding, -1)
             )
             complete[name] = F.col(name) + F.coalesce(carried, F.lit(0.0)) * faded
-        rows = self.rows.withColumns({k: v for k, v in helpers.items() if k not in self.rows.columns})
+        # A block column that is there already stays, or Spark would sort by it again.
+        rows = self.rows.withColumns(
+            {name: column for name, column in helpers.items() if name not in self.rows.columns}
+        )
         return replace(self, rows=rows.withColumns(partial).withColumns(complete), window=window)

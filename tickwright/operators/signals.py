@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tickwright.distributed.ordering import with_global_rank
 from tickwright.functions.indicators import NEUTRAL_RSI, STANDARD_MACD
 from tickwright.functions.numeric import from_units
 from tickwright.functions.scoring import (
@@ -19,6 +20,7 @@ from tickwright.functions.scoring import (
 from tickwright.operators.history import HISTORY_LENGTH, recent_prices, with_double_prices
 from tickwright.operators.series import PriceSeries
 from tickwright.operators.snapshot import with_latest_indicators
+from tickwright.sources.scratch import materialize
 
 MIN_TICKS = 2
 ADVICE_COLUMNS = ("score", "short_term", "long_term", "confidence")
@@ -109,6 +111,13 @@ def reports_including(
     return mark_missing_reports(found).select(*REPORT_COLUMNS)
 
 
+def market_ranking(reports: DataFrame, scoring: Scoring = CORRECTED) -> DataFrame:
+    """All reports from strong buy to strong sell, then by falling confidence, then by symbol."""
+    shown = ("symbol", "latest_price", "short_term", "long_term", "confidence")
+    order = (scoring.label_rank(F.col("short_term")), F.desc_nulls_last("confidence"), "symbol")
+    return with_global_rank(materialize(reports.select(*shown)), "place", *order)
+
+
 def scores(writes: DataFrame, scoring: Scoring = AS_WRITTEN) -> DataFrame:
     """Each symbol's points rule by rule, with the advice that they add up to."""
     return with_advice(_latest_states(writes), scoring).select("symbol", *RULES, *ADVICE_COLUMNS)
@@ -152,7 +161,8 @@ def daily_close_scores(writes: DataFrame, scoring: Scoring = CORRECTED) -> DataF
         .select("symbol", "close.ts", "close.price")
     )
     # A symbol has one close per calendar day, so its closes always fit one array.
-    newest = F.slice(F.sort_array(F.collect_list(F.struct("ts", "price")), False), 1, HISTORY_LENGTH)
+    newest_first = F.sort_array(F.collect_list(F.struct("ts", "price")), asc=False)
+    newest = F.slice(newest_first, 1, HISTORY_LENGTH)
     histories = (
         closes.groupBy("symbol")
         .agg(F.reverse(newest["price"]).alias("prices"), F.max("ts").alias("last_ts"))

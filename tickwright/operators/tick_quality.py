@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tickwright.distributed.ordering import values_at_ranks
 from tickwright.distributed.segments import Reach, Segments, lowest, total
+from tickwright.distributed.skew import broadcast_if_small
 from tickwright.functions.numeric import price_difference, rounded_percent_change
 from tickwright.operators.history import current_ticks, segmented_ticks, with_double_prices
 from tickwright.operators.publishing import DEFAULT_SOURCE, PRICE_FLOOR
@@ -23,7 +24,7 @@ def corrections(writes: DataFrame) -> DataFrame:
         | F.count("volume").between(1, F.count("*") - 1)
     )
     corrected = writes.groupBy(*tick).agg(varies.alias("varies")).where("varies").select(*tick)
-    rewrites = materialize(writes.join(materialize(corrected), tick, "left_semi").distinct())
+    rewrites = materialize(writes.join(broadcast_if_small(corrected), tick, "left_semi").distinct())
 
     segments = Segments.plan(rewrites, tick, ["seq"], F.col("seq"))
     values = F.struct("price", "volume")

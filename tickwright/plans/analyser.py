@@ -11,6 +11,7 @@ from tickwright.functions.indicators import BAND_PERIOD, RSI_PERIOD
 from tickwright.functions.scoring import AS_WRITTEN, CORRECTED, Scoring
 from tickwright.operators import history, indicator_table, indicators, signals, watchlists
 from tickwright.operators.history import HISTORY_LENGTH
+from tickwright.operators.ingestion import SERVING
 from tickwright.sources.inputs import read_input
 from tickwright.sources.scratch import new_folder
 from tickwright.sources.table import publish
@@ -51,6 +52,11 @@ def volume_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
     return indicators.volume_analysis(read_input(spark, data_dir, "ticks"))
 
 
+def indicator_frame(spark: SparkSession, data_dir: str, length: int = HISTORY_LENGTH) -> DataFrame:
+    """The chart behind each report: the newest ticks with the indicators that were judged."""
+    return indicators.indicator_frames(read_input(spark, data_dir, "ticks"), length)
+
+
 def indicator_table_incremental(
     spark: SparkSession, data_dir: str, output: str | None = None, loads: int = 3
 ) -> DataFrame:
@@ -93,18 +99,31 @@ def technical_report(
     symbols: Sequence[str] = (),
     length: int = HISTORY_LENGTH,
     corrected: bool = False,
+    serving: str | None = None,
 ) -> DataFrame:
-    """Store the report of the named `symbols`, or of all that are listed or have ticks."""
-    writes = read_input(spark, data_dir, "ticks")
+    """Store the report of the named `symbols`, or of all that are listed or have ticks.
+
+    Each is judged on its newest `length` ticks. If `serving` names the consumer's output folder,
+    the ticks come from the serving table there.
+    """
+    writes = SERVING.at(spark, serving).read() if serving else read_input(spark, data_dir, "ticks")
     if symbols:
         wanted = spark.createDataFrame([(symbol,) for symbol in set(symbols)], "symbol string")
         writes = writes.where(F.col("symbol").isin(list(symbols)))
     else:
         wanted = read_input(spark, data_dir, "instruments")
-    report = signals.reports_including(wanted, writes, length, CORRECTED if corrected else AS_WRITTEN)
+    scoring = CORRECTED if corrected else AS_WRITTEN
+    report = signals.reports_including(wanted, writes, length, scoring)
     return publish(report, output or new_folder(spark, "technical_report"), "reports")
 
 
+def market_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All symbols that are listed or have ticks, in one ranking under the corrected rules."""
+    listed = read_input(spark, data_dir, "instruments")
+    writes = read_input(spark, data_dir, "ticks")
+    return signals.market_ranking(signals.reports_including(listed, writes, scoring=CORRECTED))
+
+
 def watchlist_compare(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store each watchlist's symbols with their advice, the most confident first."""
     ranking = watchlists.compare(*_lists_and_reports(spark, data_dir))

@@ -36,6 +36,11 @@ def payload_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return delivery_quality.field_profile(read_input(spark, data_dir, "stream_batches"))
 
 
+def quarantine_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Why delivered records were quarantined each day, and how many reached neither store."""
+    return delivery_quality.rejection_reasons(read_input(spark, data_dir, "stream_batches"))
+
+
 def shard_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hourly load, the redeliveries and the hottest key of each stream shard."""
     return delivery_quality.shard_loads(read_input(spark, data_dir, "stream_batches"))

@@ -59,7 +59,7 @@ def batches_to_ranking(spark: SparkSession, data_dir: str, output: str | None =
     ingestion.quarantine()
     serving = ingestion.serve()
 
-    delivered = materialize(ingestion.records.where("served").select("symbol").distinct())
+    delivered = ingestion.records.where("served").select("symbol").distinct()
     merged = materialize(serving.read(matching=delivered).select("symbol", "ts", "price"))
     after = before.join(delivered, "symbol", "left_anti").unionByName(signals.reports(merged))
     after = publish(after, output, "reports")

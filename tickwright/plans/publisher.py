@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tickwright.operators import publishing
+from tickwright.operators.ingestion import SERVING, SERVING_COLUMNS, Ingestion
 from tickwright.sources.inputs import read_input
 from tickwright.sources.scratch import materialize, new_folder
 from tickwright.sources.table import Layout, publish
@@ -19,7 +20,7 @@ RECORDS = Layout(
 
 
 def publish_ticks(
-    spark: SparkSession, data_dir: str, output: str | None = None, shards: int = 8
+    spark: SparkSession, data_dir: str, output: str | None = None, shards: int = publishing.SHARDS
 ) -> DataFrame:
     """Turn raw quotes into ticks; store them as JSON records keyed by symbol, and the rejects."""
     output = output or new_folder(spark, "publish_ticks")
@@ -31,13 +32,25 @@ def publish_ticks(
     return ticks
 
 
+def quotes_to_serving(
+    spark: SparkSession, data_dir: str, output: str | None = None, shards: int = publishing.SHARDS
+) -> DataFrame:
+    """Hand the ticks that were sent straight to the consumer, and return its serving table."""
+    output = output or new_folder(spark, "quotes_to_serving")
+    sent = materialize(publishing.sent(_ticks(_screened_quotes(spark, data_dir))))
+    ticks = publishing.full_ticks(sent, read_input(spark, data_dir, "feed_sessions"))
+    batches = materialize(publishing.as_batches(publishing.keyed_records(ticks, shards)))
+    Ingestion(batches, output).store_all()
+    return SERVING.at(spark, output).read().select(*SERVING_COLUMNS)
+
+
 def session_summary(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Close each publishing session with its duration and counts; store an alert per anomaly."""
     output = output or new_folder(spark, "session_summary")
     ticks = materialize(_ticks(_screened_quotes(spark, data_dir)).drop("name"))
     sessions = read_input(spark, data_dir, "feed_sessions")
     publish(publishing.session_alerts(ticks, sessions), output, "session_alerts")
-    return publishing.session_summaries(ticks, sessions)
+    return publish(publishing.session_summaries(ticks, sessions), output, "session_summaries")
 
 
 def session_progress(spark: SparkSession, data_dir: str) -> DataFrame:

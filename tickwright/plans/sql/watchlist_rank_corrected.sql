@@ -8,7 +8,9 @@ WITH labelled AS (
 )
 SELECT *, row_number() OVER (
     PARTITION BY watchlist_id, timeframe
-    ORDER BY coalesce(list_position(['STRONG BUY', 'BUY', 'HOLD', 'SELL', 'STRONG SELL'], label), 3),
+    ORDER BY
+        CASE label WHEN 'STRONG BUY' THEN 0 WHEN 'BUY' THEN 1 WHEN 'SELL' THEN 3
+            WHEN 'STRONG SELL' THEN 4 ELSE 2 END,
         coalesce(confidence, 0) DESC, pos
 )::INT AS place
 FROM labelled

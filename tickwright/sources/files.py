@@ -10,10 +10,10 @@ def _resolve(spark: SparkSession, location: str):
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
 
 
-def exists(spark: SparkSession, location: str) -> bool:
-    """Whether a file or folder is at `location`."""
-    file_system, path = _resolve(spark, location)
-    return file_system.exists(path)
+def glob(spark: SparkSession, pattern: str) -> list[str]:
+    """The locations that match `pattern`."""
+    file_system, path = _resolve(spark, pattern)
+    return [status.getPath().toString() for status in file_system.globStatus(path) or []]
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:

@@ -12,13 +12,16 @@ before it, and so on. `Table.superseded` lists the folders that retention may th
 from __future__ import annotations
 
 import uuid
+from collections import Counter
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tickwright.distributed.skew import broadcast_if_small
 from tickwright.sources import files
 
 MERGE_FAN_IN = 16
@@ -35,7 +38,8 @@ class Layout:
     """The definition of a table.
 
     Among rows with one `key`, the greatest `precedence` wins, then the later write. A table
-    without a key keeps every row. The `partition_by` columns must follow from the key.
+    without a key keeps every row. The `partition_by` columns must follow from the key and
+    be neither null nor empty.
     """
 
     name: str
@@ -102,8 +106,8 @@ class Table:
         rows = self._load(commits)
         if commits and matching is not None:
             rows = self._narrow(rows, matching)
-        if len(commits) > 1:
-            rows = self._winners(rows)
+        if len(commits) > 1 and self.layout.key:
+            rows = self._resolve(rows, commits)
         return rows.select(*self.schema.names)
 
     def upsert(self, rows: DataFrame) -> None:
@@ -140,18 +144,29 @@ class Table:
         )
 
     def _narrow(self, rows: DataFrame, matching: DataFrame) -> DataFrame:
-        partitions = [name for name in matching.columns if name in self.layout.partition_by]
-        for name in partitions:
+        matching = broadcast_if_small(matching.distinct())
+        for name in set(matching.columns) & set(self.layout.partition_by):
             values = [value for (value,) in matching.select(name).distinct().collect()]
             rows = rows.where(F.col(name).isin(values))
-        if matching.columns == partitions and len(partitions) == 1:
-            return rows
         return rows.join(matching, matching.columns, "left_semi")
 
+    def _resolve(self, rows: DataFrame, commits: list[_Commit]) -> DataFrame:
+        """Keep each key's winner, shuffling only the partitions that several commits wrote to."""
+        names = self.layout.partition_by
+        if not names:
+            return self._winners(rows)
+        levels = "".join(f"/{name}=*" for name in names)
+        writers = Counter(
+            "/".join(unquote(level.partition("=")[2]) for level in path.split("/")[-len(names) :])
+            for commit in commits
+            for path in files.glob(self.spark, _folder(self.path, commit) + levels)
+        )
+        shared = F.concat_ws("/", *names).isin([value for value in writers if writers[value] > 1])
+        return rows.where(~shared).drop("commit").unionByName(self._winners(rows.where(shared)))
+
     def _winners(self, rows: DataFrame) -> DataFrame:
-        if not self.layout.key:
-            return rows
-        identity = list(dict.fromkeys([*self.layout.key, *self.layout.partition_by]))
+        # The key's most specific column goes first, where it speeds up the aggregate's sort.
+        identity = list(dict.fromkeys([*reversed(self.layout.key), *self.layout.partition_by]))
         values = [name for name in self.schema.names if name not in identity]
         if not values:
             return rows.select(*identity).distinct()
@@ -164,7 +179,7 @@ class Table:
         rows = rows.select(*typed, F.lit(commit.name).alias("commit"))
         if absorbed:
             rows = rows.unionByName(self._load(absorbed))
-        if absorbed or layout.precedence:
+        if layout.key and (absorbed or layout.precedence):
             rows = self._winners(rows)
         rows = rows.select(*self.schema.names)
         if layout.partition_by:

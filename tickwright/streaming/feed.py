@@ -29,8 +29,7 @@ SLOT_WRITES = Layout(
     "slot_writes",
     """seq bigint, slot_start timestamp, source string, pct_change double, volume bigint,
     trade_day date""",
-    key=("seq", "slot_start", "source", "pct_change", "volume"),
-    precedence=("seq",),
+    key=("seq",),
     partition_by=("trade_day",),
 )
 SLOT_STATS = Layout(
@@ -43,7 +42,6 @@ TICK_TIMES = Layout(
     "tick_times",
     "symbol string, ts timestamp, trade_day date",
     key=("symbol", "ts"),
-    precedence=("ts",),
     partition_by=("trade_day",),
 )
 DAILY_RUNS = Layout(
@@ -77,8 +75,10 @@ def stream_dedup(
 def update_slot_stats(writes: DataFrame, output: str) -> None:
     """Recount the slots that one micro-batch touches."""
     spark = writes.sparkSession
-    slotted = writes.fillna({"source": DEFAULT_SOURCE}).withColumns(
-        {"slot_start": slot_start("ts", STATS_SLOT_US), "trade_day": F.to_date("ts")}
+    slotted = (
+        writes.distinct()
+        .fillna({"source": DEFAULT_SOURCE})
+        .withColumns({"slot_start": slot_start("ts", STATS_SLOT_US), "trade_day": F.to_date("ts")})
     )
     SLOT_STATS.at(spark, output).upsert(
         remember(SLOT_WRITES.at(spark, output), slotted, "trade_day", "slot_start")
@@ -97,7 +97,8 @@ def stream_window_stats(
 ) -> DataFrame:
     """Keep writes, anomalies, volume and the largest move per feed and ten seconds of tick time."""
     output = output or new_folder(spark, "stream_window_stats")
-    writes = stream_input(spark, data_dir, "ticks").select("seq", "ts", "source", "pct_change", "volume")
+    writes = stream_input(spark, data_dir, "ticks")
+    writes = writes.select("seq", "ts", "source", "pct_change", "volume")
     run_steps(writes, update_slot_stats, output, SLOT_STATS.name, interval)
     return SLOT_STATS.at(spark, output).read()
 
@@ -105,18 +106,23 @@ def stream_window_stats(
 def update_runs(writes: DataFrame, output: str) -> None:
     """Rebuild the runs of each symbol and day that one micro-batch touches."""
     spark, day = writes.sparkSession, ("symbol", "trade_day")
-    ticks = remember(TICK_TIMES.at(spark, output), writes.withColumn(day[1], F.to_date("ts")), *day)
+    dated = writes.distinct().withColumn("trade_day", F.to_date("ts"))
+    ticks = remember(TICK_TIMES.at(spark, output), dated, *day)
     # Ticks in a slot no longer than the pause always share a run, so a day has few spans to join.
     spans = ticks.groupBy(*day, slot_start("ts", MAX_PAUSE_US)).agg(
-        F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"), F.count("*").alias("tick_count")
+        F.min("ts").alias("first_ts"),
+        F.max("ts").alias("last_ts"),
+        F.count("*").alias("tick_count"),
     )
     runs = F.collect_list(F.struct("first_ts", "last_ts", "tick_count"))
-    DAILY_RUNS.at(spark, output).upsert(_join_spans(spans, *day).groupBy(*day).agg(runs.alias("runs")))
+    daily_runs = _join_spans(spans, *day).groupBy(*day).agg(runs.alias("runs"))
+    DAILY_RUNS.at(spark, output).upsert(daily_runs)
 
 
 def read_runs(spark: SparkSession, output: str) -> DataFrame:
     """The stored runs, joined where they cross midnight, with the silence before each."""
-    return _join_spans(DAILY_RUNS.at(spark, output).read().select("symbol", F.inline("runs")), "symbol")
+    daily_runs = DAILY_RUNS.at(spark, output).read()
+    return _join_spans(daily_runs.select("symbol", F.inline("runs")), "symbol")
 
 
 def stream_feed_runs(

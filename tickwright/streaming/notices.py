@@ -14,7 +14,7 @@ from tickwright.operators.calls import with_named_symbol
 from tickwright.operators.history import with_double_prices
 from tickwright.operators.watchlists import join_on_symbol, members
 from tickwright.sources.inputs import read_input, stream_input
-from tickwright.sources.scratch import materialize, new_folder
+from tickwright.sources.scratch import new_folder
 from tickwright.sources.table import Layout
 from tickwright.streaming.runner import remember, run_steps
 
@@ -39,7 +39,6 @@ TIMELINE = Layout(
     """is_call boolean, id bigint, symbol string, ts timestamp, price double, pct_change double,
     period timestamp, trade_day date""",
     key=("is_call", "id", "period"),
-    precedence=("id",),
     partition_by=("trade_day",),
 )
 FLAGGED_CALLS = Layout(
@@ -116,7 +115,8 @@ def as_timeline(calls: DataFrame, writes: DataFrame) -> DataFrame:
 def update_flagged_calls(events: DataFrame, output: str) -> None:
     """Match calls and anomalies anew in the periods that one micro-batch of events touches."""
     spark = events.sparkSession
-    timeline = remember(TIMELINE.at(spark, output), events, "trade_day", "symbol", "period")
+    ledger = TIMELINE.at(spark, output)
+    timeline = remember(ledger, events.distinct(), "trade_day", "symbol", "period")
     calls = timeline.where("is_call").select(
         F.col("id").alias("call_id"), "symbol", "period", F.col("ts").alias("called_at")
     )

@@ -88,7 +88,7 @@ def update_reports(writes: DataFrame, output: str) -> None:
     table = LIVE_REPORTS.at(writes.sparkSession, output)
     ticks = with_double_prices(writes)
     if table.exists():
-        stored = table.read(matching=ticks.select("symbol").distinct())
+        stored = table.read(matching=ticks.select("symbol"))
         ticks = ticks.unionByName(materialize(stored.select("symbol", F.inline("history"))))
     history = F.sort_array(F.collect_list(F.struct("ts", "seq", "price")))
     histories = newest_ticks(ticks).groupBy("symbol").agg(history.alias("history"))

@@ -7,6 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickwright.distributed.skew import broadcast_if_small
 from tickwright.functions.moves import is_anomaly
 from tickwright.operators.publishing import SERIES_KEY, accepted, screen_quotes, with_changes
 from tickwright.sources.inputs import read_input, stream_input
@@ -49,7 +50,7 @@ def stream_tick_changes(
 def _stored_context(table: Table, new: DataFrame) -> DataFrame:
     """The stored ticks from each series' first new quote on, and the `settled` one before that."""
     key = list(SERIES_KEY)
-    touched = materialize(new.groupBy(*key, "start_price").agg(F.min("ts").alias("since")))
+    touched = broadcast_if_small(new.groupBy(*key, "start_price").agg(F.min("ts").alias("since")))
     # Sessions are numbered as they start, so this range skips the files of finished ones.
     sessions = F.col("session_id").between(*touched.agg(F.min(key[0]), F.max(key[0])).first())
     stored = table.read().where(sessions).join(touched, key)

@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 from tickwright.session import configure
-from tickwright.sources.scratch import materialize
 from tickwright.sources.table import Table
 
 
@@ -33,11 +32,12 @@ def run_steps(
         configure(batch.sparkSession)
         step(batch, output)
 
-    run_writer(stream.writeStream.outputMode("update").foreachBatch(process), output, name, interval)
+    writer = stream.writeStream.outputMode("update").foreachBatch(process)
+    run_writer(writer, output, name, interval)
 
 
 def remember(ledger: Table, rows: DataFrame, *group: str) -> DataFrame:
     """Add `rows` to `ledger` and return all that it now holds for the groups that they touch."""
-    touched = materialize(rows.select(*group).distinct()) if ledger.exists() else None
+    touched = rows.select(*group) if ledger.exists() else None
     ledger.upsert(rows)
     return ledger.read(matching=touched)
