@@ -1,7 +1,5 @@
 """The command line."""
 
-from collections import Counter
-
 import pytest
 
 from tests import brute_force
@@ -25,16 +23,21 @@ def test_options_reach_a_job_that_stores_its_own_tables(spark, odd_dir, tmp_path
     assert "BUSY" in capsys.readouterr().out
 
 
-def test_the_analyser_reads_what_the_consumer_served(spark, odd_dir, odd_tables, tmp_path):
+def test_the_analyser_reads_what_the_consumer_served(
+    spark, odd_dir, odd_tables, tmp_path, split_above
+):
+    split_above(120)
     folders = ["--input", odd_dir, "--output", str(tmp_path), "--show", "0"]
     main(["ingest_batches", *folders])
     main(["technical_report", *folders, "--serving", str(tmp_path)])
 
-    ticks = brute_force.serving_table(odd_tables["stream_batches"])
-    served = Counter(symbol for symbol, _ in ticks)
-    report = read_published(spark, str(tmp_path), "reports").where("error IS NULL")
-    data_points = dict(report.select("symbol", "data_points").collect())
-    assert data_points == {symbol: min(count, 100) for symbol, count in served.items()}
+    served = brute_force.by_symbol(brute_force.serving_table(odd_tables["stream_batches"]))
+    report = read_published(spark, str(tmp_path), "reports").where("data_points > 1")
+    assert set(map(tuple, report.select("symbol", "data_points", "latest_price").collect())) == {
+        (symbol, min(len(ticks), 100), ticks[-1]["price"])
+        for symbol, ticks in served.items()
+        if len(ticks) > 1
+    }
 
 
 def test_the_result_of_any_other_job_is_stored_under_its_name(spark, odd_dir, tmp_path):

@@ -11,7 +11,14 @@ from tests.odd_market import delivery, record_text, write_table
 from tests.support import assert_same_rows, at, keyed, records, run_sql
 from tickwright.definitions import sql_definition
 from tickwright.operators import archive, signals, watchlists
-from tickwright.operators.ingestion import ALERTS, ARCHIVE, QUARANTINE, SERVING, SUMMARIES
+from tickwright.operators.ingestion import (
+    ALERTS,
+    ARCHIVE,
+    QUARANTINE,
+    SERVING,
+    SUMMARIES,
+    Ingestion,
+)
 from tickwright.plans import audits, consumer
 from tickwright.sources.inputs import read_input
 from tickwright.sources.table import read_published
@@ -88,7 +95,7 @@ def test_ingestion_that_stops_half_way_is_completed_by_a_rerun(
     assert_same_rows(summaries, brute_force.batch_summaries(batches))
     assert_same_rows(ARCHIVE.at(spark, output).read(), archived)
     assert_same_rows(
-        SERVING.at(spark, output).read().drop("seq", "trade_day"),
+        SERVING.at(spark, output).read().drop("seed_seq", "trade_day"),
         brute_force.serving_table(batches).values(),
     )
     assert_same_rows(
@@ -120,6 +127,9 @@ def test_archive_holds_the_last_record_of_each_key(spark, odd_dir, batches, deli
 def test_upsert_replaces_whole_rows_and_can_be_repeated(spark, odd_dir, odd_tables, tmp_path):
     stored = brute_force.in_force(odd_tables["ticks"])
     served = brute_force.serving_table(odd_tables["stream_batches"])
+    # Deliveries that reach the table before its starting rows must still win.
+    early = read_input(spark, odd_dir, "stream_batches").where("shard = 0")
+    Ingestion(early, str(tmp_path)).serve()
     for _ in range(2):
         merged = consumer.serving_upsert(spark, odd_dir, str(tmp_path))
         expected = [

@@ -11,7 +11,12 @@ from pyspark.sql import functions as F
 from tests.support import assert_same_rows, at, keyed, records
 from tickwright.distributed.components import connected_components
 from tickwright.distributed.neighbours import nearest_neighbours
-from tickwright.distributed.ordering import greatest_as_of, values_at_ranks, with_global_rank
+from tickwright.distributed.ordering import (
+    greatest_as_of,
+    values_at_ranks,
+    with_global_rank,
+    with_previous,
+)
 from tickwright.distributed.segments import SLOT_WIDTH, Reach, Segments, highest, lowest, total
 from tickwright.distributed.skew import salted_join
 
@@ -118,6 +123,17 @@ def test_global_rank_numbers_all_rows_in_order(spark, shuffled_joins, rng):
     assert set(map(tuple, ranked.collect())) == {(*row, n) for n, row in enumerate(in_order, 1)}
 
 
+@pytest.mark.parametrize("simultaneous", [5, 400])
+def test_predecessors_follow_time_and_then_id(spark, split_above, rng, simultaneous):
+    times = [at(rng.randrange(10_000)) for _ in range(300)] + [at(5000)] * simultaneous
+    rng.shuffle(times)
+    rows = sorted(("a", time, number * 100_000, rng.random()) for number, time in enumerate(times))
+    split_above(50)
+    frame = spark.createDataFrame(rows, ["key", "time", "id", "value"])
+    found = with_previous(frame, ["key"], "time", "id", "value").orderBy("time", "id")
+    assert [row["previous"] for row in found.collect()] == [None, *(row[3] for row in rows[:-1])]
+
+
 def test_as_of_sees_events_at_the_same_instant_but_none_later(spark, split_above, rng):
     events = [("a", at(rng.randrange(300)), rng.randrange(10**6)) for _ in range(200)]
     events += [("a", at(150), 10**6 + number) for number in range(300)]

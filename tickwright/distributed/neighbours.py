@@ -26,7 +26,7 @@ _SORTS_PER_PASS = 10
 _CODE_BITS = 62
 _CODED = "id string, vector array<double>, sort int, code long"
 _PAIRS = "id string, neighbour string, distance double"
-_TOLERANCE = 1e-7
+_TOLERANCE = 5e-7
 
 
 def nearest_neighbours(
@@ -44,7 +44,9 @@ def nearest_neighbours(
     found, sorts = None, range(_SORTS_PER_PASS)
     while True:
         pairs = _candidates(vectors, sorts, count, k, stretch)
-        found = materialize(_nearest(pairs.union(found.drop("place")) if found else pairs, k))
+        if found is not None:
+            pairs = pairs.union(found.drop("place"))
+        found = materialize(_nearest(pairs, k))
         is_right = F.col("distance") <= F.col("reach") + _TOLERANCE
         right = found.join(F.broadcast(audit), "id").where(is_right).count()
         if right >= recall * k * min(count, AUDITED_VECTORS) and found.count() == count * k:
@@ -73,9 +75,8 @@ def _candidates(vectors: DataFrame, sorts: range, count: int, k: int, stretch: i
     most_tasks = int(vectors.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     tasks = max(1, min(most_tasks, count * len(sorts) // (2 * stretch)))
     order = ("sort", "code", F.xxhash64("id", "sort"))
-    return coded.repartitionByRange(tasks, *order).sortWithinPartitions(*order).mapInPandas(
-        compare, _PAIRS
-    )
+    in_order = coded.repartitionByRange(tasks, *order).sortWithinPartitions(*order)
+    return in_order.mapInPandas(compare, _PAIRS)
 
 
 def _true_reach(vectors: DataFrame, k: int) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Exact ranks, order statistics and as-of lookups that never sort a whole group in one task."""
+"""Exact ranks, predecessors and as-of lookups that never sort a whole group in one task."""
 
 from __future__ import annotations
 
@@ -55,6 +55,37 @@ def with_global_rank(rows: DataFrame, name: str, *order: Column | str) -> DataFr
     )
 
 
+def with_previous(
+    rows: DataFrame, keys: Sequence[str], time: str, row_id: str, value: str
+) -> DataFrame:
+    """Add `previous`, the non-null `value` of the key's row before, by `time` and then `row_id`.
+
+    `row_id` is a unique whole number.
+    """
+
+    def lagged(frame: DataFrame, segments: Segments, name: str) -> DataFrame:
+        before = F.lag(value).over(Window.partitionBy(*segments.partition).orderBy(time, row_id))
+        led_in = segments.assign(frame, look_back=1)
+        return led_in.withColumn(name, before).where("own").drop("segment", "own")
+
+    by_time = Segments.plan(rows, keys, [time], F.unix_micros(time))
+    if not by_time.crowded:
+        return lagged(rows, by_time, "previous")
+
+    # So many rows share an instant that it is cut as well, by id. Only the first row of an
+    # instant has to look beyond it, to the last row of the instant before.
+    by_id = Segments.plan(rows, [*keys, time], [row_id], F.col(row_id))
+    instants = rows.groupBy(*keys, time).agg(
+        F.min(row_id).alias(row_id), F.max_by(value, row_id).alias(value)
+    )
+    return (
+        lagged(rows, by_id, "previous")
+        .join(lagged(instants, by_time, "_earlier").select(row_id, "_earlier"), row_id, "left")
+        .withColumn("previous", F.coalesce("previous", "_earlier"))
+        .drop("_earlier")
+    )
+
+
 def greatest_as_of(
     events: DataFrame, probes: DataFrame, keys: Sequence[str], time: str, value: str
 ) -> DataFrame:

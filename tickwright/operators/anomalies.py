@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickwright.distributed.segments import Measure, Reach, Segments, highest, lowest, total
-from tickwright.distributed.skew import broadcast_if_small
+from tickwright.distributed.skew import broadcast_if_small, salted_join
 from tickwright.functions.clock import SECOND_US, shifted, slot_start
 from tickwright.functions.moves import ANOMALY_THRESHOLD_PCT, is_anomaly
 from tickwright.functions.numeric import is_finite
@@ -26,16 +26,15 @@ def scaled_anomalies(
     abnormal = is_anomaly(threshold=threshold)
     # Only the few ticks that ever had an abnormal write need their versions resolved.
     suspects = broadcast_if_small(writes.where(abnormal).select("symbol", "ts").distinct())
-    return (
+    anomalies = materialize(
         current_ticks(writes.join(suspects, ["symbol", "ts"], "left_semi"))
         .where(abnormal)
         .select("symbol", "ts", "price", "pct_change")
-        .join(instruments, "symbol", "left")
-        .select(
-            *("symbol", "ts", "price", "pct_change"),
-            F.col("start_price").isNotNull().alias("listed"),
-            *("name", "volatility", sigmas.alias("sigmas")),
-        )
+    )
+    return salted_join(anomalies, instruments, ["symbol"], spread_by=["ts"], how="left").select(
+        *anomalies.columns,
+        F.col("start_price").isNotNull().alias("listed"),
+        *("name", "volatility", sigmas.alias("sigmas")),
     )
 
 

@@ -30,14 +30,15 @@ ARCHIVE = Layout(
     partition_by=("year", "month", "day", "hour"),
     format="json",
 )
-# Rows taken over from an earlier store have no batch_id, so any delivery supersedes them.
+# Rows taken over from an earlier store have no batch_id, so any delivery supersedes them; among
+# themselves, `seed_seq` decides.
 SERVING = Layout(
     "serving",
     """symbol string, ts timestamp, name string, price double, price_change double,
     pct_change double, volume bigint, tick_date string, tick_hour string, source string,
-    batch_id bigint, pos int, seq bigint, trade_day date""",
+    batch_id bigint, pos int, seed_seq bigint, trade_day date""",
     key=("symbol", "ts"),
-    precedence=("batch_id", "pos", "seq"),
+    precedence=("batch_id", "pos", "seed_seq"),
     partition_by=("trade_day",),
     sort_by=("symbol", "ts"),
 )
@@ -98,8 +99,7 @@ class Ingestion:
 
     def serve(self) -> Table:
         """Upsert the complete ticks into the serving table."""
-        ticks = self.records.where("served").withColumn("seq", F.lit(None))
-        return self._upsert(SERVING, ticks.withColumn("trade_day", F.to_date("ts")))
+        return self._upsert(SERVING, as_serving_rows(self.records.where("served")))
 
     def alert(self) -> Table:
         """Write an alert for each anomaly."""
@@ -132,16 +132,16 @@ class Ingestion:
 
 
 def as_serving_rows(ticks: DataFrame) -> DataFrame:
-    """Ticks from another store in the `SERVING` layout, ranking below every delivery."""
+    """`ticks` in the `SERVING` layout. A precedence column that they lack ranks lowest."""
     blank = {name: F.lit(None) for name in SERVING.precedence if name not in ticks.columns}
     return ticks.withColumns({**blank, "trade_day": F.to_date("ts")})
 
 
 def seed_serving(writes: DataFrame, output: str) -> Table:
-    """Start the serving table in `output` from a log of writes, unless it is there already."""
+    """Load a log of writes into the serving table in `output`, unless that was done before."""
     table = SERVING.at(writes.sparkSession, output)
-    if not table.exists():
-        table.replace(as_serving_rows(writes))
+    if not table.exists() or table.read().where(F.col("seed_seq").isNotNull()).isEmpty():
+        table.upsert(as_serving_rows(writes.withColumnRenamed("seq", "seed_seq")))
     return table
 
 

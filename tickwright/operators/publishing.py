@@ -5,9 +5,16 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickwright.distributed.segments import Segments
+from tickwright.distributed.ordering import with_previous
 from tickwright.distributed.skew import salted_join
-from tickwright.functions.clock import MINUTE_US, SECOND_US, format_iso, shifted, slot_start
+from tickwright.functions.clock import (
+    MINUTE_US,
+    SECOND_US,
+    floor_to,
+    format_iso,
+    shifted,
+    slot_start,
+)
 from tickwright.functions.moves import is_anomaly
 from tickwright.functions.numeric import (
     CENTS,
@@ -72,17 +79,14 @@ def rejected(screened: DataFrame) -> DataFrame:
 def with_changes(quotes: DataFrame) -> DataFrame:
     """Add each accepted quote's move from the one before it in its session and symbol.
 
-    The first quote moves from `start_price`. `quotes` is read twice, so materialize it first.
+    The first quote moves from `start_price`. `quotes` is read repeatedly, so materialize it first.
     """
-    segments = Segments.plan(quotes, SERIES_KEY, ["ts", "quote_id"], F.unix_micros("ts"))
-    previous, price = F.col("previous"), F.col("price")
+    previous, price = F.coalesce("previous", "start_price"), F.col("price")
     return (
-        segments.assign(quotes, look_back=1)
-        .withColumn("previous", F.coalesce(F.lag(price).over(segments.window), "start_price"))
-        .where("own")
+        with_previous(quotes, SERIES_KEY, "ts", "quote_id", "price")
         .withColumn("price_change", price_difference(previous, price))
         .withColumn("pct_change", rounded_percent_change(previous, price))
-        .drop("segment", "own", "previous", "start_price")
+        .drop("previous", "start_price")
     )
 
 
@@ -134,8 +138,8 @@ def as_batches(records: DataFrame, batch_size: int = BATCH_SIZE) -> DataFrame:
 
     Records keep the order of their quotes, so of two ticks of one instant the later quote wins.
     """
-    second = ("shard", "received_at")
-    number = F.row_number().over(Window.partitionBy(*second).orderBy("quote_id"))
+    group = ("shard", "received_at", "id_range")
+    number = F.row_number().over(Window.partitionBy(*group).orderBy("quote_id"))
     payload = F.base64(F.encode("value", "UTF-8"))
     message = F.struct(
         F.replace(payload, F.lit("\r\n")).alias("data"), F.col("key").alias("partitionkey")
@@ -143,13 +147,15 @@ def as_batches(records: DataFrame, batch_size: int = BATCH_SIZE) -> DataFrame:
     element = F.struct("quote_id", F.struct(message.alias("kinesis")).alias("record"))
     return (
         records.withColumn("received_at", shifted(slot_start("ts", SECOND_US), SECOND_US))
+        # Bounds the window even if a single second holds a flood of quotes.
+        .withColumn("id_range", floor_to(F.col("quote_id"), 1_000_000))
         .withColumn("batch", F.floor((number - 1) / batch_size))
-        .groupBy(*second, "batch")
+        .groupBy(*group, "batch")
         .agg(
             F.min("quote_id").alias("batch_id"),
             F.sort_array(F.collect_list(element))["record"].alias("records"),
         )
-        .select("batch_id", *second, "records")
+        .select("batch_id", "shard", "received_at", "records")
     )
 
 

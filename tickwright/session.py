@@ -1,4 +1,4 @@
-"""Spark sessions and the settings that the library's results depend on."""
+"""Spark sessions and the settings that the library depends on."""
 
 from __future__ import annotations
 
@@ -11,19 +11,30 @@ REQUIRED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # A JSON record that repeats a field is valid, and its last value counts.
     "spark.sql.variant.allowDuplicateKeys": "true",
-    # Unlike the legacy default, this type has Parquet statistics, so time filters skip files.
-    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    # Split a skewed join even when the next step could have reused its partitioning.
+    # Splits the large partitions of output tables over many tasks.
     "spark.sql.adaptive.enabled": "true",
+}
+
+# Applied only where the session does not set them.
+TUNING_DEFAULTS = {
+    # Split a skewed join even when the next step could have reused its partitioning.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Ticks compress so well that even a small shuffle block is worth a task of its own.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+    # The JVM only interprets longer generated methods, such as the one that types a record.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Unlike the legacy default, this type has Parquet statistics, so time filters skip files.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
 
-RECOMMENDED_SETTINGS = {
+STARTUP_DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     # Let Spark drop intermediate results that no DataFrame refers to any more.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Room for all the code of a job, so that each micro-batch need not compile it again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -32,17 +43,19 @@ RECOMMENDED_SETTINGS = {
 
 
 def configure(spark: SparkSession) -> SparkSession:
-    """Apply the required settings to a session that was built elsewhere."""
+    """Prepare a session that was built elsewhere."""
     for name, value in REQUIRED_SETTINGS.items():
         spark.conf.set(name, value)
+    for name, value in TUNING_DEFAULTS.items():
+        spark.conf.set(name, spark.conf.get(name, value))
     return spark
 
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """Start a session with the library's settings; `settings` add to the recommended ones."""
+    """Start a session for the library; `settings` take precedence over its defaults."""
     builder = SparkSession.builder.appName("tickwright")
     if master:
         builder = builder.master(master)
-    return configure(builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate())
+    return configure(builder.config(map={**STARTUP_DEFAULTS, **(settings or {})}).getOrCreate())

@@ -16,14 +16,6 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in file_system.globStatus(path) or []]
 
 
-def list_names(spark: SparkSession, folder: str) -> list[str]:
-    """The sorted names in `folder`; none if it does not exist."""
-    file_system, path = _resolve(spark, folder)
-    if not file_system.exists(path):
-        return []
-    return sorted(status.getPath().getName() for status in file_system.listStatus(path))
-
-
 def create_marker(spark: SparkSession, location: str) -> None:
     """Create an empty file, unless there is one."""
     file_system, path = _resolve(spark, location)

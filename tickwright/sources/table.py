@@ -1,7 +1,7 @@
 """Output tables that can be replaced or upserted safely on plain shared storage.
 
-Every write goes to a new `commit=...` folder and becomes visible when its empty marker appears
-in `_commits`. A job that stops half-way therefore leaves the table as it was, a job may read the
+Every write goes to a new `commit=...` folder and becomes visible when the marker `_COMMITTED`
+appears in it. A job that stops half-way therefore leaves the table as it was, a job may read the
 table it is writing, and nothing is ever overwritten or deleted.
 
 An upsert writes only the rows it is given; readers keep the winning row of each key. To keep the
@@ -27,6 +27,7 @@ from tickwright.sources import files
 MERGE_FAN_IN = 16
 MAX_ROWS_PER_FILE = 2_000_000
 
+_MARKER = "_COMMITTED"
 _FORMAT_OPTIONS = {
     "parquet": {},
     "json": {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "ignoreNullFields": "false"},
@@ -195,7 +196,7 @@ class Table:
         )
 
     def _mark(self, commit: _Commit) -> None:
-        files.create_marker(self.spark, f"{self.path}/_commits/{commit.name}")
+        files.create_marker(self.spark, f"{_folder(self.path, commit)}/{_MARKER}")
 
 
 def publish(rows: DataFrame, folder: str, name: str, partition_by: Sequence[str] = ()) -> DataFrame:
@@ -219,7 +220,8 @@ def _folder(path: str, commit: _Commit) -> str:
 
 
 def _commits(spark: SparkSession, path: str) -> list[_Commit]:
-    return [_Commit.parse(name) for name in files.list_names(spark, f"{path}/_commits")]
+    markers = sorted(files.glob(spark, f"{path}/commit=*/{_MARKER}"))
+    return [_Commit.parse(marker.split("/")[-2].removeprefix("commit=")) for marker in markers]
 
 
 def _live_commits(spark: SparkSession, path: str) -> list[_Commit]:
