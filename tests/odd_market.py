@@ -64,6 +64,16 @@ def write_table(folder: Path, name: str, rows: list[dict], part: int = 0) -> Non
     pq.write_table(pa.Table.from_pylist(rows, schema), table / f"part-{part}.parquet")
 
 
+def writes_of(**prices: list[float]) -> list[dict]:
+    """Faultless rows of `ticks`, one second apart, for each symbol given as a keyword."""
+    ticks = [
+        {"symbol": symbol, "ts": at(step), "arrived_at": at(step), "price": _money(price)}
+        for symbol, series in prices.items()
+        for step, price in enumerate(series)
+    ]
+    return [{**tick, "seq": number} for number, tick in enumerate(ticks)]
+
+
 def record_text(*, without=(), **changed) -> str:
     """A well-formed JSON tick record, but for the fields that are changed or left out."""
     record = {

@@ -6,7 +6,7 @@ from collections import Counter
 
 import pytest
 
-from tests.odd_market import write_table
+from tests.odd_market import SHAPES, write_table, writes_of
 from tests.support import at, keyed, records, run_sql
 from tickwright.definitions import sql_definition
 from tickwright.operators import calls
@@ -136,3 +136,32 @@ def test_every_question_is_answered_in_line_with_its_symbols_report(
         else:
             action = report["short_term"].split()[-1]
             assert f"Recommendation: {action}, with {report['confidence']}% confidence." in text
+
+
+def test_an_answer_draws_on_all_the_tools_that_were_called(spark, odd_tables, tmp_path):
+    # The question and its calls are made up for the test.
+    asked = {"question_id": 1, "watchlist_id": 1, "called_at": at(0), "question": "How is flat?"}
+    made = [
+        (calls.ANALYSIS, {"symbol": "rising"}),
+        (calls.PRICE_HISTORY, {"symbol": "flat", "limit": 5}),
+        (calls.COMPARE, {"timeframe": "long_term"}),
+        ("get_dividends", {}),
+    ]
+    rows = [
+        {**asked, "call_id": number, "tool_name": tool, "tool_input": json.dumps(arguments)}
+        for number, (tool, arguments) in enumerate(made)
+    ]
+    write_table(tmp_path, "tool_calls", rows)
+    write_table(tmp_path, "watchlists", [{"watchlist_id": 1, "symbols": ["FLAT", "X", "RISING"]}])
+    write_table(tmp_path, "ticks", writes_of(FLAT=SHAPES["FLAT"], RISING=SHAPES["RISING"]))
+
+    (answer,) = advisor.advisor_answers(spark, str(tmp_path)).collect()
+    assert answer["answer"] == (
+        "FLAT last traded at 100.00. Over its last 5 ticks, FLAT went from 100.00 to 100.00. "
+        "On your watchlist, RISING ranks first of 2 and FLAT is number 2. "
+        "For the short term (1-7 days), FLAT looks like a hold. "
+        "For the long term (1-6 months), it looks like a hold. "
+        "The signs: neither buying nor selling looks overdone; momentum is not strengthening; "
+        "the price is at the bottom of its usual range. Recommendation: HOLD, with 0% confidence. "
+        f"1 of 4 data requests failed.\n{DISCLAIMER}"
+    )

@@ -103,6 +103,10 @@ def test_ingestion_that_stops_half_way_is_completed_by_a_rerun(
         [place for _, place, record in delivered if record.verdict()["anomaly"]],
     )
 
+    stored_files = set(tmp_path.rglob("*"))
+    consumer.ingest_batches(spark, odd_dir, output)
+    assert set(tmp_path.rglob("*")) == stored_files
+
 
 def test_archive_holds_the_last_record_of_each_key(spark, odd_dir, batches, delivered, tmp_path):
     expected = {}

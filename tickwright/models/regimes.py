@@ -6,8 +6,8 @@ whose heavy tail lets a lone spike pass without a change of regime. A move of 0
 it speaks of a stalled feed or a coarse price, and would otherwise claim a state for itself.
 
 Training is Baum-Welch. Histories are packed into pages of bounded size, tasks run the
-forward-backward pass on many pages at once, and Spark adds up the expected counts. A page is led
-in by the one before it, which stands in for all earlier history.
+forward-backward pass on many pages at once, and Spark adds up the expected counts. Training takes
+each page as a sequence of its own; for labelling, the page before stands in for earlier history.
 """
 
 from __future__ import annotations
@@ -65,7 +65,9 @@ class RegimeModel:
 
     @classmethod
     def fit(cls, pages: DataFrame) -> RegimeModel:
-        """Learn the model from `move_pages`, which are read once per iteration."""
+        """Learn the model from `move_pages`."""
+        own_sizes = F.slice("sizes", F.col("lead_in") + 1, F.size("sizes"))
+        pages = materialize(pages.select(own_sizes.alias("sizes")))
         model = cls(scale=np.array([1.25, 2.5]), stays=np.array([0.99, 0.975]))
         reached = -np.inf
         for _ in range(MAX_ITERATIONS):
@@ -97,7 +99,7 @@ class RegimeModel:
         @F.pandas_udf("array<double>")
         def turbulence(sizes: pd.Series) -> pd.Series:
             filtered, _ = self._forward(self._likelihoods(_pad(sizes)))
-            return pd.Series([filtered[: len(page), i, 1] for i, page in enumerate(sizes)])
+            return pd.Series([filtered[: len(page), 1, i] for i, page in enumerate(sizes)])
 
         regime = F.when(F.col("p_turbulent") > 0.5, REGIMES[1]).otherwise(REGIMES[0])
         return (
@@ -112,20 +114,25 @@ class RegimeModel:
     def _transitions(self) -> np.ndarray:
         return np.where(np.eye(2), self.stays[:, None], 1 - self.stays[:, None])
 
+    def _closeness(self, sizes: np.ndarray) -> np.ndarray:
+        """The base of the t density by tick, state and page: near 1 for small moves, then less."""
+        return 1 / (1 + np.square(sizes[:, None] / self.scale[:, None]) / DEGREES_OF_FREEDOM)
+
     def _likelihoods(self, sizes: np.ndarray) -> np.ndarray:
         """The density of each size in each state, up to a constant; 1 where it is unknown."""
-        spread = 1 + (sizes[..., None] / self.scale) ** 2 / DEGREES_OF_FREEDOM
-        return np.nan_to_num(spread ** (-(DEGREES_OF_FREEDOM + 1) / 2) / self.scale, nan=1.0)
+        density = self._closeness(sizes) ** ((DEGREES_OF_FREEDOM + 1) / 2) / self.scale[:, None]
+        return np.where(np.isnan(density), 1.0, density)
 
     def _forward(self, likelihoods: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """State probabilities given the past, and each move's evidence; axes are tick and page."""
-        filtered, evidence = np.empty_like(likelihoods), np.empty(likelihoods.shape[:2] + (1,))
-        transitions, expected = self._transitions, (1 - self.stays[::-1]) / (2 - self.stays.sum())
+        """The state probabilities given the past, and how likely each move was beforehand."""
+        filtered, evidence = np.empty_like(likelihoods), np.empty_like(likelihoods[:, :1])
+        step = self._transitions.T
+        expected = (1 - self.stays[::-1, None]) / (2 - self.stays.sum())
         for tick, likelihood in enumerate(likelihoods):
             joint = expected * likelihood
-            evidence[tick] = joint.sum(axis=1, keepdims=True)
+            evidence[tick] = joint.sum(axis=0)
             filtered[tick] = joint / evidence[tick]
-            expected = filtered[tick] @ transitions
+            expected = step @ filtered[tick]
         return filtered, evidence
 
     def _expected_counts(self, pages: DataFrame) -> np.ndarray:
@@ -135,7 +142,7 @@ class RegimeModel:
             return map(self._count_batch, batches)
 
         columns = ", ".join(f"{name} double" for name in _STATISTICS)
-        partial = pages.select("sizes", "lead_in").mapInPandas(count, f"state int, {columns}")
+        partial = pages.mapInPandas(count, f"state int, {columns}")
         totals = np.zeros((len(_STATISTICS), len(REGIMES)))
         for state, *sums in partial.groupBy("state").sum(*_STATISTICS).collect():
             totals[:, state] = sums
@@ -148,23 +155,21 @@ class RegimeModel:
         # How well each state explains the move at a tick together with all later ones.
         onward = likelihoods / evidence
         for tick in range(len(sizes) - 2, -1, -1):
-            onward[tick] *= onward[tick + 1] @ transitions.T
-
-        tick = np.arange(len(sizes))[:, None]
-        own = (tick >= pages["lead_in"].to_numpy()) & (tick < pages["sizes"].map(len).to_numpy())
-        steps = transitions * np.einsum("tpi,tpj,tp->ij", filtered[:-1], onward[1:], own[1:])
-        known = own & ~np.isnan(sizes)
-        states = (filtered * onward * evidence / likelihoods)[known]
-        squares = sizes[known, None] ** 2
-        weights = (DEGREES_OF_FREEDOM + 1) / (DEGREES_OF_FREEDOM + squares / self.scale**2)
+            onward[tick] *= transitions @ onward[tick + 1]
+
+        inside = np.arange(len(sizes))[:, None, None] < pages["sizes"].map(len).to_numpy()
+        steps = transitions * np.einsum("tip,tjp->ij", filtered[:-1], (onward * inside)[1:])
+        states = filtered * onward * evidence / likelihoods * ~np.isnan(sizes[:, None])
+        # Far outliers count for little in the scale of a t distribution.
+        squares = self._closeness(sizes) * (1 + 1 / DEGREES_OF_FREEDOM) * sizes[:, None] ** 2
         return pd.DataFrame(
             {
                 "state": range(len(REGIMES)),
                 "stays": steps.diagonal(),
                 "leaves": steps.sum(axis=1) - steps.diagonal(),
-                "moves": states.sum(axis=0),
-                "squares": (states * weights * squares).sum(axis=0),
-                "log_likelihood": (states * np.log(evidence[known])).sum(axis=0),
+                "moves": states.sum(axis=(0, 2)),
+                "squares": np.nansum(states * squares, axis=(0, 2)),
+                "log_likelihood": (states * np.log(evidence)).sum(axis=(0, 2)),
             }
         )
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tickwright.functions.scoring import AS_WRITTEN, CORRECTED, translate
 from tickwright.operators import calls as tools
-from tickwright.operators.signals import MIN_TICKS, mark_missing_reports
+from tickwright.operators.signals import MIN_TICKS, REPORT_COLUMNS, mark_missing_reports
 from tickwright.sources.scratch import materialize
 
 DISCLAIMER = (
@@ -64,7 +64,7 @@ def answer_questions(
     priority = F.struct(
         F.col("symbol").isNull(), ~named, F.col("data_points") < MIN_TICKS, "call_id"
     )
-    subject = F.struct("symbol", "data_points", "short_term", "long_term", "confidence", "reasons")
+    subject = F.struct(*REPORT_COLUMNS)
 
     def foremost(fact: str) -> Column:
         return F.min_by(fact, F.when(F.col(fact).isNotNull(), priority)).alias(fact)
@@ -88,7 +88,7 @@ def answer_questions(
 def _facts_per_call(
     validated: DataFrame, writes: DataFrame, watchlists: DataFrame, reports: DataFrame
 ) -> DataFrame:
-    """Each call with a sentence on its tool's result and the report of the symbol it is about."""
+    """Each call with the gist of its tool's result and the report of the symbol it is about."""
     quote = F.format_string(
         "%s last traded at %.2f, a move of %+.2f%%.", "symbol", "price", "pct_change"
     )
@@ -105,24 +105,31 @@ def _facts_per_call(
         .agg(trend.alias("trend"))
     )
 
-    leader = F.get(F.filter("stocks", lambda stock: stock["error"].isNull()), 0)["symbol"]
-    ranking = F.format_string("On your watchlist, %s ranks first.", "leader")
-    leaders = (
+    ranking = F.filter("stocks", lambda stock: stock["error"].isNull())["symbol"]
+    rankings = (
         tools.rankings(validated, watchlists, reports, ["symbol", "error"])
-        .withColumn("leader", leader)
-        .where(F.col("leader").isNotNull())
+        .select("call_id", F.array_distinct(ranking).alias("ranking"))
+        .where(F.size("ranking") > 0)
     )
 
     facts = materialize(
         validated.join(quotes.select("call_id", quote.alias("quote")), "call_id", "left")
         .join(trends.select("call_id", "trend"), "call_id", "left")
-        .join(leaders.select("call_id", "leader", ranking.alias("ranking")), "call_id", "left")
-        .withColumn("symbol", F.coalesce("symbol", "leader"))
+        .join(rankings, "call_id", "left")
+        .withColumn("symbol", F.coalesce("symbol", F.get("ranking", 0)))
     )
     return mark_missing_reports(tools.join_to_calls(facts, reports, "symbol"))
 
 
 def _answer() -> Column:
+    price = F.format_string("%s last traded at %.2f.", "symbol", "latest_price")
+    place, leader = F.array_position("ranking", F.col("symbol")), F.get("ranking", 0)
+    standing = F.format_string(
+        "On your watchlist, %s ranks first of %d%s.",
+        leader,
+        F.size("ranking"),
+        F.when(place > 1, F.format_string(" and %s is number %d", "symbol", place)).otherwise(""),
+    )
     view = F.format_string(
         "For the short term (1-7 days), %s looks like %s. "
         "For the long term (1-6 months), it looks like %s. "
@@ -138,13 +145,15 @@ def _answer() -> Column:
         "%s, so there is no short term or long term view, and no recommendation can be given "
         "with any confidence.",
         F.when(F.col("symbol").isNull(), "No market data could be looked up for this question")
-        .when(F.col("data_points") == 0, F.format_string("There are no prices for %s", "symbol"))
+        .when(F.col("data_points") == 0, F.format_string("There are no prices for '%s'", "symbol"))
         .otherwise(F.format_string("There are too few prices for %s", "symbol")),
     )
     failures = F.format_string("%d of %d data requests failed.", "failed_calls", "calls")
     sentences = F.concat_ws(
         " ",
-        *("quote", "trend", "ranking"),
+        F.coalesce("quote", F.when(F.col("latest_price").isNotNull(), price)),
+        "trend",
+        F.when(leader.isNotNull(), standing),
         F.when(F.col("data_points") >= MIN_TICKS, view).otherwise(no_view),
         F.when(F.col("failed_calls") > 0, failures),
     )

@@ -83,13 +83,13 @@ class Ingestion:
             .drop("fields")
         )
 
-    def store_all(self) -> Table:
-        """Run every step. The summaries, which are returned, come last and vouch for the rest."""
+    def store_all(self) -> None:
+        """Run every step. The summaries come last, and so vouch for the rest."""
         self.archive()
         self.serve()
         self.alert()
         self.quarantine()
-        return self.summarise()
+        self.summarise()
 
     def archive(self) -> Table:
         """Keep the records as they came, under the hour in which they were received."""
@@ -131,6 +131,17 @@ class Ingestion:
         return table
 
 
+def ingest_new(batches: DataFrame, output: str) -> None:
+    """Store those of `batches` that have no summary in `output` yet, so a rerun writes nothing."""
+    summaries = SUMMARIES.at(batches.sparkSession, output)
+    if summaries.exists():
+        done = summaries.read(matching=batches.select("batch_id"))
+        batches = batches.join(broadcast_if_small(done.select("batch_id")), "batch_id", "left_anti")
+        if batches.isEmpty():
+            return
+    Ingestion(batches, output).store_all()
+
+
 def as_serving_rows(ticks: DataFrame) -> DataFrame:
     """`ticks` in the `SERVING` layout. A precedence column that they lack ranks lowest."""
     blank = {name: F.lit(None) for name in SERVING.precedence if name not in ticks.columns}

@@ -5,7 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tickwright.operators import decoding, signals, watchlists
-from tickwright.operators.ingestion import Ingestion, seed_serving, with_actions
+from tickwright.operators.ingestion import (
+    SUMMARIES,
+    Ingestion,
+    ingest_new,
+    seed_serving,
+    with_actions,
+)
 from tickwright.sources.inputs import read_input
 from tickwright.sources.scratch import materialize, new_folder
 from tickwright.sources.table import publish
@@ -29,7 +35,8 @@ def record_outcomes(spark: SparkSession, data_dir: str, output: str | None = Non
 def ingest_batches(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Archive, upsert, alert and quarantine all delivered records; return a summary per batch."""
     output = output or new_folder(spark, "ingest_batches")
-    return _ingestion(spark, data_dir, output).store_all().read()
+    ingest_new(read_input(spark, data_dir, "stream_batches"), output)
+    return SUMMARIES.at(spark, output).read()
 
 
 def archive_write(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -101,7 +101,7 @@ class Table:
         """The rows in force, as of this call.
 
         `matching` narrows them to the listed values of some columns that follow from the key.
-        Where it names partition columns, other partitions are not read at all.
+        Partitions that it does not name, and files outside its range of values, are not read.
         """
         commits = _live_commits(self.spark, self.path)
         rows = self._load(commits)
@@ -146,10 +146,17 @@ class Table:
 
     def _narrow(self, rows: DataFrame, matching: DataFrame) -> DataFrame:
         matching = broadcast_if_small(matching.distinct())
-        for name in set(matching.columns) & set(self.layout.partition_by):
-            values = [value for (value,) in matching.select(name).distinct().collect()]
-            rows = rows.where(F.col(name).isin(values))
-        return rows.join(matching, matching.columns, "left_semi")
+        names, partitions = matching.columns, self.layout.partition_by
+        # At most one value per partition folder, or the two ends of a range.
+        extents = matching.agg(
+            *(F.collect_set(n) if n in partitions else F.array(F.min(n), F.max(n)) for n in names)
+        )
+        # Arrow returns instants with their zone, whatever the zone of this process is.
+        for name, extent in extents.toDF(*names).toArrow().to_pylist()[0].items():
+            column = F.col(name)
+            within = column.isin(extent) if name in partitions else column.between(*extent)
+            rows = rows.where(within)
+        return rows.join(matching, names, "left_semi")
 
     def _resolve(self, rows: DataFrame, commits: list[_Commit]) -> DataFrame:
         """Keep each key's winner, shuffling only the partitions that several commits wrote to."""

@@ -5,23 +5,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tickwright.operators import decoding
-from tickwright.operators.ingestion import SERVING, SERVING_COLUMNS, Ingestion
+from tickwright.operators.ingestion import SERVING, SERVING_COLUMNS, ingest_new
 from tickwright.sources.inputs import stream_input
 from tickwright.sources.scratch import new_folder
 from tickwright.streaming.runner import run_steps, run_writer
 
 
-def ingest(batches: DataFrame, output: str) -> None:
-    """Store one micro-batch of deliveries."""
-    Ingestion(batches, output).store_all()
-
-
 def stream_ingest(
     spark: SparkSession, data_dir: str, output: str | None = None, interval: str | None = None
 ) -> DataFrame:
     """Feed archive, serving table, alerts, quarantine and summaries; return the serving table."""
     output = output or new_folder(spark, "stream_ingest")
-    run_steps(stream_input(spark, data_dir, "stream_batches"), ingest, output, "ingest", interval)
+    batches = stream_input(spark, data_dir, "stream_batches")
+    run_steps(batches, ingest_new, output, "ingest", interval)
     return SERVING.at(spark, output).read().select(*SERVING_COLUMNS, "batch_id", "pos")
 
 

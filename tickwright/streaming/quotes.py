@@ -19,7 +19,7 @@ TICK_CHANGES = Layout(
     "tick_changes",
     """quote_id bigint, session_id bigint, symbol string, ts timestamp, price double,
     price_change double, pct_change double, anomaly boolean""",
-    key=("session_id", "quote_id"),
+    key=("quote_id",),
 )
 
 _QUOTE = ("quote_id", *SERIES_KEY, "ts", "price", "start_price")
@@ -51,9 +51,7 @@ def _stored_context(table: Table, new: DataFrame) -> DataFrame:
     """The stored ticks from each series' first new quote on, and the `settled` one before that."""
     key = list(SERIES_KEY)
     touched = broadcast_if_small(new.groupBy(*key, "start_price").agg(F.min("ts").alias("since")))
-    # Sessions are numbered as they start, so this range skips the files of finished ones.
-    sessions = F.col("session_id").between(*touched.agg(F.min(key[0]), F.max(key[0])).first())
-    stored = table.read().where(sessions).join(touched, key)
+    stored = table.read(matching=touched.select(*key)).join(touched, key)
     stored = materialize(stored.select(*_QUOTE, (F.col("ts") < F.col("since")).alias("settled")))
     anchors = (
         stored.where("settled")
