@@ -61,7 +61,10 @@ def write_table(folder: Path, name: str, rows: list[dict], part: int = 0) -> Non
     schema = to_arrow_schema(StructType.fromDDL(SCHEMAS[name]))
     table = folder / f"{name}.parquet"
     table.mkdir(parents=True, exist_ok=True)
-    pq.write_table(pa.Table.from_pylist(rows, schema), table / f"part-{part}.parquet")
+    # Hidden until it is complete, since a running stream may list the folder at any time.
+    hidden = table / f".part-{part}"
+    pq.write_table(pa.Table.from_pylist(rows, schema), hidden)
+    hidden.rename(table / f"part-{part}.parquet")
 
 
 def writes_of(**prices: list[float]) -> list[dict]:

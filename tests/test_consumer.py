@@ -1,4 +1,4 @@
-"""Decoding, judging and storing delivered records."""
+"""Decoding, triaging and storing delivered records."""
 
 import json
 import re
@@ -41,7 +41,7 @@ def test_records_decode_like_a_strict_parser(spark, odd_dir, delivered):
     assert_same_rows(consumer.decode_records(spark, odd_dir), expected)
 
 
-def test_every_record_is_judged_and_bad_ones_keep_their_data(spark, odd_dir, delivered, tmp_path):
+def test_every_record_is_triaged_and_bad_ones_keep_their_data(spark, odd_dir, delivered, tmp_path):
     outcomes = consumer.record_outcomes(spark, odd_dir, str(tmp_path))
     assert_same_rows(outcomes, [place | record.verdict() for _, place, record in delivered])
 

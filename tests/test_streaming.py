@@ -1,5 +1,8 @@
 """Streams end with the batch result, however their input is cut, ordered or interrupted."""
 
+import time
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -41,8 +44,8 @@ class Feed:
         for name in STREAMED_TABLES:
             write_table(self.data_dir, name, self.tables[name][part::PARTS], part)
 
-    def run(self, name: str):
-        return STREAMING_JOBS[name](self.spark, str(self.data_dir), str(self.output))
+    def run(self, name: str, **options):
+        return STREAMING_JOBS[name](self.spark, str(self.data_dir), str(self.output), **options)
 
     def forget_last_micro_batch(self) -> None:
         """Leave the checkpoint as a crash would between writing a micro-batch and recording it."""
@@ -105,3 +108,20 @@ def test_each_anomalous_delivery_alerts_exactly_once(feed, odd_tables):
             values |= {"symbol": symbol, "received_at": batch["received_at"]}
             expected.append(place | values)
     assert_same_rows(feed.run("stream_anomaly_alerts"), expected)
+
+
+def test_a_stream_with_an_interval_picks_up_files_until_it_is_stopped(spark, feed, odd_dir):
+    feed.deliver(0)
+    with ThreadPoolExecutor(1) as pool:
+        board = pool.submit(feed.run, "stream_live_prices", interval="1 second")
+        while not spark.streams.active and not board.done():
+            time.sleep(0.1)
+        (query,) = spark.streams.active
+        try:
+            query.processAllAvailable()
+            feed.deliver(1)
+            feed.deliver(2)
+            query.processAllAvailable()
+        finally:
+            query.stop()
+    assert_same_rows(board.result(), run_sql(sql_definition("stream_live_prices"), odd_dir))

@@ -55,7 +55,8 @@ def _add_job_options(command: argparse.ArgumentParser, job: Job) -> None:
         if isinstance(default, bool):
             command.add_argument(flag, action=argparse.BooleanOptionalAction, default=default)
         elif isinstance(default, tuple):
-            command.add_argument(flag, nargs="+", default=default)
+            element = type(default[0]) if default else str
+            command.add_argument(flag, nargs="+", type=element, default=default)
         elif default is None:
             command.add_argument(flag)
         else:

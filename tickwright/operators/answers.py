@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickwright.functions.scoring import AS_WRITTEN, CORRECTED, translate
-from tickwright.operators import calls as tools
+from tickwright.operators.calls import Toolbox, join_to_calls, validate
 from tickwright.operators.signals import MIN_TICKS, REPORT_COLUMNS, mark_missing_reports
 from tickwright.sources.scratch import materialize
 
@@ -52,12 +52,9 @@ _REASONS = {
 }
 
 
-def answer_questions(
-    calls: DataFrame, writes: DataFrame, watchlists: DataFrame, reports: DataFrame
-) -> DataFrame:
+def answer_questions(calls: DataFrame, writes: DataFrame, watchlists: DataFrame) -> DataFrame:
     """One answer per question, about the symbol that its calls show it to be mainly about."""
-    validated = materialize(tools.validate(calls))
-    facts = _facts_per_call(validated, writes, watchlists, reports)
+    facts = _facts_per_call(Toolbox.prepare(materialize(validate(calls)), writes, watchlists))
 
     # The subject is a symbol that the question names, else one with data, else the first asked.
     named = F.contains(F.upper("question"), F.col("symbol")).eqNullSafe(True)
@@ -85,21 +82,19 @@ def answer_questions(
     )
 
 
-def _facts_per_call(
-    validated: DataFrame, writes: DataFrame, watchlists: DataFrame, reports: DataFrame
-) -> DataFrame:
+def _facts_per_call(tools: Toolbox) -> DataFrame:
     """Each call with the gist of its tool's result and the report of the symbol it is about."""
     quote = F.format_string(
         "%s last traded at %.2f, a move of %+.2f%%.", "symbol", "price", "pct_change"
     )
-    quotes = tools.live_prices(validated, writes).where(F.col("error").isNull())
+    quotes = tools.live_prices().where(F.col("error").isNull())
 
     trend = F.format_string(
         "Over its last %d ticks, %s went from %.2f to %.2f.",
         *("points", "symbol", F.min_by("price", "pos"), F.max_by("price", "pos")),
     )
     trends = (
-        tools.price_histories(validated, writes)
+        tools.price_histories()
         .where(F.col("points") > 1)
         .groupBy("call_id", "symbol", "points")
         .agg(trend.alias("trend"))
@@ -107,18 +102,18 @@ def _facts_per_call(
 
     ranking = F.filter("stocks", lambda stock: stock["error"].isNull())["symbol"]
     rankings = (
-        tools.rankings(validated, watchlists, reports, ["symbol", "error"])
+        tools.rankings(["symbol", "error"])
         .select("call_id", F.array_distinct(ranking).alias("ranking"))
         .where(F.size("ranking") > 0)
     )
 
     facts = materialize(
-        validated.join(quotes.select("call_id", quote.alias("quote")), "call_id", "left")
+        tools.validated.join(quotes.select("call_id", quote.alias("quote")), "call_id", "left")
         .join(trends.select("call_id", "trend"), "call_id", "left")
         .join(rankings, "call_id", "left")
         .withColumn("symbol", F.coalesce("symbol", F.get("ranking", 0)))
     )
-    return mark_missing_reports(tools.join_to_calls(facts, reports, "symbol"))
+    return mark_missing_reports(join_to_calls(facts, tools.reports, "symbol"))
 
 
 def _answer() -> Column:

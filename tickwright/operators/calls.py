@@ -7,6 +7,7 @@ salted, since a large share of all calls may ask about one symbol.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -14,8 +15,8 @@ from pyspark.sql import functions as F
 
 from tickwright.distributed.skew import salted_join
 from tickwright.functions.strict_json import Field, with_json_fields
-from tickwright.operators.history import latest_prices, newest_ticks
-from tickwright.operators.signals import REPORT_COLUMNS, mark_missing_reports
+from tickwright.operators.history import HISTORY_LENGTH, latest_prices, newest_ticks, price_arrays
+from tickwright.operators.signals import REPORT_COLUMNS, mark_missing_reports, with_report
 from tickwright.operators.watchlists import ranked_entries
 from tickwright.sources.scratch import materialize
 
@@ -35,6 +36,7 @@ DEFAULT_LIMIT = 20
 MAX_LIMIT = 2**31 - 1
 DEFAULT_TIMEFRAME = "both"
 
+_TICK_COLUMNS = ("symbol", "ts", "seq", "price", "price_change", "pct_change")
 _SUMMARY_COLUMNS = ("symbol", "short_term", "long_term")
 
 
@@ -88,6 +90,23 @@ def join_to_calls(calls: DataFrame, answers: DataFrame, *keys: str) -> DataFrame
     return salted_join(calls, answers, keys, spread_by=["call_id"], how="left")
 
 
+def requested_ticks(validated: DataFrame, writes: DataFrame, at_least: int = 0) -> DataFrame:
+    """Each symbol's newest ticks, with their `age`: as many as any call wants, or `at_least`."""
+    depths = materialize(
+        requests_for(PRICE_HISTORY, validated)
+        .groupBy("symbol")
+        .agg(F.max("row_limit").alias("depth"))
+    )
+    deepest = depths.agg(F.max("depth")).first()[0] or 1
+    writes = writes.select(*(name for name in writes.columns if name in _TICK_COLUMNS))
+    return materialize(
+        newest_ticks(writes, max(deepest, at_least))
+        .join(depths, "symbol", "left")
+        .where(F.col("age") < F.greatest("depth", F.lit(at_least)))
+        .drop("seq", "depth")
+    )
+
+
 def live_prices(validated: DataFrame, writes: DataFrame) -> DataFrame:
     """Answer the live-price calls with the newest stored tick of their symbol."""
     answered = join_to_calls(requests_for(LIVE_PRICE, validated), latest_prices(writes), "symbol")
@@ -97,18 +116,10 @@ def live_prices(validated: DataFrame, writes: DataFrame) -> DataFrame:
     )
 
 
-def price_histories(validated: DataFrame, writes: DataFrame) -> DataFrame:
-    """Answer the history calls with one row per tick, oldest first; `pos` is 0 without ticks."""
-    requests = requests_for(PRICE_HISTORY, validated).select("call_id", "symbol", "row_limit")
-    requests = materialize(requests)
-    depths = requests.groupBy("symbol").agg(F.max("row_limit").alias("depth"))
-    ticks = materialize(
-        newest_ticks(writes, requests.agg(F.max("row_limit")).first()[0] or 1)
-        .join(depths, "symbol")
-        .where(F.col("age") < F.col("depth"))
-        .select("symbol", "age", "ts", "price", "pct_change")
-        .fillna({"pct_change": 0.0})
-    )
+def price_histories(validated: DataFrame, ticks: DataFrame) -> DataFrame:
+    """Answer the history calls from `requested_ticks`, oldest first; `pos` is 0 without ticks."""
+    requests = requests_for(PRICE_HISTORY, validated)
+    ticks = ticks.fillna({"pct_change": 0.0})
     sized = join_to_calls(requests, ticks.groupBy("symbol").count(), "symbol").select(
         "call_id",
         "symbol",
@@ -159,45 +170,74 @@ def comparisons(validated: DataFrame, watchlists: DataFrame, reports: DataFrame)
     return ranked.select("call_id", "timeframe", *_ranking_summary())
 
 
-def dispatch(
-    calls: DataFrame, writes: DataFrame, watchlists: DataFrame, reports: DataFrame
-) -> DataFrame:
+@dataclass(frozen=True)
+class Toolbox:
+    """All four tools over one pass of the ticks, for jobs that use them together."""
+
+    validated: DataFrame
+    watchlists: DataFrame
+    ticks: DataFrame
+    reports: DataFrame
+
+    @classmethod
+    def prepare(cls, validated: DataFrame, writes: DataFrame, watchlists: DataFrame) -> Toolbox:
+        """Fetch what any of the `validated` calls needs."""
+        ticks = requested_ticks(validated, writes, at_least=HISTORY_LENGTH)
+        histories = price_arrays(ticks.where(F.col("age") < HISTORY_LENGTH))
+        reports = materialize(with_report(histories).select(*REPORT_COLUMNS))
+        return cls(validated, watchlists, ticks, reports)
+
+    def live_prices(self) -> DataFrame:
+        return live_prices(self.validated, self.ticks.where(F.col("age") == 0))
+
+    def price_histories(self) -> DataFrame:
+        return price_histories(self.validated, self.ticks)
+
+    def analyses(self) -> DataFrame:
+        return analyses(self.validated, self.reports)
+
+    def rankings(self, columns: Sequence[str] = REPORT_COLUMNS) -> DataFrame:
+        return rankings(self.validated, self.watchlists, self.reports, columns)
+
+
+def dispatch(calls: DataFrame, writes: DataFrame, watchlists: DataFrame) -> DataFrame:
     """Validate every call, route it to its tool and return the answer or the error as JSON.
 
     Calls that ask the same thing share one response, which is built for the first of them.
     """
     own_list = F.when(F.col("tool_name") == COMPARE, F.col("watchlist_id")).alias("watchlist_id")
-    request = _json("tool_name", "status", "symbol", "row_limit", "timeframe", own_list)
+    asked = ("tool_name", "status", "symbol", "row_limit", "timeframe")
+    request = _json(*asked, own_list)
     validated = materialize(validate(calls.drop("question")).withColumn("request", request))
     distinct = materialize(
-        validated.groupBy("request", "tool_name", "status", "symbol", "row_limit", "timeframe")
-        .agg(F.min("call_id").alias("call_id"), F.min("watchlist_id").alias("watchlist_id"))
+        validated.groupBy("request", *asked).agg(
+            F.min("call_id").alias("call_id"), F.min("watchlist_id").alias("watchlist_id")
+        )
     )
     responses = distinct.select("call_id", "request").join(
-        _responses(distinct, writes, watchlists, reports), "call_id"
+        _responses(Toolbox.prepare(distinct, writes, watchlists)), "call_id"
     )
     return join_to_calls(validated, responses.drop("call_id"), "request").select(
         "call_id", "status", "symbol", "row_limit", "timeframe", "response"
     )
 
 
-def _responses(
-    validated: DataFrame, writes: DataFrame, watchlists: DataFrame, reports: DataFrame
-) -> DataFrame:
+def _responses(tools: Toolbox) -> DataFrame:
     tick = F.when(F.col("pos") > 0, F.struct("pos", "ts", "price", "pct_change"))
     by_route = [
-        validated.where(F.col("status") != "ok").select(
+        tools.validated.where(F.col("status") != "ok").select(
             "call_id", _json(F.col("status").alias("error"), "tool_name")
         ),
-        live_prices(validated, writes).select(
+        tools.live_prices().select(
             "call_id", _json("symbol", "ts", "price", "price_change", "pct_change", "error")
         ),
-        analyses(validated, reports).select("call_id", "report_json"),
-        price_histories(validated, writes)
+        tools.analyses().select("call_id", "report_json"),
+        # A response is one value, so here, and only here, a requested history is gathered whole.
+        tools.price_histories()
         .groupBy("call_id", "symbol", "points")
         .agg(F.sort_array(F.collect_list(tick)).alias("history"))
         .select("call_id", _json("symbol", "points", "history")),
-        rankings(validated, watchlists, reports).select(
+        tools.rankings().select(
             "call_id", _json("timeframe", *_ranking_summary(), "stocks")
         ),
     ]

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickwright.functions.clock import parse_iso
-from tickwright.functions.moves import is_anomaly
+from tickwright.functions.moves import ANOMALY_THRESHOLD_PCT, is_anomaly
 from tickwright.functions.strict_json import Field, evaluated_once, with_json_fields
 from tickwright.operators.publishing import DEFAULT_SOURCE
 
@@ -88,7 +88,7 @@ def serving_texts() -> dict[str, Column]:
     }
 
 
-def judge(decoded: DataFrame) -> DataFrame:
+def triage(decoded: DataFrame, threshold: float = ANOMALY_THRESHOLD_PCT) -> DataFrame:
     """Add the flags archived, served and anomaly, the outcome, and any `reason` for quarantine.
 
     The flags are independent of each other and of the outcome. A record is an error if its move
@@ -102,7 +102,7 @@ def judge(decoded: DataFrame) -> DataFrame:
         .when(F.col("anomaly") & ~Field.named("price").is_number, "anomaly_price_not_a_number")
     )
     return (
-        decoded.withColumn("anomaly", move.is_number & is_anomaly())
+        decoded.withColumn("anomaly", move.is_number & is_anomaly(threshold=threshold))
         .withColumns({"_error": error, "_unserved": why_not_served()})
         .withColumns(
             {
@@ -116,10 +116,10 @@ def judge(decoded: DataFrame) -> DataFrame:
     )
 
 
-def alerts(judged: DataFrame) -> DataFrame:
+def alerts(triaged: DataFrame) -> DataFrame:
     """One alert for each delivery of an anomalous record. Also works on a stream."""
     symbol = F.coalesce("symbol", F.lit(UNKNOWN_SYMBOL))
-    return judged.where("anomaly").select(
+    return triaged.where("anomaly").select(
         "batch_id", "pos", symbol.alias("symbol"), "ts", "pct_change", "price", "received_at"
     )
 

@@ -44,7 +44,7 @@ def field_profile(batches: DataFrame) -> DataFrame:
 def rejection_reasons(batches: DataFrame) -> DataFrame:
     """Per day and reason, how many records are quarantined, and where to find the first."""
     return (
-        decoding.judge(decoding.decode(batches))
+        decoding.triage(decoding.decode(batches))
         .where(F.col("reason").isNotNull())
         .groupBy(F.to_date("received_at").alias("received_day"), "reason")
         .agg(

@@ -58,11 +58,11 @@ def advice_outcomes(
         F.max(F.when(at == called_at, F.col("history.price"))).alias("prices"),
         F.max(F.when(newest["ts"] > called_at, newest["price"])).alias("price_later"),
     )
-    judged = F.col("prices").isNotNull()
+    assessed = F.col("prices").isNotNull()
     advice = ("data_points", "short_term", "long_term", "confidence")
     outcomes = with_report(histories).select(
         *("symbol", "called_at", F.col("price").alias("price_then"), "price_later"),
-        *(F.when(judged, F.col(name)).alias(name) for name in advice),
+        *(F.when(assessed, F.col(name)).alias(name) for name in advice),
     )
     then = F.col("price_then")
     return mark_missing_reports(join_to_calls(calls, outcomes, "symbol", "called_at")).select(

@@ -68,14 +68,15 @@ def history_tail(writes: DataFrame, limit: int = HISTORY_LENGTH) -> DataFrame:
     )
 
 
-def recent_prices(writes: DataFrame, limit: int = HISTORY_LENGTH) -> DataFrame:
-    """One row per symbol: its newest `limit` `prices`, oldest first, and the time of the last."""
+def price_arrays(ticks: DataFrame) -> DataFrame:
+    """One row per symbol with its `prices`, oldest first. `ticks` must hold few per symbol."""
     in_order = F.sort_array(F.collect_list(F.struct("ts", "price")))
-    return (
-        newest_ticks(writes, limit)
-        .groupBy("symbol")
-        .agg(in_order["price"].alias("prices"), F.max("ts").alias("last_ts"))
-    )
+    return ticks.groupBy("symbol").agg(in_order["price"].alias("prices"))
+
+
+def recent_prices(writes: DataFrame, limit: int = HISTORY_LENGTH) -> DataFrame:
+    """One row per symbol with its newest `limit` `prices`, oldest first."""
+    return price_arrays(newest_ticks(writes, limit))
 
 
 def latest_prices(writes: DataFrame) -> DataFrame:

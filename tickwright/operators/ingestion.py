@@ -6,6 +6,9 @@ number of times with the same result. The batch job and the stream share this co
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+from functools import cached_property
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -65,14 +68,18 @@ SUMMARIES = Layout(
 _FOLDER_PATTERNS = {"year": "yyyy", "month": "MM", "day": "dd", "hour": "HH"}
 
 
+@dataclass
 class Ingestion:
-    """Some batches, decoded once, and the steps that store them in the folder `output`."""
+    """The steps that store `batches` in the folder `output`. They share one pass of decoding."""
+
+    batches: DataFrame
+    output: str
 
-    def __init__(self, batches: DataFrame, output: str):
-        self.batches = batches
-        self.output = output
-        self.records = materialize(
-            decoding.judge(decoding.decode(batches))
+    @cached_property
+    def records(self) -> DataFrame:
+        """Every delivered record with its verdict and all that the steps store of it."""
+        return materialize(
+            decoding.triage(decoding.decode(self.batches))
             .withColumns(
                 {
                     **decoding.serving_texts(),

@@ -79,6 +79,8 @@ class PriceSeries:
 
     def rolling_count(self, length: int) -> Column:
         """The number of ticks among the last `length`, fewer at the start of the series."""
+        if length < 1:
+            raise ValueError(f"a period must be at least 1 tick, not {length}")
         return F.least(F.col("seen"), F.lit(length)).cast("long")
 
     def rolling_sum(self, running_total: str, length: int) -> Column:

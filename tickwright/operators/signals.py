@@ -69,7 +69,7 @@ def with_advice(rows: DataFrame, scoring: Scoring = AS_WRITTEN) -> DataFrame:
 
 
 def with_report(histories: DataFrame, scoring: Scoring = AS_WRITTEN) -> DataFrame:
-    """Judge each non-empty array `prices`, oldest first, adding the `REPORT_COLUMNS`."""
+    """Assess each non-empty array `prices`, oldest first, adding the `REPORT_COLUMNS`."""
     enough = F.size("prices") >= MIN_TICKS
     return with_advice(with_latest_indicators(histories), scoring).withColumns(
         {
@@ -181,7 +181,7 @@ def daily_close_scores(writes: DataFrame, scoring: Scoring = CORRECTED) -> DataF
 def scored_series(writes: DataFrame, look_back: int = 0) -> PriceSeries:
     """Every tick with its indicators, its corrected advice and its `score_as_written`.
 
-    `scored` is false at a symbol's first tick, which has no predecessor to be judged against.
+    `scored` is false at a symbol's first tick, which has no predecessor to be assessed against.
     Later windows may reach `look_back` ticks back.
     """
     series = PriceSeries.of(writes, STANDARD_MACD.memory + look_back).with_all_indicators()

@@ -1,7 +1,7 @@
 """The indicators at the end of a short price history that is held in one array.
 
 Advice needs only the last value of each indicator, so it is cheaper to fold a bounded array than
-to run windows over every tick. It also lets many overlapping histories be judged side by side.
+to run windows over every tick. It also lets many overlapping histories be assessed side by side.
 """
 
 from __future__ import annotations

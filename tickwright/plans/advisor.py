@@ -17,7 +17,10 @@ def live_price_calls(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def price_history_calls(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer all price-history calls with the newest ticks of their symbol, oldest first."""
-    return calls.price_histories(_validated(spark, data_dir), read_input(spark, data_dir, "ticks"))
+    requests = calls.requests_for(calls.PRICE_HISTORY, _validated(spark, data_dir))
+    requests = materialize(requests.drop("question"))
+    ticks = calls.requested_ticks(requests, read_input(spark, data_dir, "ticks"))
+    return calls.price_histories(requests, ticks)
 
 
 def analysis_calls(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,6 +65,5 @@ def _reports(spark: SparkSession, data_dir: str) -> DataFrame:
     return signals.reports(read_input(spark, data_dir, "ticks"))
 
 
-def _tool_inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, ...]:
-    tables = (read_input(spark, data_dir, name) for name in ("tool_calls", "ticks", "watchlists"))
-    return *tables, materialize(_reports(spark, data_dir))
+def _tool_inputs(spark: SparkSession, data_dir: str) -> list[DataFrame]:
+    return [read_input(spark, data_dir, name) for name in ("tool_calls", "ticks", "watchlists")]

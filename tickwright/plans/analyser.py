@@ -7,7 +7,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickwright.functions.indicators import BAND_PERIOD, RSI_PERIOD
+from tickwright.functions.indicators import (
+    BAND_PERIOD,
+    MA_LENGTHS,
+    RSI_PERIOD,
+    STANDARD_MACD,
+    MacdSpans,
+    Smoothing,
+)
 from tickwright.functions.scoring import AS_WRITTEN, CORRECTED, Scoring
 from tickwright.operators import history, indicator_table, indicators, signals, watchlists
 from tickwright.operators.history import HISTORY_LENGTH
@@ -22,9 +29,11 @@ def history_tail(spark: SparkSession, data_dir: str, length: int = HISTORY_LENGT
     return history.history_tail(read_input(spark, data_dir, "ticks"), length)
 
 
-def moving_averages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The moving averages over 7, 20 and 50 ticks, at every tick."""
-    return indicators.moving_averages(read_input(spark, data_dir, "ticks"))
+def moving_averages(
+    spark: SparkSession, data_dir: str, lengths: Sequence[int] = MA_LENGTHS
+) -> DataFrame:
+    """The short, medium and long moving averages at every tick."""
+    return indicators.moving_averages(read_input(spark, data_dir, "ticks"), lengths)
 
 
 def rsi_series(spark: SparkSession, data_dir: str, period: int = RSI_PERIOD) -> DataFrame:
@@ -32,9 +41,16 @@ def rsi_series(spark: SparkSession, data_dir: str, period: int = RSI_PERIOD) ->
     return indicators.rsi(read_input(spark, data_dir, "ticks"), period)
 
 
-def macd_series(spark: SparkSession, data_dir: str) -> DataFrame:
+def macd_series(
+    spark: SparkSession,
+    data_dir: str,
+    fast: int = STANDARD_MACD.fast.span,
+    slow: int = STANDARD_MACD.slow.span,
+    signal: int = STANDARD_MACD.signal.span,
+) -> DataFrame:
     """Exponential averages, MACD, signal line and histogram at every tick."""
-    return indicators.macd(read_input(spark, data_dir, "ticks"))
+    spans = MacdSpans(Smoothing(fast), Smoothing(slow), Smoothing(signal))
+    return indicators.macd(read_input(spark, data_dir, "ticks"), spans)
 
 
 def bollinger_bands(spark: SparkSession, data_dir: str, period: int = BAND_PERIOD) -> DataFrame:
@@ -53,7 +69,7 @@ def volume_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def indicator_frame(spark: SparkSession, data_dir: str, length: int = HISTORY_LENGTH) -> DataFrame:
-    """The chart behind each report: the newest ticks with the indicators that were judged."""
+    """The chart behind each report: the newest ticks with the indicators that were assessed."""
     return indicators.indicator_frames(read_input(spark, data_dir, "ticks"), length)
 
 
@@ -103,7 +119,7 @@ def technical_report(
 ) -> DataFrame:
     """Store the report of the named `symbols`, or of all that are listed or have ticks.
 
-    Each is judged on its newest `length` ticks. If `serving` names the consumer's output folder,
+    Each is assessed on its newest `length` ticks. If `serving` names the consumer's output folder,
     the ticks come from the serving table there.
     """
     writes = SERVING.at(spark, serving).read() if serving else read_input(spark, data_dir, "ticks")

@@ -1,4 +1,4 @@
-WITH judged AS (
+WITH assessed AS (
     SELECT symbol, if(pos > 1, price, NULL) AS latest_price,
         CASE WHEN pos > 1 THEN short_term WHEN pos = 1 THEN 'INSUFFICIENT DATA'
             ELSE 'NO DATA' END AS short_term,
@@ -13,4 +13,4 @@ SELECT *, row_number() OVER (
             WHEN 'STRONG SELL' THEN 4 ELSE 2 END,
         confidence DESC NULLS LAST, symbol
 ) AS place
-FROM judged
+FROM assessed

@@ -1,4 +1,4 @@
--- Every tick of the enclosing query's series, judged once as written and once as corrected.
+-- Every tick of the enclosing query's series, assessed once as written and once as corrected.
 SELECT *,
     CASE WHEN rsi < 30 THEN 2 WHEN rsi > 70 THEN -2 ELSE 0 END AS rsi_points,
     CASE WHEN price > ma7 AND ma7 > ma20 THEN 2

@@ -1,4 +1,4 @@
--- Each symbol's last tick, judged on its newest 100.
+-- Each symbol's last tick, assessed on its newest 100.
 WITH series AS (
     SELECT symbol AS id, ts, price FROM $ticks_in_force
     QUALIFY row_number() OVER (PARTITION BY symbol ORDER BY ts DESC) <= 100

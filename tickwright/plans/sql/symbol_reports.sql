@@ -1,5 +1,5 @@
 -- The report of every symbol that has ticks.
-WITH judged AS (SELECT * FROM $scored_tails WHERE NOT corrected)
+WITH assessed AS (SELECT * FROM $scored_tails WHERE NOT corrected)
 SELECT symbol, pos::INT AS data_points, price AS latest_price, short_term, long_term, confidence,
     round_even(round(rsi * 100) / 10, 0) / 10 AS rsi, macd, ma7, ma20, ma50,
     list_filter([
@@ -11,8 +11,8 @@ SELECT symbol, pos::INT AS data_points, price AS latest_price, short_term, long_
             WHEN 1 THEN 'MACD_ABOVE' ELSE 'MACD_BELOW' END,
         CASE band_points WHEN 1 THEN 'BAND_LOW' WHEN -1 THEN 'BAND_HIGH' END
     ], lambda code: code IS NOT NULL) AS reasons
-FROM judged WHERE pos >= 2
+FROM assessed WHERE pos >= 2
 UNION ALL BY NAME
 SELECT symbol, 1 AS data_points, 'INSUFFICIENT DATA' AS short_term,
     'INSUFFICIENT DATA' AS long_term, 0 AS confidence, ['INSUFFICIENT_DATA'] AS reasons
-FROM judged WHERE pos = 1
+FROM assessed WHERE pos = 1

@@ -1,10 +1,10 @@
 WITH labelled AS (
     SELECT watchlist_id, timeframe, entry.pos, symbol,
-        CASE WHEN judged.pos IS NULL THEN 'NO DATA' WHEN judged.pos = 1 THEN 'INSUFFICIENT DATA'
+        CASE WHEN assessed.pos IS NULL THEN 'NO DATA' WHEN assessed.pos = 1 THEN 'INSUFFICIENT DATA'
             WHEN timeframe = 'short_term' THEN short_term ELSE long_term END AS label,
-        if(judged.pos = 1, 0, confidence) AS confidence
+        if(assessed.pos = 1, 0, confidence) AS confidence
     FROM (SELECT *, unnest(['short_term', 'long_term']) AS timeframe FROM $watchlist_entries) entry
-    LEFT JOIN (SELECT * FROM $scored_tails WHERE corrected) AS judged USING (symbol)
+    LEFT JOIN (SELECT * FROM $scored_tails WHERE corrected) AS assessed USING (symbol)
 )
 SELECT *, row_number() OVER (
     PARTITION BY watchlist_id, timeframe

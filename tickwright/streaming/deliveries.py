@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tickwright.functions.moves import ANOMALY_THRESHOLD_PCT
 from tickwright.operators import decoding
 from tickwright.operators.ingestion import SERVING, SERVING_COLUMNS, ingest_new
 from tickwright.sources.inputs import stream_input
@@ -22,12 +23,16 @@ def stream_ingest(
 
 
 def stream_anomaly_alerts(
-    spark: SparkSession, data_dir: str, output: str | None = None, interval: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    interval: str | None = None,
+    threshold: float = ANOMALY_THRESHOLD_PCT,
 ) -> DataFrame:
-    """Raise an alert for every delivered record that reports a move beyond one percent."""
+    """Raise an alert for every delivered record that reports a move beyond `threshold` percent."""
     output = output or new_folder(spark, "stream_anomaly_alerts")
     batches = stream_input(spark, data_dir, "stream_batches")
-    alerts = decoding.alerts(decoding.judge(decoding.decode(batches)))
+    alerts = decoding.alerts(decoding.triage(decoding.decode(batches), threshold))
     # The stream has no state, so Spark's file sink alone makes it exactly-once.
     path = f"{output}/anomaly_alerts"
     writer = alerts.writeStream.format("parquet").option("path", path)
