@@ -40,8 +40,8 @@ SHAPES = {
 SYMBOLS = ["BUSY", "DAILY", *HERD, *ODD_SYMBOLS, *SHAPES]
 
 
-def build() -> dict[str, list[dict]]:
-    rng = random.Random(7)
+def build(seed: int = 7) -> dict[str, list[dict]]:
+    rng = random.Random(seed)
     ticks = _ticks(rng)
     bodies = _bodies(rng, ticks)
     return {

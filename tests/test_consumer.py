@@ -1,6 +1,7 @@
 """Decoding, triaging and storing delivered records."""
 
 import json
+import random
 import re
 from collections import Counter
 
@@ -41,6 +42,29 @@ def test_records_decode_like_a_strict_parser(spark, odd_dir, delivered):
     assert_same_rows(consumer.decode_records(spark, odd_dir), expected)
 
 
+def test_randomly_corrupted_records_decode_like_a_strict_parser(spark, tmp_path):
+    # The corruption is made up for the test.
+    rng = random.Random(11)
+
+    def corrupted(text: str) -> str:
+        for _ in range(rng.randint(1, 3)):
+            start = rng.randrange(len(text) + 1)
+            insert = rng.choice(["", *'"\\{}[],:.+-eEZT0129 \t\n\x00é/', "null", "true", "\\u00e9"])
+            text = text[:start] + insert + text[start + rng.choice([0, 1, 1, 5]) :]
+        return text
+
+    elements = [delivery(corrupted(record_text())) for _ in range(5000)]
+    for element in elements[::5]:
+        unpadded, padding, more = element["kinesis"]["data"].partition("=")
+        element["kinesis"]["data"] = corrupted(unpadded) + padding + more
+    batch = {"batch_id": 1, "shard": 0, "received_at": at(0), "records": elements}
+    write_table(tmp_path, "stream_batches", [batch])
+
+    delivered = brute_force.deliveries([batch])
+    expected = [place | {"problem": r.problem} | r.typed() for _, place, r in delivered]
+    assert_same_rows(consumer.decode_records(spark, str(tmp_path)), expected)
+
+
 def test_every_record_is_triaged_and_bad_ones_keep_their_data(spark, odd_dir, delivered, tmp_path):
     outcomes = consumer.record_outcomes(spark, odd_dir, str(tmp_path))
     assert_same_rows(outcomes, [place | record.verdict() for _, place, record in delivered])

@@ -36,6 +36,7 @@ DEFAULT_LIMIT = 20
 MAX_LIMIT = 2**31 - 1
 DEFAULT_TIMEFRAME = "both"
 
+_PAGE_TICKS = 20
 _TICK_COLUMNS = ("symbol", "ts", "seq", "price", "price_change", "pct_change")
 _SUMMARY_COLUMNS = ("symbol", "short_term", "long_term")
 
@@ -127,9 +128,9 @@ def price_histories(validated: DataFrame, ticks: DataFrame) -> DataFrame:
     )
     # Ticks are joined page by page, so a short request never meets the depth that a long one
     # needs, and a long one is spread over many tasks.
-    last_page = F.floor(F.greatest(F.col("points") - 1, F.lit(0)) / DEFAULT_LIMIT)
+    last_page = F.floor(F.greatest(F.col("points") - 1, F.lit(0)) / _PAGE_TICKS)
     wanted = materialize(sized.withColumn("page", F.explode(F.sequence(F.lit(0), last_page))))
-    paged = ticks.withColumn("page", F.floor(F.col("age") / DEFAULT_LIMIT))
+    paged = ticks.withColumn("page", F.floor(F.col("age") / _PAGE_TICKS))
     pos = F.coalesce(F.col("points") - F.col("age"), F.lit(0)).cast("int")
     return (
         join_to_calls(wanted, paged, "symbol", "page")
@@ -237,9 +238,7 @@ def _responses(tools: Toolbox) -> DataFrame:
         .groupBy("call_id", "symbol", "points")
         .agg(F.sort_array(F.collect_list(tick)).alias("history"))
         .select("call_id", _json("symbol", "points", "history")),
-        tools.rankings().select(
-            "call_id", _json("timeframe", *_ranking_summary(), "stocks")
-        ),
+        tools.rankings().select("call_id", _json("timeframe", *_ranking_summary(), "stocks")),
     ]
     return reduce(DataFrame.union, (route.toDF("call_id", "response") for route in by_route))
 

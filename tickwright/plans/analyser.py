@@ -69,7 +69,7 @@ def volume_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def indicator_frame(spark: SparkSession, data_dir: str, length: int = HISTORY_LENGTH) -> DataFrame:
-    """The chart behind each report: the newest ticks with the indicators that were assessed."""
+    """The chart behind each report: the newest ticks with the indicators of that history."""
     return indicators.indicator_frames(read_input(spark, data_dir, "ticks"), length)
 
 
