@@ -13,7 +13,8 @@ from tests.support import assert_same_rows, at, keyed, price_series, records
 from tickwright.distributed.segments import Segments
 from tickwright.functions.indicators import MacdSpans, Smoothing
 from tickwright.functions.numeric import nearest_cents
-from tickwright.operators import history, indicator_table, indicators
+from tickwright.operators import history, indicators
+from tickwright.operators.indicator_table import INDICATORS, apply_load
 from tickwright.operators.snapshot import with_latest_indicators
 
 WRITES = "symbol string, ts timestamp, seq long, price double"
@@ -108,17 +109,17 @@ def test_a_load_rewrites_only_the_rows_from_its_first_change_on(spark, tmp_path)
     ]
     second = [("LATE", at(301), 5000, 99.0), ("LATE", at(320), 5001, 1.0)]
     second += [("STALE", at(20), 3, 7.0)]
-    table = indicator_table.INDICATORS.at(spark, str(tmp_path / "stepwise"))
+    stepwise, at_once = str(tmp_path / "stepwise"), str(tmp_path / "at_once")
     for load in (first, second, second):
-        indicator_table.apply_load(table, spark.createDataFrame(load, WRITES))
+        apply_load(spark.createDataFrame(load, WRITES), stepwise)
 
+    table = INDICATORS.at(spark, stepwise)
     _, revision = table.folders()
     revised = spark.read.parquet(revision).groupBy("symbol").agg(F.min("ts"), F.count("*"))
     assert list(map(tuple, revised.collect())) == [("LATE", at(301), 50)]
 
-    at_once = indicator_table.INDICATORS.at(spark, str(tmp_path / "at_once"))
-    indicator_table.apply_load(at_once, spark.createDataFrame(first + second, WRITES))
-    assert_same_rows(table.read(), records(at_once.read()))
+    apply_load(spark.createDataFrame(first + second, WRITES), at_once)
+    assert_same_rows(table.read(), records(INDICATORS.at(spark, at_once).read()))
 
 
 def test_impossible_parameters_are_refused(spark):

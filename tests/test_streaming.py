@@ -22,6 +22,7 @@ COMMITS_PER_MICRO_BATCH = {
     "stream_calls_after_anomaly": 2,
     "stream_dedup": 1,
     "stream_feed_runs": 2,
+    "stream_indicators": 2,
     "stream_live_prices": 1,
     "stream_minute_bars": 2,
     "stream_report": 1,

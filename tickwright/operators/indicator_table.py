@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from itertools import pairwise
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickwright.distributed.skew import broadcast_if_small
@@ -21,60 +23,67 @@ INDICATORS = Layout(
     key=("symbol", "ts"),
     partition_by=("trade_day",),
 )
+# The days on which a symbol has stored rows, with a lower bound of their number. It tells a load
+# how few days it may read and still find the rows that lead up to its changes.
+TICK_DAYS = Layout(
+    "indicator_days",
+    "symbol string, trade_day date, ticks bigint",
+    key=("symbol", "trade_day"),
+    precedence=("ticks",),
+)
 
 _TICK = ("symbol", "ts", "seq", "price")
+_LEAD_IN = max(MA_LENGTHS)
 
 
-def apply_load(table: Table, load: DataFrame) -> None:
-    """Merge a load of writes into `table`, revising the rows that follow each change.
+def apply_load(load: DataFrame, output: str) -> None:
+    """Merge a load of writes into the table in `output`, revising the rows after each change.
 
     Only symbols with a new or superseding write are recomputed, and only from the first such
     write on. They resume from the stored rows just before it, which hold the rolling windows
-    and the unrounded MACD state. A load that was applied before changes nothing.
+    and the unrounded MACD state. A load that failed must be applied again; repeating one that
+    succeeded changes nothing.
     """
-    load = load.select(*_TICK)
-    if not table.exists():
-        table.upsert(_with_indicators(load))
-        return
-
-    changes = materialize(_changes(table, load))
+    table, days = (layout.at(load.sparkSession, output) for layout in (INDICATORS, TICK_DAYS))
+    changes = materialize(_changes(table, load.select(*_TICK)))
     if changes.isEmpty():
         return
 
-    since = broadcast_if_small(changes.groupBy("symbol").agg(F.min("ts").alias("since")))
-    settled = (F.col("ts") < F.col("since")).alias("settled")
-    stored = materialize(table.read().join(since, "symbol").select(*_TICK, *MACD_STATE, settled))
-    lead_in = newest_ticks(stored.where("settled"), max(MA_LENGTHS)).drop("age")
-    unsettled = stored.where(~F.col("settled")).select(*_TICK).unionByName(changes)
-    ticks = lead_in.unionByName(
-        unsettled.withColumn("settled", F.lit(False)), allowMissingColumns=True
-    )
-    table.upsert(_with_indicators(materialize(ticks)).where(~F.col("settled")))
+    days.upsert(_dated(changes).groupBy(*TICK_DAYS.key).agg(F.count("*").alias("ticks")))
+    ticks = changes.withColumn("settled", F.lit(False))
+    if table.exists():
+        stored = _stored_context(table, days, changes)
+        ticks = materialize(stored.unionByName(ticks, allowMissingColumns=True))
+    revised = PriceSeries.of(ticks, STANDARD_MACD.memory).with_all_indicators().ticks()
+    table.upsert(_dated(revised.where(~F.col("settled"))))
 
 
-def read_indicators(table: Table) -> DataFrame:
+def read_indicators(spark: SparkSession, output: str) -> DataFrame:
     """The stored prices and indicators, without the table's bookkeeping columns."""
-    return table.read().select("symbol", "ts", "price", *INDICATOR_COLUMNS)
+    return INDICATORS.at(spark, output).read().select("symbol", "ts", "price", *INDICATOR_COLUMNS)
 
 
 def split_by_arrival(writes: DataFrame, loads: int) -> list[DataFrame]:
     """`writes` cut into `loads` successive periods of arrival time, of equal length."""
-    arrival = F.unix_micros("arrived_at")
-    first, last = writes.agg(F.min(arrival), F.max(arrival)).first()
+    arrived_at = F.col("arrived_at")
+    first, last = writes.agg(*(F.unix_micros(end(arrived_at)) for end in (F.min, F.max))).first()
     if first is None:
         return [writes]
-    cuts = [
+    cuts = (
         F.timestamp_micros(F.lit(first + (last + 1 - first) * step // loads))
         for step in range(loads + 1)
-    ]
-    arrived_at = F.col("arrived_at")
-    return [writes.where((arrived_at >= lo) & (arrived_at < hi)) for lo, hi in zip(cuts, cuts[1:])]
+    )
+    return [writes.where((arrived_at >= low) & (arrived_at < high)) for low, high in pairwise(cuts)]
+
+
+def _dated(ticks: DataFrame) -> DataFrame:
+    return ticks.withColumn("trade_day", F.to_date("ts"))
 
 
 def _changes(table: Table, load: DataFrame) -> DataFrame:
     """The writes of `load` that the table holds no equal or later version of."""
-    days = load.select(F.to_date("ts").alias("trade_day"))
-    held = table.read(matching=days).select("symbol", "ts", F.col("seq").alias("held"))
+    same_days = table.read(matching=_dated(load).select("trade_day"))
+    held = same_days.select("symbol", "ts", F.col("seq").alias("held"))
     return (
         current_ticks(load)
         .join(held, ["symbol", "ts"], "left")
@@ -83,6 +92,26 @@ def _changes(table: Table, load: DataFrame) -> DataFrame:
     )
 
 
-def _with_indicators(writes: DataFrame) -> DataFrame:
-    ticks = PriceSeries.of(writes, STANDARD_MACD.memory).with_all_indicators().ticks()
-    return ticks.withColumn("trade_day", F.to_date("ts"))
+def _stored_context(table: Table, days: Table, changes: DataFrame) -> DataFrame:
+    """The stored ticks from each symbol's first change on, and the `settled` ones leading to it."""
+    since = broadcast_if_small(changes.groupBy("symbol").agg(F.min("ts").alias("since")))
+    later_days = (
+        Window.partitionBy("symbol")
+        .orderBy(F.desc("trade_day"))
+        .rowsBetween(Window.unboundedPreceding, -1)
+    )
+    lead_in_found = F.sum(F.when(F.col("trade_day") < F.to_date("since"), F.col("ticks")))
+    needed_days = (
+        days.read()
+        .join(since, "symbol")
+        .withColumn("found", F.coalesce(lead_in_found.over(later_days), F.lit(0)))
+        .where(F.col("found") < _LEAD_IN)
+    )
+    stored = materialize(
+        table.read(matching=needed_days.select(*TICK_DAYS.key))
+        .join(since, "symbol")
+        .select(*_TICK, *MACD_STATE, (F.col("ts") < F.col("since")).alias("settled"))
+    )
+    lead_in = newest_ticks(stored.where("settled"), _LEAD_IN).drop("age")
+    unsettled = stored.where(~F.col("settled")).drop(*MACD_STATE)
+    return lead_in.unionByName(unsettled, allowMissingColumns=True)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tickwright.operators import answers, calls, hindsight, signals
-from tickwright.sources.inputs import read_input
+from tickwright.sources.inputs import read_for_parsing, read_input
 from tickwright.sources.scratch import materialize, new_folder
 from tickwright.sources.table import publish
 
@@ -58,12 +58,16 @@ def advice_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _validated(spark: SparkSession, data_dir: str) -> DataFrame:
-    return calls.validate(read_input(spark, data_dir, "tool_calls"))
+    return calls.validate(read_for_parsing(spark, data_dir, "tool_calls"))
 
 
 def _reports(spark: SparkSession, data_dir: str) -> DataFrame:
     return signals.reports(read_input(spark, data_dir, "ticks"))
 
 
-def _tool_inputs(spark: SparkSession, data_dir: str) -> list[DataFrame]:
-    return [read_input(spark, data_dir, name) for name in ("tool_calls", "ticks", "watchlists")]
+def _tool_inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    return (
+        read_for_parsing(spark, data_dir, "tool_calls"),
+        read_input(spark, data_dir, "ticks"),
+        read_input(spark, data_dir, "watchlists"),
+    )

@@ -77,10 +77,10 @@ def indicator_table_incremental(
     spark: SparkSession, data_dir: str, output: str | None = None, loads: int = 3
 ) -> DataFrame:
     """Bring the stored table of all indicators up to date, in `loads` steps of arrival time."""
-    table = indicator_table.INDICATORS.at(spark, output or new_folder(spark, "indicator_table"))
+    output = output or new_folder(spark, "indicator_table")
     for load in indicator_table.split_by_arrival(read_input(spark, data_dir, "ticks"), loads):
-        indicator_table.apply_load(table, load)
-    return indicator_table.read_indicators(table)
+        indicator_table.apply_load(load, output)
+    return indicator_table.read_indicators(spark, output)
 
 
 def signal_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,20 +6,20 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tickwright.operators import archive
 from tickwright.operators.ingestion import SERVING, as_serving_rows
-from tickwright.sources.inputs import read_input
+from tickwright.sources.inputs import read_for_parsing, read_input
 from tickwright.sources.scratch import materialize, new_folder
 from tickwright.sources.table import publish
 
 
 def archive_read(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the archive as typed ticks with their folder hour, marking unreadable objects."""
-    return archive.read_ticks(read_input(spark, data_dir, "archive_objects"))
+    return archive.read_ticks(_objects(spark, data_dir))
 
 
 def archive_replay(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Rebuild a lost serving table from the archive; the consumer can carry on from it."""
     output = output or new_folder(spark, "archive_replay")
-    screened = materialize(archive.screen(read_input(spark, data_dir, "archive_objects")))
+    screened = materialize(archive.screen(_objects(spark, data_dir)))
     publish(archive.unservable(screened), output, "unservable_objects")
     ticks = materialize(archive.replay(screened))
     SERVING.at(spark, output).replace(as_serving_rows(ticks))
@@ -29,11 +29,15 @@ def archive_replay(spark: SparkSession, data_dir: str, output: str | None = None
 def archive_compaction(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Compact the archive into few large files per hour, and return their manifest."""
     output = output or new_folder(spark, "archive_compaction")
-    return archive.manifest(archive.compact(read_input(spark, data_dir, "archive_objects"), output))
+    return archive.manifest(archive.compact(_objects(spark, data_dir), output))
 
 
 def archive_serving_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the ticks on which archive and serving table disagree, as either write can fail."""
-    replayed = archive.replay(archive.screen(read_input(spark, data_dir, "archive_objects")))
+    replayed = archive.replay(archive.screen(_objects(spark, data_dir)))
     replayed = materialize(replayed.select("symbol", "ts", "price", "volume"))
     return archive.reconcile(replayed, read_input(spark, data_dir, "ticks"))
+
+
+def _objects(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_for_parsing(spark, data_dir, "archive_objects")

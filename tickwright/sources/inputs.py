@@ -40,6 +40,17 @@ def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return configure(spark).read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
+def read_for_parsing(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """`read_input` for a table of JSON texts, dealt out by its id if it has too few files.
+
+    Parsing costs far more than reading, so it must not be left to the few tasks that read.
+    """
+    rows = read_input(spark, data_dir, name)
+    if len(rows.inputFiles()) < spark.sparkContext.defaultParallelism:
+        return rows.repartition(rows.columns[0])
+    return rows
+
+
 def stream_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read the input table `name` as a stream that picks up files as they appear."""
     files = spark.conf.get(MICRO_BATCH_FILES_SETTING, str(DEFAULT_MICRO_BATCH_FILES))

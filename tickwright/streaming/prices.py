@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tickwright.functions.clock import MINUTE_US, slot_start
 from tickwright.operators.history import latest_prices, newest_ticks, with_double_prices
+from tickwright.operators.indicator_table import INDICATORS, apply_load, read_indicators
 from tickwright.operators.market import bar_aggregates
 from tickwright.operators.signals import with_report
 from tickwright.sources.inputs import stream_input
@@ -79,6 +80,16 @@ def stream_minute_bars(
     return MINUTE_BARS.at(spark, output).read().where(F.col("tick_count") > 0)
 
 
+def stream_indicators(
+    spark: SparkSession, data_dir: str, output: str | None = None, interval: str | None = None
+) -> DataFrame:
+    """Keep all indicators at every tick up to date, revising those after a late tick."""
+    output = output or new_folder(spark, "stream_indicators")
+    writes = stream_input(spark, data_dir, "ticks").select("symbol", "ts", "seq", "price")
+    run_steps(writes, apply_load, output, INDICATORS.name, interval)
+    return read_indicators(spark, output)
+
+
 def update_reports(writes: DataFrame, output: str) -> None:
     """Refresh the reports of the symbols in one micro-batch.
 
