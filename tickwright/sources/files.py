@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 
@@ -20,3 +24,21 @@ def create_marker(spark: SparkSession, location: str) -> None:
     """Create an empty file, unless there is one."""
     file_system, path = _resolve(spark, location)
     file_system.createNewFile(path)
+
+
+def qualified(spark: SparkSession, location: str) -> str:
+    """`location` as a full URI, which means the same on every machine."""
+    file_system, path = _resolve(spark, location)
+    return file_system.makeQualified(path).toUri().toASCIIString()
+
+
+@contextmanager
+def transient_folder(spark: SparkSession, parent: str, purpose: str) -> Iterator[str]:
+    """Make a folder with a fresh name in `parent`, and remove that folder on leaving the block."""
+    folder = f"{parent}/{purpose}-{uuid.uuid4().hex}"
+    file_system, path = _resolve(spark, folder)
+    file_system.mkdirs(path)
+    try:
+        yield folder
+    finally:
+        file_system.delete(path, True)

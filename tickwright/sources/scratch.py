@@ -4,9 +4,14 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from contextlib import AbstractContextManager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tickwright.sources import files
+
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach. Only a local session may leave it unset."""
@@ -21,9 +26,18 @@ def shared_folder(spark: SparkSession) -> str:
     return folder
 
 
+def _library_folder(spark: SparkSession) -> str:
+    return f"{shared_folder(spark).rstrip('/')}/tickwright"
+
+
 def new_folder(spark: SparkSession, purpose: str) -> str:
     """The location of a fresh shared folder whose name starts with `purpose`."""
-    return f"{shared_folder(spark).rstrip('/')}/tickwright/{purpose}-{uuid.uuid4().hex}"
+    return f"{_library_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+
+
+def workspace(spark: SparkSession, purpose: str) -> AbstractContextManager[str]:
+    """A fresh shared folder for the steps of one operator, released when its block ends."""
+    return files.transient_folder(spark, _library_folder(spark), purpose)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -32,11 +46,26 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def stage(rows: DataFrame) -> DataFrame:
+def stage(rows: DataFrame, within: str | None = None) -> DataFrame:
     """Like `materialize`, but as Parquet files, whose true size the optimizer then knows.
 
     Loops of joins need this: a checkpoint inherits size estimates, which compound at every turn.
+    Rows staged `within` a `workspace` are released with it.
+    """
+    parent = within or _library_folder(rows.sparkSession)
+    return store(rows, f"{parent}/stage-{uuid.uuid4().hex}")
+
+
+def store(rows: DataFrame, folder: str) -> DataFrame:
+    """Write `rows` to the new Parquet `folder` and read them from there.
+
+    Nothing needs the shuffles behind the rows after that, so Spark may free them at once.
     """
-    folder = new_folder(rows.sparkSession, "stage")
-    rows.write.parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    spark = rows.sparkSession
+    cleanup = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        rows.write.parquet(folder)
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, cleanup)
+    return spark.read.schema(rows.schema).parquet(folder)
