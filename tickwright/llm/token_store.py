@@ -9,7 +9,6 @@ In DataFrames, a document's ids are the binary column `tokens`: little-endian un
 
 from __future__ import annotations
 
-import json
 import uuid
 from collections.abc import Iterator
 from itertools import groupby, pairwise
@@ -23,11 +22,10 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tickwright.llm import shared_files
-from tickwright.llm.arrays import chunks, flat_bytes, run_offsets
+from tickwright.llm.arrays import chunks, run_offsets
+from tickwright.llm.batch_tokenizer import BatchTokenizer
 from tickwright.llm.corpus import texts
 from tickwright.llm.seekable import FrameReader, write_frames
-from tickwright.llm.segment_cache import SegmentCache
-from tickwright.llm.words import is_space
 from tickwright.sources.files import qualified
 from tickwright.sources.scratch import stage, store, workspace
 
@@ -36,19 +34,6 @@ _CHUNK_BYTES = 2**22
 _FILES = "file string, first_doc_id long, last_doc_id long, n_docs long, n_tokens long"
 _DOCUMENTS = "doc_id long, start long, tokens binary"
 
-# The steps of a tokenizer file that are known to treat each word on its own.
-_WORDWISE_NORMALIZERS = (
-    {"type": "NFC"},
-    {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
-    {"type": "Lowercase"},
-)
-_SPLIT_WITHOUT_SPACE = {
-    "type": "Split",
-    "pattern": {"Regex": r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"},
-    "behavior": "Removed",
-    "invert": True,
-}
-
 
 def write_tokens(
     docs: DataFrame, folder: str, tokenizer_file: str, end_id: int, file_tokens: int = FILE_TOKENS
@@ -65,10 +50,9 @@ def write_tokens(
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
     highest = max(end_id, *Tokenizer.from_str(definition).get_vocab().values())
     id_bytes = 2 if highest < 2**16 else 4
-    by_word = _encodes_by_word(json.loads(definition))
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        documents = _tokenise(batches, definition, by_word, end_id)
+        documents = _tokenise(batches, definition, end_id)
         for _, members in groupby(_deal_to_files(documents, file_tokens), itemgetter(0)):
             name = f"tokens-{uuid.uuid4().hex}.zst"
             with shared_files.create(f"{uri}/{name}") as file:
@@ -148,40 +132,17 @@ def _read_file(uri: str, start: int, wanted: list[int] | None) -> Iterator[pa.Re
             )
 
 
-def _encodes_by_word(definition: dict) -> bool:
-    """Whether a tokenizer drops white space and looks no further, so that words can be cached."""
-    normalizer, splitter = definition["normalizer"], definition["pre_tokenizer"] or {}
-    normalizers = normalizer.get("normalizers", [normalizer]) if normalizer else []
-    first, *later = splitter.get("pretokenizers") or [splitter]
-    return (
-        all(step in _WORDWISE_NORMALIZERS for step in normalizers)
-        and first == _SPLIT_WITHOUT_SPACE
-        and all(step["type"] == "ByteLevel" for step in later)
-        and not any(char.isspace() for t in definition["added_tokens"] for char in t["content"])
-    )
-
-
 def _tokenise(
-    batches: Iterator[pa.RecordBatch], definition: str, by_word: bool, end_id: int
+    batches: Iterator[pa.RecordBatch], definition: str, end_id: int
 ) -> Iterator[tuple[int, np.ndarray]]:
-    cache = None
+    tokenizer = None
     for chunk in chunks(batches, _CHUNK_BYTES):
-        cache = cache or _cached_tokenizer(definition)
-        data, offsets = flat_bytes(chunk["text"])
-        ids, bounds = cache.encode(data, offsets, is_space(data[1:]) & by_word)
+        tokenizer = tokenizer or BatchTokenizer(definition)
+        ids, bounds = tokenizer.encode(chunk["text"])
         for doc_id, (start, end) in zip(chunk["doc_id"].to_pylist(), pairwise(bounds)):
             yield doc_id, np.append(ids[start:end], end_id)
 
 
-def _cached_tokenizer(definition: str) -> SegmentCache:
-    tokenizer = Tokenizer.from_str(definition)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-    return SegmentCache(
-        lambda segments: (tokenizer.encode(text, add_special_tokens=False).ids for text in segments)
-    )
-
-
 def _deal_to_files(
     documents: Iterator[tuple[int, np.ndarray]], file_tokens: int
 ) -> Iterator[tuple[int, tuple[int, np.ndarray]]]:
