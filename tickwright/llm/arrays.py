@@ -6,7 +6,7 @@ Sequence `i` of such a layout is `values[offsets[i]:offsets[i + 1]]`.
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
-from itertools import pairwise
+from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -48,6 +48,18 @@ def chunks(
             yield batch.slice(start, end - start)
 
 
+def groups(
+    batches: Iterable[pa.RecordBatch], key: str
+) -> Iterator[tuple[int, Iterator[pa.RecordBatch]]]:
+    """Each value of the whole-number column `key`, by which `batches` are sorted, with its rows."""
+    runs = (
+        batch.slice(start, end - start)
+        for batch in batches
+        for start, end in pairwise(run_offsets(batch[key].to_numpy()))
+    )
+    return groupby(runs, lambda run: run[key][0].as_py())
+
+
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
     """The offsets of sequences with the given lengths."""
     offsets = np.zeros(len(lengths) + 1, np.int64)

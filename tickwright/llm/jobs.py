@@ -7,8 +7,12 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickwright.llm import importance, mixing, pieces, search, token_store
-from tickwright.llm.corpus import read_corpus, with_ids
+from tickwright.llm import importance, mixing, pieces, repeats, search, token_store
+from tickwright.llm.corpus import in_fold, read_corpus, with_ids
+from tickwright.llm.language_model import TrigramModel
+from tickwright.llm.minhash import Similarity
+from tickwright.llm.near_duplicates import near_duplicate_groups
+from tickwright.llm.toxicity import detect_toxicity
 from tickwright.sources.scratch import new_folder
 
 PIECE_MODEL = "piece_bpe_32k.model"
@@ -52,6 +56,50 @@ def piece_round_trip(
     )
 
 
+def language_model_scores(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Train a trigram model on six sevenths of the documents, and score all of them."""
+    docs, held_out = read_corpus(spark, data_dir), in_fold(7, 2)
+    model = TrigramModel.train(docs.where(~held_out), output or new_folder(spark, "trigram-model"))
+    return model.score(docs).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.train_tokens).cast("long").alias("train_tokens"),
+        "base_score",
+        "score",
+        "perplexity",
+    )
+
+
+def suffix_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each document loses to repeats of 100 bytes or more, and a digest of what it keeps."""
+    docs = read_corpus(spark, data_dir)
+    return repeats.cut_bytes(docs, repeats.find_repeats(docs)).select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document for toxicity, learning from the labels of four fifths of them."""
+    held_out = in_fold(5, 0)
+    labels = read_corpus(spark, data_dir, "labels").where(~held_out)
+    return detect_toxicity(read_corpus(spark, data_dir), labels).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "score",
+        (F.col("score") >= 0.5).cast("int").alias("predicted"),
+        F.col("threshold").alias("language_threshold"),
+        "rejected",
+    )
+
+
 def token_files(
     spark: SparkSession, data_dir: str, output: str | None = None, tokenizer_dir: str | None = None
 ) -> DataFrame:
@@ -64,6 +112,11 @@ def token_files(
     )
 
 
+def near_duplicates(spark: SparkSession, data_dir: str, threshold: float = 0.85) -> DataFrame:
+    """Group the documents whose five-word shingles overlap by `threshold`; the first is kept."""
+    return near_duplicate_groups(read_corpus(spark, data_dir), Similarity(threshold))
+
+
 def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     """Draw a corpus of the same size in which the sources are nearly level: one row per draw."""
     mixture = mixing.mix_sources(read_corpus(spark, data_dir))
