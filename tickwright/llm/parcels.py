@@ -59,7 +59,8 @@ def pack(content: np.ndarray) -> bytes:
     """Compress records. Numbers go byte plane by byte plane, where their high zeros form runs."""
     cells = content.view(np.uint8).reshape(len(content), content.itemsize)
     split = _number_bytes(content.dtype)
-    return zstandard.compress(cells[:, :split].T.tobytes() + cells[:, split:].tobytes(), 1)
+    planes = np.ascontiguousarray(cells[:, :split].T)
+    return zstandard.compress(np.concatenate([planes, cells[:, split:]], axis=None), 1)
 
 
 def unpack(parcel: bytes | pa.Buffer, dtype: np.dtype) -> np.ndarray:
