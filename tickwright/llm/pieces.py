@@ -85,7 +85,8 @@ class Backtracker:
         self._model = model
         self._automaton = ahocorasick.Automaton(ahocorasick.STORE_LENGTH)
         for piece in model.ids:
-            self._automaton.add_word(piece)
+            if len(piece) > 1:
+                self._automaton.add_word(piece)
         self._automaton.make_automaton()
         self._compatible = lru_cache(2**18)(self._survive_merging)
 
