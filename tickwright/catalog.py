@@ -23,7 +23,8 @@ from tickwright.streaming import deliveries, feed, notices, prices, quotes
 Job = Callable[..., DataFrame]
 
 
-def _jobs_in(*modules: ModuleType) -> dict[str, Job]:
+def jobs_in(*modules: ModuleType) -> dict[str, Job]:
+    """The jobs that `modules` define, by name."""
     return {
         name: function
         for module in modules
@@ -35,6 +36,6 @@ def _jobs_in(*modules: ModuleType) -> dict[str, Job]:
     }
 
 
-BATCH_JOBS = _jobs_in(publisher, consumer, archivist, analyser, advisor, audits, markets, research)
-STREAMING_JOBS = _jobs_in(deliveries, quotes, prices, feed, notices)
+BATCH_JOBS = jobs_in(publisher, consumer, archivist, analyser, advisor, audits, markets, research)
+STREAMING_JOBS = jobs_in(deliveries, quotes, prices, feed, notices)
 JOBS = BATCH_JOBS | STREAMING_JOBS

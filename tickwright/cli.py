@@ -4,17 +4,17 @@ from __future__ import annotations
 
 import argparse
 import inspect
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from tickwright.catalog import JOBS, Job
 from tickwright.session import build_session
 from tickwright.sources.table import publish
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Job] = JOBS) -> None:
     """Run one job, store its tables if an output folder is given, and show its first rows."""
-    options = _parser().parse_args(arguments)
-    job = JOBS[options.job]
+    options = _parser(jobs).parse_args(arguments)
+    job = jobs[options.job]
     _spark, _data_dir, *own_options = inspect.signature(job).parameters
     result = job(
         build_session(options.master),
@@ -27,10 +27,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
         result.show(options.show, truncate=False)
 
 
-def _parser() -> argparse.ArgumentParser:
+def _parser(jobs: Mapping[str, Job]) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tickwright", description="Market-tick jobs on Spark.")
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         about = inspect.getdoc(job)
         command = commands.add_parser(name, help=about.splitlines()[0], description=about)
         command.add_argument("--input", required=True, help="folder with the input tables")
