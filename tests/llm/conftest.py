@@ -1,6 +1,10 @@
+import os
+from pathlib import Path
+
 import pytest
 
 from tests.llm import made_up
+from tickwright.llm.jobs import PIECE_MODEL
 
 
 @pytest.fixture(scope="session")
@@ -16,3 +20,15 @@ def odd_docs(spark, odd_texts):
 @pytest.fixture(scope="session")
 def no_docs(spark):
     return made_up.documents(spark, {})
+
+
+@pytest.fixture(scope="session")
+def tokenizer_dir() -> Path:
+    if "TOKENIZER_DIR" not in os.environ:
+        pytest.skip("TOKENIZER_DIR does not name the vocabulary files")
+    return Path(os.environ["TOKENIZER_DIR"])
+
+
+@pytest.fixture(scope="session")
+def piece_model_file(tokenizer_dir) -> str:
+    return str(tokenizer_dir / PIECE_MODEL)

@@ -19,7 +19,6 @@ from itertools import pairwise
 import ahocorasick
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
@@ -27,8 +26,8 @@ from sentencepiece import SentencePieceProcessor
 from tickwright.llm.arrays import (
     binary_column,
     flat_bytes,
-    flat_lists,
     list_column,
+    offsets_of,
     run_offsets,
     windows,
 )
@@ -140,8 +139,9 @@ class Backtracker:
 
 
 def encode_documents(docs: DataFrame, model: PieceModel) -> DataFrame:
-    """`doc_id`, `text` and `token_ids` of every document; odd rows as `corpus` says."""
-    return texts(docs).withColumn("token_ids", encode(F.col("text"), model))
+    """`doc_id`, `token_ids` and the `decoded` text of all `docs`; odd rows as `corpus` says."""
+    both = texts(docs).select("doc_id", round_trip(F.col("text"), model).alias("both"))
+    return both.select("doc_id", "both.*")
 
 
 def encode(text: Column, model: PieceModel) -> Column:
@@ -149,16 +149,21 @@ def encode(text: Column, model: PieceModel) -> Column:
 
     @F.arrow_udf("array<int>")
     def encode_pieces(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        backtracker = Backtracker(model)
-        cache = SegmentCache(lambda segments: map(backtracker.ids, segments))
-        separable = _separable_byte_pairs(model)
-        for column in columns:
-            for part in _slices(column, flat_bytes(column)[1]):
-                data, offsets = flat_bytes(part)
-                yield list_column(*cache.encode(data, offsets, separable[windows(data, "<u2")]))
+        return _encode_columns(model, columns)
 
-    spaced = F.concat(F.lit(model.prefix), F.replace(text, F.lit(SPACE_MARK), F.lit(" ")))
-    return encode_pieces(F.when(text != "", spaced).otherwise(""))
+    return encode_pieces(_normalised(text, model))
+
+
+def round_trip(text: Column, model: PieceModel) -> Column:
+    """A struct of the `token_ids` of `text` and of what they are `decoded` to, made in one pass."""
+
+    @F.arrow_udf("struct<token_ids: array<int>, decoded: string>")
+    def encode_and_decode(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        decoder = _Decoder(model)
+        for ids in _encode_columns(model, columns):
+            yield pa.StructArray.from_arrays([ids, decoder.decode(ids)], ["token_ids", "decoded"])
+
+    return encode_and_decode(_normalised(text, model))
 
 
 def decode(token_ids: Column, model: PieceModel) -> Column:
@@ -177,6 +182,20 @@ def decode(token_ids: Column, model: PieceModel) -> Column:
     return decode_pieces(token_ids)
 
 
+def _normalised(text: Column, model: PieceModel) -> Column:
+    spaced = F.concat(F.lit(model.prefix), F.replace(text, F.lit(SPACE_MARK), F.lit(" ")))
+    return F.when(text != "", spaced).otherwise("")
+
+
+def _encode_columns(model: PieceModel, columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    backtracker, separable = Backtracker(model), _separable_byte_pairs(model)
+    cache = SegmentCache(lambda segments: map(backtracker.ids, segments))
+    for column in columns:
+        for part in _slices(column, flat_bytes(column)[1]):
+            data, offsets = flat_bytes(part)
+            yield list_column(*cache.encode(data, offsets, separable[windows(data, "<u2")]))
+
+
 class _Decoder:
     def __init__(self, model: PieceModel) -> None:
         opening = list(model.surfaces)
@@ -188,8 +207,8 @@ class _Decoder:
         self._is_visible = np.array([bool(surface) for surface in model.surfaces])
 
     def decode(self, lists: pa.Array) -> pa.Array:
-        lists = pc.fill_null(lists, pa.scalar([], lists.type))
-        ids, offsets = flat_lists(lists)
+        ids = lists.flatten().fill_null(-1).to_numpy()
+        offsets = offsets_of(lists.value_lengths().fill_null(0).to_numpy())
         ids = np.where((ids >= 0) & (ids < self._size), ids, self._unknown_id).astype(np.int32)
         visible = np.append(np.flatnonzero(self._is_visible[ids]), len(ids))
         openers = visible[np.searchsorted(visible, offsets[:-1])]
