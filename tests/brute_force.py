@@ -54,7 +54,7 @@ class Record:
 
     def text(self, name: str, default: str | None = None) -> str | None:
         value = self.fields.get(name, default)
-        return value if isinstance(value, str) else None
+        return re.sub(r"[\ud800-\udfff]", "\ufffd", value) if isinstance(value, str) else None
 
     def typed(self) -> dict:
         def number(value):

@@ -6,6 +6,7 @@ parsed as variants and their top-level fields are reduced to a type and a text e
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -13,29 +14,58 @@ from pyspark.sql import functions as F
 
 _PLAIN_DECIMAL = r"\A-?\d+(\.\d+)?\z"
 _DIGITS = r"\A\d+\z"
+# The JSON escapes of the two halves of a surrogate pair.
+_HIGH_HALF = r"\\u[dD][89abAB]\p{XDigit}{2}"
+_LOW_HALF = r"\\u[dD][c-fC-F]\p{XDigit}{2}"
 
 
-def with_json_fields(rows: DataFrame, text: str) -> DataFrame:
-    """Parse the column `text`, adding `is_json` and, for an object, the map `fields`."""
+def with_json_fields(rows: DataFrame, text: str, names: Sequence[str] | None) -> DataFrame:
+    """Parse the column `text`, adding `is_json` and, for an object, its `fields`. Never fails.
+
+    `fields` is a struct of the fields in `names`; the others are not looked at. Without `names`
+    it is a map of all fields. Half a surrogate pair reads as U+FFFD.
+    """
     # The parser stops after one value. Wrapped in an array before its own hash, a text yields
     # that hash as the second element only if it is exactly one value with nothing after it.
-    seal = F.xxhash64(text)
-    wrapped = F.concat(F.lit("["), F.col(text), F.lit(","), seal.cast("string"), F.lit("]"))
+    seal, mended = F.xxhash64(text), _without_lone_surrogates(F.col(text))
+    wrapped = F.concat(F.lit("["), mended, F.lit(","), seal.cast("string"), F.lit("]"))
     is_json = F.try_variant_get("_document", "$[1]", "bigint").eqNullSafe(seal)
-    fields = F.transform_values(
-        F.when(F.col("is_json"), F.try_variant_get("_document", "$[0]", "map<string,variant>")),
-        lambda _, value: F.struct(
-            F.schema_of_variant(value).alias("type"), value.cast("string").alias("text")
-        ),
-    )
+    is_object = F.col("is_json") & F.ltrim(F.col(text), F.lit(" \t\r\n")).startswith("{")
+    if names is None:
+        values = "try_variant_get(_document, '$[0]', 'map<string,variant>')"
+        fields = f"transform_values(_values, (name, value) -> {_entry('value')})"
+    else:
+        values = _struct({name: f"try_variant_get(_document, '$[0].{name}')" for name in names})
+        fields = _struct({name: _entry(f"_values.`{name}`") for name in names})
     return (
         rows.withColumn("_document", evaluated_once(F.try_parse_json(wrapped)))
         .withColumn("is_json", is_json)
-        .withColumn("fields", evaluated_once(fields))
-        .drop("_document")
+        .withColumn("_values", evaluated_once(F.when(is_object, F.expr(values))))
+        .withColumn("fields", evaluated_once(F.when(F.isnotnull("_values"), F.expr(fields))))
+        .drop("_document", "_values")
     )
 
 
+def _without_lone_surrogates(text: Column) -> Column:
+    """Spark stores each as '?', so keys that differ only in them would corrupt their object."""
+    # With escaped backslashes spelt out, every backslash that is left begins an escape.
+    plain = F.replace(text, F.lit(r"\\"), F.lit(r"\u005c"))
+    lone = rf"{_HIGH_HALF}(?!{_LOW_HALF})|(?<!{_HIGH_HALF}){_LOW_HALF}"
+    return F.when(text.contains(r"\u"), F.regexp_replace(plain, lone, "�")).otherwise(text)
+
+
+def _entry(value: str) -> str:
+    """SQL for the type and text of the variant `value`. No schema is inferred for nested values."""
+    text = f"cast({value} AS string)"
+    opening = f"if(ascii({text}) IN (ascii('['), ascii('{{')), left(to_json({value}), 1), '')"
+    kind = f"CASE {opening} WHEN '[' THEN 'ARRAY' WHEN '{{' THEN 'OBJECT' END"
+    return _struct({"type": f"coalesce({kind}, schema_of_variant({value}))", "text": text})
+
+
+def _struct(fields: dict[str, str]) -> str:
+    return f"struct({', '.join(f'{sql} AS `{name}`' for name, sql in fields.items())})"
+
+
 def evaluated_once(expensive: Column) -> Column:
     """The same value, behind a generator, so that pushed-down filters cannot duplicate it."""
     return F.explode(F.array(expensive))
@@ -43,7 +73,7 @@ def evaluated_once(expensive: Column) -> Column:
 
 @dataclass(frozen=True, eq=False)
 class Field:
-    """One entry of the `fields` map. All its tests are true or false, never null."""
+    """One entry of `fields`. All its tests are true or false, never null."""
 
     entry: Column
 
@@ -54,7 +84,7 @@ class Field:
 
     @property
     def is_present(self) -> Column:
-        return self.entry.isNotNull()
+        return self.entry["type"].isNotNull()
 
     @property
     def is_null(self) -> Column:
@@ -82,7 +112,7 @@ class Field:
             .when(self.is_number, "number")
             .when(self.is_null, "null")
             .when(self.entry["type"] == "BOOLEAN", "boolean")
-            .when(self.entry["type"].startswith("ARRAY"), "array")
+            .when(self.entry["type"] == "ARRAY", "array")
             .otherwise("object")
         )
 

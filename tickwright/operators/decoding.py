@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import string
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,6 +14,10 @@ from tickwright.functions.strict_json import Field, evaluated_once, with_json_fi
 from tickwright.operators.publishing import DEFAULT_SOURCE
 
 UNKNOWN_SYMBOL = "UNKNOWN"
+TICK_FIELDS = (
+    *("symbol", "name", "price", "price_change", "pct_change", "volume"),
+    *("timestamp", "date", "hour", "source"),
+)
 
 # Spelt out, because Java matches a list of characters far faster than a union of ranges.
 _ALPHABET = f"{string.ascii_letters}{string.digits}+/"
@@ -28,7 +33,7 @@ def unpack(batches: DataFrame) -> DataFrame:
     )
 
 
-def decode(batches: DataFrame) -> DataFrame:
+def decode(batches: DataFrame, fields: Sequence[str] | None = TICK_FIELDS) -> DataFrame:
     """`unpack`, with each record's JSON `body` and all that `with_tick` adds.
 
     `problem` names the first stage that fails: no_data, bad_base64, bad_utf8, bad_json or
@@ -49,11 +54,11 @@ def decode(batches: DataFrame) -> DataFrame:
         .when(F.col("body").isNull(), "bad_utf8")
         .otherwise(F.col("problem"))
     )
-    return with_tick(bodies).withColumn("problem", problem).drop("_base64", "_bytes")
+    return with_tick(bodies, fields).withColumn("problem", problem).drop("_base64", "_bytes")
 
 
-def with_tick(rows: DataFrame) -> DataFrame:
-    """Parse the JSON column `body`, adding its `fields`, any `problem` and the typed tick."""
+def with_tick(rows: DataFrame, fields: Sequence[str] | None = TICK_FIELDS) -> DataFrame:
+    """Parse the JSON `body`, adding its `fields` (None: all), any `problem` and the typed tick."""
     problem = F.when(~F.col("is_json"), "bad_json").when(F.col("fields").isNull(), "not_object")
     typed = {
         "problem": problem,
@@ -62,7 +67,7 @@ def with_tick(rows: DataFrame) -> DataFrame:
         "volume": Field.named("volume").integer(),
         "ts": parse_iso(Field.named("timestamp").string()),
     }
-    return with_json_fields(rows, "body").withColumns(typed).drop("is_json")
+    return with_json_fields(rows, "body", fields).withColumns(typed).drop("is_json")
 
 
 def why_not_served() -> Column:

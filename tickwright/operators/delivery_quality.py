@@ -18,7 +18,7 @@ def field_profile(batches: DataFrame) -> DataFrame:
     names = F.array_union(F.map_keys("fields"), F.lit(list(REQUIRED_FIELDS)))
     field = Field(F.col("fields")[F.col("field_name")])
     profile = materialize(
-        decoding.decode(batches)
+        decoding.decode(batches, fields=None)
         .where(F.col("problem").isNull())
         .withColumn("field_name", F.explode(names))
         .groupBy(
