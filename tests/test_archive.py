@@ -99,6 +99,7 @@ def test_compaction_loses_and_doubles_nothing(spark, odd_dir, objects, tmp_path)
     ]
     assert_same_rows(manifest, expected)
 
+    assert spark.read.parquet(str(tmp_path / "compacted_archive")).count() == len(objects)
     compacted = archive.COMPACTED.at(spark, str(tmp_path)).read()
     assert_same_rows(compacted.drop("hour"), objects)
     one_hour = compacted.where(F.col("hour") == "2026-03-02-14")

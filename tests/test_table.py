@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from tickwright.sources import files
 from tickwright.sources import table as tables
 from tickwright.sources.table import Layout, publish, read_published
 
@@ -86,3 +87,13 @@ def test_published_tables_are_replaced_as_a_whole(spark, rows, tmp_path):
     publish(rows((1, 1, "a", "x")), str(tmp_path), "report", ["day"])
     publish(rows((2, 1, "b", "y")), str(tmp_path), "report", ["day"])
     assert contents(read_published(spark, str(tmp_path), "report")) == [(2, 1, "b", "y")]
+
+
+def test_only_folders_of_the_same_run_are_ever_removed(table, rows, monkeypatch):
+    table.upsert(rows((1, 1, "earlier run", "01")))
+    earlier = table.folders()
+    monkeypatch.setattr(files, "_own_folders", set())
+    table.upsert(rows((1, 2, "this run", "01")))
+    table.shrink()
+    assert table.superseded() == earlier and len(table.folders()) == 1
+    assert contents(table.read()) == [(1, 2, "this run", "01")]

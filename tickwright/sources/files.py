@@ -8,6 +8,9 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+# The folders that this process has made under fresh names. No others are ever removed.
+_own_folders: set[str] = set()
+
 
 def _resolve(spark: SparkSession, location: str):
     path = spark._jvm.org.apache.hadoop.fs.Path(location)
@@ -32,13 +35,33 @@ def qualified(spark: SparkSession, location: str) -> str:
     return file_system.makeQualified(path).toUri().toASCIIString()
 
 
+def size(spark: SparkSession, location: str) -> int:
+    """The bytes of all files below `location`."""
+    file_system, path = _resolve(spark, location)
+    return file_system.getContentSummary(path).getLength()
+
+
+def note_as_own(folder: str) -> None:
+    """Record that this process has just made `folder`, where nothing was before."""
+    _own_folders.add(folder)
+
+
+def remove_if_own(spark: SparkSession, folder: str) -> None:
+    """Remove `folder` if this process made it, and leave it alone otherwise."""
+    if folder in _own_folders:
+        _own_folders.remove(folder)
+        file_system, path = _resolve(spark, folder)
+        file_system.delete(path, True)
+
+
 @contextmanager
 def transient_folder(spark: SparkSession, parent: str, purpose: str) -> Iterator[str]:
     """Make a folder with a fresh name in `parent`, and remove that folder on leaving the block."""
     folder = f"{parent}/{purpose}-{uuid.uuid4().hex}"
     file_system, path = _resolve(spark, folder)
     file_system.mkdirs(path)
+    note_as_own(folder)
     try:
         yield folder
     finally:
-        file_system.delete(path, True)
+        remove_if_own(spark, folder)

@@ -2,32 +2,43 @@
 
 Every write goes to a new `commit=...` folder and becomes visible when the marker `_COMMITTED`
 appears in it. A job that stops half-way therefore leaves the table as it was, a job may read the
-table it is writing, and nothing is ever overwritten or deleted.
+table it is writing, and nothing is overwritten.
 
 An upsert writes only the rows it is given; readers keep the winning row of each key. To keep the
 number of folders small, every 16th upsert also takes in the 15 before it, every 256th the 255
-before it, and so on. `Table.superseded` lists the folders that retention may then clear.
+before it, and so on. A process clears away only superseded folders that it wrote itself;
+`Table.superseded` lists the rest for a retention policy.
 """
 
 from __future__ import annotations
 
+import re
 import uuid
 from collections import Counter
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import reduce
+from itertools import pairwise
+from operator import or_
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tickwright.distributed.skew import broadcast_if_small
+from tickwright.functions.clock import SECOND_US, floor_to
 from tickwright.sources import files
 
 MERGE_FAN_IN = 16
 MAX_ROWS_PER_FILE = 2_000_000
+# Small pages, for tables from which single rows are fetched.
+LOOKUP_PAGE_ROWS = 128
 
 _MARKER = "_COMMITTED"
+# A narrowed read asks Parquet for at most so many stretches of time, made of such slots.
+_MAX_STRETCHES = 32
+_SLOT_US = 10 * SECOND_US
 _FORMAT_OPTIONS = {
     "parquet": {},
     "json": {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "ignoreNullFields": "false"},
@@ -40,7 +51,7 @@ class Layout:
 
     Among rows with one `key`, the greatest `precedence` wins, then the later write. A table
     without a key keeps every row. The `partition_by` columns must follow from the key and
-    be neither null nor empty.
+    be neither null nor empty. Parquet can skip rows in steps of `page_rows`.
     """
 
     name: str
@@ -50,6 +61,7 @@ class Layout:
     partition_by: Sequence[str] = ()
     sort_by: Sequence[str] = ()
     format: str = "parquet"
+    page_rows: int = 20_000
 
     def at(self, spark: SparkSession, folder: str) -> Table:
         """The table of this layout inside `folder`. It need not have been written yet."""
@@ -101,14 +113,17 @@ class Table:
         """The rows in force, as of this call.
 
         `matching` narrows them to the listed values of some columns that follow from the key.
-        Partitions that it does not name, and files outside its range of values, are not read.
+        Partitions that it does not name are not even listed, and of the others only the pages are
+        read that lie near its times and within the range of its other values.
         """
         commits = _live_commits(self.spark, self.path)
-        rows = self._load(commits)
+        has_rivals = len(commits) > 1 and self.layout.key
         if commits and matching is not None:
-            rows = self._narrow(rows, matching)
-        if len(commits) > 1 and self.layout.key:
-            rows = self._resolve(rows, commits)
+            rows = self._narrow(commits, matching)
+            rows = self._winners(rows) if has_rivals else rows
+        else:
+            rows = self._load(commits)
+            rows = self._resolve(rows, commits) if has_rivals else rows
         return rows.select(*self.schema.names)
 
     def upsert(self, rows: DataFrame) -> None:
@@ -120,42 +135,87 @@ class Table:
             span *= MERGE_FAN_IN
         absorbed = [commit for commit in live if commit.first > number - span]
         commit = _Commit(number, absorbed[0].first if absorbed else number, uuid.uuid4().hex[:8])
+        if absorbed:
+            # Readers have had since the last merge to finish with what that one superseded.
+            self._clear_superseded()
         self._write(rows, commit, absorbed)
         self._mark(commit)
 
     def replace(self, rows: DataFrame, check: Callable[[DataFrame], None] | None = None) -> None:
-        """Make `rows` the whole table. `check` sees the written files first and may raise."""
+        """Make `rows` the whole table. `check` sees the written files first and may raise.
+
+        If the table is already one folder with just these rows, no second copy is left behind.
+        """
         live = _live_commits(self.spark, self.path)
         commit = _Commit(live[-1].last + 1 if live else 1, 1, uuid.uuid4().hex[:8])
         self._write(rows, commit, absorbed=[])
         if check:
             check(self._load([commit]).select(*self.schema.names))
-        self._mark(commit)
+        if len(live) == 1 and self._fingerprint(live[0]) == self._fingerprint(commit):
+            files.remove_if_own(self.spark, _folder(self.path, commit))
+        else:
+            self._mark(commit)
+
+    def shrink(self) -> None:
+        """Keep a table whose keys are rewritten all the time from growing with every upsert.
 
-    def _load(self, commits: list[_Commit]) -> DataFrame:
+        It is rewritten once the upserts have added half its size, so they pay for the rewrite.
+        Its readers must expect the folders they are reading to go.
+        """
+        sizes = [files.size(self.spark, folder) for folder in self.folders()]
+        if sum(sizes[1:]) > sizes[0] / 2:
+            self.replace(self.read())
+        self._clear_superseded()
+
+    def _clear_superseded(self) -> None:
+        for folder in self.superseded():
+            files.remove_if_own(self.spark, folder)
+
+    def _fingerprint(self, commit: _Commit) -> tuple:
+        """The columns of a folder as they were written, and a checksum of its rows."""
+        folder = _folder(self.path, commit)
+        if not files.glob(self.spark, f"{folder}/[!_.]*"):
+            return ()
+        reader = self.spark.read
+        rows = reader.parquet(folder) if self.layout.format == "parquet" else reader.text(folder)
+        checksum = F.sum(F.xxhash64(F.struct("*").cast("string")).cast("decimal(38,0)"))
+        return rows.dtypes, *rows.agg(F.count("*"), checksum).first()
+
+    def _load(self, commits: list[_Commit], partitions: str = "") -> DataFrame:
+        """The rows of `commits`; given a pattern, only those in the `partitions` that match it."""
         schema = StructType(list(self.schema)).add("commit", "string")
-        if not commits:
+        folders = [_folder(self.path, commit) for commit in commits]
+        if partitions:
+            folders = [found for f in folders for found in files.glob(self.spark, f + partitions)]
+        if not folders:
             blanks = (F.lit(None).cast(field.dataType).alias(field.name) for field in schema)
             return self.spark.range(1).select(*blanks).limit(0)
         return (
             self.spark.read.format(self.layout.format)
             .schema(schema)
             .options(basePath=self.path, **_FORMAT_OPTIONS[self.layout.format])
-            .load([_folder(self.path, commit) for commit in commits])
+            .load(folders)
         )
 
-    def _narrow(self, rows: DataFrame, matching: DataFrame) -> DataFrame:
+    def _narrow(self, commits: list[_Commit], matching: DataFrame) -> DataFrame:
         matching = broadcast_if_small(matching.distinct())
         names, partitions = matching.columns, self.layout.partition_by
-        # At most one value per partition folder, or the two ends of a range.
-        extents = matching.agg(
-            *(F.collect_set(n) if n in partitions else F.array(F.min(n), F.max(n)) for n in names)
-        )
-        # Arrow returns instants with their zone, whatever the zone of this process is.
-        for name, extent in extents.toDF(*names).toArrow().to_pylist()[0].items():
-            column = F.col(name)
-            within = column.isin(extent) if name in partitions else column.between(*extent)
-            rows = rows.where(within)
+        times = [name for name, kind in matching.dtypes if kind == "timestamp"]
+
+        def extent_of(name: str) -> Column:
+            """One value per partition folder or slot of the calendar, or the ends of a range."""
+            if name in times:
+                return F.sort_array(F.collect_set(floor_to(F.unix_micros(name), _SLOT_US)))
+            return F.collect_set(name) if name in partitions else F.array(F.min(name), F.max(name))
+
+        extents = dict(zip(names, matching.agg(*map(extent_of, names)).first()))
+        levels = "".join(f"/{name}={_any_of(extents.get(name))}" for name in partitions)
+        rows = self._load(commits, levels if extents.keys() & set(partitions) else "")
+        for name, extent in extents.items():
+            if name in times:
+                rows = rows.where(_near_slots(F.col(name), extent))
+            elif name not in partitions:
+                rows = rows.where(F.col(name).between(*extent))
         return rows.join(matching, names, "left_semi")
 
     def _resolve(self, rows: DataFrame, commits: list[_Commit]) -> DataFrame:
@@ -199,8 +259,10 @@ class Table:
             rows.write.format(layout.format)
             .partitionBy(*layout.partition_by)
             .options(maxRecordsPerFile=MAX_ROWS_PER_FILE, **_FORMAT_OPTIONS[layout.format])
+            .option("parquet.page.row.count.limit", layout.page_rows)
             .save(_folder(self.path, commit))
         )
+        files.note_as_own(_folder(self.path, commit))
 
     def _mark(self, commit: _Commit) -> None:
         files.create_marker(self.spark, f"{_folder(self.path, commit)}/{_MARKER}")
@@ -222,6 +284,24 @@ def read_published(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(_folder(path, commits[-1]))
 
 
+def _any_of(values: list | None) -> str:
+    """A pattern for the folder names of `values`, or for all if those would need escaping."""
+    if values is None or not all(re.fullmatch(r"[\w-]+", str(value)) for value in values):
+        return "*"
+    return "{" + ",".join(map(str, values)) + "}"
+
+
+def _near_slots(time: Column, slots: list[int]) -> Column:
+    """A filter that covers the ascending `slots` and leaves out the widest gaps between them."""
+    if not slots:
+        return F.lit(False)
+    gaps = [(one + _SLOT_US, two) for one, two in pairwise(slots) if one + _SLOT_US < two]
+    widest = sorted(gaps, key=lambda gap: gap[0] - gap[1])[: _MAX_STRETCHES - 1]
+    edges = sorted([slots[0], slots[-1] + _SLOT_US, *(edge for gap in widest for edge in gap)])
+    instants = [F.timestamp_micros(F.lit(edge)) for edge in edges]
+    return reduce(or_, ((time >= a) & (time < b) for a, b in zip(instants[::2], instants[1::2])))
+
+
 def _folder(path: str, commit: _Commit) -> str:
     return f"{path}/commit={commit.name}"
 
