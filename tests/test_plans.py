@@ -31,5 +31,20 @@ def test_a_busy_symbol_is_split_within_that_same_shuffle(plan_of, split_above):
 
 
 @pytest.mark.parametrize("name", ["watchlist_rank_by_timeframe", "live_price_calls"])
-def test_joins_on_symbol_are_salted(plan_of, name):
+def test_joins_on_symbol_are_salted_where_a_symbol_is_heavy(plan_of, split_above, name):
+    assert "_salt" not in plan_of(name)
+    split_above(5)
     assert re.search(r"hashpartitioning\(symbol#\d+, _salt#", plan_of(name))
+
+
+@pytest.mark.parametrize("name", ["live_price_calls", "analysis_calls"])
+def test_calls_are_not_parsed_again_and_ticks_are_scanned_once(plan_of, name):
+    plan = plan_of(name)
+    assert "parseJson" not in plan and "tool_calls.parquet" not in plan
+    assert len(re.findall(r"^\(\d+\) Scan parquet", plan, re.M)) == 1
+
+
+def test_a_scan_over_segments_does_not_compute_its_input_twice(plan_of, split_above):
+    split_above(400)
+    plan = plan_of("signal_runs")
+    assert "Scan parquet" not in plan and len(re.findall(r"^\(\d+\) Window", plan, re.M)) == 2

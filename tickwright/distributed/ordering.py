@@ -7,19 +7,26 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickwright.distributed.segments import Reach, Segments, highest, total
+from tickwright.distributed.segments import SLOT_WIDTH, Reach, Segments, highest, total
 from tickwright.sources.scratch import materialize
 
+_SLOTS_PER_LOG_UNIT = 1000
+
+
+def value_position(value: Column) -> Column:
+    """A position for `Segments` at which slots are a thousandth of their values' size wide."""
+    return F.floor(F.signum(value) * F.log1p(F.abs(value)) * _SLOTS_PER_LOG_UNIT) * SLOT_WIDTH
+
 
 def values_at_ranks(
     rows: DataFrame, keys: Sequence[str], value: Column, **ranks: Callable[[Column], Column]
 ) -> DataFrame:
-    """Per key, the non-null whole numbers `value` that stand at the given ascending ranks.
+    """Per key, the non-null finite numbers `value` that stand at the given ascending ranks.
 
     Each rank is a function of the key's number of values. It counts from 1 and is rounded up.
     """
     values = rows.select(*keys, value.alias("value")).where(F.col("value").isNotNull())
-    segments = Segments.plan(values, keys, ["value"], F.col("value"))
+    segments = Segments.plan(values, keys, ["value"], value_position(F.col("value")))
     if segments.crowded:
         counted = values.groupBy(*keys, "value").count()
     else:

@@ -129,6 +129,11 @@ class Segments:
         """The ordered window over one segment of assigned rows."""
         return Window.partitionBy(*self.partition).orderBy(*self.order)
 
+    @property
+    def is_cut(self) -> Column:
+        """Whether an assigned row belongs to a long series."""
+        return F.col("segment") != _UNCUT
+
     def assign(self, rows: DataFrame, look_back: int = 0) -> DataFrame:
         """Add `segment`, and lead every segment in with at least `look_back` earlier rows.
 
@@ -146,7 +151,7 @@ class Segments:
             segment = F.explode(F.concat(F.array(home), later))
         return (
             rows.withColumn("_slot", floor_to(self.position, SLOT_WIDTH))
-            .join(self._join_side(self.slots), [*self.keys, "_slot"], "left")
+            .join(self.join_side(self.slots), [*self.keys, "_slot"], "left")
             .withColumn("segment", segment)
             .withColumn("own", F.col("segment") == home)
             .drop("_slot", "_start", "_end")
@@ -155,7 +160,7 @@ class Segments:
     def scan(self, assigned: DataFrame, **measures: Measure) -> DataFrame:
         """The own rows, with each measure taken over the whole series and not just the segment.
 
-        The rows of long series are computed twice, the first time for their segments' totals.
+        If a series is long, the rows are materialized, so give only the columns that are needed.
         """
         rows = assigned.where("own")
         local = {
@@ -165,6 +170,7 @@ class Segments:
         if self.slots is None:
             return rows.withColumns(local)
 
+        rows = materialize(rows)
         carried, merged = {}, {}
         for name, m in measures.items():
             others = _frame(self.keys, ["segment"], m.reach, with_current=False)
@@ -172,18 +178,19 @@ class Segments:
             merge = F.coalesce if m.reach is Reach.ALL else m.merge
             merged[name] = merge(F.col(f"_carried_{name}"), F.col(name))
         carry = (
-            rows.where(F.col("segment") != _UNCUT)
+            rows.where(self.is_cut)
             .groupBy(*self.partition)
             .agg(*(column.alias(name) for name, column in carried.items()))
         )
         return (
             rows.withColumns(local)
-            .join(self._join_side(carry), list(self.partition), "left")
+            .join(self.join_side(carry), list(self.partition), "left")
             .withColumns(merged)
             .drop(*carried)
         )
 
-    def _join_side(self, table: DataFrame) -> DataFrame:
+    def join_side(self, table: DataFrame) -> DataFrame:
+        """A table with a row per slot or segment of long series, broadcast if those are few."""
         return F.broadcast(table) if self.few else table
 
     def _segment_of(self, row_number: Column) -> Column:

@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
@@ -29,18 +29,20 @@ def group_rows(spark: SparkSession) -> int:
 
 def find_heavy_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
     """The keys with too many rows for one task, few enough to broadcast; None if there are none."""
-    heavy = materialize(_heavy_keys(rows, keys).select(*keys))
-    return None if heavy.isEmpty() else heavy
+    heavy = _heavy_keys(rows, keys, F.count("*"))
+    return None if heavy is None else heavy.select(*keys)
 
 
-def _heavy_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    return (
+def _heavy_keys(rows: DataFrame, keys: Sequence[str], load: Column) -> DataFrame | None:
+    heavy = (
         rows.groupBy(*keys)
-        .agg(F.count("*").alias("key_rows"))
+        .agg(load.alias("key_rows"))
         .where(F.col("key_rows") > group_rows(rows.sparkSession))
         .orderBy(F.desc("key_rows"), *keys)
         .limit(MAX_HEAVY_KEYS)
+        .toArrow()
     )
+    return rows.sparkSession.createDataFrame(heavy) if len(heavy) else None
 
 
 def broadcast_if_small(table: DataFrame) -> DataFrame:
@@ -65,15 +67,21 @@ def salted_join(
     spread_by: Sequence[str],
     how: str = "inner",
     weigh: DataFrame | None = None,
+    load: Column | None = None,
 ) -> DataFrame:
     """Inner or left join of `rows`, in which a key may be very frequent, with a large `table`.
 
     Rows of a heavy key are dealt out by the hash of `spread_by`, and only that key's part of
-    `table` is repeated for them. Frequencies are counted in `weigh`, if a cheaper DataFrame has
-    about the same ones as `rows`; they affect the balance but never the result.
+    `table` is repeated for them; without heavy keys it is a plain join. Frequencies are counted at
+    once, in `weigh` if a cheaper DataFrame has about the same ones as `rows`. Where a key has many
+    rows in `table` too, the aggregate `load` should tell how many it will yield. Both affect the
+    balance but never the result.
     """
+    load = F.count("*") if load is None else load
+    heavy = _heavy_keys(rows if weigh is None else weigh, keys, load)
+    if heavy is None:
+        return rows.join(table, list(keys), how)
     salts = F.least(F.ceil(F.col("key_rows") / group_rows(rows.sparkSession)), F.lit(MAX_SALTS))
-    heavy = _heavy_keys(rows if weigh is None else weigh, keys)
     heavy = F.broadcast(heavy.select(*keys, salts.alias("_salts")))
     key_salts = F.coalesce("_salts", F.lit(1))
     # Null keys match nothing, so they can go anywhere.

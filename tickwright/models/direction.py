@@ -5,17 +5,19 @@ from __future__ import annotations
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tickwright.distributed.ordering import value_position
+from tickwright.distributed.segments import Segments, total
 from tickwright.functions.indicators import NEUTRAL_RSI, RSI_PERIOD, STANDARD_MACD
 from tickwright.functions.moves import clamped
 from tickwright.operators.series import PriceSeries
+from tickwright.sources.scratch import materialize
 
 HORIZON_TICKS = 10
 
 _FEATURE_COUNT = 11
-_SCORE_STEPS = 100_000
 
 
 def cases(writes: DataFrame, horizon: int = HORIZON_TICKS) -> DataFrame:
@@ -55,16 +57,16 @@ def predict(model: PipelineModel, unseen: DataFrame) -> DataFrame:
 def quality(predicted: DataFrame) -> DataFrame:
     """The area under the ROC curve of the model and of the baseline, which is RSI alone."""
     scores = [F.col("p_rise").alias("model"), (F.col("rsi") / 100).alias("rsi")]
-    # Scores are counted in a fixed number of steps, which bounds the window.
-    steps = (
+    ties = materialize(
         predicted.unpivot("rose", scores, "predictor", "score")
-        .groupBy("predictor", F.rint(F.col("score") * _SCORE_STEPS).alias("step"))
+        .groupBy("predictor", "score")
         .agg(F.count_if("rose").alias("rises"), F.count_if(~F.col("rose")).alias("others"))
     )
-    outscored = F.sum("others").over(Window.partitionBy("predictor").orderBy("step"))
+    segments = Segments.plan(ties, ["predictor"], ["score"], value_position(F.col("score") * 100))
     pairs = F.sum("rises").cast("double") * F.sum("others")
     return (
-        steps.withColumn("wins", F.col("rises") * (outscored - F.col("others") / 2))
+        segments.scan(segments.assign(ties), outscored=total(F.col("others")))
+        .withColumn("wins", F.col("rises") * (F.col("outscored") - F.col("others") / 2))
         .groupBy("predictor")
         .agg(
             (F.sum("rises") + F.sum("others")).alias("cases"),

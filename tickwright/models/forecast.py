@@ -8,6 +8,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tickwright.distributed.ordering import values_at_ranks
 from tickwright.functions.moves import MOVE_CAP_PCT, clamped
 from tickwright.functions.numeric import is_finite
 from tickwright.operators.history import current_ticks
@@ -73,8 +74,9 @@ def predict(model: PipelineModel, unseen: DataFrame) -> DataFrame:
 
 def quality(predicted: DataFrame, training: DataFrame) -> DataFrame:
     """The mean absolute error of the model and of always forecasting the training median."""
-    median = training.agg(F.percentile_approx("actual_pct", 0.5)).first()[0]
-    actual = F.col("actual_pct")
+    actual, as_one = F.col("actual_pct"), training.withColumn("all", F.lit(True))
+    middle = values_at_ranks(as_one, ["all"], actual, low=lambda n: n / 2, up=lambda n: (n + 1) / 2)
+    median = middle.agg(F.max((F.col("low") + F.col("up")) / 2)).first()[0]
     return predicted.agg(
         F.count("*").alias("cases"),
         F.avg(F.abs(actual - F.col("forecast_pct"))).alias("model_error"),

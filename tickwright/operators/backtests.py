@@ -67,6 +67,8 @@ def label_runs(writes: DataFrame) -> DataFrame:
     series = scored_series(writes, look_back=1)
     score_before = series.earlier(F.when(F.col("scored"), F.col("score")))
     ticks = series.with_columns({"score_before": score_before}).rows.where("scored")
+    needed = ("own", "ts", "price", "short_term", "score_before")
+    ticks = ticks.select(*series.segments.partition, *needed)
 
     before = F.col("score_before")
     label_before = F.when(before.isNotNull(), CORRECTED.advice(before)["short_term"])
