@@ -26,8 +26,8 @@ COMMITS_PER_MICRO_BATCH = {
     "stream_live_prices": 1,
     "stream_minute_bars": 2,
     "stream_report": 1,
-    "stream_tick_changes": 1,
-    "stream_watchlist_alerts": 2,
+    "stream_tick_changes": 2,
+    "stream_watchlist_alerts": 3,
     "stream_window_stats": 2,
 }
 

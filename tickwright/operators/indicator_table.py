@@ -2,37 +2,44 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from itertools import pairwise
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickwright.distributed.skew import broadcast_if_small
+from tickwright.functions.clock import MINUTE_US, slot_start
 from tickwright.functions.indicators import MA_LENGTHS, STANDARD_MACD
 from tickwright.operators.history import current_ticks, newest_ticks
 from tickwright.operators.series import INDICATOR_COLUMNS, MACD_STATE, PriceSeries
 from tickwright.sources.scratch import materialize
-from tickwright.sources.table import Layout, Table
+from tickwright.sources.table import LOOKUP_PAGE_ROWS, Layout, Table
 
 INDICATORS = Layout(
     "indicators",
     """symbol string, ts timestamp, price double, ma7 double, ma20 double, ma50 double,
     rsi double, macd double, macd_signal double, macd_hist double,
     bb_mid double, bb_std double, bb_upper double, bb_lower double,
-    seq bigint, fast_gap double, slow_gap double, signal_level double, trade_day date""",
+    seq bigint, fast_gap double, slow_gap double, signal_level double,
+    minute timestamp, trade_day date""",
     key=("symbol", "ts"),
     partition_by=("trade_day",),
+    sort_by=("minute", "symbol", "ts"),
+    page_rows=LOOKUP_PAGE_ROWS,
 )
-# The days on which a symbol has stored rows, with a lower bound of their number. It tells a load
-# how few days it may read and still find the rows that lead up to its changes.
+# The days and minutes in which a symbol has stored rows, with a lower bound of their number. It
+# tells a load how few minutes it may read and still find the rows that lead up to its changes.
 TICK_DAYS = Layout(
     "indicator_days",
-    "symbol string, trade_day date, ticks bigint",
+    """symbol string, trade_day date, ticks bigint,
+    minutes array<struct<minute: timestamp, ticks: bigint>>""",
     key=("symbol", "trade_day"),
-    precedence=("ticks",),
+    sort_by=("trade_day", "symbol"),
 )
 
 _TICK = ("symbol", "ts", "seq", "price")
+_PLACE = ("symbol", "trade_day", "minute")
 _LEAD_IN = max(MA_LENGTHS)
 
 
@@ -49,11 +56,17 @@ def apply_load(load: DataFrame, output: str) -> None:
     if changes.isEmpty():
         return
 
-    days.upsert(_dated(changes).groupBy(*TICK_DAYS.key).agg(F.count("*").alias("ticks")))
     ticks = changes.withColumn("settled", F.lit(False))
+    minutes = _dated(changes).groupBy(*_PLACE).agg(F.count("*").alias("ticks"))
     if table.exists():
-        stored = _stored_context(table, days, changes)
+        since = broadcast_if_small(changes.groupBy("symbol").agg(F.min("ts").alias("since")))
+        known = materialize(_recent_minutes(days, since))
+        minutes = minutes.unionByName(known)
+        stored = _stored_context(table, known, since)
         ticks = materialize(stored.unionByName(ticks, allowMissingColumns=True))
+    listed = F.collect_list(F.struct("minute", "ticks")).alias("minutes")
+    minutes = minutes.groupBy(*_PLACE).agg(F.max("ticks").alias("ticks"))
+    days.upsert(minutes.groupBy(*TICK_DAYS.key).agg(F.sum("ticks").alias("ticks"), listed))
     revised = PriceSeries.of(ticks, STANDARD_MACD.memory).with_all_indicators().ticks()
     table.upsert(_dated(revised.where(~F.col("settled"))))
 
@@ -77,13 +90,13 @@ def split_by_arrival(writes: DataFrame, loads: int) -> list[DataFrame]:
 
 
 def _dated(ticks: DataFrame) -> DataFrame:
-    return ticks.withColumn("trade_day", F.to_date("ts"))
+    return ticks.withColumns({"trade_day": F.to_date("ts"), "minute": slot_start("ts", MINUTE_US)})
 
 
 def _changes(table: Table, load: DataFrame) -> DataFrame:
     """The writes of `load` that the table holds no equal or later version of."""
-    same_days = table.read(matching=_dated(load).select("trade_day"))
-    held = same_days.select("symbol", "ts", F.col("seq").alias("held"))
+    same_minutes = table.read(matching=_dated(load).select(*_PLACE))
+    held = same_minutes.select("symbol", "ts", F.col("seq").alias("held"))
     return (
         current_ticks(load)
         .join(held, ["symbol", "ts"], "left")
@@ -92,23 +105,30 @@ def _changes(table: Table, load: DataFrame) -> DataFrame:
     )
 
 
-def _stored_context(table: Table, days: Table, changes: DataFrame) -> DataFrame:
-    """The stored ticks from each symbol's first change on, and the `settled` ones leading to it."""
-    since = broadcast_if_small(changes.groupBy("symbol").agg(F.min("ts").alias("since")))
-    later_days = (
-        Window.partitionBy("symbol")
-        .orderBy(F.desc("trade_day"))
-        .rowsBetween(Window.unboundedPreceding, -1)
-    )
-    lead_in_found = F.sum(F.when(F.col("trade_day") < F.to_date("since"), F.col("ticks")))
-    needed_days = (
-        days.read()
-        .join(since, "symbol")
-        .withColumn("found", F.coalesce(lead_in_found.over(later_days), F.lit(0)))
-        .where(F.col("found") < _LEAD_IN)
+def _reaching_back(periods: DataFrame, since: DataFrame, period: str, first: Column) -> DataFrame:
+    """Each symbol's periods from the `first` with a change on, and enough before for a lead-in."""
+    later = Window.partitionBy("symbol").orderBy(F.desc(period))
+    found = F.sum(F.when(F.col(period) < first, F.col("ticks")))
+    return (
+        periods.join(since, "symbol")
+        .withColumn("found", found.over(later.rowsBetween(Window.unboundedPreceding, -1)))
+        .where(F.coalesce("found", F.lit(0)) < _LEAD_IN)
     )
+
+
+def _recent_minutes(days: Table, since: DataFrame) -> DataFrame:
+    """The minutes with stored `ticks`, on the days that a load needs."""
+    without_minutes = replace(TICK_DAYS, schema="symbol string, trade_day date, ticks bigint")
+    counts = Table(days.spark, days.path, without_minutes).read(matching=since.select("symbol"))
+    needed = _reaching_back(counts, since, "trade_day", F.to_date("since")).select(*TICK_DAYS.key)
+    return days.read(matching=needed).select(*TICK_DAYS.key, F.inline("minutes"))
+
+
+def _stored_context(table: Table, minutes: DataFrame, since: DataFrame) -> DataFrame:
+    """The stored ticks from each symbol's first change on, and the `settled` ones leading to it."""
+    needed = _reaching_back(minutes, since, "minute", slot_start("since", MINUTE_US))
     stored = materialize(
-        table.read(matching=needed_days.select(*TICK_DAYS.key))
+        table.read(matching=needed.select(*_PLACE))
         .join(since, "symbol")
         .select(*_TICK, *MACD_STATE, (F.col("ts") < F.col("since")).alias("settled"))
     )

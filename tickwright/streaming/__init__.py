@@ -5,7 +5,7 @@ returns its table; given an `interval` such as "10 seconds", it keeps watching f
 checkpoint lives in `output`, so running it again with that folder resumes where it stopped.
 
 No row is ever too late, so there is no watermark to expire state. Jobs that must remember single
-ticks keep them in tables partitioned by day rather than in the executors, and a micro-batch reads
-only the days it touches. Every write is an upsert of values recomputed from those tables, never
-an increment, so a micro-batch that is repeated after a failure changes nothing.
+ticks keep them in ledgers rather than in the executors: tables partitioned by hour and sorted by
+time, of which a micro-batch reads only the pages around its own times. Every write is an upsert of
+values recomputed from those, never an increment, so repeating a micro-batch changes nothing.
 """

@@ -12,25 +12,24 @@ from tickwright.operators.publishing import DEFAULT_SOURCE
 from tickwright.sources.inputs import stream_input
 from tickwright.sources.scratch import new_folder
 from tickwright.sources.table import Layout
-from tickwright.streaming.runner import remember, run_steps
+from tickwright.streaming.runner import ledger, recall, remember, run_steps, with_hour
 
 STATS_SLOT_US = 10 * SECOND_US
 MAX_PAUSE_US = MINUTE_US
 
 _TICK_VALUES = ("symbol", "ts", "price", "price_change", "pct_change", "volume")
 
-DISTINCT_TICKS = Layout(
+DISTINCT_TICKS = ledger(
     "distinct_ticks",
     """symbol string, ts timestamp, price double, price_change double, pct_change double,
-    volume bigint, trade_day date""",
-    partition_by=("trade_day",),
+    volume bigint""",
+    time="ts",
 )
-SLOT_WRITES = Layout(
+SLOT_WRITES = ledger(
     "slot_writes",
-    """seq bigint, slot_start timestamp, source string, pct_change double, volume bigint,
-    trade_day date""",
+    "seq bigint, slot_start timestamp, source string, pct_change double, volume bigint",
+    time="slot_start",
     key=("seq",),
-    partition_by=("trade_day",),
 )
 SLOT_STATS = Layout(
     "slot_stats",
@@ -38,28 +37,24 @@ SLOT_STATS = Layout(
     largest_move double""",
     key=("slot_start", "source"),
 )
-TICK_TIMES = Layout(
-    "tick_times",
-    "symbol string, ts timestamp, trade_day date",
-    key=("symbol", "ts"),
-    partition_by=("trade_day",),
+TICK_TIMES = ledger(
+    "tick_times", "symbol string, ts timestamp, slot timestamp", time="slot", key=("symbol", "ts")
 )
-DAILY_RUNS = Layout(
-    "daily_runs",
-    """symbol string, trade_day date,
-    runs array<struct<first_ts: timestamp, last_ts: timestamp, tick_count: bigint>>""",
-    key=("symbol", "trade_day"),
+# Ticks in a slot no longer than the pause always share a run, so runs are stored in such pieces.
+RUN_PIECES = Layout(
+    "run_pieces",
+    "symbol string, slot timestamp, first_ts timestamp, last_ts timestamp, tick_count bigint",
+    key=("symbol", "slot"),
 )
 
 
 def pass_on_new_ticks(writes: DataFrame, output: str) -> None:
     """Append the rows of one micro-batch that the output does not hold yet."""
     table = DISTINCT_TICKS.at(writes.sparkSession, output)
-    ticks = with_double_prices(writes).withColumn("trade_day", F.to_date("ts"))
-    passed = table.read(matching=ticks.select("trade_day"))
+    ticks, values = with_double_prices(writes).select(*_TICK_VALUES), F.struct(*_TICK_VALUES)
     # Structs are equal even where both hold nulls.
-    seen = passed.select(F.struct(*_TICK_VALUES).alias("seen"))
-    table.upsert(ticks.distinct().join(seen, F.struct(*_TICK_VALUES) == F.col("seen"), "left_anti"))
+    seen = recall(table, ticks.select("symbol", "ts")).select(values.alias("seen"))
+    table.upsert(with_hour(table, ticks.distinct().join(seen, values == seen["seen"], "left_anti")))
 
 
 def stream_dedup(
@@ -78,10 +73,10 @@ def update_slot_stats(writes: DataFrame, output: str) -> None:
     slotted = (
         writes.distinct()
         .fillna({"source": DEFAULT_SOURCE})
-        .withColumns({"slot_start": slot_start("ts", STATS_SLOT_US), "trade_day": F.to_date("ts")})
+        .withColumn("slot_start", slot_start("ts", STATS_SLOT_US))
     )
     SLOT_STATS.at(spark, output).upsert(
-        remember(SLOT_WRITES.at(spark, output), slotted, "trade_day", "slot_start")
+        remember(SLOT_WRITES.at(spark, output), slotted, "slot_start")
         .groupBy("slot_start", "source")
         .agg(
             F.count("*").alias("writes"),
@@ -104,25 +99,24 @@ def stream_window_stats(
 
 
 def update_runs(writes: DataFrame, output: str) -> None:
-    """Rebuild the runs of each symbol and day that one micro-batch touches."""
-    spark, day = writes.sparkSession, ("symbol", "trade_day")
-    dated = writes.distinct().withColumn("trade_day", F.to_date("ts"))
-    ticks = remember(TICK_TIMES.at(spark, output), dated, *day)
-    # Ticks in a slot no longer than the pause always share a run, so a day has few spans to join.
-    spans = ticks.groupBy(*day, slot_start("ts", MAX_PAUSE_US)).agg(
-        F.min("ts").alias("first_ts"),
-        F.max("ts").alias("last_ts"),
-        F.count("*").alias("tick_count"),
+    """Rebuild the pieces of runs in the minutes that one micro-batch touches."""
+    spark = writes.sparkSession
+    slotted = writes.select("symbol", "ts", slot_start("ts", MAX_PAUSE_US).alias("slot")).distinct()
+    RUN_PIECES.at(spark, output).upsert(
+        remember(TICK_TIMES.at(spark, output), slotted, *RUN_PIECES.key)
+        .groupBy(*RUN_PIECES.key)
+        .agg(
+            F.min("ts").alias("first_ts"),
+            F.max("ts").alias("last_ts"),
+            F.count("*").alias("tick_count"),
+        )
     )
-    runs = F.collect_list(F.struct("first_ts", "last_ts", "tick_count"))
-    daily_runs = _join_spans(spans, *day).groupBy(*day).agg(runs.alias("runs"))
-    DAILY_RUNS.at(spark, output).upsert(daily_runs)
 
 
 def read_runs(spark: SparkSession, output: str) -> DataFrame:
-    """The stored runs, joined where they cross midnight, with the silence before each."""
-    daily_runs = DAILY_RUNS.at(spark, output).read()
-    return _join_spans(daily_runs.select("symbol", F.inline("runs")), "symbol")
+    """The stored runs with the silence before each; joined day by day, to keep windows small."""
+    pieces = RUN_PIECES.at(spark, output).read().withColumn("trade_day", F.to_date("slot"))
+    return _join_spans(_join_spans(pieces, "symbol", "trade_day"), "symbol")
 
 
 def stream_feed_runs(

@@ -7,25 +7,34 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickwright.distributed.skew import salted_join
+from tickwright.distributed.skew import broadcast_if_small, salted_join
 from tickwright.functions.clock import MINUTE_US, shifted, slot_start
 from tickwright.functions.moves import is_anomaly
 from tickwright.operators.calls import with_named_symbol
 from tickwright.operators.history import with_double_prices
 from tickwright.operators.watchlists import join_on_symbol, members
 from tickwright.sources.inputs import read_input, stream_input
-from tickwright.sources.scratch import new_folder
+from tickwright.sources.scratch import materialize, new_folder
 from tickwright.sources.table import Layout
-from tickwright.streaming.runner import remember, run_steps
+from tickwright.streaming.runner import ledger, remember, run_steps
 
 MATCH_PERIOD_US = MINUTE_US
 
-TICK_ALERTS = Layout(
+TICK_ALERTS = ledger(
     "tick_alerts",
-    "symbol string, ts timestamp, size double, trade_day date",
+    "symbol string, ts timestamp, size double, minute timestamp",
+    time="minute",
     key=("symbol", "ts"),
     precedence=("size",),
+)
+# A symbol's alerts of a day: their number per minute and in all, and the `top` one.
+SYMBOL_ALERTS = Layout(
+    "symbol_alerts",
+    """symbol string, trade_day date, minutes array<struct<minute: timestamp, alerts: bigint>>,
+    alerts bigint, top struct<minus_size: double, ts: timestamp, symbol: string>""",
+    key=("symbol", "trade_day"),
     partition_by=("trade_day",),
+    sort_by=("symbol",),
 )
 DIGESTS = Layout(
     "watchlist_digests",
@@ -34,12 +43,12 @@ DIGESTS = Layout(
     key=("watchlist_id", "trade_day"),
 )
 # Calls and anomalous writes on one timeline; `id` is the call_id or the seq.
-TIMELINE = Layout(
+TIMELINE = ledger(
     "calls_and_anomalies",
     """is_call boolean, id bigint, symbol string, ts timestamp, price double, pct_change double,
-    period timestamp, trade_day date""",
+    period timestamp""",
+    time="period",
     key=("is_call", "id", "period"),
-    partition_by=("trade_day",),
 )
 FLAGGED_CALLS = Layout(
     "flagged_calls",
@@ -51,19 +60,15 @@ FLAGGED_CALLS = Layout(
 
 def update_digests(anomalies: DataFrame, output: str, watchlists: DataFrame) -> None:
     """Rebuild the digests of the lists and days that one micro-batch of anomalies touches."""
-    spark = anomalies.sparkSession
-    new = anomalies.withColumns({"size": F.abs("pct_change"), "trade_day": F.to_date("ts")})
-    touched = new.select("symbol", "trade_day", F.lit(True).alias("touched")).distinct()
+    spark, day = anomalies.sparkSession, list(SYMBOL_ALERTS.key)
+    touched = broadcast_if_small(_count_alerts(anomalies, output).select(day).distinct())
+    listed = members(watchlists)
+    due = listed.join(touched, "symbol").select(*DIGESTS.key).distinct()
+    listed = materialize(listed.join(broadcast_if_small(due), "watchlist_id"))
     # Alerts are summed up per symbol before they fan out to the many lists that hold it.
-    rank = F.struct((-F.col("size")).alias("minus_size"), "ts", "symbol")
-    per_symbol = (
-        remember(TICK_ALERTS.at(spark, output), new, "trade_day")
-        .groupBy("symbol", "trade_day")
-        .agg(F.count("*").alias("alerts"), F.min(rank).alias("top"))
-        .join(touched, ["symbol", "trade_day"], "left")
-    )
+    totals = SYMBOL_ALERTS.at(spark, output).read(matching=listed.select(day))
     DIGESTS.at(spark, output).upsert(
-        join_on_symbol(members(watchlists), per_symbol)
+        salted_join(listed, totals, day, spread_by=["watchlist_id"])
         .groupBy(*DIGESTS.key)
         .agg(
             F.sum("alerts").alias("alerts"),
@@ -71,12 +76,35 @@ def update_digests(anomalies: DataFrame, output: str, watchlists: DataFrame) ->
             F.min("top")["symbol"].alias("top_symbol"),
             F.min("top")["ts"].alias("top_ts"),
             (-F.min("top")["minus_size"]).alias("top_size"),
-            F.max("touched").alias("touched"),
         )
-        .where("touched")
     )
 
 
+def _count_alerts(anomalies: DataFrame, output: str) -> DataFrame:
+    """Bring `SYMBOL_ALERTS` up to date by recounting the touched minutes, which are returned."""
+    spark, day = anomalies.sparkSession, list(SYMBOL_ALERTS.key)
+    totals = SYMBOL_ALERTS.at(spark, output)
+    new = anomalies.withColumns({"size": F.abs("pct_change"), "minute": slot_start("ts", MINUTE_US)})
+    rank = F.struct((-F.col("size")).alias("minus_size"), "ts", "symbol")
+    recounted = materialize(
+        remember(TICK_ALERTS.at(spark, output), new, "symbol", "minute")
+        .groupBy("symbol", F.to_date("minute").alias("trade_day"), "minute")
+        .agg(F.count("*").alias("alerts"), F.min(rank).alias("top"))
+    )
+    known = totals.read(matching=recounted.select(day)).select(*day, F.inline("minutes"), "top")
+    # Alerts are never withdrawn, so the greater count and the larger alert are the newer ones.
+    top = F.min("top").alias("top")
+    minutes = F.collect_list(F.struct("minute", "alerts")).alias("minutes")
+    totals.upsert(
+        recounted.unionByName(known)
+        .groupBy(*day, "minute")
+        .agg(F.max("alerts").alias("alerts"), top)
+        .groupBy(day)
+        .agg(minutes, F.sum("alerts").alias("alerts"), top)
+    )
+    return recounted
+
+
 def stream_watchlist_alerts(
     spark: SparkSession, data_dir: str, output: str | None = None, interval: str | None = None
 ) -> DataFrame:
@@ -108,24 +136,23 @@ def as_timeline(calls: DataFrame, writes: DataFrame) -> DataFrame:
         .select(F.col("seq").alias("id"), "symbol", "ts", "price", "pct_change")
         .withColumns({"period": period, "is_call": F.lit(False)})
     )
-    timeline = anomalies.unionByName(requests, allowMissingColumns=True)
-    return timeline.withColumn("trade_day", F.to_date("period"))
+    return anomalies.unionByName(requests, allowMissingColumns=True)
 
 
 def update_flagged_calls(events: DataFrame, output: str) -> None:
     """Match calls and anomalies anew in the periods that one micro-batch of events touches."""
     spark = events.sparkSession
-    ledger = TIMELINE.at(spark, output)
-    timeline = remember(ledger, events.distinct(), "trade_day", "symbol", "period")
+    place = ["symbol", "period"]
+    timeline = materialize(remember(TIMELINE.at(spark, output), events.distinct(), *place))
     calls = timeline.where("is_call").select(
         F.col("id").alias("call_id"), "symbol", "period", F.col("ts").alias("called_at")
     )
     anomalies = timeline.where(~F.col("is_call")).withColumnRenamed("id", "seq")
+    pairs = F.count_if("is_call") * F.greatest(F.count_if(~F.col("is_call")), F.lit(1))
+    met = salted_join(calls, anomalies, place, spread_by=["call_id"], weigh=timeline, load=pairs)
     called_at = F.col("called_at")
     FLAGGED_CALLS.at(spark, output).upsert(
-        salted_join(calls, anomalies, ["symbol", "period"], spread_by=["call_id"]).where(
-            F.col("ts").between(shifted(called_at, -MATCH_PERIOD_US), called_at)
-        )
+        met.where(F.col("ts").between(shifted(called_at, -MATCH_PERIOD_US), called_at))
     )
 
 

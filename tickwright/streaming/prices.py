@@ -13,20 +13,19 @@ from tickwright.operators.signals import with_report
 from tickwright.sources.inputs import stream_input
 from tickwright.sources.scratch import materialize, new_folder
 from tickwright.sources.table import Layout
-from tickwright.streaming.runner import remember, run_steps
+from tickwright.streaming.runner import ledger, remember, run_steps
 
 PRICE_BOARD = Layout(
     "price_board",
     "symbol string, ts timestamp, seq bigint, price double, price_change double, pct_change double",
     key=("symbol",),
 )
-BAR_TICKS = Layout(
+BAR_TICKS = ledger(
     "bar_ticks",
-    """symbol string, ts timestamp, seq bigint, price double, volume bigint,
-    minute_start timestamp, trade_day date""",
+    "symbol string, ts timestamp, seq bigint, price double, volume bigint, minute_start timestamp",
+    time="minute_start",
     key=("symbol", "ts"),
     precedence=("seq",),
-    partition_by=("trade_day",),
 )
 # A bar whose ticks were all corrected away stays in the table with a tick_count of 0.
 MINUTE_BARS = Layout(
@@ -47,7 +46,9 @@ LIVE_REPORTS = Layout(
 
 def update_board(changed: DataFrame, output: str) -> None:
     """Store the rows of the board that one micro-batch changed."""
-    PRICE_BOARD.at(changed.sparkSession, output).upsert(changed)
+    board = PRICE_BOARD.at(changed.sparkSession, output)
+    board.upsert(changed)
+    board.shrink()
 
 
 def stream_live_prices(
@@ -63,10 +64,8 @@ def stream_live_prices(
 def update_minute_bars(writes: DataFrame, output: str) -> None:
     """Rebuild the bars that one micro-batch touches from the ticks now in force."""
     spark = writes.sparkSession
-    placed = writes.withColumns(
-        {"minute_start": slot_start("ts", MINUTE_US), "trade_day": F.to_date("ts")}
-    )
-    ticks = remember(BAR_TICKS.at(spark, output), placed, "trade_day", *MINUTE_BARS.key)
+    placed = writes.withColumn("minute_start", slot_start("ts", MINUTE_US))
+    ticks = remember(BAR_TICKS.at(spark, output), placed, *MINUTE_BARS.key)
     MINUTE_BARS.at(spark, output).upsert(ticks.groupBy(*MINUTE_BARS.key).agg(*bar_aggregates()))
 
 
@@ -104,6 +103,7 @@ def update_reports(writes: DataFrame, output: str) -> None:
     history = F.sort_array(F.collect_list(F.struct("ts", "seq", "price")))
     histories = newest_ticks(ticks).groupBy("symbol").agg(history.alias("history"))
     table.upsert(with_report(histories.withColumn("prices", F.col("history.price"))))
+    table.shrink()
 
 
 def stream_report(

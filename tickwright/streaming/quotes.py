@@ -8,32 +8,58 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickwright.distributed.skew import broadcast_if_small
+from tickwright.functions.clock import MINUTE_US, slot_start
 from tickwright.functions.moves import is_anomaly
 from tickwright.operators.publishing import SERIES_KEY, accepted, screen_quotes, with_changes
 from tickwright.sources.inputs import read_input, stream_input
 from tickwright.sources.scratch import materialize, new_folder
 from tickwright.sources.table import Layout, Table
-from tickwright.streaming.runner import run_steps
+from tickwright.streaming.runner import ledger, recall, run_steps, with_hour
 
-TICK_CHANGES = Layout(
+TICK_CHANGES = ledger(
     "tick_changes",
     """quote_id bigint, session_id bigint, symbol string, ts timestamp, price double,
-    price_change double, pct_change double, anomaly boolean""",
+    price_change double, pct_change double, anomaly boolean, minute timestamp""",
+    time="minute",
     key=("quote_id",),
 )
+# The last quote of each series, which is all that a punctual quote needs. The `minutes` in which
+# the series has ticks tell a late quote where its neighbours are.
+SERIES_ENDS = Layout(
+    "series_ends",
+    """session_id bigint, symbol string, minutes array<timestamp>,
+    last struct<ts: timestamp, quote_id: bigint, price: double>""",
+    key=SERIES_KEY,
+    sort_by=SERIES_KEY,
+)
 
-_QUOTE = ("quote_id", *SERIES_KEY, "ts", "price", "start_price")
+_SERIES = (*SERIES_KEY, "start_price")
+_QUOTE = ("ts", "quote_id", "price")
 
 
 def update_changes(quotes: DataFrame, output: str, instruments: DataFrame) -> None:
     """Store one micro-batch of quotes as ticks, and revise the ticks that follow a late one."""
-    table = TICK_CHANGES.at(quotes.sparkSession, output)
-    series = accepted(screen_quotes(quotes, instruments)).select(*_QUOTE)
+    table, ends = (layout.at(quotes.sparkSession, output) for layout in (TICK_CHANGES, SERIES_ENDS))
+    minute, quote = slot_start("ts", MINUTE_US), F.struct(*_QUOTE)
+    series = accepted(screen_quotes(quotes, instruments)).select(*_SERIES, *_QUOTE)
     series = materialize(series.withColumn("settled", F.lit(False)))
-    if table.exists():
-        series = materialize(series.unionByName(_stored_context(table, series)).distinct())
+    touched = series.groupBy(*_SERIES, minute.alias("minute")).agg(
+        F.min(quote).alias("earliest"), F.max(quote).alias("latest")
+    )
+    extents = touched.select(*SERIES_KEY, F.array("minute"), "latest").toDF(*ends.schema.names)
+    if ends.exists():
+        known = materialize(ends.read(matching=series.select(*SERIES_KEY)))
+        extents = extents.union(known)
+        series = materialize(
+            series.unionByName(_stored_context(table, touched.join(known, list(SERIES_KEY))))
+            .groupBy(*_SERIES, *_QUOTE)
+            .agg(F.min("settled").alias("settled"))
+        )
     ticks = with_changes(series).where(~F.col("settled"))
-    table.upsert(ticks.withColumn("anomaly", is_anomaly()))
+    table.upsert(with_hour(table, ticks.withColumns({"anomaly": is_anomaly(), "minute": minute})))
+    minutes = F.array_distinct(F.flatten(F.collect_list("minutes"))).alias("minutes")
+    ends.upsert(extents.groupBy(*SERIES_KEY).agg(minutes, F.max("last").alias("last")))
+    ends.shrink()
 
 
 def stream_tick_changes(
@@ -44,19 +70,26 @@ def stream_tick_changes(
     step = partial(update_changes, instruments=read_input(spark, data_dir, "instruments"))
     quotes = stream_input(spark, data_dir, "feed_quotes").drop("volume", "send_status")
     run_steps(quotes, step, output, TICK_CHANGES.name, interval)
-    return TICK_CHANGES.at(spark, output).read()
-
-
-def _stored_context(table: Table, new: DataFrame) -> DataFrame:
-    """The stored ticks from each series' first new quote on, and the `settled` one before that."""
-    key = list(SERIES_KEY)
-    touched = broadcast_if_small(new.groupBy(*key, "start_price").agg(F.min("ts").alias("since")))
-    stored = table.read(matching=touched.select(*key)).join(touched, key)
-    stored = materialize(stored.select(*_QUOTE, (F.col("ts") < F.col("since")).alias("settled")))
-    anchors = (
-        stored.where("settled")
-        .groupBy(*key, "start_price", "settled")
-        .agg(F.max(F.struct("ts", "quote_id", "price")).alias("last"))
-        .select(*key, "start_price", "settled", "last.*")
+    return TICK_CHANGES.at(spark, output).read().drop("minute", "hour")
+
+
+def _stored_context(table: Table, touched: DataFrame) -> DataFrame:
+    """The stored ticks that new quotes may revise, and the `settled` ones that lead up to them.
+
+    That is the last tick of each series and, for a late quote only, the ticks of its minute and
+    of the nearest minutes with ticks on either side.
+    """
+    minute = F.col("minute")
+    before = F.array_max(F.filter("minutes", lambda other: other < minute))
+    after = F.array_min(F.filter("minutes", lambda other: other > minute))
+    needed = broadcast_if_small(
+        touched.where(F.col("earliest") <= F.col("last"))
+        .select(*_SERIES, F.posexplode(F.array(before, minute, after)).alias("side", "minute"))
+        .where(minute.isNotNull())
+        .groupBy(*_SERIES, "minute")
+        .agg((F.max("side") == 0).alias("settled"))
     )
-    return stored.where(~F.col("settled")).unionByName(anchors)
+    place = [*SERIES_KEY, "minute"]
+    neighbours = recall(table, needed.select(place)).join(needed, place)
+    lasts = touched.select(*_SERIES, "last.*", F.lit(True).alias("settled"))
+    return lasts.unionByName(neighbours.select(lasts.columns))

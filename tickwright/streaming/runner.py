@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tickwright.session import configure
-from tickwright.sources.table import Table
+from tickwright.sources.table import LOOKUP_PAGE_ROWS, Layout, Table
 
 
 def run_writer(writer: DataStreamWriter, output: str, name: str, interval: str | None) -> None:
@@ -36,8 +37,26 @@ def run_steps(
     run_writer(writer, output, name, interval)
 
 
-def remember(ledger: Table, rows: DataFrame, *group: str) -> DataFrame:
-    """Add `rows` to `ledger` and return all that it now holds for the groups that they touch."""
-    touched = rows.select(*group) if ledger.exists() else None
-    ledger.upsert(rows)
-    return ledger.read(matching=touched)
+def ledger(
+    name: str, columns: str, time: str, key: Sequence[str] = (), precedence: Sequence[str] = ()
+) -> Layout:
+    """The layout of a table that is looked up by its column `time`; it gets a column `hour`."""
+    schema = f"{columns}, hour string"
+    return Layout(name, schema, key, precedence, ("hour",), (time,), page_rows=LOOKUP_PAGE_ROWS)
+
+
+def with_hour(table: Table, rows: DataFrame) -> DataFrame:
+    """Add the `hour` under which the ledger `table` files each row."""
+    return rows.withColumn("hour", F.date_format(table.layout.sort_by[0], "yyyy-MM-dd-HH"))
+
+
+def recall(table: Table, wanted: DataFrame) -> DataFrame:
+    """The rows of a ledger that match `wanted`, among whose columns is the ledger's time."""
+    return table.read(matching=with_hour(table, wanted))
+
+
+def remember(table: Table, rows: DataFrame, *group: str) -> DataFrame:
+    """Add `rows` to a ledger and return all that it now holds for the groups that they touch."""
+    is_first = not table.exists()
+    table.upsert(with_hour(table, rows))
+    return table.read() if is_first else recall(table, rows.select(*group))
