@@ -15,6 +15,7 @@ from tickwright.functions.indicators import MacdSpans, Smoothing
 from tickwright.functions.numeric import nearest_cents
 from tickwright.operators import history, indicators
 from tickwright.operators.indicator_table import INDICATORS, apply_load
+from tickwright.operators.series import PriceSeries
 from tickwright.operators.snapshot import with_latest_indicators
 
 WRITES = "symbol string, ts timestamp, seq long, price double"
@@ -129,3 +130,14 @@ def test_impossible_parameters_are_refused(spark):
             build()
     with pytest.raises(ValueError, match="at least 2"):
         Smoothing(1)
+
+
+def test_whole_series_and_latest_state_agree_on_fractions_of_a_cent(spark):
+    rng = random.Random(3)
+    fine = [round(20 + rng.random() / 10, 5) for _ in range(70)]
+    ticks = price_series(spark, TINY=[10.004, 10.001, 10.003, 10.0], FINE=fine)
+    names = ["symbol", "rsi", "ma7", "ma20", "ma50", "macd", "macd_signal", "bb_std", "bb_upper"]
+    latest = keyed(with_latest_indicators(history.price_arrays(ticks)).select(names), "symbol")
+    series = PriceSeries.of(ticks, 100).with_all_indicators().ticks().orderBy("ts").select(names)
+    assert {row["symbol"]: row for row in records(series)} == latest
+    assert latest["TINY"]["rsi"] == 25

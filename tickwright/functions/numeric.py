@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 
 CENTS = 100
 PCT_UNITS = 10_000
+# Delivered records may quote fractions of a cent, which are counted in these units.
+FRACTIONS_PER_CENT = 1_000_000
 
 _WHOLE = "decimal(38,0)"
 
@@ -21,6 +23,13 @@ def to_cents(price: Column) -> Column:
     return F.rint(price.cast("double") * CENTS).cast("long")
 
 
+def cent_fraction(price: Column) -> Column:
+    """The whole `FRACTIONS_PER_CENT` by which a price lies above its nearest cent, as a double."""
+    cents = F.rint(price * CENTS)
+    fraction = F.rint((price * CENTS - cents) * FRACTIONS_PER_CENT)
+    return F.when(price == cents / CENTS, 0.0).otherwise(fraction)
+
+
 def to_pct_units(pct: Column) -> Column:
     """A percentage as a whole number of ten-thousandths."""
     return F.rint(pct.cast("double") * PCT_UNITS).cast("long")

@@ -12,11 +12,20 @@ from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType
 
 from tickwright.distributed.segments import Segments
 from tickwright.functions import indicators
 from tickwright.functions.indicators import STANDARD_MACD, MacdSpans, Smoothing, round_macd
-from tickwright.functions.numeric import CENTS, co_spread, from_units, to_cents, wide
+from tickwright.functions.numeric import (
+    CENTS,
+    FRACTIONS_PER_CENT,
+    cent_fraction,
+    co_spread,
+    from_units,
+    to_cents,
+    wide,
+)
 from tickwright.operators.history import segmented_ticks
 
 INDICATOR_COLUMNS = (
@@ -27,10 +36,16 @@ INDICATOR_COLUMNS = (
 # signal line. A series whose first tick brings these columns resumes from them.
 MACD_STATE = ("fast_gap", "slow_gap", "signal_level")
 
+_FRACTION = "_fraction"
+
 
 @dataclass(frozen=True, eq=False)
 class PriceSeries:
-    """The ticks in force with `cents`, the `move` in cents and running totals of both."""
+    """The ticks in force with `cents`, the `move` in cents and running totals of both.
+
+    Where the type of the prices allows fractions of a cent, those have running totals of their
+    own, so that all totals stay exact whole numbers.
+    """
 
     rows: DataFrame
     segments: Segments
@@ -44,24 +59,27 @@ class PriceSeries:
         segments = Segments.by_time(writes)
         window = segments.window
         so_far = window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        cents, move = F.col("cents"), F.col("move")
+        cents, fraction, move = F.col("cents"), F.col("fraction"), F.col("move")
+        parts = {"cents": to_cents(F.col("price"))}
+        terms, whole_move = {"total_squares": wide(cents) * wide(cents)}, F.col("cents_move")
+        price_type = writes.schema["price"].dataType
+        if not (isinstance(price_type, DecimalType) and price_type.scale <= 2):
+            parts["fraction"] = cent_fraction(F.col("price")).cast("long")
+            terms["total_mixed"] = wide(cents) * wide(fraction)
+            terms["total_fraction_squares"] = wide(fraction * fraction)
+            whole_move += F.col("fraction_move") / FRACTIONS_PER_CENT
+        steps = {}
+        for part, suffix in zip(parts, ("", _FRACTION)):
+            steps[f"{part}_move"] = F.coalesce(F.col(part) - F.lag(part).over(window), F.lit(0))
+            terms[f"total_cents{suffix}"] = F.col(part)
+            terms[f"total_gain{suffix}"] = F.when(move > 0, F.col(f"{part}_move")).otherwise(0)
+            terms[f"total_loss{suffix}"] = F.when(move < 0, -F.col(f"{part}_move")).otherwise(0)
         rows = (
             segmented_ticks(writes, segments, look_back)
-            .withColumn("cents", to_cents(F.col("price")))
-            .withColumns(
-                {
-                    "seen": F.row_number().over(window),
-                    "move": F.coalesce(cents - F.lag(cents).over(window), F.lit(0)),
-                    "total_cents": F.sum(cents).over(so_far),
-                    "total_squares": F.sum(wide(cents) * wide(cents)).over(so_far),
-                }
-            )
-            .withColumns(
-                {
-                    "total_gain": F.sum(F.greatest(move, F.lit(0))).over(so_far),
-                    "total_loss": F.sum(F.greatest(-move, F.lit(0))).over(so_far),
-                }
-            )
+            .withColumns(parts)
+            .withColumns({"seen": F.row_number().over(window), **steps})
+            .withColumn("move", whole_move)
+            .withColumns({name: F.sum(term).over(so_far) for name, term in terms.items()})
         )
         return cls(rows, segments, window)
 
@@ -84,8 +102,11 @@ class PriceSeries:
         return F.least(F.col("seen"), F.lit(length)).cast("long")
 
     def rolling_sum(self, running_total: str, length: int) -> Column:
-        """What the last `length` ticks added to `running_total`."""
-        return F.col(running_total) - F.coalesce(self.earlier(running_total, length), F.lit(0))
+        """What the last `length` ticks added to `running_total`, in cents."""
+        if running_total + _FRACTION not in self.rows.columns:
+            return self._added(running_total, length)
+        fractions = self._added(running_total + _FRACTION, length)
+        return self._added(running_total, length) + fractions / FRACTIONS_PER_CENT
 
     def moving_averages(self, lengths: Sequence[int] = indicators.MA_LENGTHS) -> dict[str, Column]:
         """A column `ma<length>` for each length."""
@@ -93,15 +114,21 @@ class PriceSeries:
 
     def rsi(self, period: int = indicators.RSI_PERIOD) -> Column:
         """The relative strength index over plain, unsmoothed sums of the last `period` moves."""
-        return indicators.relative_strength(
-            self.rolling_sum("total_gain", period), self.rolling_sum("total_loss", period)
-        )
+        moved = [self.rolling_sum(f"total_{side}", period) for side in ("gain", "loss")]
+        if "fraction" in self.rows.columns:
+            moved = [F.rint(cents * FRACTIONS_PER_CENT) for cents in moved]
+        return indicators.relative_strength(*moved)
 
     def bands(self, period: int = indicators.BAND_PERIOD) -> dict[str, Column]:
         """The four Bollinger columns over the last `period` prices."""
         count = self.rolling_count(period)
-        cents = self.rolling_sum("total_cents", period)
-        spread = co_spread(count, cents, cents, self.rolling_sum("total_squares", period))
+        cents = self._added("total_cents", period)
+        spread = co_spread(count, cents, cents, self._added("total_squares", period))
+        if "fraction" in self.rows.columns:
+            rest = self._added(f"total_cents{_FRACTION}", period)
+            mixed = co_spread(count, cents, rest, self._added("total_mixed", period))
+            fine = co_spread(count, rest, rest, self._added("total_fraction_squares", period))
+            spread += (2 * mixed + fine / FRACTIONS_PER_CENT) / FRACTIONS_PER_CENT
         return indicators.bands(self._mean_cents(period), F.try_divide(spread, count * (count - 1)))
 
     def with_macd(self, spans: MacdSpans = STANDARD_MACD) -> PriceSeries:
@@ -132,6 +159,9 @@ class PriceSeries:
         rolling = {**self.moving_averages(), "rsi": self.rsi(), **self.bands()}
         return self.with_columns(rolling).with_macd()
 
+    def _added(self, running_total: str, length: int) -> Column:
+        return F.col(running_total) - F.coalesce(self.earlier(running_total, length), F.lit(0))
+
     def _mean_cents(self, length: int) -> Column:
         return self.rolling_sum("total_cents", length) / self.rolling_count(length)
 

@@ -11,10 +11,7 @@ from pyspark.sql import functions as F
 
 from tickwright.functions import indicators
 from tickwright.functions.indicators import STANDARD_MACD, Smoothing, round_macd
-from tickwright.functions.numeric import CENTS, from_units
-
-# Delivered records may quote fractions of a cent; such histories are counted in finer units.
-_FINE_UNITS_PER_CENT = 1_000_000.0
+from tickwright.functions.numeric import CENTS, FRACTIONS_PER_CENT, from_units
 
 
 def with_latest_indicators(histories: DataFrame) -> DataFrame:
@@ -35,7 +32,7 @@ def with_latest_indicators(histories: DataFrame) -> DataFrame:
         return F.try_divide(_sum(window), F.size(window) * per_cent)
 
     return (
-        histories.withColumn("_per_cent", F.when(whole_cents, 1.0).otherwise(_FINE_UNITS_PER_CENT))
+        histories.withColumn("_per_cent", F.when(whole_cents, 1.0).otherwise(FRACTIONS_PER_CENT))
         .withColumn("_units", F.transform(recent, lambda price: F.rint(price * CENTS * per_cent)))
         .withColumns({"_moves": moves, "_offsets": offsets, "_macd": _macd(prices)})
         .withColumns(
