@@ -9,9 +9,11 @@ import pytest
 from tests.odd_market import SHAPES, write_table, writes_of
 from tests.support import at, keyed, records, run_sql
 from tickwright.definitions import sql_definition
-from tickwright.operators import calls
+from tickwright.functions.scoring import CORRECTED
+from tickwright.operators import calls, history, signals
 from tickwright.operators.answers import DISCLAIMER
 from tickwright.plans import advisor
+from tickwright.sources.inputs import read_input
 
 
 @pytest.fixture(scope="module")
@@ -96,8 +98,8 @@ def test_every_call_gets_its_tools_rows_or_an_error(
         elif call["tool_name"] == calls.ANALYSIS:
             assert response == report_of(result["symbol"])
         elif call["tool_name"] == calls.PRICE_HISTORY:
-            history = response.pop("history") or [{"pos": 0}]
-            assert [tick | response for tick in history] == sorted(rows, key=lambda row: row["pos"])
+            ticks = response.pop("history") or [{"pos": 0}]
+            assert [tick | response for tick in ticks] == sorted(rows, key=lambda row: row["pos"])
         elif call["tool_name"] == calls.COMPARE:
             assert response.pop("stocks") == list(map(report_of, response["symbols"]))
             assert [response] == rows
@@ -105,63 +107,129 @@ def test_every_call_gets_its_tools_rows_or_an_error(
             assert [response] == rows
 
 
-def test_the_largest_limit_returns_a_whole_history(spark, odd_tables, tmp_path, split_above):
-    call = {"call_id": 1, "question_id": 1, "called_at": at(0), "tool_name": calls.PRICE_HISTORY}
-    call["tool_input"] = json.dumps({"symbol": "busy", "limit": calls.MAX_LIMIT})
-    write_table(tmp_path, "tool_calls", [call])
+def test_the_largest_limit_returns_a_whole_history_and_costs_other_symbols_nothing(
+    spark, odd_tables, tmp_path, split_above, monkeypatch
+):
+    call = {"question_id": 1, "called_at": at(0), "tool_name": calls.PRICE_HISTORY}
+    limits = {"busy": calls.MAX_LIMIT, "rising": 3}
+    inputs = [json.dumps({"symbol": symbol, "limit": limit}) for symbol, limit in limits.items()]
+    rows = [call | {"call_id": number, "tool_input": text} for number, text in enumerate(inputs)]
+    write_table(tmp_path, "tool_calls", rows)
     write_table(tmp_path, "ticks", odd_tables["ticks"])
+    write_table(tmp_path, "watchlists", [])
     split_above(400)
+    sorted_symbols, sort = [], history._drop_superseded
+
+    def noting_symbols(writes, *arguments):
+        sorted_symbols.append({row["symbol"] for row in writes.collect()})
+        return sort(writes, *arguments)
 
-    history = advisor.price_history_calls(spark, str(tmp_path)).select("pos", "ts")
+    with monkeypatch.context() as patched:
+        patched.setattr(history, "_drop_superseded", noting_symbols)
+        found = advisor.price_history_calls(spark, str(tmp_path))
+    assert sorted_symbols == [{"RISING"}, {"BUSY"}]
     times = {tick["ts"] for tick in odd_tables["ticks"] if tick["symbol"] == "BUSY"}
-    assert sorted(map(tuple, history.collect())) == list(enumerate(sorted(times), 1))
+    busy = found.where("call_id = 0").select("pos", "ts")
+    assert sorted(map(tuple, busy.collect())) == list(enumerate(sorted(times), 1))
 
+    monkeypatch.setattr(calls, "MAX_RESPONSE_TICKS", 100)
+    responses = dict(calls._history_responses(found).collect())
+    refusal = {"symbol": "BUSY", "points": len(times), "error": "response_too_large"}
+    assert json.loads(responses[0]) == refusal and len(json.loads(responses[1])["history"]) == 3
 
-def test_every_question_is_answered_in_line_with_its_symbols_report(
-    spark, odd_dir, odd_tables, report_of
-):
+
+def test_every_question_is_answered_in_line_with_its_symbols_report(spark, odd_dir, odd_tables):
     answers = records(advisor.advisor_answers(spark, odd_dir))
     asked = Counter(call["question_id"] for call in odd_tables["tool_calls"])
     answered = [(answer["question_id"], answer["calls"]) for answer in answers]
     assert sorted(answered) == sorted(asked.items())
     assert {answer["recommendation"] for answer in answers} == {"BUY", "HOLD", "SELL", None}
 
+    reports = signals.reports(read_input(spark, odd_dir, "ticks"), scoring=CORRECTED)
+    reports = keyed(reports.where("data_points > 1"), "symbol")
     for answer in answers:
-        text, report = answer["answer"], report_of(answer["symbol"])
+        text, report = answer["answer"], reports.get(answer["symbol"])
         assert text.endswith(f"\n{DISCLAIMER}") and "null" not in text
         assert "short term" in text and "long term" in text
-        assert answer["short_term"] == report["short_term"]
-        if report["data_points"] < 2:
+        if report is None or "was not looked up" in text:
             assert answer["recommendation"] is None and "no recommendation" in text
         else:
-            action = report["short_term"].split()[-1]
-            assert f"Recommendation: {action}, with {report['confidence']}% confidence." in text
+            assert answer["short_term"] == report["short_term"]
+            action = report[answer["timeframe"]].split()[-1]
+            assert f" term: {action}, with {report['confidence']}% confidence." in text
 
 
-def test_an_answer_draws_on_all_the_tools_that_were_called(spark, odd_tables, tmp_path):
-    # The question and its calls are made up for the test.
-    asked = {"question_id": 1, "watchlist_id": 1, "called_at": at(0), "question": "How is flat?"}
-    made = [
+# The questions and their calls are made up for the tests; the number is that of the watchlist.
+CONVERSATIONS = {
+    "How is flat?": (
+        1,
         (calls.ANALYSIS, {"symbol": "rising"}),
         (calls.PRICE_HISTORY, {"symbol": "flat", "limit": 5}),
         (calls.COMPARE, {"timeframe": "long_term"}),
         ("get_dividends", {}),
-    ]
-    rows = [
-        {**asked, "call_id": number, "tool_name": tool, "tool_input": json.dumps(arguments)}
-        for number, (tool, arguments) in enumerate(made)
-    ]
-    write_table(tmp_path, "tool_calls", rows)
-    write_table(tmp_path, "watchlists", [{"watchlist_id": 1, "symbols": ["FLAT", "X", "RISING"]}])
-    write_table(tmp_path, "ticks", writes_of(FLAT=SHAPES["FLAT"], RISING=SHAPES["RISING"]))
+    ),
+    "PAIR this week?": (1, (calls.ANALYSIS, {"symbol": "pair"})),
+    "PAIR for some months?": (1, (calls.ANALYSIS, {"symbol": "pair"})),
+    "And PAIR?": (3, (calls.COMPARE, {"timeframe": "long_term"})),
+    "where is spike trading": (1, (calls.COMPARE, {})),
+    "Is a CRASH.B share cheap?": (
+        1,
+        *((calls.LIVE_PRICE, {"symbol": symbol}) for symbol in ("", "a", "crash", "crash.b")),
+    ),
+    "What should I buy?": (2, (calls.COMPARE, {})),
+}
 
-    (answer,) = advisor.advisor_answers(spark, str(tmp_path)).collect()
-    assert answer["answer"] == (
-        "FLAT last traded at 100.00. Over its last 5 ticks, FLAT went from 100.00 to 100.00. "
-        "On your watchlist, RISING ranks first of 2 and FLAT is number 2. "
+
+@pytest.fixture(scope="module")
+def answer_to(spark, tmp_path_factory):
+    rows, folder = [], tmp_path_factory.mktemp("conversations")
+    for number, (question, (watchlist_id, *made)) in enumerate(CONVERSATIONS.items()):
+        asked = {"question_id": number, "watchlist_id": watchlist_id, "question": question}
+        for tool, arguments in made:
+            call = {"call_id": len(rows), "tool_name": tool, "tool_input": json.dumps(arguments)}
+            rows.append(asked | call | {"called_at": at(0)})
+    lists = {1: ["FLAT", "X", "RISING"], 2: ["FALLING", "FLAT"], 3: ["RISING", "PAIR"]}
+    write_table(folder, "tool_calls", rows)
+    write_table(folder, "watchlists", [{"watchlist_id": n, "symbols": s} for n, s in lists.items()])
+    write_table(folder, "ticks", writes_of(**SHAPES, A=[1.0, 2.0], I=[1.0, 2.0]))
+    return keyed(advisor.advisor_answers(spark, str(folder)), "question")
+
+
+def test_an_answer_draws_on_all_the_tools_and_quotes_the_indicators(answer_to):
+    assert answer_to["How is flat?"]["answer"] == (
+        "FLAT last traded at 100.00. Over its last 5 ticks, it went from 100.00 to 100.00. "
         "For the short term (1-7 days), FLAT looks like a hold. "
         "For the long term (1-6 months), it looks like a hold. "
+        "Its RSI is 50.0 and its MACD 0.0000; "
+        "its last 7, 20 and 50 prices average 100.00, 100.00 and 100.00. "
         "The signs: neither buying nor selling looks overdone; momentum is not strengthening; "
-        "the price is at the bottom of its usual range. Recommendation: HOLD, with 0% confidence. "
+        "the price is at the bottom of its usual range. "
+        "Recommendation for the long term: HOLD, with 0% confidence. "
+        "On your watchlist, RISING ranks first of 2 for the long term and FLAT is number 2. "
         f"1 of 4 data requests failed.\n{DISCLAIMER}"
     )
+
+
+def test_the_recommendation_is_for_the_timeframe_that_was_asked(answer_to):
+    questions = ["PAIR this week?", "PAIR for some months?", "And PAIR?"]
+    assert [(answer_to[q]["symbol"], answer_to[q]["recommendation"]) for q in questions] == [
+        ("PAIR", "BUY"),
+        ("PAIR", "HOLD"),
+        ("PAIR", "HOLD"),
+    ]
+
+
+def test_a_named_symbol_that_was_not_looked_up_gets_no_view(answer_to):
+    answer = answer_to["where is spike trading"]
+    assert (answer["symbol"], answer["recommendation"]) == ("SPIKE", None)
+    assert answer["answer"].startswith("SPIKE was not looked up")
+
+
+def test_symbols_are_named_only_by_whole_words(answer_to):
+    assert answer_to["Is a CRASH.B share cheap?"]["symbol"] == "CRASH.B"
+
+
+def test_the_best_of_a_poor_list_is_not_called_a_buy(answer_to):
+    answer = answer_to["What should I buy?"]
+    assert (answer["symbol"], answer["recommendation"]) == ("FLAT", "HOLD")
+    assert "FLAT ranks first of 2 for the short term, but none of them is a buy" in answer["answer"]

@@ -8,8 +8,9 @@ from collections import Counter
 import pytest
 
 from tests import brute_force
-from tests.odd_market import delivery, record_text, write_table
+from tests.odd_market import delivery, record_text, write_table, writes_of
 from tests.support import assert_same_rows, at, keyed, records, run_sql
+from tickwright.catalog import JOBS
 from tickwright.definitions import sql_definition
 from tickwright.operators import archive, signals, watchlists
 from tickwright.operators.ingestion import (
@@ -24,6 +25,9 @@ from tickwright.plans import audits, consumer
 from tickwright.sources.inputs import read_input
 from tickwright.sources.table import read_published
 
+# Corrupted on purpose: keys that are halves of surrogate pairs, which UTF-8 cannot tell apart.
+CLASHING_KEYS = {"\ud800": 1, "\ud801": 2, "a": 3}
+
 
 @pytest.fixture(scope="module")
 def batches(odd_tables):
@@ -45,15 +49,18 @@ def test_records_decode_like_a_strict_parser(spark, odd_dir, delivered):
 def test_randomly_corrupted_records_decode_like_a_strict_parser(spark, tmp_path):
     # The corruption is made up for the test.
     rng = random.Random(11)
+    halves = [r"\ud800", r"\udc00", r"\ud83e\udd9c", r"\\ud800"]
+    nested = [{}, {"x": CLASHING_KEYS}, {"name": [CLASHING_KEYS]}, {"source": "{[", "price": [[]]}]
 
     def corrupted(text: str) -> str:
         for _ in range(rng.randint(1, 3)):
             start = rng.randrange(len(text) + 1)
             insert = rng.choice(["", *'"\\{}[],:.+-eEZT0129 \t\n\x00é/', "null", "true", "\\u00e9"])
+            insert = rng.choice(halves) if rng.random() < 0.2 else insert
             text = text[:start] + insert + text[start + rng.choice([0, 1, 1, 5]) :]
         return text
 
-    elements = [delivery(corrupted(record_text())) for _ in range(5000)]
+    elements = [delivery(corrupted(record_text(**rng.choice(nested)))) for _ in range(5000)]
     for element in elements[::5]:
         unpadded, padding, more = element["kinesis"]["data"].partition("=")
         element["kinesis"]["data"] = corrupted(unpadded) + padding + more
@@ -65,6 +72,34 @@ def test_randomly_corrupted_records_decode_like_a_strict_parser(spark, tmp_path)
     assert_same_rows(consumer.decode_records(spark, str(tmp_path)), expected)
 
 
+def test_no_job_fails_on_keys_that_clash_or_on_deep_nesting(spark, tmp_path):
+    texts = [
+        record_text(symbol="BEFORE"),
+        record_text(symbol="EXTRA", x=CLASHING_KEYS),
+        record_text(symbol="KNOWN", name=CLASHING_KEYS, timeframe=CLASHING_KEYS),
+        record_text(symbol="TOP", **CLASHING_KEYS),
+        record_text(symbol="DEEP", name=None).replace("null", "[" * 900 + "]" * 900),
+        record_text(symbol="AFTER", pct_change=2),
+    ]
+    batch = {"batch_id": 1, "shard": 0, "received_at": at(0), "records": list(map(delivery, texts))}
+    call = {"question_id": 1, "called_at": at(0), "tool_name": "get_live_price"}
+    stored = [{"object_key": f"{n}", "written_at": at(0), "body": t} for n, t in enumerate(texts)]
+    calls = [call | {"call_id": number, "tool_input": text} for number, text in enumerate(texts)]
+    tables = {"stream_batches": [batch], "archive_objects": stored, "tool_calls": calls}
+    for name, rows in (tables | {"ticks": [], "watchlists": []}).items():
+        write_table(tmp_path, name, rows)
+
+    def column(job: str, name: str) -> list:
+        return sorted(row[name] for row in JOBS[job](spark, str(tmp_path)).collect())
+
+    for job in ("decode_records", "archive_read", "stream_ingest", "tool_call_dispatch"):
+        assert column(job, "symbol") == ["AFTER", "BEFORE", "DEEP", "EXTRA", "KNOWN", "TOP"]
+    assert column("record_outcomes", "outcome") == ["processed"] * 6
+    assert column("ingest_batches", "served") == [6]
+    assert column("stream_anomaly_alerts", "symbol") == ["AFTER"]
+    assert {"array", "object"} < set(column("payload_field_profile", "json_type"))
+
+
 def test_every_record_is_triaged_and_bad_ones_keep_their_data(spark, odd_dir, delivered, tmp_path):
     outcomes = consumer.record_outcomes(spark, odd_dir, str(tmp_path))
     assert_same_rows(outcomes, [place | record.verdict() for _, place, record in delivered])
@@ -143,7 +178,9 @@ def test_archive_holds_the_last_record_of_each_key(spark, odd_dir, batches, deli
             key = f"raw/{received:year=%Y/month=%m/day=%d/hour=%H}/{name}"
             expected[key] = {"object_key": key, **place, "body": record.fields}
 
+    consumer.archive_write(spark, odd_dir, str(tmp_path))
     stored = keyed(consumer.archive_write(spark, odd_dir, str(tmp_path)), "object_key")
+    assert spark.read.json(str(tmp_path / "archive")).count() == len(expected)
     assert {key: row | {"body": json.loads(row["body"])} for key, row in stored.items()} == expected
     assert list(tmp_path.glob("archive/*/year=2026/month=03/day=24/hour=00/*.json"))
 
@@ -196,6 +233,49 @@ def test_rankings_move_as_if_the_merged_table_were_analysed_afresh(
     assert_same_rows(changes.select(*before[0]), before)
 
 
+def test_the_tools_answer_from_what_was_just_ingested(spark, tmp_path):
+    # The calls are made up for the test.
+    asked = [
+        ("get_live_price", {"symbol": "pair"}),
+        ("get_price_history", {"symbol": "pair", "limit": 2}),
+        ("get_technical_analysis", {"symbol": "none"}),
+        ("compare_stocks", {}),
+        ("get_live_price", {"symbol": "none"}),
+        ("get_price_history", {"symbol": "none"}),
+        ("compare_stocks", {}),
+        ("get_dividends", {}),
+    ]
+    calls = [
+        {"call_id": number, "question_id": 1, "watchlist_id": number, "called_at": at(0)}
+        | {"tool_name": tool, "tool_input": json.dumps(arguments)}
+        for number, (tool, arguments) in enumerate(asked)
+    ]
+    newer = record_text(symbol="PAIR", price=5.875, timestamp=at(5).isoformat())
+    batch = {"batch_id": 1, "shard": 0, "received_at": at(9)}
+    data_dir, output = tmp_path / "input", tmp_path / "output"
+    write_table(data_dir, "stream_batches", [batch | {"records": [delivery("{"), delivery(newer)]}])
+    write_table(data_dir, "ticks", writes_of(PAIR=[5.0, 6.0]))
+    write_table(data_dir, "watchlists", [{"watchlist_id": 3, "symbols": ["NONE", "PAIR"]}])
+    write_table(data_dir, "tool_calls", calls)
+
+    no_advice, no_data = (None,) * 4, ("NONE", None, None, None, "NO DATA", "NO DATA", None, None)
+    for _ in range(2):
+        results = consumer.batches_to_tool_results(spark, str(data_dir), str(output))
+        assert list(map(tuple, results.orderBy("call_id", "pos").collect())) == [
+            (0, 1, "ok", "PAIR", at(5), 5.875, 0.0494, *no_advice),
+            (1, 1, "ok", "PAIR", at(1), 6.0, 0.0, *no_advice),
+            (1, 2, "ok", "PAIR", at(5), 5.875, 0.0494, *no_advice),
+            (2, 1, "ok", *no_data),
+            # A rise of 1 and a fall of 1/8 are overbought (-2), with MACD above its signal (+1).
+            (3, 1, "ok", "PAIR", None, 5.875, None, "SELL", "HOLD", 20, 88.9),
+            (3, 2, "ok", *no_data),
+            *((call_id, 0, "ok", *no_advice, *no_advice) for call_id in (4, 5, 6)),
+            (7, 0, "unknown_tool", *no_advice, *no_advice),
+        ]
+    plain = (spark.read.parquet(str(output / name)) for name in ("serving", "tool_results"))
+    assert [table.count() for table in plain] == [3, 10]
+
+
 def test_field_profile_counts_every_type_and_absence(spark, odd_dir, delivered):
     names = {str: "string", int: "number", float: "number", bool: "boolean", type(None): "null"}
     names |= {list: "array", dict: "object"}

@@ -2,6 +2,7 @@
 
 The wording comes from templates, so an answer is reproducible and states no number that a tool
 did not return. However many calls a question made, it is summed up in a fixed set of facts.
+Advice follows the corrected scoring.
 """
 
 from __future__ import annotations
@@ -9,32 +10,19 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickwright.functions.scoring import AS_WRITTEN, CORRECTED, translate
-from tickwright.operators.calls import Toolbox, join_to_calls, validate
-from tickwright.operators.signals import MIN_TICKS, REPORT_COLUMNS, mark_missing_reports
+from tickwright.distributed.skew import salted_join
+from tickwright.functions.scoring import CORRECTED, translate
+from tickwright.operators.calls import COMPARE, Toolbox, validate
+from tickwright.operators.signals import MIN_TICKS, mark_missing_reports
+from tickwright.operators.watchlists import TERMS, ranked_entries
 from tickwright.sources.scratch import materialize
 
 DISCLAIMER = (
-    "This is technical analysis only, not financial advice. "
-    "Consult a licensed financial adviser before you invest."
+    "These figures describe past prices and know nothing of your circumstances, "
+    "so they are no investment advice. You can lose money by acting on them."
 )
 
-_RECOMMENDATIONS = {
-    "STRONG BUY": "BUY",
-    "BUY": "BUY",
-    "HOLD": "HOLD",
-    "SELL": "SELL",
-    CORRECTED.strong_sell: "SELL",
-    AS_WRITTEN.strong_sell: "SELL",
-}
-_OUTLOOKS = {
-    "STRONG BUY": "a strong buy",
-    "BUY": "a buy",
-    "HOLD": "a hold",
-    "SELL": "a sell",
-    CORRECTED.strong_sell: "a strong sell",
-    AS_WRITTEN.strong_sell: "a strong sell",
-}
+_RECOMMENDATIONS = {label: label.removeprefix("STRONG ") for label in CORRECTED.label_ranks}
 _REASONS = {
     "RSI_OVERSOLD": "recent selling looks overdone",
     "RSI_OVERBOUGHT": "recent buying looks overdone",
@@ -51,105 +39,165 @@ _REASONS = {
     "BAND_HIGH": "the price is at the top of its usual range",
 }
 
+# A word, which like a symbol may have a dot, slash or hyphen inside.
+_WORD = r"[\p{L}\p{N}]++(?:[./-][\p{L}\p{N}]++)*+"
+_ASKS_LONG_TERM = r"(?i)\b(long[ -]?(term|run)|months?|years?)\b"
+# Short symbols look like everyday words. These are the shortest words that count as a symbol if
+# written just like it, and if written in another case.
+_SHORTEST_IF_LOOKED_UP = (1, 3)
+_SHORTEST_OTHERWISE = (2, 5)
 
-def answer_questions(calls: DataFrame, writes: DataFrame, watchlists: DataFrame) -> DataFrame:
-    """One answer per question, about the symbol that its calls show it to be mainly about."""
-    facts = _facts_per_call(Toolbox.prepare(materialize(validate(calls)), writes, watchlists))
 
-    # The subject is a symbol that the question names, else one with data, else the first asked.
-    named = F.contains(F.upper("question"), F.col("symbol")).eqNullSafe(True)
-    priority = F.struct(
-        F.col("symbol").isNull(), ~named, F.col("data_points") < MIN_TICKS, "call_id"
+def answer_questions(calls: DataFrame, writes: DataFrame, watchlists: DataFrame) -> DataFrame:
+    """One answer per question, about the `symbol` and for the `timeframe` that it asks about.
+
+    The symbol is one that the question names, else one that a call asks for, else the leader of
+    the compared list. If no call looked the named symbol up, the answer says so and gives no view.
+    """
+    validated = materialize(validate(calls))
+    tools = Toolbox.prepare(validated, writes, watchlists, CORRECTED, report_on_all=True)
+    questions = _join(_questions(validated), _rankings(tools), "watchlist_id", "timeframe")
+    questions = materialize(questions)
+    symbols = writes.select("symbol").union(validated.select("symbol")).distinct()
+    facts = questions.join(_subjects(questions, validated, symbols), "question_id", "left")
+    facts = _join(facts, _symbol_facts(tools), "symbol", "looked_up")
+    # Of a history, only the ticks at its two ends are needed.
+    oldest = F.when(F.col("row_limit") > 1, F.least("row_limit", "tick_count") - 1)
+    firsts = tools.ticks.where("age > 0").select("symbol", "age", F.col("price").alias("first"))
+    facts = mark_missing_reports(_join(facts.withColumn("age", oldest), firsts, "symbol", "age"))
+    is_long = F.col("timeframe") == "long_term"
+    view = F.when(is_long, F.col("long_term")).otherwise(F.col("short_term"))
+    return facts.withColumn("recommendation", translate(view, _RECOMMENDATIONS)).select(
+        *("question_id", "question", "symbol", "timeframe", "short_term", "long_term"),
+        *("recommendation", "confidence", "calls", "failed_calls", _answer().alias("answer")),
     )
-    subject = F.struct(*REPORT_COLUMNS)
 
-    def foremost(fact: str) -> Column:
-        return F.min_by(fact, F.when(F.col(fact).isNotNull(), priority)).alias(fact)
 
-    questions = facts.groupBy("question_id").agg(
-        F.min_by(subject, priority).alias("subject"),
-        *map(foremost, ("question", "quote", "trend", "ranking")),
+def _join(questions: DataFrame, table: DataFrame, *keys: str, how: str = "left") -> DataFrame:
+    return salted_join(materialize(questions), table, keys, spread_by=["question_id"], how=how)
+
+
+def _questions(validated: DataFrame) -> DataFrame:
+    """Each question with the list it compares, and the timeframe of its calls or else its words."""
+
+    def earliest(value: Column) -> Column:
+        return F.min_by(value, F.when(value.isNotNull(), F.col("call_id")))
+
+    compares = (F.col("tool_name") == COMPARE) & (F.col("status") == "ok")
+    called_for = F.min(F.when(F.col("timeframe").isin(*TERMS), F.col("timeframe")))
+    worded = F.when(earliest(F.col("question")).rlike(_ASKS_LONG_TERM), "long_term")
+    return validated.groupBy("question_id").agg(
+        earliest(F.col("question")).alias("question"),
+        earliest(F.when(compares, F.col("watchlist_id"))).alias("watchlist_id"),
+        F.coalesce(called_for, worded, F.lit("short_term")).alias("timeframe"),
         F.count("*").alias("calls"),
         F.count_if(F.col("status") != "ok").alias("failed_calls"),
     )
+
+
+def _rankings(tools: Toolbox) -> DataFrame:
+    """Per compared list and timeframe: all it has `listed`, and the `ranking` of the assessed."""
+    assessed = F.when(F.col("data_points") >= MIN_TICKS, F.struct("place", "symbol"))
     return (
-        questions.select("*", "subject.*")
-        .withColumn("recommendation", translate(F.col("short_term"), _RECOMMENDATIONS))
-        .select(
-            *("question_id", "question", "symbol", "short_term", "long_term", "recommendation"),
-            *("confidence", "calls", "failed_calls", _answer().alias("answer")),
+        ranked_entries(tools.watchlists, tools.reports, TERMS, CORRECTED)
+        .groupBy("watchlist_id", "timeframe")
+        .agg(
+            F.collect_set("symbol").alias("listed"),
+            F.array_distinct(F.sort_array(F.collect_list(assessed))["symbol"]).alias("ranking"),
+            F.bool_or(F.col("label").endswith("BUY")).alias("has_buy"),
         )
     )
 
 
-def _facts_per_call(tools: Toolbox) -> DataFrame:
-    """Each call with the gist of its tool's result and the report of the symbol it is about."""
-    quote = F.format_string(
-        "%s last traded at %.2f, a move of %+.2f%%.", "symbol", "price", "pct_change"
-    )
-    quotes = tools.live_prices().where(F.col("error").isNull())
+def _subjects(questions: DataFrame, validated: DataFrame, symbols: DataFrame) -> DataFrame:
+    """Each question's `symbol`, whether it was `looked_up`, and the `row_limit` asked for it."""
 
-    trend = F.format_string(
-        "Over its last %d ticks, %s went from %.2f to %.2f.",
-        *("points", "symbol", F.min_by("price", "pos"), F.max_by("price", "pos")),
+    def mentions(shortest_exact: int, shortest_otherwise: int) -> Column:
+        def counts(word: Column) -> Column:
+            shortest = F.when(word == F.upper(word), shortest_exact).otherwise(shortest_otherwise)
+            return F.length(word) >= shortest
+
+        words = F.filter(F.regexp_extract_all("question", F.lit(_WORD), 0), counts)
+        return F.array_distinct(F.transform(words, lambda word: F.upper(word)))
+
+    def each_of(listed: Column, claim: int, looked_up: bool) -> DataFrame:
+        rows = questions.select("question_id", F.posexplode(listed).alias("order", "symbol"))
+        return rows.withColumns({"claim": F.lit(claim), "looked_up": F.lit(looked_up)})
+
+    named = mentions(*_SHORTEST_IF_LOOKED_UP)
+    called = (
+        validated.where(F.col("symbol").isNotNull())
+        .groupBy("question_id", "symbol")
+        .agg(F.min("call_id").alias("order"), F.max("row_limit").alias("row_limit"))
+        .join(questions.select("question_id", named.alias("named")), "question_id")
+        .withColumn("claim", F.when(F.array_contains("named", F.trim("symbol")), 1).otherwise(4))
+        .withColumn("looked_up", F.lit(True))
+        .drop("named")
     )
-    trends = (
-        tools.price_histories()
-        .where(F.col("points") > 1)
-        .groupBy("call_id", "symbol", "points")
-        .agg(trend.alias("trend"))
+    overlooked = each_of(mentions(*_SHORTEST_OTHERWISE), claim=3, looked_up=False)
+    others = (
+        each_of(F.array_intersect(named, "listed"), claim=2, looked_up=True)
+        .unionByName(_join(overlooked, symbols, "symbol", how="inner"))
+        .unionByName(each_of(F.slice("ranking", 1, 1), claim=5, looked_up=True))
     )
-
-    ranking = F.filter("stocks", lambda stock: stock["error"].isNull())["symbol"]
-    rankings = (
-        tools.rankings(["symbol", "error"])
-        .select("call_id", F.array_distinct(ranking).alias("ranking"))
-        .where(F.size("ranking") > 0)
+    subject = F.min_by(F.struct("symbol", "looked_up", "row_limit"), F.struct("claim", "order"))
+    return (
+        called.unionByName(others, allowMissingColumns=True)
+        .groupBy("question_id")
+        .agg(subject.alias("subject"))
+        .select("question_id", "subject.*")
     )
 
-    facts = materialize(
-        tools.validated.join(quotes.select("call_id", quote.alias("quote")), "call_id", "left")
-        .join(trends.select("call_id", "trend"), "call_id", "left")
-        .join(rankings, "call_id", "left")
-        .withColumn("symbol", F.coalesce("symbol", F.get("ranking", 0)))
+
+def _symbol_facts(tools: Toolbox) -> DataFrame:
+    """The report and the newest tick of every symbol that was looked up."""
+    newest = tools.ticks.groupBy("symbol").agg(
+        F.count("*").alias("tick_count"),
+        F.min_by("price", "age").alias("last"),
+        F.min_by("pct_change", "age").alias("move"),
     )
-    return mark_missing_reports(join_to_calls(facts, tools.reports, "symbol"))
+    return tools.reports.join(newest, "symbol").withColumn("looked_up", F.lit(True))
 
 
 def _answer() -> Column:
-    price = F.format_string("%s last traded at %.2f.", "symbol", "latest_price")
+    term = F.replace("timeframe", F.lit("_"), F.lit(" "))
+    move = F.when(F.col("move").isNotNull(), F.format_string(", a move of %+.2f%%", "move"))
+    quote = F.format_string("%s last traded at %.2f%s.", "symbol", "last", move.otherwise(""))
+    trend = F.format_string(
+        "Over its last %d ticks, it went from %.2f to %.2f.", F.col("age") + 1, "first", "last"
+    )
     place, leader = F.array_position("ranking", F.col("symbol")), F.get("ranking", 0)
     standing = F.format_string(
-        "On your watchlist, %s ranks first of %d%s.",
-        leader,
-        F.size("ranking"),
+        "On your watchlist, %s ranks first of %d for the %s%s%s.",
+        *(leader, F.size("ranking"), term),
         F.when(place > 1, F.format_string(" and %s is number %d", "symbol", place)).otherwise(""),
+        F.when(F.col("has_buy"), "").otherwise(", but none of them is a buy"),
     )
     view = F.format_string(
-        "For the short term (1-7 days), %s looks like %s. "
-        "For the long term (1-6 months), it looks like %s. "
-        "The signs: %s. Recommendation: %s, with %d%% confidence.",
-        "symbol",
-        translate(F.col("short_term"), _OUTLOOKS),
-        translate(F.col("long_term"), _OUTLOOKS),
+        "For the short term (1-7 days), %s looks like a %s. "
+        "For the long term (1-6 months), it looks like a %s. "
+        "Its RSI is %.1f and its MACD %.4f; its last 7, 20 and 50 prices average "
+        "%.2f, %.2f and %.2f. The signs: %s. Recommendation for the %s: %s, with %d%% confidence.",
+        *("symbol", F.lower("short_term"), F.lower("long_term")),
+        *("rsi", "macd", "ma7", "ma20", "ma50"),
         F.array_join(F.transform("reasons", lambda code: translate(code, _REASONS)), "; "),
-        "recommendation",
-        "confidence",
+        *(term, "recommendation", "confidence"),
     )
     no_view = F.format_string(
         "%s, so there is no short term or long term view, and no recommendation can be given "
         "with any confidence.",
         F.when(F.col("symbol").isNull(), "No market data could be looked up for this question")
+        .when(~F.col("looked_up"), F.format_string("%s was not looked up", "symbol"))
         .when(F.col("data_points") == 0, F.format_string("There are no prices for '%s'", "symbol"))
         .otherwise(F.format_string("There are too few prices for %s", "symbol")),
     )
     failures = F.format_string("%d of %d data requests failed.", "failed_calls", "calls")
     sentences = F.concat_ws(
         " ",
-        F.coalesce("quote", F.when(F.col("latest_price").isNotNull(), price)),
-        "trend",
-        F.when(leader.isNotNull(), standing),
+        F.when(F.col("last").isNotNull(), quote),
+        F.when(F.col("first").isNotNull(), trend),
         F.when(F.col("data_points") >= MIN_TICKS, view).otherwise(no_view),
+        F.when(leader.isNotNull(), standing),
         F.when(F.col("failed_calls") > 0, failures),
     )
     return F.concat_ws("\n", sentences, F.lit(DISCLAIMER))

@@ -14,10 +14,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickwright.distributed.skew import salted_join
+from tickwright.functions.scoring import AS_WRITTEN, Scoring
 from tickwright.functions.strict_json import Field, with_json_fields
-from tickwright.operators.history import HISTORY_LENGTH, latest_prices, newest_ticks, price_arrays
+from tickwright.operators.history import HISTORY_LENGTH, latest_prices, price_arrays, ticks_to_depth
 from tickwright.operators.signals import REPORT_COLUMNS, mark_missing_reports, with_report
-from tickwright.operators.watchlists import ranked_entries
+from tickwright.operators.watchlists import entries, ranked_entries
 from tickwright.sources.scratch import materialize
 
 LIVE_PRICE = "get_live_price"
@@ -35,15 +36,18 @@ TOOL_ARGUMENTS = {
 DEFAULT_LIMIT = 20
 MAX_LIMIT = 2**31 - 1
 DEFAULT_TIMEFRAME = "both"
+# The JSON of more ticks than this would near the 2 GB that one Spark value can hold.
+MAX_RESPONSE_TICKS = 10_000_000
 
 _PAGE_TICKS = 20
+_TEXT_PAGE_TICKS = 1000
 _TICK_COLUMNS = ("symbol", "ts", "seq", "price", "price_change", "pct_change")
 _SUMMARY_COLUMNS = ("symbol", "short_term", "long_term")
 
 
 def with_named_symbol(calls: DataFrame) -> DataFrame:
     """Parse the arguments into `fields`, and add the `symbol` they name in upper case, if any."""
-    parsed = with_json_fields(calls, "tool_input")
+    parsed = with_json_fields(calls, "tool_input", ("symbol", "limit", "timeframe"))
     return parsed.withColumn("symbol", F.upper(Field.named("symbol").string())).drop("is_json")
 
 
@@ -91,21 +95,20 @@ def join_to_calls(calls: DataFrame, answers: DataFrame, *keys: str) -> DataFrame
     return salted_join(calls, answers, keys, spread_by=["call_id"], how="left")
 
 
-def requested_ticks(validated: DataFrame, writes: DataFrame, at_least: int = 0) -> DataFrame:
-    """Each symbol's newest ticks, with their `age`: as many as any call wants, or `at_least`."""
-    depths = materialize(
-        requests_for(PRICE_HISTORY, validated)
-        .groupBy("symbol")
-        .agg(F.max("row_limit").alias("depth"))
-    )
-    deepest = depths.agg(F.max("depth")).first()[0] or 1
+def requested_ticks(
+    validated: DataFrame, writes: DataFrame, assessed: DataFrame | None = None
+) -> DataFrame:
+    """The newest ticks, with `age` and `depth`, of each symbol as deep as its own calls need.
+
+    The symbols in `assessed` get enough ticks for a report too. No other symbol's are shuffled.
+    """
+    least = F.when(F.col("tool_name") == ANALYSIS, HISTORY_LENGTH).otherwise(1)
+    needs = validated.select("symbol", F.coalesce("row_limit", least).alias("depth"))
+    if assessed is not None:
+        needs = needs.union(assessed.select("symbol", F.lit(HISTORY_LENGTH)))
+    depths = needs.groupBy("symbol").agg(F.max("depth").alias("depth"))
     writes = writes.select(*(name for name in writes.columns if name in _TICK_COLUMNS))
-    return materialize(
-        newest_ticks(writes, max(deepest, at_least))
-        .join(depths, "symbol", "left")
-        .where(F.col("age") < F.greatest("depth", F.lit(at_least)))
-        .drop("seq", "depth")
-    )
+    return materialize(ticks_to_depth(writes, depths).drop("seq"))
 
 
 def live_prices(validated: DataFrame, writes: DataFrame) -> DataFrame:
@@ -141,8 +144,7 @@ def price_histories(validated: DataFrame, ticks: DataFrame) -> DataFrame:
 
 def analyses(validated: DataFrame, reports: DataFrame) -> DataFrame:
     """Answer the analysis calls with their symbol's advice and its whole report as JSON."""
-    answered = join_to_calls(requests_for(ANALYSIS, validated), reports, "symbol")
-    return mark_missing_reports(answered).select(
+    return _with_reports(validated, reports).select(
         *("call_id", "symbol", "short_term", "long_term", "confidence", "error"),
         _json(*REPORT_COLUMNS).alias("report_json"),
     )
@@ -181,11 +183,23 @@ class Toolbox:
     reports: DataFrame
 
     @classmethod
-    def prepare(cls, validated: DataFrame, writes: DataFrame, watchlists: DataFrame) -> Toolbox:
-        """Fetch what any of the `validated` calls needs."""
-        ticks = requested_ticks(validated, writes, at_least=HISTORY_LENGTH)
-        histories = price_arrays(ticks.where(F.col("age") < HISTORY_LENGTH))
-        reports = materialize(with_report(histories).select(*REPORT_COLUMNS))
+    def prepare(
+        cls,
+        validated: DataFrame,
+        writes: DataFrame,
+        watchlists: DataFrame,
+        scoring: Scoring = AS_WRITTEN,
+        report_on_all: bool = False,
+    ) -> Toolbox:
+        """Fetch what the `validated` calls need; with `report_on_all`, a report for every call."""
+        compared = requests_for(COMPARE, validated).select("watchlist_id").distinct()
+        watchlists = materialize(watchlists.join(compared, "watchlist_id", "left_semi"))
+        assessed = entries(watchlists).select("symbol")
+        if report_on_all:
+            assessed = assessed.union(validated.select("symbol"))
+        ticks = requested_ticks(validated, writes, assessed)
+        recent = ticks.where((F.col("age") < HISTORY_LENGTH) & (F.col("depth") >= HISTORY_LENGTH))
+        reports = materialize(with_report(price_arrays(recent), scoring).select(*REPORT_COLUMNS))
         return cls(validated, watchlists, ticks, reports)
 
     def live_prices(self) -> DataFrame:
@@ -205,6 +219,8 @@ def dispatch(calls: DataFrame, writes: DataFrame, watchlists: DataFrame) -> Data
     """Validate every call, route it to its tool and return the answer or the error as JSON.
 
     Calls that ask the same thing share one response, which is built for the first of them.
+    A history is never cut short: one beyond `MAX_RESPONSE_TICKS` gets the error
+    response_too_large, and `itemised_results` has all of it.
     """
     own_list = F.when(F.col("tool_name") == COMPARE, F.col("watchlist_id")).alias("watchlist_id")
     asked = ("tool_name", "status", "symbol", "row_limit", "timeframe")
@@ -223,8 +239,34 @@ def dispatch(calls: DataFrame, writes: DataFrame, watchlists: DataFrame) -> Data
     )
 
 
+def itemised_results(tools: Toolbox) -> DataFrame:
+    """Every call's result as one row per tick or symbol; `pos` is 0 in the row of a call without."""
+    tick, advice = ("ts", "price", "pct_change"), ("short_term", "long_term", "confidence", "rsi")
+    assessed = ("call_id", "pos", "symbol", F.col("latest_price").alias("price"), *advice)
+    quotes = tools.live_prices().withColumn("pos", F.col("error").isNull().cast("int"))
+    compared = (
+        tools.rankings(["symbol", "latest_price", *advice])
+        .select("call_id", F.posexplode_outer("stocks"))
+        .select("call_id", (F.col("pos") + 1).alias("pos"), "col.*")
+    )
+    by_route = [
+        tools.validated.where(F.col("status") != "ok").select("call_id", "status"),
+        quotes.select("call_id", "pos", "symbol", *tick),
+        tools.price_histories().drop("points"),
+        _with_reports(tools.validated, tools.reports).withColumn("pos", F.lit(1)).select(*assessed),
+        compared.select(*assessed),
+    ]
+    rows = reduce(lambda one, other: one.unionByName(other, allowMissingColumns=True), by_route)
+    symbol = F.when(F.col("pos") > 0, F.col("symbol")).alias("symbol")
+    filled = rows.fillna({"pos": 0, "status": "ok"})
+    return filled.select("call_id", "pos", "status", symbol, *tick, *advice)
+
+
+def _with_reports(validated: DataFrame, reports: DataFrame) -> DataFrame:
+    return mark_missing_reports(join_to_calls(requests_for(ANALYSIS, validated), reports, "symbol"))
+
+
 def _responses(tools: Toolbox) -> DataFrame:
-    tick = F.when(F.col("pos") > 0, F.struct("pos", "ts", "price", "pct_change"))
     by_route = [
         tools.validated.where(F.col("status") != "ok").select(
             "call_id", _json(F.col("status").alias("error"), "tool_name")
@@ -233,16 +275,33 @@ def _responses(tools: Toolbox) -> DataFrame:
             "call_id", _json("symbol", "ts", "price", "price_change", "pct_change", "error")
         ),
         tools.analyses().select("call_id", "report_json"),
-        # A response is one value, so here, and only here, a requested history is gathered whole.
-        tools.price_histories()
-        .groupBy("call_id", "symbol", "points")
-        .agg(F.sort_array(F.collect_list(tick)).alias("history"))
-        .select("call_id", _json("symbol", "points", "history")),
+        _history_responses(tools.price_histories()),
         tools.rankings().select("call_id", _json("timeframe", *_ranking_summary(), "stocks")),
     ]
     return reduce(DataFrame.union, (route.toDF("call_id", "response") for route in by_route))
 
 
+def _history_responses(histories: DataFrame) -> DataFrame:
+    """Many tasks turn pages of ticks into JSON; only the finished texts of a call meet in one."""
+    fits, call = F.col("points") <= MAX_RESPONSE_TICKS, ("call_id", "symbol", "points")
+
+    def in_order(key: str) -> Column:
+        return F.array_join(F.sort_array(F.collect_list(F.struct(key, "text")))["text"], ",")
+
+    opening = F.regexp_replace(_json("symbol", "points"), r"\}\z", ',"history":[')
+    whole = F.concat(opening, "text", F.lit("]}"))
+    refusal = _json("symbol", "points", F.lit("response_too_large").alias("error"))
+    return (
+        histories.where(fits | (F.col("pos") == 1))
+        .withColumn("text", F.when(F.col("pos") > 0, _json("pos", "ts", "price", "pct_change")))
+        .groupBy(*call, F.floor(F.col("pos") / _TEXT_PAGE_TICKS).alias("page"))
+        .agg(in_order("pos").alias("text"))
+        .groupBy(*call)
+        .agg(in_order("page").alias("text"))
+        .select("call_id", F.when(fits, whole).otherwise(refusal))
+    )
+
+
 def _ranking_summary() -> list[Column]:
     return [F.col("stocks")[name].alias(f"{name}s") for name in _SUMMARY_COLUMNS]
 

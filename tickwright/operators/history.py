@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickwright.distributed.segments import Reach, Segments, total
-from tickwright.distributed.skew import find_heavy_keys, group_rows
+from tickwright.distributed.skew import broadcast_if_small, find_heavy_keys, group_rows
 
 HISTORY_LENGTH = 100
 
@@ -48,15 +48,21 @@ def newest_ticks(writes: DataFrame, limit: int = HISTORY_LENGTH) -> DataFrame:
     """Each symbol's newest `limit` ticks in force, with their `age`: 0 for the newest."""
     if limit < 1:
         raise ValueError(f"the history length must be at least 1, not {limit}")
-    if limit > group_rows(writes.sparkSession):
-        segments = Segments.by_time(writes)
-        ticks = segments.scan(segmented_ticks(writes, segments), age=total(F.lit(1), Reach.LATER))
-        return ticks.fillna({"age": 0}).where(F.col("age") < limit).drop("segment", "own")
+    cut = _cut_in_segments if limit > group_rows(writes.sparkSession) else _cut_in_one_window
+    return cut(writes.withColumn("depth", F.lit(limit))).drop("depth")
 
-    ticks = _drop_superseded(_trim_busy_symbols(writes, limit), ("symbol",), F.desc("ts"))
-    newest_first = Window.partitionBy("symbol").orderBy(F.desc("ts"))
-    aged = ticks.withColumn("age", F.row_number().over(newest_first) - 1)
-    return aged.where(F.col("age") < limit)
+
+def ticks_to_depth(writes: DataFrame, depths: DataFrame) -> DataFrame:
+    """`newest_ticks` for just the symbols in `depths`, each to its own `depth`.
+
+    A symbol that is wanted very deep takes its own route, and costs the others nothing.
+    """
+    depths = broadcast_if_small(depths)
+    is_deep = F.col("depth") > group_rows(writes.sparkSession)
+    ticks = _cut_in_one_window(writes.join(depths.where(~is_deep), "symbol"))
+    if depths.where(is_deep).isEmpty():
+        return ticks
+    return ticks.unionByName(_cut_in_segments(writes.join(depths.where(is_deep), "symbol")))
 
 
 def history_tail(writes: DataFrame, limit: int = HISTORY_LENGTH) -> DataFrame:
@@ -114,6 +120,18 @@ def tick_pages(writes: DataFrame, size: int, *values: str) -> DataFrame:
     )
 
 
+def _cut_in_one_window(writes: DataFrame) -> DataFrame:
+    ticks = _drop_superseded(_trim_busy_symbols(writes), ("symbol",), F.desc("ts"))
+    newest_first = Window.partitionBy("symbol").orderBy(F.desc("ts"))
+    return ticks.withColumn("age", F.row_number().over(newest_first) - 1).where("age < depth")
+
+
+def _cut_in_segments(writes: DataFrame) -> DataFrame:
+    segments = Segments.by_time(writes)
+    ticks = segments.scan(segmented_ticks(writes, segments), age=total(F.lit(1), Reach.LATER))
+    return ticks.fillna({"age": 0}).where("age < depth").drop("segment", "own")
+
+
 def _drop_superseded(writes: DataFrame, partition: tuple[str, ...], by_time: Column) -> DataFrame:
     if "seq" not in writes.columns:
         return writes
@@ -122,21 +140,22 @@ def _drop_superseded(writes: DataFrame, partition: tuple[str, ...], by_time: Col
     return writes.withColumn("_in_force", in_force).where("_in_force").drop("_in_force")
 
 
-def _trim_busy_symbols(writes: DataFrame, limit: int) -> DataFrame:
+def _trim_busy_symbols(writes: DataFrame) -> DataFrame:
     """Leave behind, before any shuffle, writes that cannot be among a busy symbol's newest.
 
-    A busy symbol's ticks are dealt into `limit` buckets. Each bucket's newest tick is a different
-    one, so at least `limit` ticks are no older than the oldest of these, and only a few times as
+    A busy symbol's ticks are dealt into `depth` buckets. Each bucket's newest tick is a different
+    one, so at least `depth` ticks are no older than the oldest of these, and only a few times as
     many are. If a bucket stays empty the symbol has few distinct ticks, and all are kept.
     """
     writes = with_double_prices(writes)
     busy = find_heavy_keys(writes, ["symbol"])
     if busy is None:
         return writes
-    cutoff = F.when(F.count("*") == limit, F.min("newest")).otherwise(F.min("oldest"))
+    is_full = F.count("*") == F.max("depth")
+    cutoff = F.when(is_full, F.min("newest")).otherwise(F.min("oldest"))
     cutoffs = (
         writes.join(F.broadcast(busy), "symbol", "left_semi")
-        .groupBy("symbol", F.pmod(F.xxhash64("ts"), F.lit(limit)))
+        .groupBy("symbol", "depth", F.pmod(F.xxhash64("ts"), F.col("depth")))
         .agg(F.max("ts").alias("newest"), F.min("ts").alias("oldest"))
         .groupBy("symbol")
         .agg(cutoff.alias("cutoff"))

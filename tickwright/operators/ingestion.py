@@ -9,13 +9,15 @@ from __future__ import annotations
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickwright.distributed.skew import broadcast_if_small
 from tickwright.functions.clock import format_iso
 from tickwright.functions.strict_json import Field
 from tickwright.operators import decoding
+from tickwright.session import configure
+from tickwright.sources.inputs import read_input
 from tickwright.sources.scratch import materialize
 from tickwright.sources.table import Layout, Table
 
@@ -70,10 +72,14 @@ _FOLDER_PATTERNS = {"year": "yyyy", "month": "MM", "day": "dd", "hour": "HH"}
 
 @dataclass
 class Ingestion:
-    """The steps that store `batches` in the folder `output`. They share one pass of decoding."""
+    """The steps that store `batches` in the folder `output`. They share one pass of decoding.
+
+    A step leaves out the rows that its table holds already, unless the batches `are_new`.
+    """
 
     batches: DataFrame
     output: str
+    are_new: bool = False
 
     @cached_property
     def records(self) -> DataFrame:
@@ -134,10 +140,26 @@ class Ingestion:
 
     def _upsert(self, layout: Layout, rows: DataFrame) -> Table:
         table = layout.at(rows.sparkSession, self.output)
+        if table.exists() and not self.are_new:
+            rows = _not_yet_stored(table, rows)
+            if rows.isEmpty():
+                return table
         table.upsert(rows)
         return table
 
 
+def _not_yet_stored(table: Table, rows: DataFrame) -> DataFrame:
+    """The `rows` whose key the table does not hold from the same delivery or a later one."""
+    layout = table.layout
+    key, rank = list(layout.key), F.struct(F.lit(0), *layout.precedence)
+    stored = table.read(matching=rows.select(*layout.partition_by, *key))
+    return materialize(
+        rows.select(*table.schema.names)
+        .join(stored.select(*key, rank.alias("held")), key, "left")
+        .where(F.col("held").isNull() | (rank > F.col("held")))
+    )
+
+
 def ingest_new(batches: DataFrame, output: str) -> None:
     """Store those of `batches` that have no summary in `output` yet, so a rerun writes nothing."""
     summaries = SUMMARIES.at(batches.sparkSession, output)
@@ -146,12 +168,13 @@ def ingest_new(batches: DataFrame, output: str) -> None:
         batches = batches.join(broadcast_if_small(done.select("batch_id")), "batch_id", "left_anti")
         if batches.isEmpty():
             return
-    Ingestion(batches, output).store_all()
+    Ingestion(batches, output, are_new=True).store_all()
 
 
 def as_serving_rows(ticks: DataFrame) -> DataFrame:
     """`ticks` in the `SERVING` layout. A precedence column that they lack ranks lowest."""
-    blank = {name: F.lit(None) for name in SERVING.precedence if name not in ticks.columns}
+    absent = [name for name in SERVING.precedence if name not in ticks.columns]
+    blank = dict.fromkeys(absent, F.lit(None).cast("bigint"))
     return ticks.withColumns({**blank, "trade_day": F.to_date("ts")})
 
 
@@ -163,6 +186,22 @@ def seed_serving(writes: DataFrame, output: str) -> Table:
     return table
 
 
+def serve_published(records: DataFrame, output: str) -> Table:
+    """Parse the publisher's stored records into the serving table; the later quote wins."""
+    parsed = decoding.with_tick(records.select("quote_id", "value").toDF("seed_seq", "body"))
+    ticks = parsed.where(decoding.why_not_served().isNull()).withColumns(decoding.serving_texts())
+    table = SERVING.at(records.sparkSession, output)
+    table.upsert(as_serving_rows(ticks))
+    return table
+
+
+def read_ticks(spark: SparkSession, data_dir: str, serving: str | None = None) -> DataFrame:
+    """The serving table in the consumer's output folder `serving`, or else the input's ticks."""
+    if serving:
+        return SERVING.at(configure(spark), serving).read()
+    return read_input(spark, data_dir, "ticks")
+
+
 def with_actions(serving: DataFrame, writes: DataFrame) -> DataFrame:
     """Tell for each serving row whether it was kept from `writes`, replaced or inserted."""
     key, is_delivered = list(SERVING.key), F.col("batch_id").isNotNull()

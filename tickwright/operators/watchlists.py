@@ -15,7 +15,8 @@ from tickwright.distributed.skew import salted_join
 from tickwright.functions.scoring import AS_WRITTEN, Scoring
 from tickwright.operators.signals import mark_missing_reports
 
-TIMEFRAMES = ("short_term", "long_term", "both")
+TERMS = ("short_term", "long_term")
+TIMEFRAMES = (*TERMS, "both")
 
 
 def entries(watchlists: DataFrame) -> DataFrame:

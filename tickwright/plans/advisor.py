@@ -1,48 +1,58 @@
-"""The advisor's jobs: answering tool calls and questions, and reviewing past answers."""
+"""The advisor's jobs: answering tool calls and questions, and reviewing past answers.
+
+If `serving` names the consumer's output folder, the tools read the serving table there.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tickwright.operators import answers, calls, hindsight, signals
+from tickwright.operators.ingestion import read_ticks
 from tickwright.sources.inputs import read_for_parsing, read_input
 from tickwright.sources.scratch import materialize, new_folder
 from tickwright.sources.table import publish
 
 
-def live_price_calls(spark: SparkSession, data_dir: str) -> DataFrame:
+def live_price_calls(spark: SparkSession, data_dir: str, serving: str | None = None) -> DataFrame:
     """Answer all live-price calls with the newest stored tick of their symbol."""
-    return calls.live_prices(_validated(spark, data_dir), read_input(spark, data_dir, "ticks"))
+    requests = _requests(spark, data_dir, calls.LIVE_PRICE)
+    return calls.live_prices(requests, read_ticks(spark, data_dir, serving))
 
 
-def price_history_calls(spark: SparkSession, data_dir: str) -> DataFrame:
+def price_history_calls(
+    spark: SparkSession, data_dir: str, serving: str | None = None
+) -> DataFrame:
     """Answer all price-history calls with the newest ticks of their symbol, oldest first."""
-    requests = calls.requests_for(calls.PRICE_HISTORY, _validated(spark, data_dir))
-    requests = materialize(requests.drop("question"))
-    ticks = calls.requested_ticks(requests, read_input(spark, data_dir, "ticks"))
+    requests = _requests(spark, data_dir, calls.PRICE_HISTORY)
+    ticks = calls.requested_ticks(requests, read_ticks(spark, data_dir, serving))
     return calls.price_histories(requests, ticks)
 
 
-def analysis_calls(spark: SparkSession, data_dir: str) -> DataFrame:
+def analysis_calls(spark: SparkSession, data_dir: str, serving: str | None = None) -> DataFrame:
     """Answer all analysis calls with their symbol's report as JSON."""
-    return calls.analyses(_validated(spark, data_dir), _reports(spark, data_dir))
+    reports = signals.reports(read_ticks(spark, data_dir, serving))
+    return calls.analyses(_requests(spark, data_dir, calls.ANALYSIS), reports)
 
 
-def compare_calls(spark: SparkSession, data_dir: str) -> DataFrame:
+def compare_calls(spark: SparkSession, data_dir: str, serving: str | None = None) -> DataFrame:
     """Answer all comparison calls with the asker's watchlist, ranked for the timeframe."""
     lists = read_input(spark, data_dir, "watchlists")
-    return calls.comparisons(_validated(spark, data_dir), lists, _reports(spark, data_dir))
+    reports = signals.reports(read_ticks(spark, data_dir, serving))
+    return calls.comparisons(_requests(spark, data_dir, calls.COMPARE), lists, reports)
 
 
-def tool_call_dispatch(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def tool_call_dispatch(
+    spark: SparkSession, data_dir: str, output: str | None = None, serving: str | None = None
+) -> DataFrame:
     """Validate and route every tool call; store its answer or its error as JSON."""
-    responses = calls.dispatch(*_tool_inputs(spark, data_dir))
+    responses = calls.dispatch(*_tool_inputs(spark, data_dir, serving))
     return publish(responses, output or new_folder(spark, "tool_call_dispatch"), "responses")
 
 
-def advisor_answers(spark: SparkSession, data_dir: str) -> DataFrame:
+def advisor_answers(spark: SparkSession, data_dir: str, serving: str | None = None) -> DataFrame:
     """Answer every question in plain words, with views, recommendation and disclaimer."""
-    return answers.answer_questions(*_tool_inputs(spark, data_dir))
+    return answers.answer_questions(*_tool_inputs(spark, data_dir, serving))
 
 
 def calls_price_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,13 +71,16 @@ def _validated(spark: SparkSession, data_dir: str) -> DataFrame:
     return calls.validate(read_for_parsing(spark, data_dir, "tool_calls"))
 
 
-def _reports(spark: SparkSession, data_dir: str) -> DataFrame:
-    return signals.reports(read_input(spark, data_dir, "ticks"))
+def _requests(spark: SparkSession, data_dir: str, tool: str) -> DataFrame:
+    """The valid calls of one tool, parsed once."""
+    return materialize(calls.requests_for(tool, _validated(spark, data_dir)).drop("question"))
 
 
-def _tool_inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+def _tool_inputs(
+    spark: SparkSession, data_dir: str, serving: str | None
+) -> tuple[DataFrame, DataFrame, DataFrame]:
     return (
         read_for_parsing(spark, data_dir, "tool_calls"),
-        read_input(spark, data_dir, "ticks"),
+        read_ticks(spark, data_dir, serving),
         read_input(spark, data_dir, "watchlists"),
     )

@@ -1,4 +1,7 @@
-"""The analyser's jobs: indicators, scores, reports and watchlist rankings."""
+"""The analyser's jobs: indicators, scores, reports and watchlist rankings.
+
+If `serving` names the consumer's output folder, a job takes its ticks from the serving table there.
+"""
 
 from __future__ import annotations
 
@@ -18,7 +21,7 @@ from tickwright.functions.indicators import (
 from tickwright.functions.scoring import AS_WRITTEN, CORRECTED, Scoring
 from tickwright.operators import history, indicator_table, indicators, signals, watchlists
 from tickwright.operators.history import HISTORY_LENGTH
-from tickwright.operators.ingestion import SERVING
+from tickwright.operators.ingestion import read_ticks
 from tickwright.sources.inputs import read_input
 from tickwright.sources.scratch import new_folder
 from tickwright.sources.table import publish
@@ -119,10 +122,9 @@ def technical_report(
 ) -> DataFrame:
     """Store the report of the named `symbols`, or of all that are listed or have ticks.
 
-    Each is assessed on its newest `length` ticks. If `serving` names the consumer's output folder,
-    the ticks come from the serving table there.
+    Each is assessed on its newest `length` ticks.
     """
-    writes = SERVING.at(spark, serving).read() if serving else read_input(spark, data_dir, "ticks")
+    writes = read_ticks(spark, data_dir, serving)
     if symbols:
         wanted = spark.createDataFrame([(symbol,) for symbol in set(symbols)], "symbol string")
         writes = writes.where(F.col("symbol").isin(list(symbols)))
@@ -133,37 +135,43 @@ def technical_report(
     return publish(report, output or new_folder(spark, "technical_report"), "reports")
 
 
-def market_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+def market_ranking(spark: SparkSession, data_dir: str, serving: str | None = None) -> DataFrame:
     """All symbols that are listed or have ticks, in one ranking under the corrected rules."""
     listed = read_input(spark, data_dir, "instruments")
-    writes = read_input(spark, data_dir, "ticks")
+    writes = read_ticks(spark, data_dir, serving)
     return signals.market_ranking(signals.reports_including(listed, writes, scoring=CORRECTED))
 
 
-def watchlist_compare(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def watchlist_compare(
+    spark: SparkSession, data_dir: str, output: str | None = None, serving: str | None = None
+) -> DataFrame:
     """Store each watchlist's symbols with their advice, the most confident first."""
-    ranking = watchlists.compare(*_lists_and_reports(spark, data_dir))
+    ranking = watchlists.compare(*_lists_and_reports(spark, data_dir, serving))
     return publish(ranking, output or new_folder(spark, "watchlist_compare"), "rankings")
 
 
-def watchlist_rank_by_timeframe(spark: SparkSession, data_dir: str) -> DataFrame:
+def watchlist_rank_by_timeframe(
+    spark: SparkSession, data_dir: str, serving: str | None = None
+) -> DataFrame:
     """Each watchlist ranked for the short term, the long term and both, as the advisor does."""
-    return watchlists.rank(*_lists_and_reports(spark, data_dir))
+    return watchlists.rank(*_lists_and_reports(spark, data_dir, serving))
 
 
-def watchlist_rank_corrected(spark: SparkSession, data_dir: str) -> DataFrame:
+def watchlist_rank_corrected(
+    spark: SparkSession, data_dir: str, serving: str | None = None
+) -> DataFrame:
     """Each watchlist ranked from strong buy to strong sell under the corrected rules."""
-    lists, reports = _lists_and_reports(spark, data_dir, CORRECTED)
-    return watchlists.rank(lists, reports, ("short_term", "long_term"), CORRECTED)
+    lists, reports = _lists_and_reports(spark, data_dir, serving, CORRECTED)
+    return watchlists.rank(lists, reports, watchlists.TERMS, CORRECTED)
 
 
-def top_pick(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_pick(spark: SparkSession, data_dir: str, serving: str | None = None) -> DataFrame:
     """Each watchlist's top pick and the reasons for it."""
-    return watchlists.top_picks(*_lists_and_reports(spark, data_dir))
+    return watchlists.top_picks(*_lists_and_reports(spark, data_dir, serving))
 
 
 def _lists_and_reports(
-    spark: SparkSession, data_dir: str, scoring: Scoring = AS_WRITTEN
+    spark: SparkSession, data_dir: str, serving: str | None, scoring: Scoring = AS_WRITTEN
 ) -> tuple[DataFrame, DataFrame]:
-    reports = signals.reports(read_input(spark, data_dir, "ticks"), scoring=scoring)
+    reports = signals.reports(read_ticks(spark, data_dir, serving), scoring=scoring)
     return read_input(spark, data_dir, "watchlists"), reports

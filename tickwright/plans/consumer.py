@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickwright.operators import decoding, signals, watchlists
+from tickwright.operators import calls, decoding, signals, watchlists
 from tickwright.operators.ingestion import (
     SUMMARIES,
     Ingestion,
@@ -12,7 +12,7 @@ from tickwright.operators.ingestion import (
     seed_serving,
     with_actions,
 )
-from tickwright.sources.inputs import read_input
+from tickwright.sources.inputs import read_for_parsing, read_input
 from tickwright.sources.scratch import materialize, new_folder
 from tickwright.sources.table import publish
 
@@ -76,5 +76,21 @@ def batches_to_ranking(spark: SparkSession, data_dir: str, output: str | None =
     return publish(changes, output, "ranking_changes")
 
 
+def batches_to_tool_results(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Ingest the deliveries, then answer every tool call from the stored serving table."""
+    output = output or new_folder(spark, "batches_to_tool_results")
+    seed_serving(read_input(spark, data_dir, "ticks"), output)
+    ingestion = _ingestion(spark, data_dir, output)
+    ingestion.quarantine()
+    serving = ingestion.serve().read()
+
+    asked = read_for_parsing(spark, data_dir, "tool_calls").drop("question")
+    lists = read_input(spark, data_dir, "watchlists")
+    tools = calls.Toolbox.prepare(materialize(calls.validate(asked)), serving, lists)
+    return publish(calls.itemised_results(tools), output, "tool_results")
+
+
 def _ingestion(spark: SparkSession, data_dir: str, output: str) -> Ingestion:
     return Ingestion(read_input(spark, data_dir, "stream_batches"), output)

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tickwright.operators import publishing
-from tickwright.operators.ingestion import SERVING, SERVING_COLUMNS, Ingestion
+from tickwright.operators.ingestion import SERVING_COLUMNS, serve_published
 from tickwright.sources.inputs import read_input
 from tickwright.sources.scratch import materialize, new_folder
 from tickwright.sources.table import Layout, publish
@@ -35,13 +37,13 @@ def publish_ticks(
 def quotes_to_serving(
     spark: SparkSession, data_dir: str, output: str | None = None, shards: int = publishing.SHARDS
 ) -> DataFrame:
-    """Hand the ticks that were sent straight to the consumer, and return its serving table."""
+    """Store the records that were sent, and backfill the serving table from the stored text."""
     output = output or new_folder(spark, "quotes_to_serving")
     sent = materialize(publishing.sent(_ticks(_screened_quotes(spark, data_dir))))
     ticks = publishing.full_ticks(sent, read_input(spark, data_dir, "feed_sessions"))
-    batches = materialize(publishing.as_batches(publishing.keyed_records(ticks, shards)))
-    Ingestion(batches, output).store_all()
-    return SERVING.at(spark, output).read().select(*SERVING_COLUMNS)
+    records = replace(RECORDS, name="sent_records").at(spark, output)
+    records.replace(publishing.keyed_records(ticks, shards))
+    return serve_published(records.read(), output).read().select(*SERVING_COLUMNS)
 
 
 def session_summary(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
