@@ -172,6 +172,8 @@ def test_neighbours_reach_their_recall_even_in_a_crowd_of_equal_vectors(spark):
     vectors = spark.createDataFrame(rows, "id string, vector array<double>")
 
     found = nearest_neighbours(vectors, k=5, stretch=64).toPandas()
+    reshuffled = nearest_neighbours(vectors.repartition(3), k=5, stretch=64).toPandas()
+    assert sorted(found.values.tolist()) == sorted(reshuffled.values.tolist())
     found = found.astype({"id": int, "neighbour": int})
     distances = np.sqrt(np.maximum(40 - 2 * points @ points.T, 0)) + np.diag([np.inf] * len(points))
     fifth = np.sort(distances, axis=1)[:, 4]

@@ -14,6 +14,7 @@ from tests import brute_force
 from tests.support import assert_same_rows, at, records
 from tickwright.operators import risk, sketches
 from tickwright.plans import audits, markets
+from tickwright.sources.inputs import read_input
 from tickwright.sources.table import read_published
 
 
@@ -101,15 +102,15 @@ def clipped(symbol, moves):
         kept, passes = inside, passes + 1
 
 
-@pytest.mark.parametrize("group_rows", [100, 50_000])
-def test_clipping_matches_exact_arithmetic(spark, odd_dir, histories, split_above, group_rows):
+@pytest.mark.parametrize("edge_moves", [8, risk.EDGE_MOVES])
+def test_clipping_matches_exact_arithmetic(spark, odd_dir, histories, edge_moves):
     moves = {
         symbol: [tick["pct_change"] for tick in ticks if tick["pct_change"] is not None]
         for symbol, ticks in histories.items()
     }
-    split_above(group_rows)
+    writes = read_input(spark, odd_dir, "ticks")
     expected = [clipped(symbol, values) for symbol, values in moves.items() if len(values) > 1]
-    assert_same_rows(markets.clipped_volatility(spark, odd_dir), expected)
+    assert_same_rows(risk.clipped_volatility(writes, edge_moves), expected)
 
 
 def test_clipping_keeps_a_move_at_exactly_three_deviations_and_has_no_pass_limit(spark):
@@ -121,7 +122,7 @@ def test_clipping_keeps_a_move_at_exactly_three_deviations_and_has_no_pass_limit
     ticks = spark.createDataFrame(rows, "symbol string, ts timestamp, pct_change double")
     expected = [clipped(*pair) for pair in moves.items()]
     assert [row["rounds"] for row in expected] == [0, 24]
-    assert_same_rows(risk.clipped_volatility(ticks), expected)
+    assert_same_rows(risk.clipped_volatility(ticks, edge_moves=10), expected)
 
 
 def test_similar_patterns_are_the_nearest_ones(spark, odd_dir, histories):

@@ -16,7 +16,6 @@ from tickwright.models import direction, forecast, profiles, regimes
 from tickwright.operators import indicators
 from tickwright.plans import research
 from tickwright.sources.inputs import read_input
-from tickwright.sources.scratch import materialize
 from tickwright.sources.table import read_published
 
 
@@ -159,16 +158,31 @@ def test_planted_regimes_are_recovered_at_every_scale_of_symbol(spark, split_abo
         moves = rng.normal(size=count) * scale * np.where(turbulent, 4, 1)
         rows += zip([symbol] * count, map(at, range(count)), moves.tolist(), turbulent.tolist())
     ticks = spark.createDataFrame(rows, ["symbol", "ts", "pct_change", "truth"])
+    whole = regimes.RegimeModel.fit(regimes.MoveSeries.of(ticks))
     split_above(1000)
-
-    pages = materialize(regimes.move_pages(ticks))
-    model = regimes.RegimeModel.fit(pages)
+    series = regimes.MoveSeries.of(ticks)
+    model = regimes.RegimeModel.fit(series)
     assert model.scale[1] / model.scale[0] == pytest.approx(4, rel=0.2)
     assert model.stays.min() > 0.97
+    assert model.converged and not regimes.RegimeModel.fit(series, max_iterations=1).converged
+    assert [*model.scale, *model.stays] == pytest.approx([*whole.scale, *whole.stays], rel=1e-10)
 
-    labels = model.label(pages).join(ticks, ["symbol", "ts"]).toPandas()
+    labels = model.label(series).drop("pct_change").join(ticks, ["symbol", "ts"]).toPandas()
     right = (labels["regime"] == "turbulent") == labels["truth"]
     assert len(labels) == len(rows) and right.groupby(labels["symbol"]).mean().min() > 0.95
+    for _, history in labels.sort_values("ts").groupby("symbol"):
+        expected = plain_forward_pass(model, history["pct_change"].to_numpy())
+        assert history["p_turbulent"].tolist() == pytest.approx(list(expected), abs=1e-6)
+
+
+def plain_forward_pass(model, moves):
+    calm, turbulent = model.stays
+    belief = np.array([1 - turbulent, 1 - calm])
+    for size in (abs(moves) / np.exp(np.log(abs(moves)).mean())).clip(*regimes.SIZE_RANGE):
+        belief = belief @ [[calm, 1 - calm], [1 - turbulent, turbulent]]
+        belief *= (1 + (size / model.scale) ** 2 / 6) ** -3.5 / model.scale
+        belief /= belief.sum()
+        yield belief[1]
 
 
 def test_every_tick_gets_a_regime_and_a_still_price_is_calm(spark, odd_dir, histories):

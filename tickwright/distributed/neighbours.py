@@ -1,10 +1,12 @@
-"""Approximate nearest neighbours among vectors of equal norm, with a measured recall.
+"""Approximate nearest neighbours among vectors of equal norm.
 
 Sorting the vectors by the signs of random projections brings similar ones close together (Charikar,
 "Similarity Estimation Techniques from Rounding Algorithms", STOC 2002). Each vector is compared
 with the others in its stretch of that order, so the work per sort is linear and no crowd of equal
-vectors can overload a task. More sorts are added until an audit against an exact search shows that
-the wanted share of the neighbours is right.
+vectors can overload a task. It is then compared with its neighbours' neighbours.
+
+The number of sorts and the stretches follow from the vectors alone, so the result does not depend
+on how they are partitioned.
 """
 
 from __future__ import annotations
@@ -13,108 +15,93 @@ import math
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tickwright.distributed.ordering import with_global_rank
+from tickwright.distributed.skew import salted_join
 from tickwright.sources.scratch import materialize
 
-STRETCH = 1024
-AUDITED_VECTORS = 500
+STRETCH = 128
 
-_SORTS_PER_PASS = 10
 _CODE_BITS = 62
-_CODED = "id string, vector array<double>, sort int, code long"
-_PAIRS = "id string, neighbour string, distance double"
-_TOLERANCE = 5e-7
 
 
-def nearest_neighbours(
-    vectors: DataFrame, k: int, recall: float = 0.96, stretch: int = STRETCH
-) -> DataFrame:
+def nearest_neighbours(vectors: DataFrame, k: int, stretch: int = STRETCH) -> DataFrame:
     """For each string `id` with a `vector`, its `k` nearest others: place, neighbour, distance."""
-    if not 0 < k < stretch or not 0 < recall <= 1:
-        raise ValueError(f"need 0 < k < {stretch} and 0 < recall <= 1, not {k} and {recall}")
+    if not 0 < 2 * k < stretch - 1:
+        raise ValueError(f"need 0 < k < {stretch // 2}, not {k}")
     vectors = materialize(vectors.select("id", "vector"))
-    count = vectors.count()
-    if count <= stretch:
-        return _nearest(_candidates(vectors, range(1), count, k, stretch), k)
-
-    audit = materialize(_true_reach(vectors, k))
-    found, sorts = None, range(_SORTS_PER_PASS)
-    while True:
-        pairs = _candidates(vectors, sorts, count, k, stretch)
-        if found is not None:
-            pairs = pairs.union(found.drop("place"))
-        found = materialize(_nearest(pairs, k))
-        is_right = F.col("distance") <= F.col("reach") + _TOLERANCE
-        right = found.join(F.broadcast(audit), "id").where(is_right).count()
-        if right >= recall * k * min(count, AUDITED_VECTORS) and found.count() == count * k:
-            return found
-        sorts = range(sorts.stop, sorts.stop + _SORTS_PER_PASS)
-
-
-def _candidates(vectors: DataFrame, sorts: range, count: int, k: int, stretch: int) -> DataFrame:
-    """Each vector's `k` nearest within its stretch, for each of the seeded `sorts`."""
-
-    def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    near = materialize(_closest(_pairs_in_stretches(vectors, k, stretch), 2 * k))
+    near = near.select("id", "neighbour")
+    further = salted_join(near.toDF("id", "via"), near.toDF("via", "far"), ["via"], spread_by=["id"])
+    pairs = materialize(near.union(further.where("id != far").select("id", "far")).distinct())
+    others = vectors.toDF("neighbour", "other")
+    pairs = salted_join(pairs, others, ["neighbour"], spread_by=["id"]).join(vectors, "id")
+    squares = F.zip_with("vector", "other", lambda a, b: (a - b) * (a - b))
+    distance = F.sqrt(F.aggregate(squares, F.lit(0.0), lambda so_far, square: so_far + square))
+    return _closest(pairs.withColumn("distance", distance), k)
+
+
+def _pairs_in_stretches(vectors: DataFrame, k: int, stretch: int) -> DataFrame:
+    """Each vector's `k` nearest within its stretch of every sort. Only ids and codes are sorted."""
+    count = max(vectors.count(), 1)
+    stretches = math.ceil(count / stretch)
+    # Every halving of the order can part two neighbours, so more halvings take more sorts.
+    halvings = math.log2(stretches)
+    sorts = 1 + math.ceil(2 * halvings + halvings**2 / 4)
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            points = np.stack(batch["vector"])
-            for sort in sorts:
+            points = _matrix(batch["vector"])
+            for sort in range(sorts):
                 planes = np.random.default_rng(sort).normal(size=(points.shape[1], _CODE_BITS))
                 code = (points @ planes > 0) @ (1 << np.arange(_CODE_BITS))
-                yield batch.assign(sort=sort, code=code)
+                columns = {"id": batch["id"], "sort": np.full(len(code), sort), "code": code}
+                yield pa.record_batch(columns)
 
-    def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for _, ordered in batch.groupby("sort"):
-                for rows in np.array_split(range(len(ordered)), math.ceil(len(ordered) / stretch)):
-                    yield _closest(ordered.iloc[rows], ordered.iloc[rows], k)
-
-    coded = materialize(vectors.mapInPandas(encode, _CODED))
-    most_tasks = int(vectors.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    tasks = max(1, min(most_tasks, count * len(sorts) // (2 * stretch)))
-    order = ("sort", "code", F.xxhash64("id", "sort"))
-    in_order = coded.repartitionByRange(tasks, *order).sortWithinPartitions(*order)
-    return in_order.mapInPandas(compare, _PAIRS)
-
+            for members in batch["members"]:
+                yield _nearest_within(members.values, k)
+
+    coded = materialize(vectors.mapInArrow(encode, "id string, sort long, code long"))
+    return (
+        with_global_rank(coded, "rank", "sort", "code", F.xxhash64("id", "sort"), "id")
+        .join(vectors, "id")
+        .groupBy(F.expr(f"(rank - 1) * {stretches} div {count}"))
+        .agg(F.sort_array(F.collect_list(F.struct("id", "vector"))).alias("members"))
+        .select("members")
+        .mapInArrow(compare, "id string, neighbour string, distance double")
+    )
 
-def _true_reach(vectors: DataFrame, k: int) -> DataFrame:
-    """For a fixed number of audited vectors, the exact distance to their k-th nearest."""
-    audited = vectors.orderBy(F.xxhash64("id")).limit(AUDITED_VECTORS).toPandas()
 
-    def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            yield _closest(audited, batch, k)
+def _matrix(vectors: pa.Array) -> np.ndarray:
+    return vectors.flatten().to_numpy().reshape(len(vectors), -1)
 
-    exact = _with_places(vectors.mapInPandas(search, _PAIRS), k)
-    return exact.groupBy("id").agg(F.max("distance").alias("reach"))
 
-
-def _closest(seekers: pd.DataFrame, others: pd.DataFrame, k: int) -> pd.DataFrame:
-    """Each seeker's nearest among `others`: one more than `k` is taken, then itself left out."""
-    a, b = np.stack(seekers["vector"]), np.stack(others["vector"])
-    taken = min(k + 1, len(b))
+def _nearest_within(members: pa.StructArray, k: int) -> pa.RecordBatch:
+    ids, points = members.field("id"), _matrix(members.field("vector"))
+    taken = min(k, len(ids) - 1)
     # Between vectors of equal norm, the largest dot products are the smallest distances.
-    other = np.argpartition(-(a @ b.T), taken - 1, axis=1)[:, :taken].ravel()
-    seeker = np.repeat(np.arange(len(a)), taken)
-    pairs = pd.DataFrame(
-        {
-            "id": seekers["id"].to_numpy()[seeker],
-            "neighbour": others["id"].to_numpy()[other],
-            "distance": np.linalg.norm(a[seeker] - b[other], axis=1),
-        }
+    unlikeness = -(points @ points.T)
+    np.fill_diagonal(unlikeness, np.inf)
+    other = np.argpartition(unlikeness, taken, axis=1)[:, :taken].ravel()
+    seeker = np.repeat(np.arange(len(ids)), taken)
+    distance = np.linalg.norm(points[seeker] - points[other], axis=1)
+    return pa.record_batch(
+        {"id": ids.take(seeker), "neighbour": ids.take(other), "distance": distance}
     )
-    return pairs[pairs["id"] != pairs["neighbour"]]
-
 
-def _nearest(pairs: DataFrame, k: int) -> DataFrame:
-    repeats = pairs.repartition("id").groupBy("id", "neighbour")
-    once = repeats.agg(F.min("distance").alias("distance"))
-    return _with_places(once, k)
 
-
-def _with_places(pairs: DataFrame, k: int) -> DataFrame:
+def _closest(pairs: DataFrame, k: int) -> DataFrame:
+    """Each id's `k` nearest distinct neighbours among `pairs`, with their `place`."""
     place = F.row_number().over(Window.partitionBy("id").orderBy("distance", "neighbour"))
-    placed = pairs.select("id", place.alias("place"), "neighbour", "distance")
-    return placed.where(F.col("place") <= k)
+    return (
+        pairs.repartition("id")
+        .groupBy("id", "neighbour")
+        .agg(F.min("distance").alias("distance"))
+        .select("id", place.alias("place"), "neighbour", "distance")
+        .where(F.col("place") <= k)
+    )

@@ -5,55 +5,68 @@ Sizes are measured in each symbol's own typical move, so one model serves all sy
 whose heavy tail lets a lone spike pass without a change of regime. A move of 0 counts as unknown:
 it speaks of a stalled feed or a coarse price, and would otherwise claim a state for itself.
 
-Training is Baum-Welch. Histories are packed into pages of bounded size, tasks run the
-forward-backward pass on many pages at once, and Spark adds up the expected counts. Training takes
-each page as a sequence of its own; for labelling, the page before stands in for earlier history.
+Training is Baum-Welch on each symbol's whole history. A tick is a 2 x 2 matrix that carries the
+state probabilities one step on, and a stretch of ticks is the product of theirs. So the segments of
+a long history are each reduced to one matrix, from which follows what every segment is to start and
+end with; where a history is cut has no effect on the model or the labels.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
-import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickwright.distributed.skew import broadcast_if_small
-from tickwright.operators.history import tick_pages
-from tickwright.sources.scratch import materialize
+from tickwright.distributed.segments import Segments
+from tickwright.operators.history import segmented_ticks
+from tickwright.sources.scratch import materialize, stage
 
 REGIMES = ("calm", "turbulent")
-PAGE_TICKS = 128
 DEGREES_OF_FREEDOM = 6
-MAX_ITERATIONS = 30
-# Training ends when the log-likelihood per move gains less than this.
+MAX_ITERATIONS = 500
+# Training has converged when the log-likelihood per move gains less than this.
 TOLERANCE = 1e-4
+# A size outside this range of typical moves says no more about the regime than one at its edge;
+# otherwise wrong prices would claim a state for themselves.
+SIZE_RANGE = (0.25, 8.0)
 
-# Sizes are held to this range of typical moves, so that wrong prices cannot claim a state.
-_SIZE_RANGE = (0.25, 8.0)
 _STATISTICS = ("stays", "leaves", "moves", "squares", "log_likelihood")
+_TICKS_AT_ONCE = 2**16
+# Places beyond these depend on the order in which terms were multiplied and added.
+_PROBABILITY_PLACES = 6
 
 
-def move_pages(writes: DataFrame, page_ticks: int = PAGE_TICKS) -> DataFrame:
-    """`tick_pages` with the `sizes` of their moves, NaN if unknown, and the length `lead_in`."""
-    pages = materialize(tick_pages(writes, page_ticks, "pct_change"))
-    typical = (
-        pages.select("symbol", "starts_at", F.inline("ticks"))
-        .where((F.col("ts") >= F.col("starts_at")) & (F.col("pct_change") != 0))
-        .groupBy("symbol")
-        .agg(F.exp(F.avg(F.log(F.abs("pct_change")))).alias("typical"))
-    )
+@dataclass(frozen=True, eq=False)
+class MoveSeries:
+    """One row per symbol and segment, with its `ticks` and the symbol's `typical` move."""
 
-    def size(move: Column) -> Column:
-        return F.when(move != 0, F.abs(move) / F.col("typical")).otherwise(float("nan"))
+    rows: DataFrame
+    segments: Segments
 
-    sizes = F.transform("ticks.pct_change", size)
-    lead_in = F.size(F.filter("ticks.ts", lambda ts: ts < F.col("starts_at")))
-    return pages.join(broadcast_if_small(typical), "symbol", "left").select(
-        "symbol", "ticks", sizes.alias("sizes"), lead_in.alias("lead_in")
-    )
+    @classmethod
+    def of(cls, writes: DataFrame) -> MoveSeries:
+        """Stage the ticks in force once, for all passes of training and labelling."""
+        segments = Segments.by_time(writes)
+        log_size = F.log(F.abs("pct_change")).cast("decimal(20,14)")
+        rows = stage(
+            segmented_ticks(writes, segments)
+            .groupBy(*segments.partition)
+            .agg(
+                F.sort_array(F.collect_list(F.struct("ts", "pct_change"))).alias("ticks"),
+                F.struct(F.sum(log_size).alias("sum"), F.count(log_size).alias("n")).alias("logs"),
+            )
+        )
+        if segments.slots is not None:
+            whole = F.struct(F.sum("logs.sum").alias("sum"), F.sum("logs.n").alias("n"))
+            long = rows.where(segments.is_cut).groupBy("symbol").agg(whole.alias("whole"))
+            rows = rows.join(segments.join_side(materialize(long)), "symbol", "left")
+            rows = rows.withColumn("logs", F.coalesce("whole", "logs"))
+        typical = F.exp(F.try_divide(F.col("logs.sum").cast("double"), F.col("logs.n")))
+        return cls(rows.select(*segments.partition, "ticks", typical.alias("typical")), segments)
 
 
 @dataclass(frozen=True, eq=False)
@@ -62,121 +75,178 @@ class RegimeModel:
 
     scale: np.ndarray
     stays: np.ndarray
+    iterations: int = 0
+    converged: bool = False
 
     @classmethod
-    def fit(cls, pages: DataFrame) -> RegimeModel:
-        """Learn the model from `move_pages`."""
-        own_sizes = F.slice("sizes", F.col("lead_in") + 1, F.size("sizes"))
-        pages = materialize(pages.select(own_sizes.alias("sizes")))
+    def fit(cls, series: MoveSeries, max_iterations: int = MAX_ITERATIONS) -> RegimeModel:
+        """Learn the model; it tells whether training `converged` within `max_iterations`."""
         model = cls(scale=np.array([1.25, 2.5]), stays=np.array([0.99, 0.975]))
         reached = -np.inf
-        for _ in range(MAX_ITERATIONS):
-            stays, leaves, moves, squares, log_likelihood = model._expected_counts(pages)
+        while not model.converged and model.iterations < max_iterations:
+            stays, leaves, moves, squares, log_likelihood = model._expected_counts(series)
             # One extra observation in line with the current model keeps an unused state defined.
             scale = np.sqrt((squares + model.scale**2) / (moves + 1))
             persistence = (stays + model.stays) / (stays + leaves + 1)
             calm_first = np.argsort(scale)
-            model = cls(scale[calm_first], persistence[calm_first])
             previous, reached = reached, log_likelihood.sum() / max(moves.sum(), 1)
-            if reached - previous < TOLERANCE:
-                break
+            model = cls(scale[calm_first], persistence[calm_first], model.iterations + 1)
+            model = replace(model, converged=bool(reached - previous < TOLERANCE))
         return model
 
     @classmethod
     def from_table(cls, table: DataFrame) -> RegimeModel:
         """The model that `to_table` described."""
-        rows = {row["regime"]: row for row in table.collect()}
-        return cls(*(np.array([rows[r][name] for r in REGIMES]) for name in ("scale", "stays")))
+        rows = sorted(table.collect(), key=lambda row: REGIMES.index(row["regime"]))
+        scale, stays = (np.array([row[name] for row in rows]) for name in ("scale", "stays"))
+        return cls(scale, stays, rows[0]["iterations"], rows[0]["converged"])
 
     def to_table(self, spark: SparkSession) -> DataFrame:
-        """One row of parameters per regime."""
-        rows = list(zip(REGIMES, self.scale.tolist(), self.stays.tolist()))
-        return spark.createDataFrame(rows, "regime string, scale double, stays double")
-
-    def label(self, pages: DataFrame) -> DataFrame:
-        """Every tick's probability of turbulence, given the moves up to it, and its `regime`."""
-
-        @F.pandas_udf("array<double>")
-        def turbulence(sizes: pd.Series) -> pd.Series:
-            filtered, _ = self._forward(self._likelihoods(_pad(sizes)))
-            return pd.Series([filtered[: len(page), 1, i] for i, page in enumerate(sizes)])
-
+        """One row of parameters per regime, with how training ended."""
+        rows = pa.table({"regime": REGIMES, "scale": self.scale, "stays": self.stays})
+        ending = {"iterations": F.lit(self.iterations), "converged": F.lit(self.converged)}
+        return spark.createDataFrame(rows).withColumns(ending)
+
+    def label(self, series: MoveSeries) -> DataFrame:
+        """Every tick's probability of turbulence, given all moves up to it, and its `regime`."""
+
+        def filter_states(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for rows in _in_slices(batches):
+                _, steps, lengths = self._steps(rows)
+                states = _advance(_carry(steps, lengths, _states(rows["entry"])), steps)
+                ts, move = rows["ticks"].flatten().flatten()
+                symbols = rows["symbol"].take(np.repeat(np.arange(len(rows)), lengths))
+                turbulence = states[1].round(_PROBABILITY_PLACES)
+                yield pa.record_batch(
+                    {"symbol": symbols, "ts": ts, "pct_change": move, "p_turbulent": turbulence}
+                )
+
+        schema = "symbol string, ts timestamp, pct_change double, p_turbulent double"
         regime = F.when(F.col("p_turbulent") > 0.5, REGIMES[1]).otherwise(REGIMES[0])
-        return (
-            pages.withColumn("p_turbulent", turbulence("sizes"))
-            .select("symbol", "lead_in", F.posexplode(F.arrays_zip("ticks", "p_turbulent")))
-            .where(F.col("pos") >= F.col("lead_in"))
-            .select("symbol", "col.ticks.*", "col.p_turbulent")
-            .withColumn("regime", regime)
-        )
+        labelled = self._with_ends(series).mapInArrow(filter_states, schema)
+        return labelled.withColumn("regime", regime)
 
     @property
-    def _transitions(self) -> np.ndarray:
-        return np.where(np.eye(2), self.stays[:, None], 1 - self.stays[:, None])
+    def _long_run_turbulence(self) -> float:
+        return float((1 - self.stays[0]) / (2 - self.stays.sum()))
 
     def _closeness(self, sizes: np.ndarray) -> np.ndarray:
-        """The base of the t density by tick, state and page: near 1 for small moves, then less."""
-        return 1 / (1 + np.square(sizes[:, None] / self.scale[:, None]) / DEGREES_OF_FREEDOM)
-
-    def _likelihoods(self, sizes: np.ndarray) -> np.ndarray:
-        """The density of each size in each state, up to a constant; 1 where it is unknown."""
+        """The base of the t density by state and tick: near 1 for small moves, then less."""
+        return 1 / (1 + np.square(sizes / self.scale[:, None]) / DEGREES_OF_FREEDOM)
+
+    def _steps(self, rows: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The sizes of some rows' moves, their matrices (from, to, tick), and each row's ticks."""
+        lengths, moves = np.asarray(rows["moves"].value_lengths()), rows["moves"].flatten()
+        sizes = np.abs(np.asarray(moves)) / np.repeat(np.asarray(rows["typical"]), lengths)
+        sizes = np.where(sizes > 0, sizes.clip(*SIZE_RANGE), np.nan)
         density = self._closeness(sizes) ** ((DEGREES_OF_FREEDOM + 1) / 2) / self.scale[:, None]
-        return np.where(np.isnan(density), 1.0, density)
-
-    def _forward(self, likelihoods: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The state probabilities given the past, and how likely each move was beforehand."""
-        filtered, evidence = np.empty_like(likelihoods), np.empty_like(likelihoods[:, :1])
-        step = self._transitions.T
-        expected = (1 - self.stays[::-1, None]) / (2 - self.stays.sum())
-        for tick, likelihood in enumerate(likelihoods):
-            joint = expected * likelihood
-            evidence[tick] = joint.sum(axis=0)
-            filtered[tick] = joint / evidence[tick]
-            expected = step @ filtered[tick]
-        return filtered, evidence
-
-    def _expected_counts(self, pages: DataFrame) -> np.ndarray:
-        """The `_STATISTICS` summed over all pages, with one column per state."""
-
-        def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            return map(self._count_batch, batches)
+        transitions = np.where(np.eye(2), self.stays[:, None], 1 - self.stays[:, None])
+        return sizes, transitions[..., None] * np.nan_to_num(density, nan=1.0), lengths
+
+    def _with_ends(self, series: MoveSeries) -> DataFrame:
+        """Add what the earlier segments say about turbulence at `entry`, and the later at `exit`."""
+        segments, rows = series.segments, series.rows.withColumn("moves", F.col("ticks.pct_change"))
+        unknown = {"entry": self._long_run_turbulence, "exit": 0.5}
+        if segments.slots is None:
+            return rows.withColumns({name: F.lit(value) for name, value in unknown.items()})
+
+        def reduce_segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for part in _in_slices(batches):
+                _, steps, lengths = self._steps(part)
+                whole = _running_products(steps, lengths)[..., np.cumsum(lengths) - 1]
+                matrices = pa.array(list(whole.reshape(4, -1).T))
+                yield part.select(["symbol", "segment"]).append_column("matrix", matrices)
+
+        def link_segments(table: pa.Table) -> pa.Table:
+            table = table.sort_by("segment")
+            steps = np.asarray(table["matrix"].combine_chunks().flatten()).reshape(-1, 2, 2)
+            ends = (_states([unknown[name]]) for name in ("entry", "exit"))
+            entries, exits = _both_ways(steps.transpose(1, 2, 0), np.array([len(table)]), *ends)
+            places = table.select(["symbol", "segment"])
+            return places.append_column("entry", [entries[1]]).append_column("exit", [exits[1]])
+
+        ends = (
+            rows.where(segments.is_cut)
+            .drop("ticks")
+            .mapInArrow(reduce_segments, "symbol string, segment long, matrix array<double>")
+            .groupBy("symbol")
+            .applyInArrow(link_segments, "symbol string, segment long, entry double, exit double")
+        )
+        return rows.join(segments.join_side(ends), ["symbol", "segment"], "left").fillna(unknown)
+
+    def _expected_counts(self, series: MoveSeries) -> np.ndarray:
+        """The `_STATISTICS` summed over all ticks, with one column per state."""
+
+        def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            return map(self._count_rows, _in_slices(batches))
 
         columns = ", ".join(f"{name} double" for name in _STATISTICS)
-        partial = pages.mapInPandas(count, f"state int, {columns}")
+        partial = self._with_ends(series).drop("ticks").mapInArrow(count, f"state long, {columns}")
         totals = np.zeros((len(_STATISTICS), len(REGIMES)))
         for state, *sums in partial.groupBy("state").sum(*_STATISTICS).collect():
             totals[:, state] = sums
         return totals
 
-    def _count_batch(self, pages: pd.DataFrame) -> pd.DataFrame:
-        sizes, transitions = _pad(pages["sizes"]), self._transitions
-        likelihoods = self._likelihoods(sizes)
-        filtered, evidence = self._forward(likelihoods)
-        # How well each state explains the move at a tick together with all later ones.
-        onward = likelihoods / evidence
-        for tick in range(len(sizes) - 2, -1, -1):
-            onward[tick] *= transitions @ onward[tick + 1]
-
-        inside = np.arange(len(sizes))[:, None, None] < pages["sizes"].map(len).to_numpy()
-        steps = transitions * np.einsum("tip,tjp->ij", filtered[:-1], (onward * inside)[1:])
-        states = filtered * onward * evidence / likelihoods * ~np.isnan(sizes[:, None])
+    def _count_rows(self, rows: pa.RecordBatch) -> pa.RecordBatch:
+        sizes, steps, lengths = self._steps(rows)
+        before, after = _both_ways(steps, lengths, _states(rows["entry"]), _states(rows["exit"]))
+        predicted = before[:, None] * steps
+        changes = predicted * after
+        changes /= changes.sum(axis=(0, 1))
+        states, changes = changes.sum(axis=0) * ~np.isnan(sizes), changes.sum(axis=2)
         # Far outliers count for little in the scale of a t distribution.
-        squares = self._closeness(sizes) * (1 + 1 / DEGREES_OF_FREEDOM) * sizes[:, None] ** 2
-        return pd.DataFrame(
+        squares = self._closeness(sizes) * (1 + 1 / DEGREES_OF_FREEDOM) * sizes**2
+        return pa.record_batch(
             {
-                "state": range(len(REGIMES)),
-                "stays": steps.diagonal(),
-                "leaves": steps.sum(axis=1) - steps.diagonal(),
-                "moves": states.sum(axis=(0, 2)),
-                "squares": np.nansum(states * squares, axis=(0, 2)),
-                "log_likelihood": (states * np.log(evidence)).sum(axis=(0, 2)),
+                "state": np.arange(len(REGIMES)),
+                "stays": changes.diagonal(),
+                "leaves": changes.sum(axis=1) - changes.diagonal(),
+                "moves": states.sum(axis=1),
+                "squares": np.nansum(states * squares, axis=1),
+                "log_likelihood": states @ np.log(predicted.sum(axis=(0, 1))),
             }
         )
 
 
-def _pad(pages: pd.Series) -> np.ndarray:
-    """The pages' sizes, held to their range, as the columns of one matrix filled up with NaN."""
-    matrix = np.full((pages.map(len).max(), len(pages)), np.nan)
-    for column, page in enumerate(pages):
-        matrix[: len(page), column] = page
-    return matrix.clip(*_SIZE_RANGE)
+def _in_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        slices = np.cumsum(batch["moves"].value_lengths()) // _TICKS_AT_ONCE
+        _, starts, counts = np.unique(slices, return_index=True, return_counts=True)
+        yield from map(batch.slice, starts, counts)
+
+
+def _states(turbulence: pa.Array | list[float]) -> np.ndarray:
+    return np.stack([1 - np.asarray(turbulence), np.asarray(turbulence)])
+
+
+def _advance(states: np.ndarray, steps: np.ndarray) -> np.ndarray:
+    moved = (states[:, None] * steps).sum(axis=0)
+    return moved / moved.sum(axis=0)
+
+
+def _running_products(steps: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """Within sequences of the given lengths, the scaled product of each matrix and all before."""
+    depth = np.arange(lengths.sum()) - np.repeat(np.cumsum(lengths) - lengths, lengths)
+    products, reach = steps.copy(), 1
+    while len(ends := np.flatnonzero(depth >= reach)):
+        earlier, later = products.take(ends - reach, axis=2), products.take(ends, axis=2)
+        doubled = earlier[:, :1] * later[:1] + earlier[:, 1:] * later[1:]
+        products[..., ends] = doubled / doubled.sum(axis=(0, 1))
+        reach *= 2
+    return products
+
+
+def _carry(steps: np.ndarray, lengths: np.ndarray, initial: np.ndarray) -> np.ndarray:
+    """The state probabilities before each step, given the `initial` ones of each sequence."""
+    after = _advance(np.repeat(initial, lengths, axis=1), _running_products(steps, lengths))
+    before = np.roll(after, 1, axis=1)
+    before[:, np.cumsum(lengths) - lengths] = initial
+    return before
+
+
+def _both_ways(
+    steps: np.ndarray, lengths: np.ndarray, entries: np.ndarray, exits: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """What the past says about the state before each step, and the future about that after it."""
+    backwards = _carry(steps[..., ::-1].swapaxes(0, 1), lengths[::-1], exits[:, ::-1])
+    return _carry(steps, lengths, entries), backwards[:, ::-1]

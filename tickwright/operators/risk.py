@@ -3,18 +3,17 @@
 from __future__ import annotations
 
 import math
-from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
-from itertools import accumulate
-from typing import NamedTuple
+from functools import reduce
 
-import pandas as pd
-from pyspark.sql import DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickwright.distributed.ordering import values_at_ranks, with_global_rank
 from tickwright.distributed.segments import Segments, highest
-from tickwright.distributed.skew import find_heavy_keys
+from tickwright.distributed.skew import broadcast_if_small
 from tickwright.functions.numeric import (
     PCT_UNITS,
     co_spread,
@@ -24,11 +23,15 @@ from tickwright.functions.numeric import (
     wide,
 )
 from tickwright.operators.history import current_ticks, segmented_ticks
-from tickwright.sources.scratch import materialize
+from tickwright.sources.scratch import materialize, stage
 
 CLIP_DEVIATIONS = 3
+# Up to this many rows of a window, Spark picks the first ones before it shuffles.
+EDGE_MOVES = 1000
 
-_CLIPPED = "symbol string, moves bigint, kept bigint, rounds int, mean_pct double, std_pct double"
+_RESULT = ("symbol", "moves", "kept", "rounds", "mean_pct", "std_pct")
+_CLIPPED = """symbol string, moves bigint, kept bigint, rounds int, mean_pct double, std_pct double,
+    low bigint, high bigint, done boolean"""
 
 
 def risk_ranking(writes: DataFrame, instruments: DataFrame) -> DataFrame:
@@ -67,32 +70,12 @@ def risk_ranking(writes: DataFrame, instruments: DataFrame) -> DataFrame:
     return with_global_rank(risks, "place", F.desc("realised_pct"), F.asc("symbol"))
 
 
-class Moments(NamedTuple):
-    """The exact count, sum and sum of squares of at least two moves, in whole units."""
-
-    size: int
-    total: int
-    squares: int
-
-    def normal_range(self) -> tuple[int, int]:
-        """The least and greatest move that is no outlier, found without any rounding."""
-        reach = math.isqrt(CLIP_DEVIATIONS**2 * self.size * self._spread() // (self.size - 1))
-        return -((reach - self.total) // self.size), (self.total + reach) // self.size
-
-    def mean_and_deviation(self) -> tuple[float, float]:
-        """The mean and sample standard deviation in percent."""
-        variance = self._spread() / (self.size * (self.size - 1))
-        return self.total / (self.size * PCT_UNITS), math.sqrt(variance) / PCT_UNITS
-
-    def _spread(self) -> int:
-        return self.size * self.squares - self.total**2
-
-
-def clipped_volatility(writes: DataFrame) -> DataFrame:
+def clipped_volatility(writes: DataFrame, edge_moves: int = EDGE_MOVES) -> DataFrame:
     """Each symbol's mean move and deviation once outliers have been removed until none is left.
 
-    Equal moves share their fate, so only a histogram is kept. Where that fits a task, all the
-    removals happen there; the few wider ones are clipped by repeated aggregation.
+    Outliers go from the two ends of a symbol's histogram, so a task needs only its sums and the
+    `edge_moves` lowest and highest distinct moves. A symbol that uses up an end is taken up again
+    with what is left of it, so `edge_moves` has no effect on the result.
     """
     histograms = materialize(
         current_ticks(writes)
@@ -100,66 +83,82 @@ def clipped_volatility(writes: DataFrame) -> DataFrame:
         .groupBy("symbol", to_pct_units(F.col("pct_change")).alias("move"))
         .count()
     )
-    too_wide = find_heavy_keys(histograms, ["symbol"])
-    if too_wide is None:
-        return _clip_in_tasks(histograms)
-    narrow = histograms.join(F.broadcast(too_wide), "symbol", "left_anti")
-    broad = materialize(histograms.join(F.broadcast(too_wide), "symbol", "left_semi"))
-    return _clip_in_tasks(narrow).union(_clip_by_aggregation(broad))
+    bins = histograms.withColumns({"moves": F.lit(None).cast("long"), "rounds": F.lit(0)})
+    passes = []
+    while True:
+        passes.append(stage(_ends(bins, edge_moves).mapInArrow(_clip_ends, _CLIPPED)))
+        open_ = passes[-1].where("not done").select("symbol", "moves", "rounds", "low", "high")
+        if open_.isEmpty():
+            return reduce(DataFrame.union, passes).where("done").select(*_RESULT)
+        bins = histograms.join(broadcast_if_small(open_), "symbol")
+        bins = bins.where("move between low and high")
+
+
+def _ends(bins: DataFrame, edge_moves: int) -> DataFrame:
+    """Per symbol, the exact `sums` of its moves' powers 0 to 2, and the bins at both `ends`."""
+    move, count = wide(F.col("move")), F.col("count")
+    sums = F.array(F.sum(count), F.sum(move * count), F.sum(move * move * count))
+    totals = bins.groupBy("symbol", "rounds").agg(
+        F.coalesce(F.max("moves"), F.sum(count)).alias("moves"), sums.alias("sums")
+    )
+    inwards = Window.partitionBy("symbol", "side").orderBy(F.desc(F.col("side") * F.col("move")))
+    return (
+        bins.withColumn("side", F.explode(F.lit([-1, 1])))
+        .withColumn("depth", F.row_number().over(inwards))
+        .where(F.col("depth") <= edge_moves)
+        .groupBy("symbol")
+        .agg(F.collect_list(F.struct("side", "move", "count")).alias("ends"))
+        .join(totals.where(F.col("moves") >= 2), "symbol")
+    )
 
 
-def _clip_in_tasks(histograms: DataFrame) -> DataFrame:
-    def clip(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            rows = batch.itertuples(index=False)
-            yield pd.DataFrame((s, *_clip(m.tolist(), c.tolist())) for s, m, c in rows)
+def _clip_ends(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Clip all symbols of a batch side by side, in whole numbers of any size."""
+    for batch in batches:
+        symbols, rounds = len(batch), np.array(batch["rounds"])
+        sums = np.frompyfunc(int, 1, 1)(np.asarray(batch["sums"].flatten())).reshape(symbols, 3)
+        side, move, count = (field.to_numpy() for field in batch["ends"].flatten().flatten())
+        owner = np.repeat(np.arange(symbols), batch["ends"].value_lengths())
+        terms = count.astype(object)[:, None] * move.astype(object)[:, None] ** np.arange(3)
+        is_kept, has_ends = np.ones(len(move), bool), np.ones(symbols, bool)
+        low, high = _normal_range(sums)
+        while True:
+            is_outside = np.where(side < 0, move < low[owner], move > high[owner])
+            removed = np.flatnonzero(is_kept & is_outside & has_ends[owner])
+            if not len(removed):
+                break
+            is_kept[removed] = False
+            np.subtract.at(sums, owner[removed], terms[removed])
+            changed = np.unique(owner[removed])
+            rounds[changed] += 1
+            left = np.bincount((2 * owner + (side > 0))[is_kept], minlength=2 * symbols)
+            has_ends = left.reshape(symbols, 2).all(axis=1)
+            changed = changed[has_ends[changed]]
+            lower, upper = _normal_range(sums[changed])
+            low[changed], high[changed] = low[changed].clip(lower), high[changed].clip(max=upper)
+        size = sums[:, 0]
+        yield pa.record_batch(
+            {
+                "symbol": batch["symbol"],
+                "moves": batch["moves"],
+                "kept": size.astype(np.int64),
+                "rounds": rounds,
+                "mean_pct": (sums[:, 1] / (size * PCT_UNITS)).astype(float),
+                "std_pct": np.sqrt((_spread(sums) / (size * (size - 1))).astype(float)) / PCT_UNITS,
+                "low": low,
+                "high": high,
+                "done": has_ends,
+            }
+        )
 
-    bins = F.sort_array(F.collect_list(F.struct("move", "count")))
-    return (
-        histograms.groupBy("symbol")
-        .agg(bins.alias("bins"), F.sum("count").alias("moves"))
-        .where(F.col("moves") >= 2)
-        .select("symbol", "bins.move", "bins.count")
-        .mapInPandas(clip, _CLIPPED)
-    )
 
+def _spread(sums: np.ndarray) -> np.ndarray:
+    size, total, squares = sums.T
+    return size * squares - total**2
 
-def _clip(moves: list[int], counts: list[int]) -> tuple[int, int, int, float, float]:
-    """Clip one sorted histogram. The kept moves are always a slice, summed by prefix sums."""
-    prefixes = [
-        list(accumulate((count * move**power for move, count in zip(moves, counts)), initial=0))
-        for power in range(3)
-    ]
-    start, stop, removals = 0, len(moves), 0
-    while True:
-        kept = Moments(*(prefix[stop] - prefix[start] for prefix in prefixes))
-        low, high = kept.normal_range()
-        if low <= moves[start] and moves[stop - 1] <= high:
-            return sum(counts), kept.size, removals, *kept.mean_and_deviation()
-        start, stop = bisect_left(moves, low, start, stop), bisect_right(moves, high, start, stop)
-        removals += 1
-
-
-def _clip_by_aggregation(histograms: DataFrame) -> DataFrame:
-    """Clip the histograms of heavy keys. Each pass fetches one row of sums for each of them."""
-    spark = histograms.sparkSession
-    move = wide(F.col("move"))
-    sums = (F.sum("count"), F.sum(move * F.col("count")), F.sum(move * move * F.col("count")))
-    moves, results, remaining, removals = {}, [], histograms, 0
-    while True:
-        ranges = []
-        totals = remaining.groupBy("symbol").agg(F.min("move"), F.max("move"), *sums)
-        for symbol, least, greatest, *moments in totals.collect():
-            kept = Moments(*map(int, moments))
-            moves.setdefault(symbol, kept.size)
-            low, high = kept.normal_range()
-            if low <= least and greatest <= high:
-                summary = kept.mean_and_deviation()
-                results.append((symbol, moves[symbol], kept.size, removals, *summary))
-            else:
-                ranges.append((symbol, max(low, least), min(high, greatest)))
-        if not ranges:
-            return spark.createDataFrame(results, _CLIPPED)
-        bounds = F.broadcast(spark.createDataFrame(ranges, "symbol string, low long, high long"))
-        remaining = histograms.join(bounds, "symbol").where("move BETWEEN low AND high")
-        removals += 1
+
+def _normal_range(sums: np.ndarray) -> np.ndarray:
+    """The least and the greatest moves that are no outliers, found without any rounding."""
+    size, total, _ = sums.T
+    reach = np.frompyfunc(math.isqrt, 1, 1)(CLIP_DEVIATIONS**2 * size * _spread(sums) // (size - 1))
+    return np.array([-((reach - total) // size), (total + reach) // size], np.int64)

@@ -114,23 +114,32 @@ def similar_patterns(
 
 
 def _overlapping_pairs(watchlists: DataFrame, hours: DataFrame) -> DataFrame:
-    """Symbols of one list that moved at overlapping times of an `hour`, the quieter one first.
+    """The listed pairs, once for each `hour` in which both symbols moved at overlapping times."""
+    activity = hours.groupBy("symbol").agg(F.sum("slots").alias("slots"))
+    pairs = _listed_pairs(watchlists, activity.where(F.col("slots") >= MIN_SHARED_SLOTS))
+    own = salted_join(materialize(pairs), hours, ["symbol"], spread_by=["partner"])
+    partners = hours.select("symbol", "hour", "first", "last").toDF("partner", "hour", "from", "to")
+    return (
+        salted_join(materialize(own), partners, ["partner", "hour"], spread_by=["symbol"])
+        .where((F.col("first") <= F.col("to")) & (F.col("from") <= F.col("last")))
+        .select("symbol", "partner", "hour", "shared_lists")
+    )
+
+
+def _listed_pairs(watchlists: DataFrame, activity: DataFrame) -> DataFrame:
+    """Each pair of active symbols that stand in one list, once, the quieter one first.
 
-    Members that never trade at the same time are never paired. A long list is cut into tiles, so
-    that its comparisons are shared between tasks.
+    A long list is cut into tiles, so that its pairs are shared between tasks.
     """
-    tiles = F.ceil(F.col("list_size") / _MEMBERS_PER_TILE)
-    active = materialize(join_on_symbol(members(watchlists), hours))
+    tiles, own = F.ceil(F.col("list_size") / _MEMBERS_PER_TILE), F.struct("slots", "symbol")
+    active = materialize(join_on_symbol(members(watchlists), activity))
     quiet = active.withColumn("tile", F.pmod(F.xxhash64("symbol"), tiles))
     busy = active.select(
-        *("watchlist_id", "hour", F.struct("slots", "symbol", "first", "last").alias("other")),
-        F.explode(F.sequence(F.lit(0), tiles - 1)).alias("tile"),
+        "watchlist_id", own.alias("other"), F.explode(F.sequence(F.lit(0), tiles - 1)).alias("tile")
     )
-    other = F.col("other")
     return (
-        quiet.join(busy, ["watchlist_id", "hour", "tile"])
-        .where(F.struct("slots", "symbol", "first", "last") < other)
-        .where((F.col("first") <= other["last"]) & (other["first"] <= F.col("last")))
-        .groupBy("symbol", other["symbol"].alias("partner"), "hour")
+        quiet.join(busy, ["watchlist_id", "tile"])
+        .where(own < F.col("other"))
+        .groupBy("symbol", F.col("other.symbol").alias("partner"))
         .agg(F.count("*").alias("shared_lists"))
     )

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tickwright.models import direction, forecast, profiles, regimes, rule_weights
 from tickwright.models.training import first_test_day, save_model
-from tickwright.operators import backtests
+from tickwright.operators import backtests, picks
 from tickwright.sources.inputs import read_input
 from tickwright.sources.scratch import materialize, new_folder
 from tickwright.sources.table import publish
@@ -34,6 +34,12 @@ def ma_parameter_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     return backtests.moving_average_sweep(read_input(spark, data_dir, "ticks"))
 
 
+def ranking_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Follow each watchlist's best-ranked symbol day by day, against holding the whole list."""
+    lists, writes = read_input(spark, data_dir, "watchlists"), read_input(spark, data_dir, "ticks")
+    return picks.follow_daily_picks(lists, writes)
+
+
 def signal_weights_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn what each scoring rule is worth, in place of the hand-set points."""
     return rule_weights.fit_rule_weights(read_input(spark, data_dir, "ticks"))
@@ -84,6 +90,6 @@ def symbol_clusters(spark: SparkSession, data_dir: str, output: str | None = Non
 def volatility_regimes(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Learn hidden calm and turbulent regimes, store the model and label every tick with it."""
     output = output or new_folder(spark, "volatility_regimes")
-    pages = materialize(regimes.move_pages(read_input(spark, data_dir, "ticks")))
-    stored = publish(regimes.RegimeModel.fit(pages).to_table(spark), output, "regime_model")
-    return regimes.RegimeModel.from_table(stored).label(pages)
+    moves = regimes.MoveSeries.of(read_input(spark, data_dir, "ticks"))
+    stored = publish(regimes.RegimeModel.fit(moves).to_table(spark), output, "regime_model")
+    return regimes.RegimeModel.from_table(stored).label(moves)
