@@ -57,11 +57,14 @@ def find_repeats(
         F.sum(F.octet_length("text")), F.percentile_approx("doc_id", shares)
     ).first()
     up_to = [F.col("doc_id") <= last for last in (lasts or [])[:-1]]
-    with workspace(spark, "suffix-index") as folder:
-        index = SuffixIndex.create(spark, folder, size or 0, sampling, shard_bytes)
-        for is_earlier, is_due in pairwise([F.lit(False), *up_to, F.lit(True)]):
-            index.add(corpus.where(is_due & ~is_earlier))
-        return stage(repeated_spans(corpus, index.matches(), sampling))
+    with workspace(spark, "suffix-matches") as scratch:
+        # The levels are released before the excerpts need their room.
+        with workspace(spark, "suffix-index") as folder:
+            index = SuffixIndex.create(spark, folder, size or 0, sampling, shard_bytes)
+            for is_earlier, is_due in pairwise([F.lit(False), *up_to, F.lit(True)]):
+                index.add(corpus.where(is_due & ~is_earlier))
+            matches = stage(index.matches(), scratch)
+        return stage(repeated_spans(corpus, matches, sampling))
 
 
 def repeated_spans(
@@ -113,7 +116,8 @@ def cut_texts(docs: DataFrame, repeats: DataFrame) -> DataFrame:
     """
     docs = one_per_id(docs)
     text, spans = docs["text"], repeats["spans"]
-    kept = _without(F.coalesce(text, F.lit("")), F.coalesce(spans, F.array()), whole_characters=True)
+    removed = F.coalesce(spans, F.array())
+    kept = _without(F.coalesce(text, F.lit("")), removed, whole_characters=True)
     shortened = F.when(text.isNotNull(), kept.cast("string")).alias("text")
     is_all_gone = (spans[0]["start"] == 0) & (spans[0]["end"] == F.octet_length(text))
     return (
