@@ -28,7 +28,8 @@ def test_a_short_text_is_found_within_a_very_long_one(spark):
     shared, own = made_up.prose(rng, 1500), made_up.prose(rng, 500)
     texts = spark.createDataFrame([(f"{own} {shared}", f"{made_up.prose(rng, 80_000)} {shared}")])
     short, long = F.col("short"), F.col("long")
-    estimates = texts.select(sketch(texts._1).alias("short"), sketch(texts._2).alias("long")).select(
+    sketches = texts.select(sketch(texts[0]).alias("short"), sketch(texts[1]).alias("long"))
+    estimates = sketches.select(
         containment(short, long), containment(long, short), resemblance(short, long)
     )
     assert list(estimates.first()) == pytest.approx([0.75, 0.018, 0.018], rel=0.2)

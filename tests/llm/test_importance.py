@@ -26,7 +26,8 @@ def test_weights_are_the_likelihood_ratio_of_the_two_models(spark):
 
     def log_likelihood(text, training):
         counts = Counter(gram for doc_id in training for gram in ngrams(texts[doc_id]))
-        return sum(math.log((counts[gram] + 1) / (counts.total() + buckets)) for gram in ngrams(text))
+        total = counts.total() + buckets
+        return sum(math.log((counts[gram] + 1) / total) for gram in ngrams(text))
 
     for doc_id, text in texts.items():
         expected = log_likelihood(text, [2, 3]) - log_likelihood(text, texts)

@@ -86,7 +86,8 @@ def test_the_language_model_beats_unigrams_on_held_out_documents(spark, data_dir
 def test_toxicity_is_predicted_on_held_out_labels(spark, data_dir, labels):
     rows = by_id(jobs.toxicity_scores(spark, data_dir))
     unseen = [label for label in labels if rows[label["doc_id"]]["held_out"]]
-    assert np.mean([rows[label["doc_id"]]["predicted"] == label["toxic"] for label in unseen]) > 0.95
+    right = [rows[label["doc_id"]]["predicted"] == label["toxic"] for label in unseen]
+    assert np.mean(right) > 0.95
 
 
 def test_the_quality_sample_prefers_good_documents(spark, data_dir, labels):

@@ -19,6 +19,10 @@ def trigrams(text):
     return list(zip(tokens, tokens[1:], tokens[2:]))
 
 
+def quantised(log_probability):
+    return round(log_probability * STEPS_PER_DECADE) / STEPS_PER_DECADE
+
+
 class PlainKneserNey:
     """The same model in dictionaries; `step` is applied to every stored log probability."""
 
@@ -49,7 +53,8 @@ class PlainKneserNey:
 
 def assert_unigram_columns(row, text, plain):
     words = [word for _, _, word in trigrams(text)]
-    assert (row["n_tokens"], row["n_known"]) == (len(words), sum(w in plain.unigrams for w in words))
+    assert row["n_tokens"] == len(words)
+    assert row["n_known"] == sum(word in plain.unigrams for word in words)
     base = math.fsum(math.log10(plain.probability((), word)) for word in words)
     assert row["base_score"] == pytest.approx(base, rel=1e-9)
 
@@ -60,7 +65,7 @@ def test_scores_match_a_plain_model(spark, odd_texts, odd_docs, tmp_path, monkey
     settings_ = Settings(shard_tokens=30_000)
     TrigramModel.train(made_up.documents(spark, training), str(tmp_path), settings_)
     model = TrigramModel(spark, str(tmp_path))
-    plain = PlainKneserNey(training.values(), lambda x: round(x * STEPS_PER_DECADE) / STEPS_PER_DECADE)
+    plain = PlainKneserNey(training.values(), quantised)
     assert model.train_tokens == plain.unigrams.total() > 100_000
     assert model.size_in_bytes < 8 * model.distinct_trigrams
     rows = made_up.by_id(model.score(odd_docs))

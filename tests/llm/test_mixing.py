@@ -54,7 +54,8 @@ def test_draws_fill_each_budget_epoch_by_epoch(docs, corpus):
         times = Counter(row["doc_id"] for row in own)
         counts = [times[n] for n, (of, size) in enumerate(corpus) if of == source and size]
         assert max(counts) - min(counts) <= 1
-    orders = [[r["doc_id"] for r in draws if (r["source"], r["epoch"]) == ("rare", n)] for n in (0, 1)]
+    rare = [row for row in draws if row["source"] == "rare"]
+    orders = [[row["doc_id"] for row in rare if row["epoch"] == epoch] for epoch in (0, 1)]
     assert orders[0] != orders[1] and sorted(orders[0]) == sorted(orders[1])
     again = mix_sources(docs.repartition(5), Target(max_epochs=3.5)).draws.collect()
     assert set(again) == set(draws)

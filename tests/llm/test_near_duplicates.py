@@ -35,7 +35,7 @@ def test_groups_match_brute_force(spark, odd_texts):
         chain.append(made_up.edited(rng, chain[-1], 1))
     counted = [f"w{number}" for number in range(24)]
     more = [
-        # A large group on both sides of the threshold, and a chain whose ends have little in common.
+        # A large group on both sides of the threshold, and a chain whose ends are unlike.
         *(made_up.edited(rng, base, rng.choice([0, 1, 1, 2, 2, 3])) for _ in range(150)),
         *chain,
         # 17 of 20 shingles lie exactly at the threshold; the last 16 lie below it.

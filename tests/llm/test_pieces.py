@@ -37,7 +37,8 @@ def test_strings_of_random_pieces_encode_like_the_library(spark, model, library)
     rng, parts = random.Random(13), [*model.ids, *["  ", "\n", "🦩"] * 1000]
     texts = ["".join(rng.choices(parts, k=rng.randint(0, 30))) for _ in range(3000)]
     rows = spark.createDataFrame([(text,) for text in texts], "text string").coalesce(1)
-    assert rows.select(pieces.encode(rows.text, model)).toArrow()[0].to_pylist() == library.encode(texts)
+    encoded = rows.select(pieces.encode(rows.text, model)).toArrow()[0].to_pylist()
+    assert encoded == library.encode(texts)
 
 
 @settings(database=None, deadline=None, max_examples=500)

@@ -40,7 +40,8 @@ def test_removed_bytes_match_brute_force(odd_docs, odd_texts, odd_repeats):
     assert rows.keys() == odd_texts.keys() and len(expected) > 5
     for doc_id, text in odd_texts.items():
         raw = bytearray((text or "").encode())
-        assert (rows[doc_id]["n_bytes"], rows[doc_id]["spans"]) == (len(raw), expected.get(doc_id, []))
+        assert rows[doc_id]["n_bytes"] == len(raw)
+        assert rows[doc_id]["spans"] == expected.get(doc_id, [])
         for span in reversed(expected.get(doc_id, [])):
             del raw[span["start"] : span["end"]]
         assert rows[doc_id]["kept"] == raw
@@ -95,4 +96,5 @@ def test_a_growing_index_survives_failures_and_hot_seeds(spark, tmp_path, monkey
 
 def test_no_documents_have_no_repeats(no_docs):
     found = repeats.find_repeats(no_docs)
-    assert repeats.cut_bytes(no_docs, found).count() == repeats.cut_texts(no_docs, found).count() == 0
+    assert repeats.cut_bytes(no_docs, found).count() == 0
+    assert repeats.cut_texts(no_docs, found).count() == 0

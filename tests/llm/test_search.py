@@ -35,7 +35,8 @@ def test_fewer_rows_than_asked_for_and_none_at_all(spark):
     rows = spark.createDataFrame([(0, [1.0], "", ""), (1, [-0.01], "", "")], EMBEDDINGS)
     for table, expected in [(rows, [(0, 1, 1, -64), (1, 1, 0, -64)]), (rows.limit(0), [])]:
         vectors = search.quantise(table)
-        assert sorted(search.BitSlicedIndex.build(vectors).search(vectors, 20).collect()) == expected
+        found = search.BitSlicedIndex.build(vectors).search(vectors, 20)
+        assert sorted(found.collect()) == expected
 
 
 VALUES = st.integers(-3, 3) | st.integers(-(2**29), 2**29)
@@ -52,4 +53,5 @@ def test_bitmap_arithmetic_equals_integer_arithmetic(rows, weights, k):
     query, row = bit_slices.top_rows(sums, bit_slices.to_bitmaps(np.ones((3, len(rows)), bool)), k)
     scores = weights @ rows.T
     assert row.tolist() == np.sort(np.argsort(-scores, kind="stable")[:, :k]).ravel().tolist()
-    assert np.array_equal(constants[query] + bit_slices.values_at(sums, query, row), scores[query, row])
+    values = constants[query] + bit_slices.values_at(sums, query, row)
+    assert np.array_equal(values, scores[query, row])

@@ -24,7 +24,8 @@ def test_a_store_gives_back_every_document_and_unpacks_only_those_asked_for(
     library, start = Tokenizer.from_file(file), 0
     for doc_id in sorted(odd_texts):
         ids = [*library.encode(odd_texts[doc_id] or "", add_special_tokens=False).ids, 2]
-        assert list(rows[doc_id].values()) == [doc_id, start, np.array(ids, "<u4").tobytes(), len(ids)]
+        tokens = np.array(ids, "<u4").tobytes()
+        assert list(rows[doc_id].values()) == [doc_id, start, tokens, len(ids)]
         start += len(ids)
 
     # The corruption of the first document's only id is made up for the test.

@@ -48,7 +48,7 @@ def test_without_labels_nothing_is_rejected(spark, odd_docs, odd_texts, no_docs)
 def test_each_language_gets_the_threshold_that_separates_it(spark):
     scores = {"shy": (0.105, 0.305), "loud": (0.695, 0.9), None: (0.1, 0.9)}
     rows = [(lang, pair[toxic], toxic) for lang, pair in scores.items() for toxic in (0, 1)] * 10
-    judged = spark.createDataFrame([*rows, ("rare", 0.9, 0)], "lang string, score double, toxic int")
+    judged = spark.createDataFrame([*rows, ("rare", 0.9, 0)], ["lang", "score", "toxic"])
     expected = {"shy": 0.3, "loud": 0.7, None: 0.5, "rare": 0.5}
     assert dict(toxicity.calibrate(judged).collect()) == expected
 

@@ -1,4 +1,4 @@
-"""The tokenizers library applied to columns of texts, with the same ids at a fraction of the cost."""
+"""The tokenizers library applied to columns of texts, with the same ids at far less cost."""
 
 from __future__ import annotations
 
@@ -59,7 +59,7 @@ class BatchTokenizer:
             yield from (known.get(text) or self._ids(text) for text in part)
 
     def _encode_words(self, words: list[str]) -> dict[str, list[int]]:
-        """Encode plain words in one call and part them at the ids that end a word, if that works."""
+        """Encode plain words in one call, if the ids that end a word tell them apart."""
         if not self._word_ends:
             return {}
         ids = self._ids(" ".join(words))

@@ -22,7 +22,7 @@ def to_flags(bitmaps: np.ndarray) -> np.ndarray:
 
 
 def slice_attributes(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Each attribute's least value, and the slices (attribute, bit, word) of what rows add to it."""
+    """Each attribute's least value, and the slices (attribute, bit, word) of the excess over it."""
     least = rows.min(axis=0)
     excess = np.ascontiguousarray((rows - least).T)
     bits = max(int(excess.max()).bit_length(), 1)

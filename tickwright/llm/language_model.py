@@ -132,7 +132,8 @@ class TrigramModel:
         spark, corpus = docs.sparkSession, texts(docs).select("text")
         with workspace(spark, "word-counts") as scratch:
             partial_counts = corpus.mapInArrow(_count_words, "word long, count long")
-            counts = stage(partial_counts.groupBy("word").agg(F.sum("count").alias("count")), scratch)
+            counts = partial_counts.groupBy("word").agg(F.sum("count").alias("count"))
+            counts = stage(counts, scratch)
             tokens, distinct, frequent = _survey(counts, settings.frequent_words)
             words = store(frequent, f"{folder}/frequent_words").toArrow()
         vocabulary = Vocabulary(words, tokens, distinct, settings.context_tokens)

@@ -49,7 +49,9 @@ def build_shard(trigrams: np.ndarray, unigrams: Unigrams, discount: float) -> np
     bigram_p, root_backoff = _interpolate(
         bigram_root, np.bincount(bigram), unigrams(bigram_word), discount
     )
-    trigram_p, context_backoff = _interpolate(context, trigrams["count"], bigram_p[bigram], discount)
+    trigram_p, context_backoff = _interpolate(
+        context, trigrams["count"], bigram_p[bigram], discount
+    )
     first_bigrams = run_offsets(bigram_root)
     order = np.argsort(context << 32 | bigram)
     ranks = bigram - first_bigrams[root]
@@ -76,7 +78,8 @@ class TrieShard:
         self._plain_ids = int(plain_ids.view("<i8")[0])
         self._pivots, self._totals, self._first_bigrams, self._hashed = map(EliasFano, sections[:4])
         self._bigrams, self._contexts, self._trigrams = map(TrieLevel, sections[4:7])
-        self._root_costs, self._bigram_costs, self._context_costs, self._trigram_costs = sections[7:]
+        self._root_costs, self._bigram_costs = sections[7:9]
+        self._context_costs, self._trigram_costs = sections[9:]
 
     def counts(self, pivots: np.ndarray) -> np.ndarray:
         """How often each pivot was seen in training."""

@@ -93,7 +93,8 @@ def exchange(
         rows = rows.mapInArrow(relay, _PARCELS)
     if divisible:
         return rows.hint("rebalance", "address").sortWithinPartitions("address")
-    empty = spark.range(buckets, numPartitions=1).select("id", "id", F.lit(pack(np.empty(0, dtype))))
+    nothing = F.lit(pack(np.empty(0, dtype)))
+    empty = spark.range(buckets, numPartitions=1).select("id", "id", nothing)
     return rows.union(empty).repartition(buckets, "address").sortWithinPartitions("address")
 
 

@@ -10,7 +10,6 @@ which the search has failed keeps it linear in the length of the text.
 from __future__ import annotations
 
 import math
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
@@ -37,6 +36,8 @@ from tickwright.llm.segment_cache import SegmentCache
 # The character that stands for a space in a model's pieces. Here they hold plain spaces.
 SPACE_MARK = "▁"
 _SLICE_ITEMS = 2**21
+# From Python's escapes for bytes that are no UTF-8 to the replacement character.
+_STRAY_BYTES = dict.fromkeys(range(0xDC80, 0xDD00), 0xFFFD)
 
 
 @dataclass(frozen=True)
@@ -210,16 +211,23 @@ class _Decoder:
         ids = lists.flatten().fill_null(-1).to_numpy()
         offsets = offsets_of(lists.value_lengths().fill_null(0).to_numpy())
         ids = np.where((ids >= 0) & (ids < self._size), ids, self._unknown_id).astype(np.int32)
-        visible = np.append(np.flatnonzero(self._is_visible[ids]), len(ids))
+        is_visible = self._is_visible[ids]
+        visible = np.append(np.flatnonzero(is_visible), len(ids))
         openers = visible[np.searchsorted(visible, offsets[:-1])]
         ids[openers[openers < offsets[1:]]] += self._size
         data, bounds = flat_bytes(self._surfaces.take(ids))
-        spelt = binary_column(data, bounds[offsets])
-        try:
-            return spelt.cast(pa.string())
-        except pa.ArrowInvalid:
-            escaped = (raw.decode(errors="surrogateescape") for raw in spelt.to_pylist())
-            return pa.array([re.sub(r"[\udc80-\udcff]", "�", text) for text in escaped])
+        # Bytes on either side of a control id never form one character.
+        cuts = np.union1d(offsets, np.flatnonzero(~is_visible))
+        data, bounds = flat_bytes(_as_text(binary_column(data, bounds[cuts])))
+        return binary_column(data, bounds[np.searchsorted(cuts, offsets)]).view(pa.string())
+
+
+def _as_text(spelt: pa.Array) -> pa.Array:
+    try:
+        return spelt.cast(pa.string())
+    except pa.ArrowInvalid:
+        escaped = (raw.decode(errors="surrogateescape") for raw in spelt.to_pylist())
+        return pa.array([text.translate(_STRAY_BYTES) for text in escaped])
 
 
 def _separable_byte_pairs(model: PieceModel) -> np.ndarray:

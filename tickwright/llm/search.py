@@ -84,8 +84,9 @@ class BitSlicedIndex:
             .join(spread(packed, "block", self.block_count).hint("merge"), tile)
             .mapInArrow(search_tiles, "query_id long, vec_id long, score long")
         )
-        rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-        return best.select("query_id", rank.alias("rank"), "vec_id", "score").where(f"rank <= {k}")
+        by_score = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+        rank = F.row_number().over(by_score).alias("rank")
+        return best.select("query_id", rank, "vec_id", "score").where(F.col("rank") <= k)
 
 
 def _deal(vectors: DataFrame, name: str, size: int) -> tuple[DataFrame, int]:
@@ -123,7 +124,8 @@ def _search_tile(tile: pa.StructScalar, k: int) -> Iterator[pa.RecordBatch]:
     slices = np.frombuffer(tile["slices"].as_py(), "<u8").reshape(len(least), -1, words)
     inner_products = bit_slices.WeightedSums(least, slices)
     queries = tile["queries"].values
-    all_ids, weights = queries.field("vec_id").to_numpy(), _matrix(queries.field("vector"), len(least))
+    all_ids = queries.field("vec_id").to_numpy()
+    weights = _matrix(queries.field("vector"), len(least))
     step = max(_SLICE_WORDS // words, 1)
     for first in range(0, len(queries), step):
         query_ids = all_ids[first : first + step]
@@ -131,4 +133,6 @@ def _search_tile(tile: pa.StructScalar, k: int) -> Iterator[pa.RecordBatch]:
         eligible = bit_slices.to_bitmaps(vec_ids != query_ids[:, None])
         query, row = bit_slices.top_rows(sums, eligible, k)
         scores = constants[query] + bit_slices.values_at(sums, query, row)
-        yield pa.record_batch({"query_id": query_ids[query], "vec_id": vec_ids[row], "score": scores})
+        yield pa.record_batch(
+            {"query_id": query_ids[query], "vec_id": vec_ids[row], "score": scores}
+        )

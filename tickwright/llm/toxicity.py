@@ -43,7 +43,8 @@ def detect_toxicity(
     labels = labels.where(F.col("toxic").isin(0, 1)).groupBy("doc_id")
     labels = labels.agg(F.max("toxic").cast("int").alias("toxic"))
     scored = stage(score_texts(corpus, train_classifier(corpus, labels, architecture)))
-    calibrated = broadcast_if_small(calibrate(scored.join(labels, "doc_id")).toDF("of", "threshold"))
+    calibrated = calibrate(scored.join(labels, "doc_id"))
+    calibrated = broadcast_if_small(calibrated.withColumnRenamed("lang", "of"))
     threshold = F.coalesce("threshold", F.lit(DEFAULT_THRESHOLD))
     return scored.join(calibrated, F.col("lang").eqNullSafe(F.col("of")), "left").select(
         "doc_id",
