@@ -58,13 +58,13 @@ def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
     model = pieces.PieceModel.load(tokenizer_path(PIECE_MODEL))
     text = F.coalesce("text", F.lit(""))
     # A struct takes the place of the text, so that it can clash with no other column.
-    coded = one_per_id(docs).withColumn("text", pieces.round_trip(text, model).withField("raw", text))
+    coded = pieces.round_trip(text, model).withField("raw", text)
     results = {
         "token_ids": F.col("text.token_ids"),
         "n_tokens": F.size("text.token_ids").cast("long"),
         "round_trips": F.col("text.decoded") == F.col("text.raw"),
     }
-    return coded.withColumns(results).drop("text")
+    return one_per_id(docs).withColumn("text", coded).withColumns(results).drop("text")
 
 
 STAGES = [
