@@ -46,7 +46,8 @@ def scanned_rows(rows) -> int:
     finally:
         conf.set("spark.sql.adaptive.enabled", "true")
     leaves = rows._jdf.queryExecution().executedPlan().collectLeaves()
-    scans = [leaf for leaf in map(leaves.apply, range(leaves.size())) if "parquet" in leaf.nodeName()]
+    leaves = map(leaves.apply, range(leaves.size()))
+    scans = [leaf for leaf in leaves if "parquet" in leaf.nodeName()]
     return sum(scan.longMetric("numOutputRows").value() for scan in scans)
 
 

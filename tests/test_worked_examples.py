@@ -73,7 +73,8 @@ def test_advice_is_set_against_the_last_price_within_a_week(run):
 
 def test_trades_run_from_an_upward_to_a_downward_crossing(run):
     # MACD less its signal line: 0, 0, +0.13, +0.17, -0.17, +0.53, +0.87.
-    assert run("crossover_trades", "entry_ts", ticks=writes_of(A=[10, 10, 12, 11.5, 6, 20, 19])) == [
+    ticks = writes_of(A=[10, 10, 12, 11.5, 6, 20, 19])
+    assert run("crossover_trades", "entry_ts", ticks=ticks) == [
         ("A", at(2), 12, at(4), 6, -6, 6),
         ("A", at(5), 20, None, None, None, 19),
     ]

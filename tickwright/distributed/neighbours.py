@@ -35,7 +35,8 @@ def nearest_neighbours(vectors: DataFrame, k: int, stretch: int = STRETCH) -> Da
     vectors = materialize(vectors.select("id", "vector"))
     near = materialize(_closest(_pairs_in_stretches(vectors, k, stretch), 2 * k))
     near = near.select("id", "neighbour")
-    further = salted_join(near.toDF("id", "via"), near.toDF("via", "far"), ["via"], spread_by=["id"])
+    first_hop, second_hop = near.toDF("id", "via"), near.toDF("via", "far")
+    further = salted_join(first_hop, second_hop, ["via"], spread_by=["id"])
     pairs = materialize(near.union(further.where("id != far").select("id", "far")).distinct())
     others = vectors.toDF("neighbour", "other")
     pairs = salted_join(pairs, others, ["neighbour"], spread_by=["id"]).join(vectors, "id")

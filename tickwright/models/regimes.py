@@ -144,7 +144,7 @@ class RegimeModel:
         return sizes, transitions[..., None] * np.nan_to_num(density, nan=1.0), lengths
 
     def _with_ends(self, series: MoveSeries) -> DataFrame:
-        """Add what the earlier segments say about turbulence at `entry`, and the later at `exit`."""
+        """Add what earlier segments say about turbulence at `entry`, and later ones at `exit`."""
         segments, rows = series.segments, series.rows.withColumn("moves", F.col("ticks.pct_change"))
         unknown = {"entry": self._long_run_turbulence, "exit": 0.5}
         if segments.slots is None:

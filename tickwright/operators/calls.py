@@ -240,7 +240,7 @@ def dispatch(calls: DataFrame, writes: DataFrame, watchlists: DataFrame) -> Data
 
 
 def itemised_results(tools: Toolbox) -> DataFrame:
-    """Every call's result as one row per tick or symbol; `pos` is 0 in the row of a call without."""
+    """Every call's result as one row per tick or symbol; a call with none has one at `pos` 0."""
     tick, advice = ("ts", "price", "pct_change"), ("short_term", "long_term", "confidence", "rsi")
     assessed = ("call_id", "pos", "symbol", F.col("latest_price").alias("price"), *advice)
     quotes = tools.live_prices().withColumn("pos", F.col("error").isNull().cast("int"))

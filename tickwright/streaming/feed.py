@@ -125,7 +125,7 @@ def stream_feed_runs(
     """Track each symbol's runs of ticks and the outages of over a minute between them."""
     output = output or new_folder(spark, "stream_feed_runs")
     writes = stream_input(spark, data_dir, "ticks").select("symbol", "ts")
-    run_steps(writes, update_runs, output, DAILY_RUNS.name, interval)
+    run_steps(writes, update_runs, output, RUN_PIECES.name, interval)
     return read_runs(spark, output)
 
 

@@ -12,7 +12,7 @@ from tickwright.functions.clock import MINUTE_US, shifted, slot_start
 from tickwright.functions.moves import is_anomaly
 from tickwright.operators.calls import with_named_symbol
 from tickwright.operators.history import with_double_prices
-from tickwright.operators.watchlists import join_on_symbol, members
+from tickwright.operators.watchlists import members
 from tickwright.sources.inputs import read_input, stream_input
 from tickwright.sources.scratch import materialize, new_folder
 from tickwright.sources.table import Layout
@@ -84,7 +84,8 @@ def _count_alerts(anomalies: DataFrame, output: str) -> DataFrame:
     """Bring `SYMBOL_ALERTS` up to date by recounting the touched minutes, which are returned."""
     spark, day = anomalies.sparkSession, list(SYMBOL_ALERTS.key)
     totals = SYMBOL_ALERTS.at(spark, output)
-    new = anomalies.withColumns({"size": F.abs("pct_change"), "minute": slot_start("ts", MINUTE_US)})
+    minute = slot_start("ts", MINUTE_US)
+    new = anomalies.withColumns({"size": F.abs("pct_change"), "minute": minute})
     rank = F.struct((-F.col("size")).alias("minus_size"), "ts", "symbol")
     recounted = materialize(
         remember(TICK_ALERTS.at(spark, output), new, "symbol", "minute")
