@@ -9,8 +9,6 @@ from pathlib import Path
 import duckdb
 from pyspark.sql import DataFrame, SparkSession
 
-from tickwright.sources.inputs import SCHEMAS
-
 START = dt.datetime(2026, 3, 2, 14, 30)
 
 
@@ -43,11 +41,9 @@ def run_sql(statement: str, data_dir: str | Path) -> list[dict]:
     """The rows of a DuckDB statement over the tables of a data folder."""
     with duckdb.connect(config={"threads": 2}) as connection:
         connection.execute("SET TimeZone = 'UTC'")
-        for name in SCHEMAS:
-            path = Path(data_dir, f"{name}.parquet")
-            if path.exists():
-                pattern = path / "*.parquet" if path.is_dir() else path
-                connection.read_parquet(str(pattern)).create_view(name)
+        for path in Path(data_dir).glob("*.parquet"):
+            pattern = path / "*.parquet" if path.is_dir() else path
+            connection.read_parquet(str(pattern)).create_view(path.stem)
         result = connection.sql(statement)
         return [dict(zip(result.columns, map(_plain, row))) for row in result.fetchall()]
 

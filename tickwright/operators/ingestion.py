@@ -140,24 +140,27 @@ class Ingestion:
 
     def _upsert(self, layout: Layout, rows: DataFrame) -> Table:
         table = layout.at(rows.sparkSession, self.output)
-        if table.exists() and not self.are_new:
-            rows = _not_yet_stored(table, rows)
-            if rows.isEmpty():
-                return table
-        table.upsert(rows)
+        if self.are_new:
+            table.upsert(rows)
+        else:
+            _upsert_what_is_new(table, rows)
         return table
 
 
-def _not_yet_stored(table: Table, rows: DataFrame) -> DataFrame:
-    """The `rows` whose key the table does not hold from the same delivery or a later one."""
-    layout = table.layout
-    key, rank = list(layout.key), F.struct(F.lit(0), *layout.precedence)
-    stored = table.read(matching=rows.select(*layout.partition_by, *key))
-    return materialize(
-        rows.select(*table.schema.names)
-        .join(stored.select(*key, rank.alias("held")), key, "left")
-        .where(F.col("held").isNull() | (rank > F.col("held")))
-    )
+def _upsert_what_is_new(table: Table, rows: DataFrame) -> None:
+    """Store the `rows` whose key the table does not hold from the same delivery or a later one."""
+    if table.exists():
+        layout = table.layout
+        key, rank = list(layout.key), F.struct(F.lit(0), *layout.precedence)
+        stored = table.read(matching=rows.select(*layout.partition_by, *key))
+        rows = materialize(
+            rows.select(*table.schema.names)
+            .join(stored.select(*key, rank.alias("held")), key, "left")
+            .where(F.col("held").isNull() | (rank > F.col("held")))
+        )
+        if rows.isEmpty():
+            return
+    table.upsert(rows)
 
 
 def ingest_new(batches: DataFrame, output: str) -> None:
@@ -191,7 +194,7 @@ def serve_published(records: DataFrame, output: str) -> Table:
     parsed = decoding.with_tick(records.select("quote_id", "value").toDF("seed_seq", "body"))
     ticks = parsed.where(decoding.why_not_served().isNull()).withColumns(decoding.serving_texts())
     table = SERVING.at(records.sparkSession, output)
-    table.upsert(as_serving_rows(ticks))
+    _upsert_what_is_new(table, as_serving_rows(ticks))
     return table
 
 
