@@ -25,6 +25,8 @@ Producer = Callable[[Iterator[pa.RecordBatch]], Iterator[np.ndarray]]
 # With more buckets than this, parcels would be too small to pay, so they travel in several hops.
 FAN_OUT = 1024
 _BUFFER_BYTES = 2**24
+# A parcel takes more work per byte than ordinary rows do.
+_TASKS_PER_SHUFFLE_PARTITION = 4
 _PARCELS = "address long, lane long, parcel binary"
 
 
@@ -82,20 +84,21 @@ def exchange(
     may instead spread a large one over several tasks.
     """
     spark = source.sparkSession
-    stride = 1
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    tasks, stride = min(buckets, _TASKS_PER_SHUFFLE_PARTITION * partitions), 1
     while stride * FAN_OUT < buckets:
         stride *= FAN_OUT
     rows = source.mapInArrow(partial(_send, produce, stride), _PARCELS)
     while stride > 1:
         stride //= FAN_OUT
         relay = partial(_send, partial(_contents, dtype=dtype), stride)
-        rows = rows.repartition(buckets, "address", "lane").sortWithinPartitions("address")
+        rows = rows.repartition(tasks, "address", "lane").sortWithinPartitions("address")
         rows = rows.mapInArrow(relay, _PARCELS)
     if divisible:
         return rows.hint("rebalance", "address").sortWithinPartitions("address")
     nothing = F.lit(pack(np.empty(0, dtype)))
     empty = spark.range(buckets, numPartitions=1).select("id", "id", nothing)
-    return rows.union(empty).repartition(buckets, "address").sortWithinPartitions("address")
+    return rows.union(empty).repartition(tasks, "address").sortWithinPartitions("address")
 
 
 def receive(
