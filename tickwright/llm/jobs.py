@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickwright.llm import importance, mixing, pieces, repeats, search, token_store
+from tickwright.llm import fingerprints, importance, mixing, pieces, repeats, search, token_store
 from tickwright.llm.corpus import in_fold, read_corpus, with_ids
 from tickwright.llm.language_model import TrigramModel
 from tickwright.llm.minhash import Similarity
@@ -25,6 +25,13 @@ def tokenizer_path(name: str, tokenizer_dir: str | None = None) -> str:
     return os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], name)
 
 
+def document_fingerprints(
+    spark: SparkSession, data_dir: str, fraction: float = fingerprints.FRACTION
+) -> DataFrame:
+    """A sketch of every document that retains the lowest `fraction` of its shingle hashes."""
+    return fingerprints.fingerprint_documents(read_corpus(spark, data_dir), fraction)
+
+
 def nearest_embeddings(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
     """For every twentieth embedding, the `k` others with the highest quantised inner product."""
     vectors = search.quantise(read_corpus(spark, data_dir, "embeddings"))
