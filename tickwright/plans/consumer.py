@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tickwright.operators import calls, decoding, signals, watchlists
 from tickwright.operators.ingestion import (
+    SERVING,
     SUMMARIES,
     Ingestion,
     ingest_new,
@@ -49,8 +50,7 @@ def serving_upsert(spark: SparkSession, data_dir: str, output: str | None = None
     """Merge the delivered records into a serving table that starts from the stored ticks."""
     output = output or new_folder(spark, "serving_upsert")
     writes = read_input(spark, data_dir, "ticks")
-    seed_serving(writes, output)
-    ingestion = _ingestion(spark, data_dir, output)
+    ingestion = _seeded_ingestion(spark, data_dir, output)
     ingestion.quarantine()
     return with_actions(ingestion.serve().read(), writes)
 
@@ -61,8 +61,7 @@ def batches_to_ranking(spark: SparkSession, data_dir: str, output: str | None =
     writes, lists = read_input(spark, data_dir, "ticks"), read_input(spark, data_dir, "watchlists")
     before = materialize(signals.reports(writes))
 
-    seed_serving(writes, output)
-    ingestion = _ingestion(spark, data_dir, output)
+    ingestion = _seeded_ingestion(spark, data_dir, output)
     ingestion.quarantine()
     serving = ingestion.serve()
 
@@ -81,8 +80,7 @@ def batches_to_tool_results(
 ) -> DataFrame:
     """Ingest the deliveries, then answer every tool call from the stored serving table."""
     output = output or new_folder(spark, "batches_to_tool_results")
-    seed_serving(read_input(spark, data_dir, "ticks"), output)
-    ingestion = _ingestion(spark, data_dir, output)
+    ingestion = _seeded_ingestion(spark, data_dir, output)
     ingestion.quarantine()
     serving = ingestion.serve().read()
 
@@ -94,3 +92,10 @@ def batches_to_tool_results(
 
 def _ingestion(spark: SparkSession, data_dir: str, output: str) -> Ingestion:
     return Ingestion(read_input(spark, data_dir, "stream_batches"), output)
+
+
+def _seeded_ingestion(spark: SparkSession, data_dir: str, output: str) -> Ingestion:
+    """An ingestion into a serving table that starts from the stored ticks."""
+    is_first_run = not SERVING.at(spark, output).exists()
+    seed_serving(read_input(spark, data_dir, "ticks"), output)
+    return Ingestion(read_input(spark, data_dir, "stream_batches"), output, are_new=is_first_run)
