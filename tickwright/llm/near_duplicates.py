@@ -57,15 +57,15 @@ def near_duplicate_groups(
         pivots = keep(_pivots(members))
         schema = "doc_id long, signature binary, shingles binary"
         sets = keep(with_ids(corpus, pivots).mapInArrow(partial(_full_sets, similarity), schema))
-        stars = keep(_links_to_pivots(pivots, sets, similarity))
-        tiles = _tiles(_unsettled(members, stars, keep), block_shingles, keep)
+        classes = keep(_classes(pivots, sets, similarity))
+        tiles = _tiles(keep(_unsettled(members, classes)), block_shingles, keep)
+        stars = classes.select("doc_id", "class").toDF("one", "other")
         links = stars.union(_links_in_tiles(tiles, sets, similarity))
         components = connected_components(_contracted(links), "one", "other")
         grouped = sketches.join(components.toDF("original", "component"), "original", "left")
         least = F.when(F.col("n_shingles") > 0, F.coalesce("component", "original"))
-        grouped = stage(
-            grouped.select("doc_id", "n_shingles", F.coalesce(least, "doc_id").alias("component_id"))
-        )
+        least = F.coalesce(least, "doc_id").alias("component_id")
+        grouped = stage(grouped.select("doc_id", "n_shingles", least))
     return grouped.withColumn("kept", F.col("doc_id") == F.col("component_id"))
 
 
@@ -89,7 +89,8 @@ def _with_totals(rows: DataFrame, key: str, **totals: Column) -> DataFrame:
 def _sketch(similarity: Similarity, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for chunk in chunks(batches, _CHUNK_BYTES):
         shingles, offsets = minhash.shingle_sets(chunk["text"], similarity.shingle_words)
-        keys = minhash.band_keys(minhash.signatures(shingles, offsets, similarity.hashes), similarity)
+        rows = minhash.signatures(shingles, offsets, similarity.hashes)
+        keys = minhash.band_keys(rows, similarity)
         yield pa.record_batch(
             {
                 "doc_id": chunk["doc_id"],
@@ -119,7 +120,7 @@ def _bucket_members(sketches: DataFrame) -> DataFrame:
     """A row per document and shared `bucket`; `reach` sums the sizes of a document's buckets."""
     members = sketches.select("doc_id", "n_shingles", F.explode("buckets").alias("bucket"))
     shared = _with_totals(members, "bucket", size=F.count("*")).where("size > 1")
-    return shared.withColumn("reach", F.sum("size").over(Window.partitionBy("doc_id")))
+    return shared.withColumn("reach", F.sum("size").over(Window.partitionBy("doc_id"))).drop("size")
 
 
 def _pivots(members: DataFrame) -> DataFrame:
@@ -127,7 +128,9 @@ def _pivots(members: DataFrame) -> DataFrame:
     return led.groupBy("doc_id").agg(F.max("leader")["doc_id"].alias("pivot"))
 
 
-def _links_to_pivots(pivots: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
+def _classes(pivots: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
+    """Add each document's `class`: its pivot if the two are linked, and otherwise itself."""
+
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for pairs in chunks(batches, _CHUNK_BYTES, "shingles"):
             signature, shingles = (
@@ -136,42 +139,41 @@ def _links_to_pivots(pivots: DataFrame, sets: DataFrame, similarity: Similarity)
             )
             rows = np.arange(len(pairs))
             linked = Verifier(signature, shingles, similarity).linked_pairs(rows, rows + len(rows))
-            yield pairs.select(["doc_id", "pivot"]).take(linked).rename_columns(["one", "other"])
+            classes = np.array(pairs["doc_id"])
+            classes[linked] = pairs["pivot"].take(linked)
+            yield pairs.select(["doc_id", "pivot"]).append_column("class", pa.array(classes))
 
     return (
         pivots.where("doc_id != pivot")
         .join(sets, "doc_id")
         .join(sets.toDF("pivot", "pivot_signature", "pivot_shingles"), "pivot")
-        .mapInArrow(verify, _LINKS)
+        .mapInArrow(verify, "doc_id long, pivot long, class long")
+        .union(pivots.where("doc_id = pivot").select("doc_id", "pivot", "doc_id"))
     )
 
 
-def _unsettled(members: DataFrame, stars: DataFrame, keep: Keep) -> DataFrame:
-    """The members, each with its `class`, of the buckets that hold more than one class."""
-    classed = members.join(stars.toDF("doc_id", "pivot"), "doc_id", "left")
-    classed = classed.withColumn("class", F.coalesce("pivot", "doc_id"))
-    mixed = _with_totals(classed, "bucket", is_mixed=F.min("class") != F.max("class"))
-    return keep(mixed.where("is_mixed").select("doc_id", "n_shingles", "class", "bucket", "size"))
+def _unsettled(members: DataFrame, classes: DataFrame) -> DataFrame:
+    """The members, with `pivot` and `class`, of the buckets that hold more than one class."""
+    is_mixed = F.min("class") != F.max("class")
+    classed = _with_totals(members.join(classes, "doc_id"), "bucket", is_mixed=is_mixed)
+    return classed.where("is_mixed").select("doc_id", "n_shingles", "pivot", "class", "bucket")
 
 
 def _tiles(members: DataFrame, block_shingles: int, keep: Keep) -> DataFrame:
     """Send each document to a `tile` for every block that may hold one of its candidates.
 
-    A family is a class that fills a block, or else the documents with the same largest bucket;
-    it is hashed into as many blocks as it needs. A class need not be compared with itself.
+    A family is a class that fills a block, or else the documents with the same pivot; it is
+    hashed into as many blocks as it needs. A class need not be compared with itself.
     """
-    documents = members.groupBy("doc_id", "class", "n_shingles").agg(
-        F.max(F.struct("size", "bucket"))["bucket"].alias("home")
-    )
+    documents = members.drop("bucket").distinct()
     blocks = F.ceil(F.sum(F.col("n_shingles") + _DOCUMENT_WEIGHT) / block_shingles)
     documents = _with_totals(documents, "class", is_class=blocks > 1)
-    name = F.xxhash64("is_class", F.when(F.col("is_class"), F.col("class")).otherwise(F.col("home")))
-    documents = keep(documents.withColumn("name", name))
+    head = F.when(F.col("is_class"), F.col("class")).otherwise(F.col("pivot"))
+    documents = keep(documents.withColumn("name", F.xxhash64("is_class", head)))
     documents = _with_totals(documents, "name", blocks=F.least(blocks, F.count("*")))
     family = F.struct("name", "blocks", "is_class").alias("family")
-    placed = keep(
-        members.select("doc_id", "bucket").join(documents.select("doc_id", "class", family), "doc_id")
-    )
+    placed = members.select("doc_id", "class", "bucket")
+    placed = keep(placed.join(documents.select("doc_id", family), "doc_id"))
     own = F.xxhash64("family.name", F.pmod(F.xxhash64("doc_id"), F.col("family.blocks")))
     other = F.xxhash64("met.name", "block")
     return (
