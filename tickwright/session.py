@@ -23,6 +23,8 @@ TUNING_DEFAULTS = {
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     # The JVM only interprets longer generated methods, such as the one that types a record.
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Executors and their Python workers both keep the memory that their largest batch took.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
     # Unlike the legacy default, this type has Parquet statistics, so time filters skip files.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
