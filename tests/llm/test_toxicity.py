@@ -79,8 +79,7 @@ def test_gradients_match_finite_differences():
         return -np.mean(np.log(np.abs(1 - labels - network.scores(texts))))
 
     table[0] = 0
-    parts = [network.table, network.filters, network.filter_biases, network.weights, network.bias]
-    for part, gradient in zip(parts, [table, *dense]):
+    for part, gradient in zip(network.parameters, [table, *dense]):
         before = loss()
         part += 1e-3 * gradient
         assert (loss() - before) / 1e-3 == pytest.approx(np.sum(gradient**2), rel=0.05)

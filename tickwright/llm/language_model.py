@@ -34,6 +34,7 @@ from tickwright.sources.files import qualified
 from tickwright.sources.scratch import stage, store, workspace
 
 _CHUNK_BYTES = 2**19
+_COUNTING_BYTES = 2**24
 # The id, and the stand-in hash, of the token that ends a text and is the context of its start.
 _BOUNDARY = 0
 # Unigram scores are summed as whole multiples of this, so the order of the terms does not matter.
@@ -134,7 +135,7 @@ class TrigramModel:
             partial_counts = corpus.mapInArrow(_count_words, "word long, count long")
             counts = partial_counts.groupBy("word").agg(F.sum("count").alias("count"))
             counts = stage(counts, scratch)
-            tokens, distinct, frequent = _survey(counts, settings.frequent_words)
+            tokens, distinct, frequent = _summarise(counts, settings.frequent_words)
             words = store(frequent, f"{folder}/frequent_words").toArrow()
         vocabulary = Vocabulary(words, tokens, distinct, settings.context_tokens)
         shards = max(math.ceil(tokens / settings.shard_tokens), 1)
@@ -187,12 +188,12 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         np.append(split_on_space(chunk["text"]).hashes(), np.full(len(chunk), _BOUNDARY, np.uint64))
         for chunk in chunks(batches, _CHUNK_BYTES)
     )
-    for hashes in parcels.gathered(tokens):
+    for hashes in parcels.gathered(tokens, _COUNTING_BYTES):
         words, counts = np.unique(hashes.view(np.int64), return_counts=True)
         yield pa.record_batch({"word": words, "count": counts})
 
 
-def _survey(counts: DataFrame, most_words: int) -> tuple[int, int, DataFrame]:
+def _summarise(counts: DataFrame, most_words: int) -> tuple[int, int, DataFrame]:
     """The number of tokens and of distinct ones, and at most `most_words` frequent words."""
     magnitude = F.length(F.bin("count"))
     bands = counts.groupBy(magnitude).agg(F.count("*"), F.sum("count")).collect()

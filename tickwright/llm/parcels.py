@@ -44,17 +44,23 @@ def joined(parts: Iterable[np.ndarray], dtype: np.dtype) -> np.ndarray:
     return np.concatenate(raw).view(dtype)
 
 
-def gathered(parts: Iterable[np.ndarray]) -> Iterator[np.ndarray]:
+def gathered(parts: Iterable[np.ndarray], least_bytes: int = 2**22) -> Iterator[np.ndarray]:
     """Join small arrays of records into ones of a size that is efficient and still bounded."""
     waiting, size = [], 0
+
+    def drained() -> np.ndarray:
+        full = joined(waiting, waiting[0].dtype)
+        waiting.clear()
+        return full
+
     for part in parts:
         waiting.append(part)
         size += part.nbytes
-        if size >= _BUFFER_BYTES:
-            full, waiting, size = joined(waiting, part.dtype), [], 0
-            yield full
+        if size >= least_bytes:
+            size = 0
+            yield drained()
     if size:
-        yield joined(waiting, waiting[0].dtype)
+        yield drained()
 
 
 def pack(content: np.ndarray) -> bytes:
@@ -106,14 +112,14 @@ def receive(
 ) -> Iterator[tuple[int, Iterator[np.ndarray]]]:
     """Each bucket of a task, with its records in portions of bounded size."""
     for bucket, rows in groups(batches, "address"):
-        yield bucket, gathered(_contents(rows, dtype))
+        yield bucket, gathered(_contents(rows, dtype), _BUFFER_BYTES)
 
 
 def _send(
     produce: Producer, stride: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """One parcel per `stride` buckets; as many lanes spread such an address over tasks."""
-    for content in gathered(produce(batches)):
+    for content in gathered(produce(batches), _BUFFER_BYTES):
         addresses = content["bucket"] // stride
         order = np.argsort(addresses.astype(np.min_scalar_type(addresses.max())), kind="stable")
         bounds = run_offsets(addresses[order])

@@ -79,7 +79,12 @@ class TextCnn:
         self.filters = random.standard_normal(self._mask.shape, np.float32) * self._mask / 4
         self.filter_biases = np.zeros(len(widths), np.float32)
         self.weights = np.zeros(len(widths), np.float32)
-        self.bias = np.zeros(1, np.float32)
+        self.bias = np.full(1, np.log(1 / 2), np.float32)
+
+    @property
+    def parameters(self) -> list[np.ndarray]:
+        """The embedding table, followed by the dense weights."""
+        return [self.table, self.filters, self.filter_biases, self.weights, self.bias]
 
     def scores(self, texts: Encoded) -> np.ndarray:
         """The probability of the label 1 for each text."""
@@ -96,7 +101,7 @@ class TextCnn:
         if positives in (0, len(labels)):
             return
         self.table[:, 0] = _evidence(texts, labels, len(self.table))
-        dense = [self.filters, self.filter_biases, self.weights, self.bias]
+        dense = self.parameters[1:]
         means, squares = ([np.zeros_like(part) for part in dense] for _ in range(2))
         settings = self.architecture
         order = np.random.default_rng(settings.seed).permutation(len(texts))

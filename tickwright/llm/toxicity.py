@@ -64,7 +64,7 @@ def train_classifier(
 ) -> TextCnn:
     """Fit a network to a random sample of whole labelled `texts`, given one label per document.
 
-    The sample has at most `sample_rows` documents and `sample_bytes` bytes, as it is collected.
+    The sample has at most `sample_rows` documents and `sample_bytes` bytes, as one task holds it.
     """
     draw = [F.xxhash64("doc_id", F.lit(architecture.seed)), "doc_id"]
     sizes = corpus.select("doc_id", F.octet_length("text").alias("size"))
@@ -77,13 +77,22 @@ def train_classifier(
         .where(F.col("so_far") <= sample_bytes)
         .select("doc_id", "toxic")
     )
-    sample = corpus.select("doc_id", "text").join(F.broadcast(stage(drawn)), "doc_id").toArrow()
-    examples, answers = [], []
-    for chunk in _without_copies(chunks(sample.sort_by("doc_id").to_batches(), _CHUNK_BYTES)):
-        examples += Encoded.of(chunk["text"], architecture).split()
-        answers += chunk["toxic"].to_pylist()
+
+    def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        examples, answers, fitted = [], [], TextCnn(architecture)
+        for chunk in _without_copies(chunks(batches, _CHUNK_BYTES)):
+            examples += Encoded.of(chunk["text"], architecture).split()
+            answers += chunk["toxic"].to_pylist()
+        fitted.fit(examples, np.array(answers, np.int64))
+        examples.clear()
+        for part in fitted.parameters:
+            yield pa.record_batch({"weights": [part.tobytes()]})
+
+    sample = corpus.select("doc_id", "text").join(F.broadcast(stage(drawn)), "doc_id")
+    trained = sample.repartition(1).sortWithinPartitions("doc_id").mapInArrow(fit, "weights binary")
     network = TextCnn(architecture)
-    network.fit(examples, np.array(answers, np.int64))
+    for part, row in zip(network.parameters, trained.collect()):
+        part.flat = np.frombuffer(row["weights"], part.dtype)
     return network
 
 
