@@ -18,6 +18,7 @@ from tickwright.llm.corpus import one_per_id, read_corpus, with_ids, without_ids
 from tickwright.llm.jobs import PIECE_MODEL, tokenizer_path
 from tickwright.llm.near_duplicates import drop_near_duplicates
 from tickwright.llm.toxicity import detect_toxicity
+from tickwright.session import configure
 from tickwright.sources.scratch import stage, workspace
 
 # A corpus that has just been deduplicated should not repeat a document, so the sources are
@@ -34,17 +35,20 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the first of each group of near duplicates; texts without words all stay."""
+    configure(spark)
     return drop_near_duplicates(docs)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut out what repeats 100 earlier bytes or more; a document that is all repeats goes."""
+    configure(spark)
     shortened = repeats.cut_texts(docs, repeats.find_repeats(docs))
     return shortened.withColumn("n_chars", F.length("text").cast("long"))
 
 
 def level_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents that `MIXTURE` draws; texts without words are never drawn."""
+    configure(spark)
     docs = one_per_id(docs)
     return with_ids(docs, mixing.mix_sources(docs, MIXTURE).draws)
 
@@ -55,6 +59,7 @@ def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
     `round_trips` tells whether decoding them gives the text back. Input columns with one of these
     three names are replaced.
     """
+    configure(spark)
     model = pieces.PieceModel.load(tokenizer_path(PIECE_MODEL))
     text = F.coalesce("text", F.lit(""))
     # A struct takes the place of the text, so that it can clash with no other column.
