@@ -35,7 +35,7 @@ def one_per_id(rows: DataFrame, key: str = "doc_id", greatest: str = "text") ->
     The ids are checked first, so that a table without repeats is not shuffled.
     """
     rows = rows.where(F.col(key).isNotNull())
-    if rows.groupBy(key).count().where("count > 1").count() == 0:
+    if rows.groupBy(key).count().where("count > 1").isEmpty():
         return rows
     whole = F.struct("*")
     winner = F.max_by(whole, F.struct(greatest, F.to_json(whole)))

@@ -65,21 +65,25 @@ class Encoded:
 
 
 class TextCnn:
-    """The network with its weights, which start out random."""
+    """The network. Its weights are views of one vector, `flat`: the `stored` bytes, or random."""
 
-    def __init__(self, architecture: Architecture = Architecture()) -> None:
+    def __init__(self, architecture: Architecture, stored: pa.Buffer | None = None) -> None:
         self.architecture = architecture
-        random, dimensions = np.random.default_rng(architecture.seed), architecture.dimensions
-        self._reach = max(architecture.widths)
+        self._reach, dimensions = max(architecture.widths), architecture.dimensions
         widths = np.repeat(architecture.widths, architecture.filters_per_width)
         # All filters share one matrix, in which the narrower ones end in zeros.
         self._mask = np.arange(self._reach * dimensions) < widths[:, None] * dimensions
-        self.table = random.standard_normal((architecture.table_rows, dimensions), np.float32) / 100
-        self.table[_PADDING] = 0
-        self.filters = random.standard_normal(self._mask.shape, np.float32) * self._mask / 4
-        self.filter_biases = np.zeros(len(widths), np.float32)
-        self.weights = np.zeros(len(widths), np.float32)
-        self.bias = np.full(1, np.log(1 / 2), np.float32)
+        sizes = [architecture.table_rows * dimensions, self._mask.size, len(widths), len(widths), 1]
+        self.flat = np.zeros(sum(sizes), "<f4") if stored is None else np.frombuffer(stored, "<f4")
+        table, filters, *rest = np.split(self.flat, np.cumsum(sizes[:-1]))
+        self.table, self.filters = table.reshape(-1, dimensions), filters.reshape(self._mask.shape)
+        self.filter_biases, self.weights, self.bias = rest
+        if stored is None:
+            random = np.random.default_rng(architecture.seed)
+            random.standard_normal(dtype=np.float32, out=self.flat[: sum(sizes[:2])])
+            self.table /= 100
+            self.table[_PADDING] = 0
+            self.filters *= self._mask / 4
 
     @property
     def parameters(self) -> list[np.ndarray]:

@@ -6,6 +6,7 @@ A score depends on the text alone. The language only decides from which score a
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -13,11 +14,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickwright.distributed.skew import broadcast_if_small
-from tickwright.llm import minhash
+from tickwright.llm import minhash, shared_files
 from tickwright.llm.arrays import chunks
 from tickwright.llm.corpus import texts
 from tickwright.llm.text_cnn import Architecture, Encoded, TextCnn
-from tickwright.sources.scratch import stage
+from tickwright.sources.files import qualified
+from tickwright.sources.scratch import stage, workspace
 
 SAMPLE_ROWS = 20_000
 SAMPLE_BYTES = 2**25
@@ -29,6 +31,14 @@ _CHUNK_BYTES = 2**19
 _COPY_HASHES = 8
 
 
+@dataclass(frozen=True)
+class Classifier:
+    """A trained network: the URI of its weights in shared storage, where tasks map them."""
+
+    uri: str
+    architecture: Architecture = Architecture()
+
+
 def detect_toxicity(
     docs: DataFrame, labels: DataFrame, architecture: Architecture = Architecture()
 ) -> DataFrame:
@@ -42,7 +52,8 @@ def detect_toxicity(
     corpus = texts(docs, "lang")
     labels = labels.where(F.col("toxic").isin(0, 1)).groupBy("doc_id")
     labels = labels.agg(F.max("toxic").cast("int").alias("toxic"))
-    scored = stage(score_texts(corpus, train_classifier(corpus, labels, architecture)))
+    with workspace(docs.sparkSession, "toxicity") as folder:
+        scored = stage(score_texts(corpus, train_classifier(corpus, labels, folder, architecture)))
     calibrated = calibrate(scored.join(labels, "doc_id"))
     calibrated = broadcast_if_small(calibrated.withColumnRenamed("lang", "of"))
     threshold = F.coalesce("threshold", F.lit(DEFAULT_THRESHOLD))
@@ -58,14 +69,18 @@ def detect_toxicity(
 def train_classifier(
     corpus: DataFrame,
     labels: DataFrame,
+    folder: str,
     architecture: Architecture = Architecture(),
     sample_rows: int = SAMPLE_ROWS,
     sample_bytes: int = SAMPLE_BYTES,
-) -> TextCnn:
+) -> Classifier:
     """Fit a network to a random sample of whole labelled `texts`, given one label per document.
 
     The sample has at most `sample_rows` documents and `sample_bytes` bytes, as one task holds it.
+    That task stores the weights in the shared `folder`.
     """
+    spark = corpus.sparkSession
+    uri = f"{qualified(spark, folder)}/weights"
     draw = [F.xxhash64("doc_id", F.lit(architecture.seed)), "doc_id"]
     sizes = corpus.select("doc_id", F.octet_length("text").alias("size"))
     drawn = (
@@ -80,27 +95,28 @@ def train_classifier(
 
     def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         examples, answers, fitted = [], [], TextCnn(architecture)
-        for chunk in _without_copies(chunks(batches, _CHUNK_BYTES)):
+        labelled = (batch.drop_null() for batch in batches)
+        for chunk in _without_copies(chunks(labelled, _CHUNK_BYTES)):
             examples += Encoded.of(chunk["text"], architecture).split()
             answers += chunk["toxic"].to_pylist()
         fitted.fit(examples, np.array(answers, np.int64))
-        examples.clear()
-        for part in fitted.parameters:
-            yield pa.record_batch({"weights": [part.tobytes()]})
+        with shared_files.create(uri) as file:
+            file.write(fitted.flat)
+        yield pa.record_batch({"examples": [len(examples)]})
 
     sample = corpus.select("doc_id", "text").join(F.broadcast(stage(drawn)), "doc_id")
-    trained = sample.repartition(1).sortWithinPartitions("doc_id").mapInArrow(fit, "weights binary")
-    network = TextCnn(architecture)
-    for part, row in zip(network.parameters, trained.collect()):
-        part.flat = np.frombuffer(row["weights"], part.dtype)
-    return network
+    # A row without a label makes the task run even if the sample is empty.
+    sample = sample.union(spark.range(1, numPartitions=1).select("id", F.lit(""), F.lit(None)))
+    sample.repartition(1).sortWithinPartitions("doc_id").mapInArrow(fit, "examples long").collect()
+    return Classifier(uri, architecture)
 
 
-def score_texts(corpus: DataFrame, network: TextCnn) -> DataFrame:
+def score_texts(corpus: DataFrame, classifier: Classifier) -> DataFrame:
     """Replace the non-null `text` of each row by its `score`, from 0 to 1."""
     others = corpus.drop("text", "score").schema
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        network = TextCnn(classifier.architecture, shared_files.contents(classifier.uri))
         for chunk in chunks(batches, _CHUNK_BYTES):
             scores = network.scores(Encoded.of(chunk["text"], network.architecture))
             yield chunk.select(others.names).append_column("score", pa.array(scores))
