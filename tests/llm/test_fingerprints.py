@@ -18,7 +18,8 @@ def test_a_sketch_is_every_shingle_hash_below_the_threshold(odd_docs, odd_texts,
         shingles = {tuple(words[i : i + 5]) for i in range(max(len(words) - 4, bool(words)))}
         hashes = everything[doc_id]["sketch"]
         assert len(hashes) == len(shingles) and hashes == sorted(hashes)
-        assert eighth[doc_id]["sketch"] == [value for value in hashes if value < 2**60]
+        below = [value for value in hashes if value < 2**60]
+        assert eighth[doc_id]["sketch"] == (below or hashes[:1])
     scaled.explain()
     assert "Python" not in capsys.readouterr().out
 
@@ -46,6 +47,29 @@ def test_sketches_of_parts_merge_into_the_sketch_of_the_whole(spark):
     assert sorted(merged) == [(group, value) for group in (1, 2) for value in whole]
 
 
+def test_unrelated_short_texts_do_not_resemble_each_other(spark):
+    one, other = F.col("one"), F.col("other")
+    pairs = spark.range(200).select(
+        sketch(F.format_string("note %d", "id")).alias("one"),
+        sketch(F.format_string("memo %d", "id")).alias("other"),
+    )
+    rows = pairs.select(one, resemblance(one, other), containment(one, one)).collect()
+    assert len({tuple(hashes) for hashes, _, _ in rows}) == 200
+    for hashes, likeness, contained in rows:
+        assert (likeness, contained) == (0, 1 if hashes[0] < 2**60 else None)
+
+
+def test_merging_keeps_a_hash_above_the_threshold_only_if_it_is_the_least(spark):
+    high = 2**61
+    parts = [(1, [high + 1]), (1, [high]), (2, [high]), (2, [3, 5]), (3, [])]
+    rows = spark.createDataFrame(parts, "group int, sketch array<long>")
+    merged = fingerprints.merge_groups(rows, "group").collect()
+    assert sorted(merged) == [(1, high), (2, 3), (2, 5)]
+    paired = rows.groupBy("group").agg(F.min("sketch").alias("a"), F.max("sketch").alias("b"))
+    merged = paired.select("group", merge(F.col("a"), F.col("b"))).collect()
+    assert dict(merged) == {1: [high], 2: [3, 5], 3: []}
+
+
 def test_empty_sketches_and_tables(spark, no_docs):
     empty, full = sketch(F.lit(None).cast("string")), sketch(F.lit("word"), fraction=1)
     measures = [resemblance(empty, empty), resemblance(empty, full), containment(empty, full)]

@@ -3,7 +3,10 @@
 A sketch keeps every shingle hash in the lowest `fraction` of the hash range (Broder, "On the
 resemblance and containment of documents", 1997; known as FracMinHash). Unlike a sketch of fixed
 size it grows with its text, so a short text can be found within a very long one, and the sketch
-of a union of shingle sets is the union of their sketches.
+of a union of shingle sets follows from their sketches.
+
+A text of a few words may have no hash that low. It keeps its least hash instead, or else all such
+texts would share one fingerprint.
 """
 
 from __future__ import annotations
@@ -32,8 +35,8 @@ def fingerprint_documents(
 def sketch(text: Column, fraction: float = FRACTION, shingle_words: int = SHINGLE_WORDS) -> Column:
     """The retained 63-bit hashes of the word shingles of `text`, distinct and ascending.
 
-    Fewer words than a shingle takes are one shingle. A null text, a text without words and a text
-    that happens to retain no hash have the empty sketch.
+    Fewer words than a shingle takes are one shingle. Only a null text and a text without words
+    have the empty sketch.
     """
 
     def shingle_hashes(words: Column) -> Column:
@@ -52,25 +55,33 @@ def sketch(text: Column, fraction: float = FRACTION, shingle_words: int = SHINGL
 
 def rescale(hashes: Column, fraction: float) -> Column:
     """The sketch at a smaller `fraction`; only sketches of one fraction can be compared."""
-    if not 0 < fraction <= 1:
-        raise ValueError("fraction must be above 0 and at most 1")
-    highest = int(fraction * 2**63) - 1
-    return F.filter(hashes, lambda value: value <= highest)
+    threshold = _threshold(fraction)
+
+    def retained(every: Column) -> Column:
+        return _let(F.greatest(threshold, F.array_min(every)), lambda bound: _up_to(every, bound))
 
+    return _let(hashes, retained)
 
-def merge(*sketches: Column) -> Column:
-    """The sketch of all the shingles behind `sketches`."""
-    return F.sort_array(F.array_distinct(F.concat(*sketches)))
 
+def merge(*sketches: Column, fraction: float = FRACTION) -> Column:
+    """The sketch of all the shingles behind `sketches`, which were made with `fraction`."""
+    return F.sort_array(F.array_distinct(rescale(F.concat(*sketches), fraction)))
 
-def merge_groups(sketches: DataFrame, *keys: str) -> DataFrame:
+
+def merge_groups(sketches: DataFrame, *keys: str, fraction: float = FRACTION) -> DataFrame:
     """Merge the column `sketch` by `keys`, as one row per `hash`, since a group may be huge."""
-    return sketches.select(*keys, F.explode("sketch").alias("hash")).distinct()
+    below = F.explode(_up_to(F.col("sketch"), _threshold(fraction))).alias("hash")
+    least = sketches.groupBy(*keys).agg(F.min(F.array_min("sketch")).alias("hash"))
+    return sketches.select(*keys, below).union(least.dropna(subset="hash")).distinct()
+
 
+def containment(part: Column, whole: Column, fraction: float = FRACTION) -> Column:
+    """The estimated share of the shingles of `part` that `whole` has.
 
-def containment(part: Column, whole: Column) -> Column:
-    """The estimated share of the shingles of `part` that `whole` has; null if `part` is empty."""
-    return F.try_divide(F.size(F.array_intersect(part, whole)), F.size(part))
+    It is null if `part` has no hash in the lowest `fraction`, as `whole` tells of no others.
+    """
+    sampled = _up_to(part, _threshold(fraction))
+    return F.try_divide(F.size(F.array_intersect(sampled, whole)), F.size(sampled))
 
 
 def resemblance(one: Column, other: Column) -> Column:
@@ -85,6 +96,16 @@ def as_text(hashes: Column) -> Column:
     return F.concat_ws(":", F.size(hashes), F.array_join(digits, ""))
 
 
+def _threshold(fraction: float) -> Column:
+    if not 0 < fraction <= 1:
+        raise ValueError("fraction must be above 0 and at most 1")
+    return F.lit(int(fraction * 2**63) - 1)
+
+
+def _up_to(hashes: Column, bound: Column) -> Column:
+    return F.filter(hashes, lambda value: value <= bound)
+
+
 def _let(value: Column, body: Callable[[Column], Column]) -> Column:
     """Evaluate `value` once, however often the lambdas in `body` refer to it."""
     return F.transform(F.array(value), body)[0]
