@@ -97,7 +97,7 @@ def test_the_twentieth_batch_reads_about_as_much_as_the_third(
 
 def test_the_stored_reports_do_not_grow_with_the_batches(deliver, tmp_path):
     output, sizes = tmp_path / "output", []
-    for number in range(5):
+    for number in range(40):
         ticks = deliver(range(number, number + 1)).select("symbol", "ts", "seq", "price")
         prices.update_reports(ticks, str(output))
         sizes.append(sum(file.stat().st_size for file in output.rglob("*.parquet")))
