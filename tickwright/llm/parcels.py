@@ -7,7 +7,6 @@ are NumPy structured arrays with a field `bucket`; a field of bytes, if any, com
 
 from __future__ import annotations
 
-import zlib
 from collections.abc import Callable, Iterable, Iterator
 from functools import partial
 from itertools import pairwise
@@ -15,6 +14,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import zstandard
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -88,6 +88,9 @@ def exchange(
 
     Each bucket, even an empty one, reaches exactly one task. If buckets are `divisible`, Spark
     may instead spread a large one over several tasks.
+
+    A task that is run again must give each bucket the same share, since some buckets may have been
+    read already. So if `produce` picks buckets by the order of rows, that order must be fixed.
     """
     spark = source.sparkSession
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -118,7 +121,11 @@ def receive(
 def _send(
     produce: Producer, stride: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """One parcel per `stride` buckets; as many lanes spread such an address over tasks."""
+    """One parcel per `stride` buckets; as many lanes spread such an address over tasks.
+
+    The lane follows from the sending partition, so a repeated task sends every record the same way.
+    """
+    lane = TaskContext.get().partitionId() % stride
     for content in gathered(produce(batches), _BUFFER_BYTES):
         addresses = content["bucket"] // stride
         order = np.argsort(addresses.astype(np.min_scalar_type(addresses.max())), kind="stable")
@@ -127,7 +134,7 @@ def _send(
         yield pa.record_batch(
             {
                 "address": addresses[order[bounds[:-1]]].astype(np.int64),
-                "lane": [zlib.crc32(parcel) % stride for parcel in packed],
+                "lane": np.full(len(packed), lane, np.int64),
                 "parcel": packed,
             }
         )

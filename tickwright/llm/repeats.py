@@ -78,7 +78,8 @@ def repeated_spans(
     buckets = max(math.ceil(matches.count() / bucket_matches), 1)
     sizes = matches.groupBy(F.col("seed") % buckets).count()
     overfull = [bucket for bucket, _ in sizes.where(F.col("count") > 3 * bucket_matches).collect()]
-    places = matches.groupBy("doc_id").agg(F.collect_set("place").alias("places"))
+    # The merge join and the sort fix the order on which it depends what a task knows to be a copy.
+    places = matches.groupBy("doc_id").agg(F.sort_array(F.collect_set("place")).alias("places"))
     excerpts = parcels.exchange(
         texts(docs).join(places.hint("merge"), "doc_id"),
         partial(_cut_excerpts, sampling, buckets, overfull),

@@ -75,8 +75,10 @@ class SuffixIndex:
     def add(self, docs: DataFrame) -> None:
         """Index a batch of documents whose ids are new to the index; it may be empty."""
         uri, sampling = files.qualified(self._spark, self._folder), self.sampling
+        # In a fixed order, a repeated task finds the same matches among its own suffixes.
+        ordered = texts(docs).sortWithinPartitions("doc_id")
         entries = parcels.exchange(
-            texts(docs), partial(_sorted_runs, sampling, self._shards), sampling.entry, self._shards
+            ordered, partial(_sorted_runs, sampling, self._shards), sampling.entry, self._shards
         )
         matches = entries.mapInArrow(partial(_insert, uri, sampling, self.batches), _MATCHES)
         folder = f"{self._folder}/matches/{self.batches:08}/{uuid.uuid4().hex}"
