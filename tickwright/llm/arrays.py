@@ -38,6 +38,12 @@ def list_column(values: np.ndarray | pa.Array, offsets: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)
 
 
+def release_memory() -> None:
+    """Hand freed memory back to the system, which a reused worker would keep between its tasks."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def chunks(
     batches: Iterable[pa.RecordBatch], size: int, column: str = "text"
 ) -> Iterator[pa.RecordBatch]:
@@ -46,6 +52,7 @@ def chunks(
         _, offsets = flat_bytes(batch[column])
         for start, end in pairwise(run_offsets(offsets[:-1] // size)):
             yield batch.slice(start, end - start)
+    release_memory()
 
 
 def groups(
@@ -57,7 +64,8 @@ def groups(
         for batch in batches
         for start, end in pairwise(run_offsets(batch[key].to_numpy()))
     )
-    return groupby(runs, lambda run: run[key][0].as_py())
+    yield from groupby(runs, lambda run: run[key][0].as_py())
+    release_memory()
 
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:

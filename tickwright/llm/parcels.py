@@ -18,7 +18,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickwright.llm.arrays import groups, run_offsets
+from tickwright.llm.arrays import groups, release_memory, run_offsets
 
 Producer = Callable[[Iterator[pa.RecordBatch]], Iterator[np.ndarray]]
 
@@ -138,6 +138,7 @@ def _send(
                 "parcel": packed,
             }
         )
+    release_memory()
 
 
 def _contents(batches: Iterator[pa.RecordBatch], dtype: np.dtype) -> Iterator[np.ndarray]:

@@ -12,7 +12,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import lru_cache
+from functools import lru_cache, partial
 from itertools import pairwise
 
 import ahocorasick
@@ -27,6 +27,7 @@ from tickwright.llm.arrays import (
     flat_bytes,
     list_column,
     offsets_of,
+    release_memory,
     run_offsets,
     windows,
 )
@@ -35,7 +36,8 @@ from tickwright.llm.segment_cache import SegmentCache
 
 # The character that stands for a space in a model's pieces. Here they hold plain spaces.
 SPACE_MARK = "▁"
-_SLICE_ITEMS = 2**21
+_SLICE_ITEMS = 2**19
+_CACHED_PAIRS = 2**17
 # From Python's escapes for bytes that are no UTF-8 to the replacement character.
 _STRAY_BYTES = dict.fromkeys(range(0xDC80, 0xDD00), 0xFFFD)
 
@@ -88,7 +90,7 @@ class Backtracker:
             if len(piece) > 1:
                 self._automaton.add_word(piece)
         self._automaton.make_automaton()
-        self._compatible = lru_cache(2**18)(self._survive_merging)
+        self._compatible = lru_cache(_CACHED_PAIRS)(partial(_survive_merging, model.scores))
 
     def ids(self, text: str) -> list[int]:
         """The ids of `text`, with characters that have no piece spelt in bytes."""
@@ -124,19 +126,20 @@ class Backtracker:
                 position -= len(pieces.pop())
         return pieces[1:]
 
-    def _survive_merging(self, left: str, right: str) -> bool:
-        """Whether merging the characters of both pieces yields both again; `left` may be empty."""
-        score, symbols = self._model.scores.get, list(left + right)
-        gains = [score(one + other, -math.inf) for one, other in pairwise(symbols)]
-        while gains and (best := max(gains)) > -math.inf:
-            at = gains.index(best)
-            symbols[at] += symbols.pop(at + 1)
-            del gains[at]
-            if at > 0:
-                gains[at - 1] = score(symbols[at - 1] + symbols[at], -math.inf)
-            if at < len(gains):
-                gains[at] = score(symbols[at] + symbols[at + 1], -math.inf)
-        return symbols == ([left, right] if left else [right])
+
+def _survive_merging(scores: dict[str, float], left: str, right: str) -> bool:
+    """Whether merging the characters of both pieces yields both again; `left` may be empty."""
+    score, symbols = scores.get, list(left + right)
+    gains = [score(one + other, -math.inf) for one, other in pairwise(symbols)]
+    while gains and (best := max(gains)) > -math.inf:
+        at = gains.index(best)
+        symbols[at] += symbols.pop(at + 1)
+        del gains[at]
+        if at > 0:
+            gains[at - 1] = score(symbols[at - 1] + symbols[at], -math.inf)
+        if at < len(gains):
+            gains[at] = score(symbols[at] + symbols[at + 1], -math.inf)
+    return symbols == ([left, right] if left else [right])
 
 
 def encode_documents(docs: DataFrame, model: PieceModel) -> DataFrame:
@@ -195,6 +198,7 @@ def _encode_columns(model: PieceModel, columns: Iterator[pa.Array]) -> Iterator[
         for part in _slices(column, flat_bytes(column)[1]):
             data, offsets = flat_bytes(part)
             yield list_column(*cache.encode(data, offsets, separable[windows(data, "<u2")]))
+    release_memory()
 
 
 class _Decoder:
