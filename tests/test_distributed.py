@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, at, keyed, records
+from tickwright.distributed import skew
 from tickwright.distributed.components import connected_components
 from tickwright.distributed.neighbours import nearest_neighbours
 from tickwright.distributed.ordering import (
@@ -18,7 +19,7 @@ from tickwright.distributed.ordering import (
     with_previous,
 )
 from tickwright.distributed.segments import SLOT_WIDTH, Reach, Segments, highest, lowest, total
-from tickwright.distributed.skew import salted_join
+from tickwright.distributed.skew import dimension_join, salted_join
 
 
 @pytest.fixture
@@ -96,6 +97,23 @@ def test_salted_join_spreads_heavy_and_null_keys(spark, split_above, shuffled_jo
     assert max(tasks.values()) < len(found) / 4
 
 
+@pytest.mark.parametrize(("bound", "is_salted"), [(1000, False), (10, True)])
+def test_a_dimension_is_broadcast_only_within_the_bound(
+    spark, split_above, shuffled_joins, monkeypatch, capsys, bound, is_salted
+):
+    keys = ["hot"] * 100 + [None, "cold", "unlisted"]
+    rows = spark.createDataFrame(list(enumerate(keys)), "id long, key string")
+    table = spark.createDataFrame([("hot", 1), ("cold", 2), (None, 3)], ["key", "v"])
+    split_above(20)
+    monkeypatch.setattr(skew, "MAX_BROADCAST_BYTES", bound)
+
+    joined = dimension_join(rows, table, ["key"], spread_by=["id"], how="left")
+    joined.explain()
+    plan = capsys.readouterr().out
+    assert ("_salt" in plan) == ("hashpartitioning" in plan) == is_salted
+    assert_same_rows(joined, records(rows.join(table, "key", "left")))
+
+
 @pytest.mark.parametrize("repeats", [0, 500])
 def test_values_at_ranks_are_exact(spark, split_above, rng, repeats):
     spread = [rng.randrange(-(10**9), 10**9) for _ in range(999)]

@@ -52,11 +52,33 @@ def broadcast_if_small(table: DataFrame) -> DataFrame:
     adaptive execution is free to split the partitions of heavy keys.
     """
     table = materialize(table)
+    return F.broadcast(table) if _is_small(table) else table
+
+
+def dimension_join(
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    *,
+    spread_by: Sequence[str],
+    how: str = "inner",
+    weigh: DataFrame | None = None,
+) -> DataFrame:
+    """Inner or left join with a stored `table` of flat columns, which is measured first.
+
+    A small one is broadcast, so `rows` are neither counted nor shuffled. A larger one takes the
+    `salted_join`.
+    """
+    if _is_small(table):
+        return rows.join(F.broadcast(table), list(keys), how)
+    return salted_join(rows, table, keys, spread_by=spread_by, how=how, weigh=weigh)
+
+
+def _is_small(table: DataFrame) -> bool:
     texts = (field.name for field in table.schema if isinstance(field.dataType, StringType))
     fixed = F.lit(8 * (len(table.columns) + 1))
     row_bytes = sum((F.coalesce(F.octet_length(name), F.lit(0)) for name in texts), fixed)
-    size = table.agg(F.sum(row_bytes)).first()[0] or 0
-    return F.broadcast(table) if size <= MAX_BROADCAST_BYTES else table
+    return (table.agg(F.sum(row_bytes)).first()[0] or 0) <= MAX_BROADCAST_BYTES
 
 
 def salted_join(

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickwright.distributed.ordering import with_previous
-from tickwright.distributed.skew import salted_join
+from tickwright.distributed.skew import dimension_join
 from tickwright.functions.clock import MINUTE_US, SECOND_US, format_iso
 from tickwright.functions.moves import is_anomaly
 from tickwright.functions.numeric import (
@@ -34,10 +34,10 @@ _COUNTS = ("sent", "errors", "anomalies")
 
 
 def screen_quotes(quotes: DataFrame, instruments: DataFrame) -> DataFrame:
-    """Each quote once, with its instrument, its `price` and, if it is rejected, the `reason`."""
-    listed = salted_join(
+    """Each quote once, with its `start_price`, its `price` and, if it is rejected, the `reason`."""
+    listed = dimension_join(
         quotes.distinct(),
-        instruments.select("symbol", "name", F.col("start_price").cast("double")),
+        instruments.select("symbol", F.col("start_price").cast("double")),
         ["symbol"],
         spread_by=["quote_id"],
         how="left",
@@ -82,10 +82,12 @@ def with_changes(quotes: DataFrame) -> DataFrame:
     )
 
 
-def full_ticks(ticks: DataFrame, sessions: DataFrame) -> DataFrame:
-    """Complete the ticks with their time fields and their session's source."""
+def full_ticks(ticks: DataFrame, sessions: DataFrame, instruments: DataFrame) -> DataFrame:
+    """Complete the ticks with their session's source, their company's name and the time fields."""
+    sourced = _with_session(ticks, sessions.select("session_id", "source"), "left")
+    names = instruments.select("symbol", "name")
     return (
-        _with_session(ticks, sessions.select("session_id", "source"), "left")
+        dimension_join(sourced, names, ["symbol"], spread_by=["quote_id"], how="left", weigh=ticks)
         .fillna({"source": DEFAULT_SOURCE})
         .withColumns(
             {
@@ -161,7 +163,7 @@ def session_progress(ticks: DataFrame, sessions: DataFrame) -> DataFrame:
 
 
 def _with_session(ticks: DataFrame, sessions: DataFrame, how: str = "inner") -> DataFrame:
-    return salted_join(ticks, sessions, ["session_id"], spread_by=["quote_id"], how=how)
+    return dimension_join(ticks, sessions, ["session_id"], spread_by=["quote_id"], how=how)
 
 
 def _is_sent() -> Column:

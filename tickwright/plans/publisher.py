@@ -28,8 +28,7 @@ def publish_ticks(
     output = output or new_folder(spark, "publish_ticks")
     screened = _screened_quotes(spark, data_dir)
     publish(publishing.rejected(screened), output, "rejected_quotes")
-    sessions = read_input(spark, data_dir, "feed_sessions")
-    ticks = materialize(publishing.full_ticks(_ticks(screened), sessions))
+    ticks = materialize(_completed(_ticks(screened), data_dir))
     RECORDS.at(spark, output).replace(publishing.keyed_records(ticks, shards))
     return ticks
 
@@ -40,7 +39,7 @@ def quotes_to_serving(
     """Store the records that were sent, and backfill the serving table from the stored text."""
     output = output or new_folder(spark, "quotes_to_serving")
     sent = materialize(publishing.sent(_ticks(_screened_quotes(spark, data_dir))))
-    ticks = publishing.full_ticks(sent, read_input(spark, data_dir, "feed_sessions"))
+    ticks = _completed(sent, data_dir)
     records = replace(RECORDS, name="sent_records").at(spark, output)
     records.replace(publishing.keyed_records(ticks, shards))
     return serve_published(records.read(), output).read().select(*SERVING_COLUMNS)
@@ -49,7 +48,7 @@ def quotes_to_serving(
 def session_summary(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Close each publishing session with its duration and counts; store an alert per anomaly."""
     output = output or new_folder(spark, "session_summary")
-    ticks = materialize(_ticks(_screened_quotes(spark, data_dir)).drop("name"))
+    ticks = materialize(_ticks(_screened_quotes(spark, data_dir)))
     sessions = read_input(spark, data_dir, "feed_sessions")
     publish(publishing.session_alerts(ticks, sessions), output, "session_alerts")
     return publish(publishing.session_summaries(ticks, sessions), output, "session_summaries")
@@ -57,7 +56,7 @@ def session_summary(spark: SparkSession, data_dir: str, output: str | None = Non
 
 def session_progress(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each publishing session's running totals after every ten seconds."""
-    ticks = materialize(_ticks(_screened_quotes(spark, data_dir)).drop("name"))
+    ticks = materialize(_ticks(_screened_quotes(spark, data_dir)))
     return publishing.session_progress(ticks, read_input(spark, data_dir, "feed_sessions"))
 
 
@@ -68,3 +67,9 @@ def _screened_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _ticks(screened: DataFrame) -> DataFrame:
     return publishing.with_changes(publishing.accepted(screened))
+
+
+def _completed(ticks: DataFrame, data_dir: str) -> DataFrame:
+    sessions = read_input(ticks.sparkSession, data_dir, "feed_sessions")
+    instruments = read_input(ticks.sparkSession, data_dir, "instruments")
+    return publishing.full_ticks(ticks, sessions, instruments)
