@@ -6,8 +6,9 @@ number of times with the same result. The batch job and the stream share this co
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,7 +19,7 @@ from tickwright.functions.strict_json import Field
 from tickwright.operators import decoding
 from tickwright.session import configure
 from tickwright.sources.inputs import read_input
-from tickwright.sources.scratch import materialize
+from tickwright.sources.scratch import materialize, stage, workspace
 from tickwright.sources.table import Layout, Table
 
 SERVING_COLUMNS = (
@@ -75,16 +76,18 @@ class Ingestion:
     """The steps that store `batches` in the folder `output`. They share one pass of decoding.
 
     A step leaves out the rows that its table holds already, unless the batches `are_new`.
+    `keep` holds the decoded records between the steps.
     """
 
     batches: DataFrame
     output: str
     are_new: bool = False
+    keep: Callable[[DataFrame], DataFrame] = materialize
 
     @cached_property
     def records(self) -> DataFrame:
         """Every delivered record with its verdict and all that the steps store of it."""
-        return materialize(
+        return self.keep(
             decoding.triage(decoding.decode(self.batches))
             .withColumns(
                 {
@@ -171,7 +174,9 @@ def ingest_new(batches: DataFrame, output: str) -> None:
         batches = batches.join(broadcast_if_small(done.select("batch_id")), "batch_id", "left_anti")
         if batches.isEmpty():
             return
-    Ingestion(batches, output, are_new=True).store_all()
+    # From Parquet each step reads only its own columns, so the bodies are read just once.
+    with workspace(batches.sparkSession, "ingestion") as scratch:
+        Ingestion(batches, output, are_new=True, keep=partial(stage, within=scratch)).store_all()
 
 
 def as_serving_rows(ticks: DataFrame) -> DataFrame:
