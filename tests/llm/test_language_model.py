@@ -97,6 +97,27 @@ def test_rare_words_stay_exact_and_split_contexts_still_predict(spark, tmp_path)
     assert rows[0]["score"] > 0.7 * rows[0]["base_score"] > rows[1]["base_score"] > rows[1]["score"]
 
 
+def assert_layouts_score_alike(spark, folder, *layouts):
+    rng = random.Random(6)
+    words, weights = zip(*((f"w{rank}", 1 / rank) for rank in range(1, 1500)))
+    texts = {doc_id: " ".join(rng.choices(words, weights, k=50)) for doc_id in range(120)}
+    training = {doc_id: text for doc_id, text in texts.items() if doc_id % 4 != 0}
+    texts |= {200: "w1 unseen w1 w2 unheard unseen", 201: ""}
+    plain, results = PlainKneserNey(training.values(), quantised), []
+    for number, layout in enumerate(layouts):
+        model = TrigramModel.train(made_up.documents(spark, training), f"{folder}/{number}", layout)
+        results.append(made_up.by_id(model.score(made_up.documents(spark, texts))))
+    assert all(rows == results[0] for rows in results)
+    for doc_id, text in texts.items():
+        score = math.fsum(plain.score(trigram[:2], trigram[2]) for trigram in trigrams(text))
+        assert results[0][doc_id]["score"] == pytest.approx(score)
+
+
+def test_splitting_contexts_changes_no_score(spark, tmp_path):
+    split = Settings(context_tokens=40, shard_tokens=700)
+    assert_layouts_score_alike(spark, tmp_path, Settings(), split)
+
+
 def test_a_model_of_nothing(spark, no_docs, tmp_path):
     model = TrigramModel.train(no_docs, str(tmp_path))
     row = model.score(made_up.documents(spark, {1: "two words"})).first()

@@ -4,6 +4,9 @@ Tokens are the words of a text, with A to Z in lower case, and one end token. Pr
 interpolated Kneser-Ney estimates over add-one unigrams. The model is a folder of `ngram_trie`
 shards, which no machine needs all of: trigrams are shuffled to the shard of their middle word,
 for training and for scoring alike, and their costs are shuffled back and summed by document.
+
+The trigrams of a very frequent middle word are split over several shards. Its bigrams are summed
+in the shard of their last word, which also answers when another shard does not hold one.
 """
 
 from __future__ import annotations
@@ -43,8 +46,12 @@ _BASE_UNIT = 2.0**-34
 _TRIGRAM = [("bucket", "<u4"), ("before", "<i8"), ("pivot", "<i8"), ("word", "<i8")]
 _COUNTED = np.dtype([*_TRIGRAM, ("count", "<i8")])
 _ASKED = np.dtype([*_TRIGRAM, ("doc_id", "<i8")])
+_PAIR = [("bucket", "<u4"), ("pivot", "<i8"), ("word", "<i8")]
+_BIGRAM = np.dtype([*_PAIR, ("origin", "<u4"), ("continuations", "<i8")])
+_SPLIT = np.dtype([("pivot", "<i8"), ("continuations", "<i8"), ("successors", "<i8")])
 _SUMS = ("n_tokens", "n_known", "base_cost", "cost")
-_ANSWER = np.dtype([("bucket", "<u4"), ("doc_id", "<i8"), *((name, "<i8") for name in _SUMS)])
+# An answer of no tokens is a referral: the shard of its `word` has yet to fill in the cost.
+_ANSWER = np.dtype([*_PAIR, ("doc_id", "<i8"), *((name, "<i8") for name in _SUMS)])
 
 
 @dataclass(frozen=True)
@@ -55,8 +62,8 @@ class Settings:
     # At most this many of the most frequent words get short ids, known to every task. The others
     # keep their exact counts and n-grams in the shards, but back off to their mean probability.
     frequent_words: int = 2**20
-    # A word seen more often than this is too rich a context for one task. It is divided by the
-    # hash of the word before it into contexts of about this size, each with bigrams of its own.
+    # A word seen more often than this is too rich a context for one task. Its trigrams are placed
+    # in parts of about this size by the hash of the word before it; this has no effect on scores.
     context_tokens: int = 2**19
     # Training tokens per shard; this has no effect on scores.
     shard_tokens: int = 2**20
@@ -83,14 +90,23 @@ class Vocabulary:
         ids = self._index.get_indexer(hashes.view(np.int64))
         ids = np.where(ids >= 0, ids, (hashes >> 2).view(np.int64) | FIRST_HASHED_ID)
         stream = np.insert(ids, np.append(0, words.offsets), _BOUNDARY)
-        pivot = stream[1:-1].copy()
+        pivot = stream[1:-1]
         before = stream[:-2] * (pivot != _BOUNDARY)
-        rich = np.flatnonzero((pivot != _BOUNDARY) & (pivot <= len(self._parts)))
-        rank = pivot[rich] - 1
-        part = (scramble(before[rich].view(np.uint64)) >> 1).view(np.int64) % self._parts[rank]
-        pivot[rich] = len(self._counts) + offsets_of(self._parts)[rank] + part
         return {"before": before, "pivot": pivot, "word": stream[2:]}, np.diff(words.offsets) + 1
 
+    def is_split(self, pivots: np.ndarray) -> np.ndarray:
+        """Whether the trigrams of each pivot are placed in several parts."""
+        return (pivots != _BOUNDARY) & (pivots <= len(self._parts))
+
+    def places(self, trigrams: dict[str, np.ndarray]) -> np.ndarray:
+        """The key that picks each trigram's shard: its pivot, or its part of a split pivot."""
+        keys = trigrams["pivot"].copy()
+        split = np.flatnonzero(self.is_split(keys))
+        rank, before = keys[split] - 1, trigrams["before"][split]
+        part = (scramble(before.view(np.uint64)) >> 1).view(np.int64) % self._parts[rank]
+        keys[split] = len(self._counts) + offsets_of(self._parts)[rank] + part
+        return keys
+
     def probabilities(self, ids: np.ndarray) -> np.ndarray:
         """The add-one unigram probability of each word."""
         counts = self._counts.take(ids, mode="clip")
@@ -98,7 +114,7 @@ class Vocabulary:
 
     def counts(self, pivots: np.ndarray, shard: TrieShard) -> np.ndarray:
         """The exact training count of the word behind each pivot of `shard`."""
-        counts = self._pivot_counts.take(pivots, mode="clip")
+        counts = self._counts.take(pivots, mode="clip")
         rare = np.flatnonzero(pivots >= FIRST_HASHED_ID)
         counts[rare] = shard.counts(pivots[rare])
         return counts
@@ -107,11 +123,6 @@ class Vocabulary:
     def _index(self) -> pd.Index:
         return pd.Index(self._hashes)
 
-    @cached_property
-    def _pivot_counts(self) -> np.ndarray:
-        rich = self._counts[1 : len(self._parts) + 1]
-        return np.append(self._counts, np.repeat(rich, self._parts))
-
 
 class TrigramModel:
     """A trained model in its shared `folder`."""
@@ -131,29 +142,32 @@ class TrigramModel:
     def train(cls, docs: DataFrame, folder: str, settings: Settings = Settings()) -> TrigramModel:
         """Count every n-gram of `docs` and store the model in `folder`, which must not hold one."""
         spark, corpus = docs.sparkSession, texts(docs).select("text")
-        with workspace(spark, "word-counts") as scratch:
+        with workspace(spark, "ngram-counts") as scratch:
             partial_counts = corpus.mapInArrow(_count_words, "word long, count long")
             counts = partial_counts.groupBy("word").agg(F.sum("count").alias("count"))
             counts = stage(counts, scratch)
             tokens, distinct, frequent = _summarise(counts, settings.frequent_words)
             words = store(frequent, f"{folder}/frequent_words").toArrow()
-        vocabulary = Vocabulary(words, tokens, distinct, settings.context_tokens)
-        shards = max(math.ceil(tokens / settings.shard_tokens), 1)
-        write = partial(_write_shards, qualified(spark, folder), vocabulary, settings.discount)
-        count = partial(_count_trigrams, vocabulary, shards)
-        facts = (
-            parcels.exchange(corpus, count, _COUNTED, shards)
-            .mapInArrow(write, "trigrams long, bytes long")
-            .agg(
-                F.sum("trigrams").alias("trigrams"),
-                F.sum("bytes").alias("bytes"),
-                F.lit(tokens).alias("tokens"),
-                F.lit(distinct).alias("distinct"),
-                F.lit(shards).alias("shards"),
-                F.lit(settings.context_tokens).alias("context_tokens"),
+            vocabulary = Vocabulary(words, tokens, distinct, settings.context_tokens)
+            shards = max(math.ceil(tokens / settings.shard_tokens), 1)
+            uri, drafts = qualified(spark, folder), qualified(spark, scratch)
+            totals = stage(_count_ngrams(corpus, vocabulary, shards, drafts), scratch).toArrow()
+            split = parcels.records(_SPLIT, **{n: totals[n].to_numpy() for n in _SPLIT.names})
+            write = partial(_write_shards, uri, drafts, vocabulary, split, settings.discount)
+            send_back = partial(_send_back, drafts)
+            facts = (
+                parcels.exchange(spark.range(shards), send_back, _BIGRAM, shards)
+                .mapInArrow(write, "trigrams long, bytes long")
+                .agg(
+                    F.sum("trigrams").alias("trigrams"),
+                    F.sum("bytes").alias("bytes"),
+                    F.lit(tokens).alias("tokens"),
+                    F.lit(distinct).alias("distinct"),
+                    F.lit(shards).alias("shards"),
+                    F.lit(settings.context_tokens).alias("context_tokens"),
+                )
             )
-        )
-        store(facts, f"{folder}/facts")
+            store(facts, f"{folder}/facts")
         return cls(spark, folder)
 
     def score(self, docs: DataFrame) -> DataFrame:
@@ -169,9 +183,10 @@ class TrigramModel:
         asked = parcels.exchange(texts(docs), ask, _ASKED, shards, divisible=True)
         answer = partial(_answer, self._uri, vocabulary, shards)
         answers = parcels.exchange(asked, answer, _ANSWER, shards, divisible=True)
+        add_up = partial(_add_up, self._uri, vocabulary)
         score = -F.sum("cost") / STEPS_PER_DECADE
         return (
-            answers.mapInArrow(_add_up, ", ".join(f"{name} long" for name in ("doc_id", *_SUMS)))
+            answers.mapInArrow(add_up, ", ".join(f"{name} long" for name in ("doc_id", *_SUMS)))
             .groupBy("doc_id")
             .agg(
                 F.sum("n_tokens").alias("n_tokens"),
@@ -225,23 +240,117 @@ def _summed(content: np.ndarray, keys: np.ndarray, fields: list[str]) -> np.ndar
     return totals
 
 
+def _pair_keys(pairs: np.ndarray) -> np.ndarray:
+    return chain(scramble(pairs["pivot"].view(np.uint64)), pairs["word"].view(np.uint64))
+
+
+def _group_totals(keys: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """For each value, the sum of all that share its key."""
+    order = np.argsort(keys)
+    bounds = run_offsets(keys[order])
+    totals = np.empty(len(values), values.dtype)
+    totals[order] = np.repeat(sums(values[order], bounds), np.diff(bounds))
+    return totals
+
+
+def _save(uri: str, content: np.ndarray) -> None:
+    with shared_files.create(uri) as file:
+        file.write(parcels.pack(content))
+
+
+def _load(uri: str, dtype: np.dtype) -> np.ndarray:
+    return parcels.unpack(shared_files.contents(uri), dtype)
+
+
+def _open_shard(uri: str, number: int) -> TrieShard:
+    return TrieShard(np.frombuffer(shared_files.contents(f"{uri}/shard-{number}.trie"), np.uint8))
+
+
+def _count_ngrams(corpus: DataFrame, vocabulary: Vocabulary, shards: int, drafts: str) -> DataFrame:
+    """The totals of the split pivots. Computing them leaves each shard's counts in `drafts`."""
+    count = partial(_count_trigrams, vocabulary, shards)
+    trigrams = parcels.exchange(corpus, count, _COUNTED, shards)
+    merge = partial(_merge_trigrams, drafts, vocabulary, shards)
+    add_up = partial(_sum_bigrams, drafts, vocabulary)
+    return (
+        parcels.exchange(trigrams, merge, _BIGRAM, shards)
+        .mapInArrow(add_up, ", ".join(f"{name} long" for name in _SPLIT.names))
+        .groupBy("pivot")
+        .agg(*(F.sum(name).alias(name) for name in ("continuations", "successors")))
+    )
+
+
 def _count_trigrams(
     vocabulary: Vocabulary, shards: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[np.ndarray]:
     for chunk in chunks(batches, _CHUNK_BYTES):
         trigrams, _ = vocabulary.trigrams(chunk["text"])
-        bucket = _bucket(trigrams["pivot"], shards)
+        bucket = _bucket(vocabulary.places(trigrams), shards)
         yield _merged(parcels.records(_COUNTED, **trigrams, bucket=bucket, count=1))
 
 
-def _write_shards(
-    uri: str, vocabulary: Vocabulary, discount: float, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
+def _merge_trigrams(
+    drafts: str, vocabulary: Vocabulary, shards: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[np.ndarray]:
+    """Save each shard's trigrams, and pass on the bigrams that it cannot estimate on its own."""
     for shard, portions in parcels.receive(batches, _COUNTED):
         trigrams = np.empty(0, _COUNTED)
         for portion in portions:
             trigrams = _merged(parcels.joined([trigrams, portion], _COUNTED))
-        data = build_shard(trigrams, vocabulary.probabilities, discount)
+        # Runs of one pivot compress well.
+        trigrams = trigrams.take(np.argsort(trigrams["pivot"]))
+        _save(f"{drafts}/trigrams-{shard}", trigrams)
+        is_shared = vocabulary.is_split(trigrams["pivot"])
+        shared = {name: trigrams[name][is_shared] for name in ("pivot", "word")}
+        bucket = _bucket(shared["word"], shards)
+        bigrams = parcels.records(_BIGRAM, **shared, bucket=bucket, origin=shard, continuations=1)
+        yield _summed(bigrams, _pair_keys(bigrams), ["continuations"])
+
+
+def _sum_bigrams(
+    drafts: str, vocabulary: Vocabulary, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Save the bigrams with their counts over all shards, and total them by split pivot."""
+    for shard, portions in parcels.receive(batches, _BIGRAM):
+        bigrams = parcels.joined(portions, _BIGRAM)
+        # A context lies in one shard only, so no word before a bigram is counted twice.
+        bigrams["continuations"] = _group_totals(_pair_keys(bigrams), bigrams["continuations"])
+        _save(f"{drafts}/bigrams-{shard}", bigrams)
+        split = _split_bigrams(vocabulary, bigrams)
+        totals = parcels.records(
+            _SPLIT, pivot=split["pivot"], continuations=split["continuations"], successors=1
+        )
+        totals = _summed(totals, totals["pivot"], ["continuations", "successors"])
+        yield pa.record_batch({name: totals[name] for name in _SPLIT.names})
+
+
+def _split_bigrams(vocabulary: Vocabulary, bigrams: np.ndarray) -> np.ndarray:
+    """Each bigram of a split pivot, once."""
+    split = bigrams[vocabulary.is_split(bigrams["pivot"])]
+    return _summed(split, _pair_keys(split), [])
+
+
+def _send_back(drafts: str, batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+    for batch in batches:
+        for shard in batch["id"].to_pylist():
+            bigrams = _load(f"{drafts}/bigrams-{shard}", _BIGRAM)
+            bigrams["bucket"] = bigrams["origin"]
+            yield bigrams
+
+
+def _write_shards(
+    uri: str,
+    drafts: str,
+    vocabulary: Vocabulary,
+    split: np.ndarray,
+    discount: float,
+    batches: Iterator[pa.RecordBatch],
+) -> Iterator[pa.RecordBatch]:
+    for shard, portions in parcels.receive(batches, _BIGRAM):
+        trigrams = _load(f"{drafts}/trigrams-{shard}", _COUNTED)
+        for_referrals = _split_bigrams(vocabulary, _load(f"{drafts}/bigrams-{shard}", _BIGRAM))
+        summed = parcels.joined([*portions, for_referrals], _BIGRAM)
+        data = build_shard(trigrams, summed, split, vocabulary.probabilities, discount)
         with shared_files.create(f"{uri}/shard-{shard}.trie") as file:
             file.write(data)
         yield pa.record_batch({"trigrams": [len(trigrams)], "bytes": [len(data)]})
@@ -253,33 +362,57 @@ def _ask(
     for chunk in chunks(batches, _CHUNK_BYTES):
         trigrams, lengths = vocabulary.trigrams(chunk["text"])
         doc_ids = np.repeat(chunk["doc_id"].to_numpy(), lengths)
-        bucket = _bucket(trigrams["pivot"], shards)
+        bucket = _bucket(vocabulary.places(trigrams), shards)
         yield parcels.records(_ASKED, **trigrams, bucket=bucket, doc_id=doc_ids)
 
 
 def _answer(
-    uri: str, vocabulary: Vocabulary, buckets: int, batches: Iterator[pa.RecordBatch]
+    uri: str, vocabulary: Vocabulary, shards: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[np.ndarray]:
     for number, portions in parcels.receive(batches, _ASKED):
-        data = shared_files.contents(f"{uri}/shard-{number}.trie")
-        shard = TrieShard(np.frombuffer(data, np.uint8))
+        shard = _open_shard(uri, number)
         for asked in portions:
             counts = vocabulary.counts(asked["pivot"], shard)
+            costs, unfinished = _local_costs(vocabulary, shard, asked)
             answers = parcels.records(
                 _ANSWER,
                 doc_id=asked["doc_id"],
                 n_tokens=1,
                 n_known=counts > 0,
                 base_cost=np.rint(np.log10(vocabulary.total / (counts + 1)) / _BASE_UNIT),
-                cost=shard.costs(asked, to_costs(vocabulary.probabilities(asked["word"]))),
+                cost=costs,
             )
             answers = _summed(answers, answers["doc_id"], list(_SUMS))
-            answers["bucket"] = _bucket(answers["doc_id"], buckets)
+            answers["bucket"] = _bucket(answers["doc_id"], shards)
             yield answers
+            referrals = {name: unfinished[name] for name in ("doc_id", "pivot", "word")}
+            yield parcels.records(_ANSWER, **referrals, bucket=_bucket(referrals["word"], shards))
 
 
-def _add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for _, portions in parcels.receive(batches, _ANSWER):
+def _local_costs(
+    vocabulary: Vocabulary, shard: TrieShard, asked: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """As much of each cost as the trigram's own shard knows, and the trigrams that cost more."""
+    costs, missed = shard.costs(asked)
+    is_split = vocabulary.is_split(asked["pivot"][missed])
+    unseen = missed[~is_split]
+    unigram_costs = to_costs(vocabulary.probabilities(asked["word"][unseen]))
+    costs[unseen] += shard.bigram_costs(asked[unseen], unigram_costs)
+    return costs, asked[missed[is_split]]
+
+
+def _referred_costs(vocabulary: Vocabulary, shard: TrieShard, referrals: np.ndarray) -> np.ndarray:
+    """What `_local_costs` left out, from the shard of each `word`."""
+    return shard.bigram_costs(referrals, to_costs(vocabulary.probabilities(referrals["word"])))
+
+
+def _add_up(
+    uri: str, vocabulary: Vocabulary, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    for number, portions in parcels.receive(batches, _ANSWER):
+        shard = _open_shard(uri, number)
         for answers in portions:
+            referred = np.flatnonzero(answers["n_tokens"] == 0)
+            answers["cost"][referred] = _referred_costs(vocabulary, shard, answers[referred])
             totals = _summed(answers, answers["doc_id"], list(_SUMS))
             yield pa.record_batch({name: totals[name] for name in ("doc_id", *_SUMS)})

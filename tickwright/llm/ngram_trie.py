@@ -9,6 +9,9 @@ needed for P(word | before, pivot) hangs from one root:
 
 On the last level a word is labelled with its rank among the pivot's successors, a far smaller
 number than its id. A cost is a negative log10 probability in whole steps, stored in one byte.
+
+The contexts of a "split" pivot lie in several shards. Each of those holds only some of the pivot's
+bigrams, but with the probabilities that the whole corpus gives them.
 """
 
 from __future__ import annotations
@@ -32,30 +35,47 @@ def to_costs(probabilities: np.ndarray) -> np.ndarray:
     return np.rint(-STEPS_PER_DECADE * np.log10(probabilities)).astype(np.int64)
 
 
-def build_shard(trigrams: np.ndarray, unigrams: Unigrams, discount: float) -> np.ndarray:
-    """The bytes of a shard, from distinct records with `before`, `pivot`, `word` and `count`."""
-    pivots, root = np.unique(trigrams["pivot"], return_inverse=True)
-    labels = np.stack([trigrams["before"], trigrams["word"]])
+def build_shard(
+    trigrams: np.ndarray, summed: np.ndarray, split: np.ndarray, unigrams: Unigrams, discount: float
+) -> np.ndarray:
+    """The bytes of a shard, from distinct records with `before`, `pivot`, `word` and `count`.
+
+    What these cannot tell comes summed over all shards. `split` has the `continuations` and
+    `successors` of each split `pivot`, and `summed` the `continuations` of a `pivot` and `word`.
+    """
+    own, both = len(trigrams), len(trigrams) + len(summed)
+    pivots, roots = np.unique(
+        np.concatenate([trigrams["pivot"], summed["pivot"], split["pivot"]]), return_inverse=True
+    )
+    root, split_root = roots[:own], roots[both:]
+    words = np.append(trigrams["word"], summed["word"])
+    labels = np.append(trigrams["before"], words)
     is_hashed = labels >= FIRST_HASHED_ID
     plain_ids = labels[~is_hashed].max(initial=0) + 1
     hashed, numbers = np.unique(labels[is_hashed], return_inverse=True)
     labels[is_hashed] = plain_ids + numbers
 
-    context_root, context_label, context = _distinct_nodes(root, labels[0])
-    bigram_root, bigram_label, bigram = _distinct_nodes(root, labels[1])
-    bigram_word = np.empty(len(bigram_root), np.int64)
-    bigram_word[bigram] = trigrams["word"]
+    context_root, context_label, context = _distinct_nodes(root, labels[:own])
+    bigram_root, bigram_label, nodes = _distinct_nodes(roots[:both], labels[own:])
+    bigram, summed_bigram = nodes[:own], nodes[own:]
+    unigram_p = np.empty(len(bigram_root))
+    unigram_p[nodes] = unigrams(words)
     # Kneser-Ney: a bigram counts once for each word that it was seen after.
+    continuations = np.bincount(bigram, minlength=len(bigram_root))
+    continuations[summed_bigram] = summed["continuations"]
+    totals, successors = _tally(bigram_root, continuations, len(pivots))
+    first_bigrams = offsets_of(successors)
+    totals[split_root], successors[split_root] = split["continuations"], split["successors"]
     bigram_p, root_backoff = _interpolate(
-        bigram_root, np.bincount(bigram), unigrams(bigram_word), discount
+        bigram_root, continuations, totals, successors, unigram_p, discount
     )
+    totals, successors = _tally(context, trigrams["count"], len(context_root))
     trigram_p, context_backoff = _interpolate(
-        context, trigrams["count"], bigram_p[bigram], discount
+        context, trigrams["count"], totals, successors, bigram_p[bigram], discount
     )
-    first_bigrams = run_offsets(bigram_root)
     order = np.argsort(context << 32 | bigram)
     ranks = bigram - first_bigrams[root]
-    pivot_counts = np.bincount(root, trigrams["count"]).astype(np.int64)
+    pivot_counts = np.bincount(root, trigrams["count"], len(pivots)).astype(np.int64)
     sequences = (pivots, offsets_of(pivot_counts), first_bigrams, hashed)
     weights = (root_backoff, bigram_p, context_backoff, trigram_p[order])
     return join_sections(
@@ -86,19 +106,29 @@ class TrieShard:
         roots = self._roots(pivots)
         return np.where(roots >= 0, self._totals[roots + 1] - self._totals[roots.clip(0)], 0)
 
-    def costs(self, trigrams: np.ndarray, unigram_costs: np.ndarray) -> np.ndarray:
-        """The cost of each `word` after its `before` and `pivot`, backing off as far as needed."""
+    def costs(self, trigrams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The cost of each `word` after its `before` and `pivot`, and which costs are unfinished.
+
+        Where the shard lacks the bigram, the cost is only that of backing off to it.
+        """
         roots = self._roots(trigrams["pivot"])
         bigrams = self._children(self._bigrams, roots, trigrams["word"])
         contexts = self._children(self._contexts, roots, trigrams["before"])
-        costs = unigram_costs + _at(self._root_costs, roots)
-        costs = np.where(bigrams >= 0, _at(self._bigram_costs, bigrams), costs)
+        costs = np.zeros(len(trigrams), np.int64)
+        costs += _at(self._bigram_costs, bigrams)
         costs += _at(self._context_costs, contexts)
         both = np.flatnonzero((bigrams >= 0) & (contexts >= 0))
         ranks = bigrams[both] - self._first_bigrams[roots[both]]
         nodes = self._trigrams.find(contexts[both], ranks)
         costs[both[nodes >= 0]] = self._trigram_costs[nodes[nodes >= 0]]
-        return costs
+        return costs, np.flatnonzero(bigrams < 0)
+
+    def bigram_costs(self, pairs: np.ndarray, unigram_costs: np.ndarray) -> np.ndarray:
+        """The cost of each `word` after its `pivot`, backing off if the shard lacks the bigram."""
+        roots = self._roots(pairs["pivot"])
+        bigrams = self._children(self._bigrams, roots, pairs["word"])
+        backed_off = unigram_costs + _at(self._root_costs, roots)
+        return np.where(bigrams >= 0, _at(self._bigram_costs, bigrams), backed_off)
 
     def _roots(self, pivots: np.ndarray) -> np.ndarray:
         distinct, index = np.unique(pivots, return_inverse=True)
@@ -121,12 +151,21 @@ def _distinct_nodes(
     return pairs >> 32, pairs & 0xFFFFFFFF, numbers
 
 
+def _tally(contexts: np.ndarray, counts: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """The sum of the counts, and the number of n-grams, of each of `size` contexts."""
+    return np.bincount(contexts, counts, size), np.bincount(contexts, minlength=size)
+
+
 def _interpolate(
-    contexts: np.ndarray, counts: np.ndarray, lower: np.ndarray, discount: float
+    contexts: np.ndarray,
+    counts: np.ndarray,
+    totals: np.ndarray,
+    successors: np.ndarray,
+    lower: np.ndarray,
+    discount: float,
 ) -> tuple[np.ndarray, np.ndarray]:
     """Each n-gram's smoothed probability, and the weight that each context leaves to `lower`."""
-    totals = np.bincount(contexts, counts)
-    left_over = discount * np.bincount(contexts) / totals
+    left_over = discount * successors / totals
     return (counts - discount) / totals[contexts] + left_over[contexts] * lower, left_over
 
 
