@@ -118,6 +118,12 @@ def test_splitting_contexts_changes_no_score(spark, tmp_path):
     assert_layouts_score_alike(spark, tmp_path, Settings(), split)
 
 
+def test_the_number_of_frequent_words_changes_no_score(spark, tmp_path):
+    few = Settings(frequent_words=1, shard_tokens=700)
+    few_and_split = Settings(frequent_words=30, context_tokens=100, shard_tokens=700)
+    assert_layouts_score_alike(spark, tmp_path, Settings(), few, few_and_split)
+
+
 def test_a_model_of_nothing(spark, no_docs, tmp_path):
     model = TrigramModel.train(no_docs, str(tmp_path))
     row = model.score(made_up.documents(spark, {1: "two words"})).first()

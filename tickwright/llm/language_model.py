@@ -6,7 +6,8 @@ shards, which no machine needs all of: trigrams are shuffled to the shard of the
 for training and for scoring alike, and their costs are shuffled back and summed by document.
 
 The trigrams of a very frequent middle word are split over several shards. Its bigrams are summed
-in the shard of their last word, which also answers when another shard does not hold one.
+in the shard of their last word, which also answers when another shard does not hold one. In the
+same way, a rare word's own shard supplies its count.
 """
 
 from __future__ import annotations
@@ -47,7 +48,7 @@ _TRIGRAM = [("bucket", "<u4"), ("before", "<i8"), ("pivot", "<i8"), ("word", "<i
 _COUNTED = np.dtype([*_TRIGRAM, ("count", "<i8")])
 _ASKED = np.dtype([*_TRIGRAM, ("doc_id", "<i8")])
 _PAIR = [("bucket", "<u4"), ("pivot", "<i8"), ("word", "<i8")]
-_BIGRAM = np.dtype([*_PAIR, ("origin", "<u4"), ("continuations", "<i8")])
+_BIGRAM = np.dtype([*_PAIR, ("origin", "<u4"), ("continuations", "<i8"), ("count", "<i8")])
 _SPLIT = np.dtype([("pivot", "<i8"), ("continuations", "<i8"), ("successors", "<i8")])
 _SUMS = ("n_tokens", "n_known", "base_cost", "cost")
 # An answer of no tokens is a referral: the shard of its `word` has yet to fill in the cost.
@@ -59,8 +60,8 @@ class Settings:
     """How a model is estimated and laid out."""
 
     discount: float = 0.75
-    # At most this many of the most frequent words get short ids, known to every task. The others
-    # keep their exact counts and n-grams in the shards, but back off to their mean probability.
+    # At most this many of the most frequent words have short ids and counts known to every task.
+    # The counts of the others are fetched from their shards; this has no effect on scores.
     frequent_words: int = 2**20
     # A word seen more often than this is too rich a context for one task. Its trigrams are placed
     # in parts of about this size by the hash of the word before it; this has no effect on scores.
@@ -78,9 +79,8 @@ class Vocabulary:
         order = order[hashes[order] != _BOUNDARY]
         self._hashes = np.append(_BOUNDARY, hashes[order])
         self._counts = np.append(counts[hashes == _BOUNDARY].sum(), counts[order])
-        self.total = tokens + distinct + 1
         # One more word stands for all that were never seen.
-        self._rare_count = (tokens - counts.sum()) / (distinct - len(counts) + 1)
+        self.total = tokens + distinct + 1
         self._parts = -(-self._counts[1:][self._counts[1:] > context_tokens] // context_tokens)
 
     def trigrams(self, column: pa.Array) -> tuple[dict[str, np.ndarray], np.ndarray]:
@@ -107,16 +107,19 @@ class Vocabulary:
         keys[split] = len(self._counts) + offsets_of(self._parts)[rank] + part
         return keys
 
-    def probabilities(self, ids: np.ndarray) -> np.ndarray:
-        """The add-one unigram probability of each word."""
-        counts = self._counts.take(ids, mode="clip")
-        return (np.where(ids < FIRST_HASHED_ID, counts, self._rare_count) + 1) / self.total
+    def probabilities(self, counts: np.ndarray) -> np.ndarray:
+        """The add-one unigram probability of words with these training counts."""
+        return (counts + 1) / self.total
 
-    def counts(self, pivots: np.ndarray, shard: TrieShard) -> np.ndarray:
-        """The exact training count of the word behind each pivot of `shard`."""
-        counts = self._counts.take(pivots, mode="clip")
-        rare = np.flatnonzero(pivots >= FIRST_HASHED_ID)
-        counts[rare] = shard.counts(pivots[rare])
+    def cached_counts(self, ids: np.ndarray) -> np.ndarray:
+        """The training count of each frequent word; 0 in place of each rare one's."""
+        return self._counts.take(ids, mode="clip") * (ids < FIRST_HASHED_ID)
+
+    def counts(self, ids: np.ndarray, shard: TrieShard) -> np.ndarray:
+        """The exact training count of each word; the rare ones must belong to `shard`."""
+        counts = self.cached_counts(ids)
+        rare = np.flatnonzero(ids >= FIRST_HASHED_ID)
+        counts[rare] = shard.counts(ids[rare])
         return counts
 
     @cached_property
@@ -300,11 +303,11 @@ def _merge_trigrams(
         # Runs of one pivot compress well.
         trigrams = trigrams.take(np.argsort(trigrams["pivot"]))
         _save(f"{drafts}/trigrams-{shard}", trigrams)
-        is_shared = vocabulary.is_split(trigrams["pivot"])
-        shared = {name: trigrams[name][is_shared] for name in ("pivot", "word")}
+        is_shared = vocabulary.is_split(trigrams["pivot"]) | (trigrams["word"] >= FIRST_HASHED_ID)
+        shared = {name: trigrams[name][is_shared] for name in ("pivot", "word", "count")}
         bucket = _bucket(shared["word"], shards)
         bigrams = parcels.records(_BIGRAM, **shared, bucket=bucket, origin=shard, continuations=1)
-        yield _summed(bigrams, _pair_keys(bigrams), ["continuations"])
+        yield _summed(bigrams, _pair_keys(bigrams), ["continuations", "count"])
 
 
 def _sum_bigrams(
@@ -315,6 +318,10 @@ def _sum_bigrams(
         bigrams = parcels.joined(portions, _BIGRAM)
         # A context lies in one shard only, so no word before a bigram is counted twice.
         bigrams["continuations"] = _group_totals(_pair_keys(bigrams), bigrams["continuations"])
+        # All bigrams that end in a rare word are here. From now on, `count` is that of the word.
+        words = bigrams["word"]
+        seen = _group_totals(words, bigrams["count"])
+        bigrams["count"] = np.where(words >= FIRST_HASHED_ID, seen, vocabulary.cached_counts(words))
         _save(f"{drafts}/bigrams-{shard}", bigrams)
         split = _split_bigrams(vocabulary, bigrams)
         totals = parcels.records(
@@ -350,7 +357,11 @@ def _write_shards(
         trigrams = _load(f"{drafts}/trigrams-{shard}", _COUNTED)
         for_referrals = _split_bigrams(vocabulary, _load(f"{drafts}/bigrams-{shard}", _BIGRAM))
         summed = parcels.joined([*portions, for_referrals], _BIGRAM)
-        data = build_shard(trigrams, summed, split, vocabulary.probabilities, discount)
+        unigrams = (
+            vocabulary.probabilities(vocabulary.cached_counts(trigrams["word"])),
+            vocabulary.probabilities(summed["count"]),
+        )
+        data = build_shard(trigrams, summed, split, unigrams, discount)
         with shared_files.create(f"{uri}/shard-{shard}.trie") as file:
             file.write(data)
         yield pa.record_batch({"trigrams": [len(trigrams)], "bytes": [len(data)]})
@@ -395,15 +406,19 @@ def _local_costs(
     """As much of each cost as the trigram's own shard knows, and the trigrams that cost more."""
     costs, missed = shard.costs(asked)
     is_split = vocabulary.is_split(asked["pivot"][missed])
+    is_rare = asked["word"][missed] >= FIRST_HASHED_ID
     unseen = missed[~is_split]
-    unigram_costs = to_costs(vocabulary.probabilities(asked["word"][unseen]))
-    costs[unseen] += shard.bigram_costs(asked[unseen], unigram_costs)
-    return costs, asked[missed[is_split]]
+    cached = to_costs(vocabulary.probabilities(vocabulary.cached_counts(asked["word"][unseen])))
+    costs[unseen] += shard.bigram_costs(asked[unseen], cached * ~is_rare[~is_split])
+    return costs, asked[missed[is_split | is_rare]]
 
 
 def _referred_costs(vocabulary: Vocabulary, shard: TrieShard, referrals: np.ndarray) -> np.ndarray:
     """What `_local_costs` left out, from the shard of each `word`."""
-    return shard.bigram_costs(referrals, to_costs(vocabulary.probabilities(referrals["word"])))
+    costs = to_costs(vocabulary.probabilities(vocabulary.counts(referrals["word"], shard)))
+    split = np.flatnonzero(vocabulary.is_split(referrals["pivot"]))
+    costs[split] = shard.bigram_costs(referrals[split], costs[split])
+    return costs
 
 
 def _add_up(

@@ -16,8 +16,6 @@ bigrams, but with the probabilities that the whole corpus gives them.
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 import numpy as np
 
 from tickwright.llm.arrays import offsets_of, run_offsets
@@ -27,8 +25,6 @@ STEPS_PER_DECADE = 24
 # Ids from here on are hashes of rare words; a shard numbers those that it holds.
 FIRST_HASHED_ID = 2**62
 
-Unigrams = Callable[[np.ndarray], np.ndarray]
-
 
 def to_costs(probabilities: np.ndarray) -> np.ndarray:
     """Quantise probabilities."""
@@ -36,20 +32,24 @@ def to_costs(probabilities: np.ndarray) -> np.ndarray:
 
 
 def build_shard(
-    trigrams: np.ndarray, summed: np.ndarray, split: np.ndarray, unigrams: Unigrams, discount: float
+    trigrams: np.ndarray,
+    summed: np.ndarray,
+    split: np.ndarray,
+    unigrams: tuple[np.ndarray, np.ndarray],
+    discount: float,
 ) -> np.ndarray:
     """The bytes of a shard, from distinct records with `before`, `pivot`, `word` and `count`.
 
     What these cannot tell comes summed over all shards. `split` has the `continuations` and
     `successors` of each split `pivot`, and `summed` the `continuations` of a `pivot` and `word`.
+    `unigrams` are the probabilities of the words of `trigrams`, and those of `summed`, which win.
     """
     own, both = len(trigrams), len(trigrams) + len(summed)
     pivots, roots = np.unique(
         np.concatenate([trigrams["pivot"], summed["pivot"], split["pivot"]]), return_inverse=True
     )
     root, split_root = roots[:own], roots[both:]
-    words = np.append(trigrams["word"], summed["word"])
-    labels = np.append(trigrams["before"], words)
+    labels = np.concatenate([trigrams["before"], trigrams["word"], summed["word"]])
     is_hashed = labels >= FIRST_HASHED_ID
     plain_ids = labels[~is_hashed].max(initial=0) + 1
     hashed, numbers = np.unique(labels[is_hashed], return_inverse=True)
@@ -59,7 +59,7 @@ def build_shard(
     bigram_root, bigram_label, nodes = _distinct_nodes(roots[:both], labels[own:])
     bigram, summed_bigram = nodes[:own], nodes[own:]
     unigram_p = np.empty(len(bigram_root))
-    unigram_p[nodes] = unigrams(words)
+    unigram_p[bigram], unigram_p[summed_bigram] = unigrams
     # Kneser-Ney: a bigram counts once for each word that it was seen after.
     continuations = np.bincount(bigram, minlength=len(bigram_root))
     continuations[summed_bigram] = summed["continuations"]
