@@ -22,8 +22,8 @@ from tickwright.session import configure
 from tickwright.sources.scratch import stage, workspace
 
 # A corpus that has just been deduplicated should not repeat a document, so the sources are
-# levelled by leaving out a fifth of the tokens, from the largest sources first.
-MIXTURE = mixing.Target(entropy=0.95, max_epochs=1.0, budget=0.8)
+# levelled by leaving out just what the entropy requires: nothing, if they are level already.
+MIXTURE = mixing.Target(entropy=0.95, max_epochs=1.0, budget=None)
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -1,4 +1,6 @@
+import math
 import random
+from collections import Counter
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -46,6 +48,26 @@ def test_every_stage_catches_its_cases_and_leaves_the_rest(spark, odd_texts, tmp
     assert all(encoded[n]["round_trips"] and encoded[n]["n_tokens"] for n in clean.keys() & mixed)
 
 
+def levelled(spark, folder, sizes):
+    """How many of its `sizes` equally long documents each source keeps."""
+    sources = list(Counter(sizes).elements())
+    docs = made_up.documents(spark, dict.fromkeys(range(len(sources)), "a b c"), source=sources)
+    kept = made_up.by_id(corpus_pipeline.level_sources(spark, docs, str(folder)))
+    return dict(Counter(row["source"] for row in kept.values()))
+
+
+@pytest.mark.parametrize("sizes", [{"only": 50}, {"one": 50, "two": 43, None: 61}])
+def test_level_sources_keep_every_document(spark, tmp_path, sizes):
+    assert levelled(spark, tmp_path, sizes) == sizes
+
+
+def test_uneven_sources_lose_just_what_the_entropy_requires(spark, tmp_path):
+    kept = levelled(spark, tmp_path, {"hot": 3000, "middling": 600, "small": 400})
+    shares = [count / sum(kept.values()) for count in kept.values()]
+    entropy = -sum(share * math.log(share) for share in shares) / math.log(3)
+    assert entropy == pytest.approx(0.95, abs=1e-3) and kept["small"] == 400
+
+
 def test_an_empty_corpus_passes_through(spark, no_docs, tmp_path):
     no_docs.write.parquet(str(tmp_path / "documents.parquet"))
     write_labels(tmp_path, {})

@@ -23,17 +23,19 @@ _PASSES = 5
 
 @dataclass(frozen=True)
 class Target:
-    """What the mixture should be like. Where they conflict, `max_epochs` wins over `entropy`."""
+    """What the mixture should be like. With a fixed `budget`, `max_epochs` wins over `entropy`."""
 
     # The least entropy of the weights, as a share of that of equal weights.
     entropy: float = 0.95
     # How often a source may be gone through.
     max_epochs: float = 4.0
-    # The tokens to draw, as a multiple of the tokens there are.
-    budget: float = 1.0
+    # The tokens to draw, as a multiple of the tokens there are. With None, `entropy` alone sets the
+    # weights, and as many tokens are drawn as `max_epochs` of the smallest source allow.
+    budget: float | None = 1.0
 
     def __post_init__(self) -> None:
-        if not 0 <= self.entropy <= 1 or not 0 < self.budget <= self.max_epochs:
+        budget = self.max_epochs if self.budget is None else self.budget
+        if not 0 <= self.entropy <= 1 or not 0 < budget <= self.max_epochs:
             raise ValueError("need 0 <= entropy <= 1 and 0 < budget <= max_epochs")
 
 
@@ -77,7 +79,11 @@ def _weigh(sources: DataFrame, target: Target) -> tuple[float, DataFrame]:
     share = F.col("source_tokens") / (total or 1)
     exponent, norm = _bisect(sources, share, count, least / total, target) if count else (1.0, 1.0)
     weight = F.pow(share, exponent) / norm
-    wanted = F.round(weight * target.budget * (total or 0)).cast("long")
+    budget = target.budget
+    if budget is None:
+        # The smallest source has the least share per weight, so it is used up first.
+        budget = target.max_epochs * norm * (least / total) ** (1 - exponent) if count else 0.0
+    wanted = F.round(weight * budget * (total or 0)).cast("long")
     allowed = F.ceil(F.col("source_tokens") * target.max_epochs)
     budgets = {"weight": weight, "budget_tokens": F.least(wanted, allowed)}
     return exponent, sources.withColumns(budgets)
@@ -94,7 +100,8 @@ def _bisect(
 
     def is_too_low(exponent: float, norm: float, moment: float) -> bool:
         entropy = math.log(norm) - exponent * moment / norm
-        epochs = target.budget * least_share ** (exponent - 1) / norm
+        # Without a fixed budget, no source can be overdrawn.
+        epochs = (target.budget or 0) * least_share ** (exponent - 1) / norm
         return entropy >= target.entropy * math.log(count) or epochs > target.max_epochs
 
     high, high_norm, step = 1.0, 1.0, 1.0
