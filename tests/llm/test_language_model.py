@@ -1,11 +1,16 @@
+import json
 import math
 import random
+import uuid
 from collections import Counter, defaultdict
+from contextlib import suppress
+from pathlib import Path
 
 import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark import SparkContext
 
 from tests.llm import made_up
 from tickwright.llm import parcels
@@ -124,6 +129,78 @@ def test_the_number_of_frequent_words_changes_no_score(spark, tmp_path):
     assert_layouts_score_alike(spark, tmp_path, Settings(), few, few_and_split)
 
 
+def test_the_number_of_passes_changes_no_score(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(parcels, "FAN_OUT", 3)
+    assert [parcels.hops(buckets) for buckets in (1, 3, 4, 9, 10)] == [1, 1, 2, 2, 3]
+    seven_shards = Settings(frequent_words=30, context_tokens=100, shard_tokens=700)
+    assert_layouts_score_alike(spark, tmp_path, Settings(), seven_shards)
+
+
+@pytest.fixture
+def peak_shuffle_share(spark, tmp_path_factory, monkeypatch):
+    """A function that runs `job` and tells how much of its shuffle files was on disk at once."""
+    disks = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+    folders, receive = list(disks.localDirsString()), parcels.receive
+    listings = tmp_path_factory.mktemp("listings")
+
+    def shuffle_files():
+        sizes = {}
+        for folder in folders:
+            for file in Path(folder).glob("*/shuffle_*.data"):
+                with suppress(FileNotFoundError):
+                    sizes[file.name] = file.stat().st_size
+        return sizes
+
+    def measure(job):
+        older = shuffle_files()
+
+        def watched(batches, dtype):
+            sizes = {name: size for name, size in shuffle_files().items() if name not in older}
+            (listings / uuid.uuid4().hex).write_text(json.dumps(sizes))
+            return receive(batches, dtype)
+
+        monkeypatch.setattr(parcels, "receive", watched)
+        job()
+        moments = [json.loads(file.read_text()) for file in listings.iterdir()]
+        written = {name: size for sizes in moments for name, size in sizes.items()}
+        return max(sum(sizes.values()) for sizes in moments) / sum(written.values())
+
+    return measure
+
+
+@pytest.fixture(scope="module")
+def even_docs(spark):
+    rng = random.Random(7)
+    rows = [(doc_id, made_up.prose(rng, 99)) for doc_id in range(600)]
+    return spark.createDataFrame(rows, "doc_id long, text string").coalesce(2)
+
+
+def test_scoring_frees_its_shuffles_as_it_goes(even_docs, tmp_path, peak_shuffle_share):
+    model = TrigramModel.train(even_docs, str(tmp_path), Settings(shard_tokens=20_000))
+    assert peak_shuffle_share(lambda: model.score(even_docs).collect()) < 0.6
+
+
+def test_training_over_two_hops_frees_its_shuffles_as_it_goes(
+    even_docs, tmp_path, monkeypatch, peak_shuffle_share
+):
+    monkeypatch.setattr(parcels, "FAN_OUT", 3)
+    layout = Settings(shard_tokens=7500)
+    assert peak_shuffle_share(lambda: TrigramModel.train(even_docs, str(tmp_path), layout)) < 0.6
+
+
+def test_a_large_vocabulary_is_sent_once_to_train_and_once_to_score(spark, tmp_path, monkeypatch):
+    broadcast, sent = SparkContext.broadcast, []
+
+    def counted(context, value):
+        sent.append(type(value))
+        return broadcast(context, value)
+
+    monkeypatch.setattr(SparkContext, "broadcast", counted)
+    docs = made_up.documents(spark, {1: " ".join(f"w{rank}" for rank in range(100_000))})
+    assert TrigramModel.train(docs, str(tmp_path)).score(docs).first()["n_known"] == 100_001
+    assert len(sent) == 2
+
+
 def test_a_model_of_nothing(spark, no_docs, tmp_path):
     model = TrigramModel.train(no_docs, str(tmp_path))
     row = model.score(made_up.documents(spark, {1: "two words"})).first()

@@ -8,6 +8,9 @@ for training and for scoring alike, and their costs are shuffled back and summed
 The trigrams of a very frequent middle word are split over several shards. Its bigrams are summed
 in the shard of their last word, which also answers when another shard does not hold one. In the
 same way, a rare word's own shard supplies its count.
+
+Shuffled trigrams are larger than their text. So training and scoring work in passes, each of which
+frees its shuffles before the next begins. The number of passes has no effect on scores.
 """
 
 from __future__ import annotations
@@ -15,11 +18,12 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import cached_property, partial
+from functools import cached_property, partial, reduce
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -39,6 +43,8 @@ from tickwright.sources.scratch import stage, store, workspace
 
 _CHUNK_BYTES = 2**19
 _COUNTING_BYTES = 2**24
+# Scoring shares the disk with the finished model, so it needs more passes than training does.
+_SCORING_PASSES_PER_HOP = 2
 # The id, and the stand-in hash, of the token that ends a text and is the context of its start.
 _BOUNDARY = 0
 # Unigram scores are summed as whole multiples of this, so the order of the terms does not matter.
@@ -137,8 +143,8 @@ class TrigramModel:
         self.distinct_trigrams: int = facts["trigrams"]
         self.size_in_bytes: int = facts["bytes"]
         self._uri, self._shards = qualified(spark, folder), facts["shards"]
-        self._vocabulary = Vocabulary(
-            words, facts["tokens"], facts["distinct"], facts["context_tokens"]
+        self._vocabulary = spark.sparkContext.broadcast(
+            Vocabulary(words, facts["tokens"], facts["distinct"], facts["context_tokens"])
         )
 
     @classmethod
@@ -151,10 +157,12 @@ class TrigramModel:
             counts = stage(counts, scratch)
             tokens, distinct, frequent = _summarise(counts, settings.frequent_words)
             words = store(frequent, f"{folder}/frequent_words").toArrow()
-            vocabulary = Vocabulary(words, tokens, distinct, settings.context_tokens)
+            vocabulary = spark.sparkContext.broadcast(
+                Vocabulary(words, tokens, distinct, settings.context_tokens)
+            )
             shards = max(math.ceil(tokens / settings.shard_tokens), 1)
             uri, drafts = qualified(spark, folder), qualified(spark, scratch)
-            totals = stage(_count_ngrams(corpus, vocabulary, shards, drafts), scratch).toArrow()
+            totals = _count_ngrams(corpus, vocabulary, shards, scratch).toArrow()
             split = parcels.records(_SPLIT, **{n: totals[n].to_numpy() for n in _SPLIT.names})
             write = partial(_write_shards, uri, drafts, vocabulary, split, settings.discount)
             send_back = partial(_send_back, drafts)
@@ -171,6 +179,7 @@ class TrigramModel:
                 )
             )
             store(facts, f"{folder}/facts")
+            vocabulary.destroy()
         return cls(spark, folder)
 
     def score(self, docs: DataFrame) -> DataFrame:
@@ -180,10 +189,19 @@ class TrigramModel:
         unigrams; `n_known` counts the tokens seen in training. A null or empty text is its end
         token alone. A model of no documents gives every token the probability 1. Other odd rows
         are treated as `corpus` says.
+
+        The scores are computed by this call, a share of the documents at a time, and kept in shared
+        storage. `docs` is read once for each share, so it must give the same rows every time.
         """
+        corpus, passes = texts(docs), _SCORING_PASSES_PER_HOP * parcels.hops(self._shards)
+        share = F.pmod(F.xxhash64("doc_id"), F.lit(passes))
+        scores = [stage(self._scores(corpus.where(share == turn))) for turn in range(passes)]
+        return reduce(DataFrame.union, scores)
+
+    def _scores(self, corpus: DataFrame) -> DataFrame:
         vocabulary, shards = self._vocabulary, self._shards
         ask = partial(_ask, vocabulary, shards)
-        asked = parcels.exchange(texts(docs), ask, _ASKED, shards, divisible=True)
+        asked = parcels.exchange(corpus, ask, _ASKED, shards, divisible=True)
         answer = partial(_answer, self._uri, vocabulary, shards)
         answers = parcels.exchange(asked, answer, _ANSWER, shards, divisible=True)
         add_up = partial(_add_up, self._uri, vocabulary)
@@ -269,35 +287,54 @@ def _open_shard(uri: str, number: int) -> TrieShard:
     return TrieShard(np.frombuffer(shared_files.contents(f"{uri}/shard-{number}.trie"), np.uint8))
 
 
-def _count_ngrams(corpus: DataFrame, vocabulary: Vocabulary, shards: int, drafts: str) -> DataFrame:
-    """The totals of the split pivots. Computing them leaves each shard's counts in `drafts`."""
-    count = partial(_count_trigrams, vocabulary, shards)
-    trigrams = parcels.exchange(corpus, count, _COUNTED, shards)
-    merge = partial(_merge_trigrams, drafts, vocabulary, shards)
+def _count_ngrams(
+    corpus: DataFrame, vocabulary: Broadcast[Vocabulary], shards: int, scratch: str
+) -> DataFrame:
+    """Leave each shard's counts in `scratch`, and return the totals of the split pivots."""
+    spark, passes = corpus.sparkSession, parcels.hops(shards)
+    drafts = qualified(spark, scratch)
+    for turn in range(passes):
+        due = range(shards * turn // passes, shards * (turn + 1) // passes)
+        count = partial(_count_trigrams, vocabulary, shards, due)
+        trigrams = parcels.exchange(corpus, count, _COUNTED, len(due))
+        merge = partial(_merge_trigrams, drafts, vocabulary, shards, due)
+        stage(trigrams.mapInArrow(merge, "shard long"), scratch)
+    send = partial(_saved_bigrams, f"{drafts}/outgoing")
     add_up = partial(_sum_bigrams, drafts, vocabulary)
-    return (
-        parcels.exchange(trigrams, merge, _BIGRAM, shards)
+    totals = (
+        parcels.exchange(spark.range(shards), send, _BIGRAM, shards)
         .mapInArrow(add_up, ", ".join(f"{name} long" for name in _SPLIT.names))
         .groupBy("pivot")
         .agg(*(F.sum(name).alias(name) for name in ("continuations", "successors")))
     )
+    return stage(totals, scratch)
 
 
 def _count_trigrams(
-    vocabulary: Vocabulary, shards: int, batches: Iterator[pa.RecordBatch]
+    broadcast: Broadcast[Vocabulary], shards: int, due: range, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[np.ndarray]:
+    """The trigrams of the shards that are `due`; a bucket is a position in that range."""
+    vocabulary = broadcast.value
     for chunk in chunks(batches, _CHUNK_BYTES):
         trigrams, _ = vocabulary.trigrams(chunk["text"])
-        bucket = _bucket(vocabulary.places(trigrams), shards)
+        shard = _bucket(vocabulary.places(trigrams), shards)
+        is_due = (shard >= due.start) & (shard < due.stop)
+        trigrams = {name: ids[is_due] for name, ids in trigrams.items()}
+        bucket = shard[is_due] - due.start
         yield _merged(parcels.records(_COUNTED, **trigrams, bucket=bucket, count=1))
 
 
 def _merge_trigrams(
-    drafts: str, vocabulary: Vocabulary, shards: int, batches: Iterator[pa.RecordBatch]
-) -> Iterator[np.ndarray]:
-    """Save each shard's trigrams, and pass on the bigrams that it cannot estimate on its own."""
-    for shard, portions in parcels.receive(batches, _COUNTED):
-        trigrams = np.empty(0, _COUNTED)
+    drafts: str,
+    broadcast: Broadcast[Vocabulary],
+    shards: int,
+    due: range,
+    batches: Iterator[pa.RecordBatch],
+) -> Iterator[pa.RecordBatch]:
+    """Save each shard's trigrams, and apart from them the bigrams that it cannot estimate alone."""
+    vocabulary = broadcast.value
+    for position, portions in parcels.receive(batches, _COUNTED):
+        shard, trigrams = due[position], np.empty(0, _COUNTED)
         for portion in portions:
             trigrams = _merged(parcels.joined([trigrams, portion], _COUNTED))
         # Runs of one pivot compress well.
@@ -307,13 +344,16 @@ def _merge_trigrams(
         shared = {name: trigrams[name][is_shared] for name in ("pivot", "word", "count")}
         bucket = _bucket(shared["word"], shards)
         bigrams = parcels.records(_BIGRAM, **shared, bucket=bucket, origin=shard, continuations=1)
-        yield _summed(bigrams, _pair_keys(bigrams), ["continuations", "count"])
+        outgoing = _summed(bigrams, _pair_keys(bigrams), ["continuations", "count"])
+        _save(f"{drafts}/outgoing-{shard}", outgoing)
+        yield pa.record_batch({"shard": [shard]})
 
 
 def _sum_bigrams(
-    drafts: str, vocabulary: Vocabulary, batches: Iterator[pa.RecordBatch]
+    drafts: str, broadcast: Broadcast[Vocabulary], batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """Save the bigrams with their counts over all shards, and total them by split pivot."""
+    vocabulary = broadcast.value
     for shard, portions in parcels.receive(batches, _BIGRAM):
         bigrams = parcels.joined(portions, _BIGRAM)
         # A context lies in one shard only, so no word before a bigram is counted twice.
@@ -337,22 +377,27 @@ def _split_bigrams(vocabulary: Vocabulary, bigrams: np.ndarray) -> np.ndarray:
     return _summed(split, _pair_keys(split), [])
 
 
-def _send_back(drafts: str, batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+def _saved_bigrams(prefix: str, batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
     for batch in batches:
         for shard in batch["id"].to_pylist():
-            bigrams = _load(f"{drafts}/bigrams-{shard}", _BIGRAM)
-            bigrams["bucket"] = bigrams["origin"]
-            yield bigrams
+            yield _load(f"{prefix}-{shard}", _BIGRAM)
+
+
+def _send_back(drafts: str, batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+    for bigrams in _saved_bigrams(f"{drafts}/bigrams", batches):
+        bigrams["bucket"] = bigrams["origin"]
+        yield bigrams
 
 
 def _write_shards(
     uri: str,
     drafts: str,
-    vocabulary: Vocabulary,
+    broadcast: Broadcast[Vocabulary],
     split: np.ndarray,
     discount: float,
     batches: Iterator[pa.RecordBatch],
 ) -> Iterator[pa.RecordBatch]:
+    vocabulary = broadcast.value
     for shard, portions in parcels.receive(batches, _BIGRAM):
         trigrams = _load(f"{drafts}/trigrams-{shard}", _COUNTED)
         for_referrals = _split_bigrams(vocabulary, _load(f"{drafts}/bigrams-{shard}", _BIGRAM))
@@ -368,8 +413,9 @@ def _write_shards(
 
 
 def _ask(
-    vocabulary: Vocabulary, shards: int, batches: Iterator[pa.RecordBatch]
+    broadcast: Broadcast[Vocabulary], shards: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[np.ndarray]:
+    vocabulary = broadcast.value
     for chunk in chunks(batches, _CHUNK_BYTES):
         trigrams, lengths = vocabulary.trigrams(chunk["text"])
         doc_ids = np.repeat(chunk["doc_id"].to_numpy(), lengths)
@@ -378,8 +424,9 @@ def _ask(
 
 
 def _answer(
-    uri: str, vocabulary: Vocabulary, shards: int, batches: Iterator[pa.RecordBatch]
+    uri: str, broadcast: Broadcast[Vocabulary], shards: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[np.ndarray]:
+    vocabulary = broadcast.value
     for number, portions in parcels.receive(batches, _ASKED):
         shard = _open_shard(uri, number)
         for asked in portions:
@@ -422,8 +469,9 @@ def _referred_costs(vocabulary: Vocabulary, shard: TrieShard, referrals: np.ndar
 
 
 def _add_up(
-    uri: str, vocabulary: Vocabulary, batches: Iterator[pa.RecordBatch]
+    uri: str, broadcast: Broadcast[Vocabulary], batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
+    vocabulary = broadcast.value
     for number, portions in parcels.receive(batches, _ANSWER):
         shard = _open_shard(uri, number)
         for answers in portions:

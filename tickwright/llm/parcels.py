@@ -81,6 +81,11 @@ def unpack(parcel: bytes | pa.Buffer, dtype: np.dtype) -> np.ndarray:
     return cells.reshape(-1).view(dtype)
 
 
+def hops(buckets: int) -> int:
+    """How many shuffles an `exchange` takes. Each keeps a copy of the records on disk."""
+    return 1 if buckets <= FAN_OUT else 1 + hops(-(-buckets // FAN_OUT))
+
+
 def exchange(
     source: DataFrame, produce: Producer, dtype: np.dtype, buckets: int, *, divisible: bool = False
 ) -> DataFrame:
