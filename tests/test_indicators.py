@@ -123,6 +123,36 @@ def test_a_load_rewrites_only_the_rows_from_its_first_change_on(spark, tmp_path)
     assert_same_rows(table.read(), records(INDICATORS.at(spark, at_once).read()))
 
 
+def test_each_load_is_read_once(spark, tmp_path):
+    rows_read = spark.sparkContext.accumulator(0)
+
+    def counted(row):
+        rows_read.add(1)
+        return row
+
+    writes = [("A", at(step), step, price) for step, price in enumerate(jumpy_prices(150))]
+    for load in (writes[:70], writes[70:]):
+        rows = spark.sparkContext.parallelize(load, 2).map(counted)
+        apply_load(spark.createDataFrame(rows, WRITES), str(tmp_path))
+    assert rows_read.value == len(writes) == INDICATORS.at(spark, str(tmp_path)).read().count()
+
+
+def test_a_load_may_be_empty_or_hold_resends_copies_and_nulls(spark, tmp_path):
+    writes = [("A", at(step), step, price) for step, price in enumerate(jumpy_prices(150))]
+    odd = [(None, at(5), 200, 1.0), ("TIMELESS", None, 201, 2.0), ("UNPRICED", at(5), 202, None)]
+    first, second = writes[:70], 2 * writes[50:] + odd
+    stepwise, at_once = str(tmp_path / "stepwise"), str(tmp_path / "at_once")
+    for load in ([], first, [], second):
+        apply_load(spark.createDataFrame(load, WRITES), stepwise)
+
+    table = INDICATORS.at(spark, stepwise)
+    _, revision = table.folders()
+    revised = spark.read.parquet(revision).groupBy("symbol").count()
+    assert dict(revised.collect()) == {"A": 80, None: 1, "UNPRICED": 1}
+    apply_load(spark.createDataFrame(writes + odd, WRITES), at_once)
+    assert_same_rows(table.read(), records(INDICATORS.at(spark, at_once).read()))
+
+
 def test_impossible_parameters_are_refused(spark):
     ticks = price_series(spark, A=[1.0])
     for build in (lambda: indicators.rsi(ticks, 0), lambda: history.newest_ticks(ticks, 0)):

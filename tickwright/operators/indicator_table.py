@@ -52,18 +52,17 @@ def apply_load(load: DataFrame, output: str) -> None:
     succeeded changes nothing.
     """
     table, days = (layout.at(load.sparkSession, output) for layout in (INDICATORS, TICK_DAYS))
-    changes = materialize(_changes(table, load.select(*_TICK)))
+    changes, minutes = _changes(table, load.select(*_TICK))
     if changes.isEmpty():
         return
 
     ticks = changes.withColumn("settled", F.lit(False))
-    minutes = _dated(changes).groupBy(*_PLACE).agg(F.count("*").alias("ticks"))
     if table.exists():
-        since = broadcast_if_small(changes.groupBy("symbol").agg(F.min("ts").alias("since")))
+        since = broadcast_if_small(minutes.groupBy("symbol").agg(F.min("first_ts").alias("since")))
         known = materialize(_recent_minutes(days, since))
-        minutes = minutes.unionByName(known)
-        stored = _stored_context(table, known, since)
-        ticks = materialize(stored.unionByName(ticks, allowMissingColumns=True))
+        minutes = minutes.drop("first_ts").unionByName(known)
+        stored = materialize(_stored_context(table, known, since))
+        ticks = stored.unionByName(ticks, allowMissingColumns=True)
     listed = F.collect_list(F.struct("minute", "ticks")).alias("minutes")
     minutes = minutes.groupBy(*_PLACE).agg(F.max("ticks").alias("ticks"))
     days.upsert(minutes.groupBy(*TICK_DAYS.key).agg(F.sum("ticks").alias("ticks"), listed))
@@ -93,16 +92,39 @@ def _dated(ticks: DataFrame) -> DataFrame:
     return ticks.withColumns({"trade_day": F.to_date("ts"), "minute": slot_start("ts", MINUTE_US)})
 
 
-def _changes(table: Table, load: DataFrame) -> DataFrame:
-    """The writes of `load` that the table holds no equal or later version of."""
-    same_minutes = table.read(matching=_dated(load).select(*_PLACE))
-    held = same_minutes.select("symbol", "ts", F.col("seq").alias("held"))
-    return (
-        current_ticks(load)
+def _per_minute(ticks: DataFrame) -> DataFrame:
+    minutes = _dated(ticks).groupBy(*_PLACE)
+    return minutes.agg(F.count("*").alias("ticks"), F.min("ts").alias("first_ts"))
+
+
+def _changes(table: Table, load: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The writes of `load` that the table holds no equal or later version of, and their minutes.
+
+    The load is read once. Its ticks after the last minute that it shares with the table are all
+    new, so only the earlier ones are compared with stored rows and counted again.
+    """
+    ticks = materialize(current_ticks(load))
+    if not table.exists():
+        return ticks, _per_minute(ticks)
+
+    minutes = materialize(_per_minute(ticks))
+    same_minutes = table.read(matching=minutes.select(*_PLACE))
+    held = materialize(same_minutes.select("symbol", "ts", F.col("seq").alias("held")))
+    minute = F.unix_micros(slot_start("ts", MINUTE_US))
+    last_shared = held.agg(F.max(minute)).first()[0]
+    if last_shared is None:
+        return ticks, minutes
+
+    earlier = materialize(
+        ticks.where(minute.isNull() | (minute <= last_shared))
         .join(held, ["symbol", "ts"], "left")
         .where(F.col("held").isNull() | (F.col("seq") > F.col("held")))
         .drop("held")
     )
+    return (
+        ticks.where(minute > last_shared).unionByName(earlier),
+        minutes.where(F.unix_micros("minute") > last_shared).unionByName(_per_minute(earlier)),
+    )
 
 
 def _reaching_back(periods: DataFrame, since: DataFrame, period: str, first: Column) -> DataFrame:
