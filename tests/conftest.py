@@ -1,5 +1,6 @@
 import os
 import time
+import uuid
 from pathlib import Path
 
 import pytest
@@ -75,6 +76,27 @@ def fail_commit(monkeypatch):
     return arm
 
 
+@pytest.fixture
+def shuffled_rows(spark):
+    """A function that runs an action and tells how many rows each of its stages shuffled."""
+    context, tracker = spark.sparkContext, spark.sparkContext.statusTracker()
+
+    def measure(action) -> list[int]:
+        group = uuid.uuid4().hex
+        context.setLocalProperty("spark.jobGroup.id", group)
+        try:
+            action()
+        finally:
+            context.setLocalProperty("spark.jobGroup.id", None)
+        context._jsc.sc().listenerBus().waitUntilEmpty()
+        jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+        stages = sorted({stage for job in jobs for stage in job.stageIds})
+        store = context._jsc.sc().statusStore()
+        return [store.lastStageAttempt(stage).shuffleWriteRecords() for stage in stages]
+
+    return measure
+
+
 @pytest.fixture
 def shuffled_joins(spark):
     """Plan as on a large cluster: broadcast only on request, and keep all shuffle partitions."""

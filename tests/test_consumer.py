@@ -6,12 +6,14 @@ import re
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests import brute_force
 from tests.odd_market import delivery, record_text, write_table, writes_of
 from tests.support import assert_same_rows, at, keyed, records, run_sql
 from tickwright.catalog import JOBS
 from tickwright.definitions import sql_definition
+from tickwright.distributed import skew
 from tickwright.operators import archive, signals, watchlists
 from tickwright.operators.ingestion import (
     ALERTS,
@@ -20,6 +22,8 @@ from tickwright.operators.ingestion import (
     SERVING,
     SUMMARIES,
     Ingestion,
+    seed_serving,
+    with_actions,
 )
 from tickwright.plans import audits, consumer
 from tickwright.sources.inputs import read_input
@@ -206,6 +210,36 @@ def test_upsert_replaces_whole_rows_and_can_be_repeated(spark, odd_dir, odd_tabl
         assert_same_rows(merged, expected)
 
 
+@pytest.mark.parametrize("rewrites", [0, 5000])
+def test_seeding_shuffles_each_tick_once_even_with_a_crowd_of_rewrites(
+    spark, tmp_path, split_above, shuffled_rows, rewrites
+):
+    split_above(1000)
+    ticks = writes_of(A=[5.0] * 10_000)
+    crowd = [ticks[0] | {"seq": 10**6 + number} for number in range(rewrites)]
+    write_table(tmp_path, "ticks", ticks + crowd)
+    writes, output = read_input(spark, str(tmp_path), "ticks"), str(tmp_path / "output")
+    assert len(ticks) <= sum(shuffled_rows(lambda: seed_serving(writes, output))) < 1.2 * len(ticks)
+
+    stored = SERVING.at(spark, output).read().select("ts", "seed_seq").collect()
+    assert sorted(stored) == sorted({row["ts"]: row["seq"] for row in ticks + crowd}.items())
+
+
+def test_actions_are_looked_up_only_on_the_days_of_deliveries(
+    spark, tmp_path, monkeypatch, shuffled_joins, shuffled_rows
+):
+    monkeypatch.setattr(skew, "MAX_BROADCAST_BYTES", 0)
+    ticks = [row | {"ts": at(3600 * hour)} for hour, row in enumerate(writes_of(A=[5.0] * 1000))]
+    write_table(tmp_path, "ticks", ticks)
+    writes = read_input(spark, str(tmp_path), "ticks")
+    for delivered in ([], [ticks[0]["seq"], ticks[-1]["seq"]]):
+        serving = writes.withColumn("batch_id", F.when(F.col("seq").isin(delivered), 1))
+        actions = with_actions(serving, writes).select("action")
+        assert sum(shuffled_rows(actions.collect)) < len(ticks) / 10
+        expected = Counter(kept=len(ticks) - len(delivered), replaced=len(delivered))
+        assert Counter(row.action for row in actions.collect()) == expected
+
+
 def test_rankings_move_as_if_the_merged_table_were_analysed_afresh(
     spark, odd_dir, odd_tables, tmp_path, fail_commit
 ):

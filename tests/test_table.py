@@ -1,5 +1,7 @@
 """Output tables: upserts, atomic commits, merging of folders and pruned reads."""
 
+from collections import Counter
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -40,6 +42,20 @@ def test_precedence_beats_write_order_which_breaks_ties(table, rows):
     assert contents(table.read()) == expected
 
 
+@pytest.mark.parametrize("heavy_above", [20, 1000])
+def test_an_upsert_by_range_stores_the_same_rows(spark, rows, tmp_path, split_above, heavy_above):
+    split_above(heavy_above)
+    crowd = [(1, version, f"rewrite {version}", "01") for version in range(100)]
+    odd = [(None, 1, "old", "01"), (None, 2, None, "01"), (3, 1, "undated", None)]
+    odd += [(2, None, "unranked", "02"), (2, -1, "ranked", "02"), (4, None, "", "02")]
+    expected = [crowd[-1], *(row for row in odd if row[2] not in ("old", "unranked"))]
+    for by_range in (False, True):
+        table = VERSIONED.at(spark, str(tmp_path / str(by_range)))
+        table.upsert(rows(*crowd, *odd, *odd), by_range)
+        table.upsert(rows(), by_range)
+        assert Counter(map(tuple, table.read().collect())) == Counter(expected)
+
+
 def test_a_write_without_its_marker_is_invisible(table, rows, fail_commit):
     table.upsert(rows((1, 1, "kept", "01")))
     fail_commit(1)

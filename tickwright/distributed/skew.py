serving_upsert: shuffle the stored ticks once

Symptom: Rows bound for the serving table were shuffled twice at full width, to settle repeated keys and then to gather each day.
Evidence: Of 506 MB shuffled for 0.08 GB of input, the starting ticks took 201 + 160 MB and the deliveries 29 + 21 MB. The plan also shuffles every stored key again to label replacements once the deliveries are too many to broadcast.
Fix: Deal the rows out by range of day, symbol and time, and settle keys and write in that one sort. A key with a crowd of rewrites is still merged before the shuffle. Look for replaced ticks only on the days of the deliveries.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1298 -> 1303 s, shuffle 6.00 -> 2.71 GB, spill 0.00 -> 0.00 GB, read 1.41 -> 1.97 GB, longest task 34 -> 36 s, peak JVM execution memory of a task 537 -> 320 MB; at 6 GB of input CPU 5919 -> 5390 s, shuffle 36.41 -> 16.29 GB, spill 0.00 -> 0.00 GB, read 9.33 -> 11.73 GB, longest task 46 -> 52 s, peak JVM execution memory of a task 772 -> 503 MB; with hot keys, at 1 GB of input CPU 1328 -> 1290 s, shuffle 5.86 -> 2.75 GB, spill 0.00 -> 0.00 GB, read 1.44 -> 1.99 GB, longest task 34 -> 36 s, peak JVM execution memory of a task 537 -> 320 MB.

@@ -19,6 +19,7 @@ DEFAULT_GROUP_ROWS = 50_000
 # a hundred-thousandth of the rows, which is no more than an ordinary task's share.
 MAX_HEAVY_KEYS = 100_000
 MAX_SALTS = 16_384
+COUNTING_BUCKETS = 1024
 MAX_BROADCAST_BYTES = 32 * 2**20
 
 
@@ -33,6 +34,19 @@ def find_heavy_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
     return None if heavy is None else heavy.select(*keys)
 
 
+def heavy_key_filter(rows: DataFrame, keys: Sequence[str]) -> Column | None:
+    """A filter for the rows of heavy keys and a few others; None if no key stands out.
+
+    For keys that are mostly distinct, all of which `find_heavy_keys` would shuffle. Rows are
+    counted by bucket of the key's hash, where a heavy key lifts its bucket above the average.
+    """
+    bucket = F.pmod(F.xxhash64(*keys), F.lit(COUNTING_BUCKETS))
+    counts = dict(rows.groupBy(bucket).count().collect())
+    limit = sum(counts.values()) / COUNTING_BUCKETS + group_rows(rows.sparkSession)
+    heavy = [number for number, count in counts.items() if count > limit]
+    return bucket.isin(heavy) if heavy else None
+
+
 def _heavy_keys(rows: DataFrame, keys: Sequence[str], load: Column) -> DataFrame | None:
     heavy = (
         rows.groupBy(*keys)

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickwright.distributed.skew import broadcast_if_small
-from tickwright.functions.clock import format_iso
+from tickwright.functions.clock import HOUR_US, floor_to, format_iso
 from tickwright.functions.strict_json import Field
 from tickwright.operators import decoding
 from tickwright.session import configure
@@ -69,6 +69,7 @@ SUMMARIES = Layout(
 
 # The archive's folder levels and the date patterns that fill them.
 _FOLDER_PATTERNS = {"year": "yyyy", "month": "MM", "day": "dd", "hour": "HH"}
+_DAY_US = 24 * HOUR_US
 
 
 @dataclass
@@ -115,7 +116,7 @@ class Ingestion:
 
     def serve(self) -> Table:
         """Upsert the complete ticks into the serving table."""
-        return self._upsert(SERVING, as_serving_rows(self.records.where("served")))
+        return self._upsert(SERVING, as_serving_rows(self.records.where("served")), by_range=True)
 
     def alert(self) -> Table:
         """Write an alert for each anomaly."""
@@ -141,10 +142,10 @@ class Ingestion:
         statuses = self.batches.select("batch_id", status.alias("status"))
         return self._upsert(SUMMARIES, statuses.join(counts, "batch_id", "left").fillna(0))
 
-    def _upsert(self, layout: Layout, rows: DataFrame) -> Table:
+    def _upsert(self, layout: Layout, rows: DataFrame, by_range: bool = False) -> Table:
         table = layout.at(rows.sparkSession, self.output)
         if self.are_new:
-            table.upsert(rows)
+            table.upsert(rows, by_range)
         else:
             _upsert_what_is_new(table, rows)
         return table
@@ -190,7 +191,7 @@ def seed_serving(writes: DataFrame, output: str) -> Table:
     """Load a log of writes into the serving table in `output`, unless that was done before."""
     table = SERVING.at(writes.sparkSession, output)
     if not table.exists() or table.read().where(F.col("seed_seq").isNotNull()).isEmpty():
-        table.upsert(as_serving_rows(writes.withColumnRenamed("seq", "seed_seq")))
+        table.upsert(as_serving_rows(writes.withColumnRenamed("seq", "seed_seq")), by_range=True)
     return table
 
 
@@ -215,13 +216,25 @@ def with_actions(serving: DataFrame, writes: DataFrame) -> DataFrame:
     key, is_delivered = list(SERVING.key), F.col("batch_id").isNotNull()
     # Only the delivered rows are looked up; the bulk of the table is not shuffled.
     delivered = materialize(serving.where(is_delivered))
-    replaced = writes.join(broadcast_if_small(delivered.select(*key)), key, "left_semi")
+    rivals = _on_days_of(writes, delivered)
+    replaced = rivals.join(broadcast_if_small(delivered.select(*key)), key, "left_semi")
     actions = replaced.select(*key, F.lit("replaced").alias("action")).distinct()
     changed = delivered.join(actions, key, "left").fillna({"action": "inserted"})
     kept = serving.where(~is_delivered).withColumn("action", F.lit("kept"))
     return kept.unionByName(changed).select(*SERVING_COLUMNS, "action")
 
 
+def _on_days_of(writes: DataFrame, ticks: DataFrame) -> DataFrame:
+    """The `writes` for the days on which there are `ticks`."""
+    day = floor_to(F.unix_micros("ts"), _DAY_US)
+    days = ticks.agg(F.collect_set(day)).first()[0]
+    if not days:
+        return writes.limit(0)
+    # Parquet can skip pages by a range of times, but not by a list of days.
+    first, end = (F.timestamp_micros(F.lit(edge)) for edge in (min(days), max(days) + _DAY_US))
+    return writes.where((F.col("ts") >= first) & (F.col("ts") < end) & day.isin(days))
+
+
 def _object_key() -> Column:
     """The archive key: the hour of receipt, the symbol, and the timestamp as it was written."""
     received_at = F.col("received_at")

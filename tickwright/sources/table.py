@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tickwright.distributed.skew import broadcast_if_small
+from tickwright.distributed.skew import broadcast_if_small, heavy_key_filter
 from tickwright.functions.clock import SECOND_US, floor_to
 from tickwright.sources import files
 
@@ -126,8 +126,12 @@ class Table:
             rows = self._resolve(rows, commits) if has_rivals else rows
         return rows.select(*self.schema.names)
 
-    def upsert(self, rows: DataFrame) -> None:
-        """Add `rows`. They may repeat a key only if the layout has a precedence."""
+    def upsert(self, rows: DataFrame, by_range: bool = False) -> None:
+        """Add `rows`. They may repeat a key only if the layout has a precedence.
+
+        `by_range` lets one shuffle both settle repeated keys and gather the partitions. It looks
+        through `rows` twice beforehand, so it suits rows that are stored and cheap to read.
+        """
         live = _live_commits(self.spark, self.path)
         number = live[-1].last + 1 if live else 1
         span = 1
@@ -138,7 +142,7 @@ class Table:
         if absorbed:
             # Readers have had since the last merge to finish with what that one superseded.
             self._clear_superseded()
-        self._write(rows, commit, absorbed)
+        self._write(rows, commit, absorbed, by_range and not absorbed)
         self._mark(commit)
 
     def replace(self, rows: DataFrame, check: Callable[[DataFrame], None] | None = None) -> None:
@@ -232,25 +236,42 @@ class Table:
         shared = F.concat_ws("/", *names).isin([value for value in writers if writers[value] > 1])
         return rows.where(~shared).drop("commit").unionByName(self._winners(rows.where(shared)))
 
-    def _winners(self, rows: DataFrame) -> DataFrame:
-        # The key's most specific column goes first, where it speeds up the aggregate's sort.
-        identity = list(dict.fromkeys([*reversed(self.layout.key), *self.layout.partition_by]))
+    def _winners(self, rows: DataFrame, in_key_order: bool = False) -> DataFrame:
+        # The key's most specific column goes first, where it speeds up the aggregate's sort,
+        # unless that sort is to serve the files as well.
+        key, partitions = self.layout.key, self.layout.partition_by
+        order = [*partitions, *key] if in_key_order else [*reversed(key), *partitions]
+        identity = list(dict.fromkeys(order))
         values = [name for name in self.schema.names if name not in identity]
         if not values:
             return rows.select(*identity).distinct()
         winner = F.max_by(F.struct(*values), F.struct(*self.layout.precedence, "commit"))
         return rows.groupBy(*identity).agg(winner.alias("winner")).select(*identity, "winner.*")
 
-    def _write(self, rows: DataFrame, commit: _Commit, absorbed: list[_Commit]) -> None:
+    def _in_key_ranges(self, rows: DataFrame) -> DataFrame:
+        """Give each task an equal stretch of keys, which lies in few partitions."""
+        is_heavy = heavy_key_filter(rows, self.layout.key)
+        if is_heavy is not None:
+            # A range cannot split a key, so a crowd of rewrites is merged before the shuffle.
+            merged = self._winners(rows.where(is_heavy))
+            rows = rows.where(~is_heavy).unionByName(merged, allowMissingColumns=True)
+        return rows.repartitionByRange(*self.layout.partition_by, *self.layout.key)
+
+    def _write(
+        self, rows: DataFrame, commit: _Commit, absorbed: list[_Commit], by_range: bool = False
+    ) -> None:
         layout = self.layout
+        written_by = F.lit(commit.name).alias("commit")
+        if by_range:
+            rows = self._in_key_ranges(rows.select(*self.schema.names, written_by))
         typed = (F.col(field.name).cast(field.dataType) for field in self.schema)
-        rows = rows.select(*typed, F.lit(commit.name).alias("commit"))
+        rows = rows.select(*typed, written_by)
         if absorbed:
             rows = rows.unionByName(self._load(absorbed))
         if layout.key and (absorbed or layout.precedence):
-            rows = self._winners(rows)
+            rows = self._winners(rows, in_key_order=by_range)
         rows = rows.select(*self.schema.names)
-        if layout.partition_by:
+        if layout.partition_by and not by_range:
             # Few files per partition, while a large partition is still split over many tasks.
             rows = rows.hint("rebalance", *layout.partition_by)
         if layout.sort_by:
