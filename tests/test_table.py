@@ -97,6 +97,28 @@ def test_a_narrowed_read_does_not_open_other_partitions(table, rows, tmp_path):
     assert contents(table.read(matching=wanted)) == [(2, 1, "b", "01")]
 
 
+def test_a_narrowed_read_shuffles_only_partitions_that_were_written_twice(
+    spark, table, rows, shuffled_rows
+):
+    untouched = [(key, 1, "once", "01") for key in range(1000)]
+    table.upsert(rows(*untouched, (1000, 1, "old", "02")))
+    table.upsert(rows((1000, 2, "new", "02")))
+    found = table.read(matching=spark.range(1001).toDF("key"))
+    assert sum(shuffled_rows(found.collect)) <= 2
+    assert contents(found) == [*untouched, (1000, 2, "new", "02")]
+
+
+@pytest.mark.parametrize("columns", [["key"], ["day", "key"]])
+def test_a_narrowed_read_takes_null_repeated_and_no_keys(table, rows, columns):
+    table.upsert(rows((1, None, None, "01"), (2, 1, "old", "02"), (None, 1, "keyless", "02")))
+    table.upsert(rows((2, 1, "new", "02"), (None, 2, "keyless", "02"), (3, 1, "", "03")))
+    in_force = [(1, None, None, "01"), (2, 1, "new", "02"), (3, 1, "", "03")]
+    for expected in (in_force, in_force[:1], in_force[1:2]):
+        wanted = rows(*expected, *expected, (None, None, None, "02"))
+        assert contents(table.read(matching=wanted.select(columns))) == expected
+    assert table.read(matching=rows().select(columns)).isEmpty()
+
+
 def test_published_tables_are_replaced_as_a_whole(spark, rows, tmp_path):
     with pytest.raises(FileNotFoundError):
         read_published(spark, str(tmp_path), "report")

batches_to_ranking: merge only the prices of rewritten days

Symptom: Reading the delivered symbols back from the serving table shuffled their whole history with every column, though the analysis uses three.
Evidence: That one stage wrote 173 of the job's 481 MB of shuffle for 0.08 GB of input, 2,468,326 rows, and had the task with the most memory.
Fix: A narrowed read now settles rival rows only in partitions that were written more than once, as a full read does. The ranking reads the table without its other value columns, so a rewritten day is cheaper too.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1495 -> 1530 s, shuffle 7.84 -> 2.97 GB, spill 0.00 -> 0.00 GB, read 2.19 -> 2.55 GB, longest task 32 -> 34 s, peak JVM execution memory of a task 709 -> 302 MB; at 6 GB of input CPU 8017 -> 6325 s, shuffle 48.43 -> 18.06 GB, spill 6.14 -> 0.00 GB, read 13.85 -> 15.18 GB, longest task 48 -> 46 s, peak JVM execution memory of a task 1057 -> 403 MB; with hot keys, at 1 GB of input CPU 1700 -> 1585 s, shuffle 7.63 -> 2.90 GB, spill 0.00 -> 0.00 GB, read 2.20 -> 2.54 GB, longest task 33 -> 36 s, peak JVM execution memory of a task 709 -> 302 MB.

@@ -7,7 +7,7 @@ number of times with the same result. The batch job and the stream share this co
 from __future__ import annotations
 
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property, partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -48,6 +48,12 @@ SERVING = Layout(
     partition_by=("trade_day",),
     sort_by=("symbol", "ts"),
 )
+# For readers of prices alone: settling a rewritten day shuffles every column of the layout.
+SERVING_PRICES = replace(
+    SERVING,
+    schema="""symbol string, ts timestamp, price double,
+    batch_id bigint, pos int, seed_seq bigint, trade_day date""",
+)
 ALERTS = Layout(
     "alerts",
     """batch_id bigint, pos int, symbol string, ts timestamp, pct_change double, price double,

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tickwright.operators import calls, decoding, signals, watchlists
 from tickwright.operators.ingestion import (
     SERVING,
+    SERVING_PRICES,
     SUMMARIES,
     Ingestion,
     ingest_new,
@@ -63,10 +64,11 @@ def batches_to_ranking(spark: SparkSession, data_dir: str, output: str | None =
 
     ingestion = _seeded_ingestion(spark, data_dir, output)
     ingestion.quarantine()
-    serving = ingestion.serve()
+    ingestion.serve()
 
     delivered = ingestion.records.where("served").select("symbol").distinct()
-    merged = materialize(serving.read(matching=delivered).select("symbol", "ts", "price"))
+    prices = SERVING_PRICES.at(spark, output).read(matching=delivered)
+    merged = materialize(prices.select("symbol", "ts", "price"))
     after = before.join(delivered, "symbol", "left_anti").unionByName(signals.reports(merged))
     after = publish(after, output, "reports")
     changes = watchlists.ranking_changes(

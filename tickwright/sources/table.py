@@ -119,11 +119,10 @@ class Table:
         commits = _live_commits(self.spark, self.path)
         has_rivals = len(commits) > 1 and self.layout.key
         if commits and matching is not None:
-            rows = self._narrow(commits, matching)
-            rows = self._winners(rows) if has_rivals else rows
+            rows, partitions = self._narrow(commits, matching)
         else:
-            rows = self._load(commits)
-            rows = self._resolve(rows, commits) if has_rivals else rows
+            rows, partitions = self._load(commits), ""
+        rows = self._resolve(rows, commits, partitions) if has_rivals else rows
         return rows.select(*self.schema.names)
 
     def upsert(self, rows: DataFrame, by_range: bool = False) -> None:
@@ -201,7 +200,8 @@ class Table:
             .load(folders)
         )
 
-    def _narrow(self, commits: list[_Commit], matching: DataFrame) -> DataFrame:
+    def _narrow(self, commits: list[_Commit], matching: DataFrame) -> tuple[DataFrame, str]:
+        """Every version of the `matching` rows, and a pattern for the partitions they lie in."""
         matching = broadcast_if_small(matching.distinct())
         names, partitions = matching.columns, self.layout.partition_by
         times = [name for name, kind in matching.dtypes if kind == "timestamp"]
@@ -220,19 +220,21 @@ class Table:
                 rows = rows.where(_near_slots(F.col(name), extent))
             elif name not in partitions:
                 rows = rows.where(F.col(name).between(*extent))
-        return rows.join(matching, names, "left_semi")
+        return rows.join(matching, names, "left_semi"), levels
 
-    def _resolve(self, rows: DataFrame, commits: list[_Commit]) -> DataFrame:
+    def _resolve(self, rows: DataFrame, commits: list[_Commit], partitions: str) -> DataFrame:
         """Keep each key's winner, shuffling only the partitions that several commits wrote to."""
         names = self.layout.partition_by
         if not names:
             return self._winners(rows)
-        levels = "".join(f"/{name}=*" for name in names)
+        levels = partitions or "".join(f"/{name}=*" for name in names)
         writers = Counter(
             "/".join(unquote(level.partition("=")[2]) for level in path.split("/")[-len(names) :])
             for commit in commits
             for path in files.glob(self.spark, _folder(self.path, commit) + levels)
         )
+        if partitions and all(count > 1 for count in writers.values()):
+            return self._winners(rows)
         shared = F.concat_ws("/", *names).isin([value for value in writers if writers[value] > 1])
         return rows.where(~shared).drop("commit").unionByName(self._winners(rows.where(shared)))
 
